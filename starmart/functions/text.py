@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 # Every white-space character; the last one in Unicode is U+3000.
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 _UNCASED = r"([^\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}])"
+_ALREADY_TITLED = r"\A[A-Z][a-z]*+(?:[ '-][A-Z][a-z]*+)*+\z"
 
 
 def strip_text(text: Column | str) -> Column:
@@ -16,14 +17,16 @@ def strip_text(text: Column | str) -> Column:
     return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
-def title_case(text: Column | str) -> Column:
+def title_case(text: Column) -> Column:
     """Strip, then capitalise each run of cased letters: ``o'neil`` becomes ``O'Neil``.
 
     ``initcap`` starts a word only after a space. So a space is put behind every uncased
-    character and taken out again, which keeps the expression inside generated code.
+    character and taken out again, which keeps the expression inside generated code. Most
+    names are tidy already, and one cheap match lets them skip all that.
     """
     spaced = F.regexp_replace(strip_text(text), _UNCASED, "$1 ")
-    return F.regexp_replace(F.initcap(spaced), f"{_UNCASED} ", "$1")
+    titled = F.regexp_replace(F.initcap(spaced), f"{_UNCASED} ", "$1")
+    return F.when(text.rlike(_ALREADY_TITLED), text).otherwise(titled)
 
 
 def normalize_email(text: Column | str) -> Column:
@@ -39,12 +42,8 @@ def normalize_code(text: Column | str) -> Column:
 def contains_any(text: Column | str, words: Iterable[str], ignore_case: bool = False) -> Column:
     """Whether any of the words occurs in the text."""
     flags = "(?iu)" if ignore_case else ""
-    return matches(text, flags + ("|".join(map(re.escape, words)) or "(?!)"))
-
-
-def matches(text: Column | str, pattern: str) -> Column:
-    """Whether a Java regular expression is found in the text."""
-    return F.rlike(text, F.lit(pattern))
+    alternatives = "|".join(map(re.escape, words))
+    return F.rlike(text, F.lit(flags + alternatives)) if alternatives else F.lit(False)
 
 
 def full_name(first_name: Column | str, last_name: Column | str) -> Column:

@@ -1,16 +1,16 @@
 """The academic results that the models learn from, and their scaling."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import exact_mean
 from starmart.functions.values import present
 from starmart.warehouse.star import Star
 
-MEASURES = ("grade", "attendance_percent", "fee_paid")
+Z_SCORES = {"grade": "grade_z", "attendance_percent": "attendance_z", "fee_paid": "fee_z"}
+MEASURES = tuple(Z_SCORES)
 
 
 def complete_results(star: Star) -> DataFrame:
@@ -28,37 +28,17 @@ def results_in_programs(star: Star) -> DataFrame:
     return complete_results(star).where(present("program"))
 
 
-@dataclass(frozen=True)
-class Scaler:
-    """Means and population deviations by column. A constant column's deviation counts as 1."""
+def with_z_scores(rows: DataFrame, names: Mapping[str, str] = Z_SCORES) -> DataFrame:
+    """Add each column, under its new name, in population deviations from its mean.
 
-    means: Mapping[str, float]
-    deviations: Mapping[str, float]
-
-    @classmethod
-    def fit(cls, rows: DataFrame, columns: Sequence[str] = MEASURES) -> "Scaler":
-        means, deviations = rows.agg(
-            F.array(*map(exact_mean, columns)), F.array(*map(F.stddev_pop, columns))
-        ).first()
-        return cls(
-            {name: mean or 0.0 for name, mean in zip(columns, means)},
-            {name: deviation or 1.0 for name, deviation in zip(columns, deviations)},
-        )
-
-    @property
-    def columns(self) -> list[str]:
-        return list(self.means)
-
-    def z(self, name: str, value: Column | None = None) -> Column:
-        """The column, or another value in its unit, in deviations from the column's mean."""
-        value = F.col(name) if value is None else value
-        return (value.cast("double") - self.means[name]) / self.deviations[name]
-
-
-def standardize(results: DataFrame) -> DataFrame:
-    """Each result's three measures as z-scores."""
-    scaler = Scaler.fit(results)
-    names = ("grade_z", "attendance_z", "fee_z")
-    return results.select(
-        "record_id", *(scaler.z(measure).alias(name) for measure, name in zip(MEASURES, names))
+    A constant column's deviation counts as 1.
+    """
+    means, deviations = rows.agg(
+        F.array(*map(exact_mean, names)), F.array(*map(F.stddev_pop, names))
+    ).first()
+    return rows.withColumns(
+        {
+            names[column]: (F.col(column).cast("double") - (mean or 0.0)) / (deviation or 1.0)
+            for column, mean, deviation in zip(names, means, deviations)
+        }
     )

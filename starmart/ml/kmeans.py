@@ -12,65 +12,67 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.aggregates import exact_mean
 from starmart.functions.values import clamp
-from starmart.ml.features import Scaler
 from starmart.session import checkpoint_measured
 
 Point = tuple[float, ...]
 
 MAX_ITERATIONS = 300
 # Centres are settled when at most this share of the rows is nearer to another cluster's mean.
-SETTLED_SHARE = 0.002
+SETTLED_SHARE = 0.005
 
-# Cells are a quarter of a deviation wide and the outermost ones are open-ended, so the grid
+# Cells are a sixth of a deviation wide and the outermost ones are open-ended, so the grid
 # has at most 65 cells per column, however many rows there are.
-_CELLS_PER_DEVIATION = 4
-_OUTERMOST_CELL = 32
+_CELLS_PER_DEVIATION = 6
+_LAST_CELL = 32
+
+# Squared distances below this are rounding noise.
+_SAME_POINT = 1e-20
 
 
 @dataclass(frozen=True)
 class Clusters:
-    """Centres in standardised units, and the mean of the rows that are nearest to each."""
+    """The centres, and the mean of the rows that are nearest to each."""
 
-    scaler: Scaler
+    columns: Sequence[str]
     centres: Sequence[Point]
     means: Sequence[Point]
 
     def nearest(self) -> Column:
         """The position in ``centres`` of each row's cluster."""
-        return _nearest(self.scaler, self.centres)
+        return _nearest(self.columns, self.centres)
 
 
 def fit_kmeans(rows: DataFrame, columns: Sequence[str], k: int, seed: int) -> Clusters:
     """Find ``k`` non-empty clusters, or as many as there are distinct points.
 
-    ``rows`` are read several times, so they should be cheap to read.
+    ``columns`` hold z-scores. ``rows`` are read several times, so they should be cheap to read.
     """
-    scaler = Scaler.fit(rows, columns)
-    centres = _cluster_grid(rows, scaler, k, seed)
+    centres, earlier = _cluster_grid(rows, columns, k, seed), None
     if not centres:
-        return Clusters(scaler, [], [])
+        return Clusters(columns, [], [])
 
-    earlier = None
     for _ in range(MAX_ITERATIONS):
-        if len(centres) < k and (farthest := _farthest_point(rows, scaler, centres)):
+        if len(centres) < k and (farthest := _farthest_point(rows, columns, centres)):
             centres, earlier = [*centres, farthest], None
-        means, moved_share = _lloyd_pass(rows, scaler, centres, earlier or centres)
+        means, moved_share = _lloyd_pass(rows, columns, centres, earlier or centres)
         if earlier and moved_share <= SETTLED_SHARE:
-            return Clusters(scaler, earlier, centres)
-        centres, earlier = means, centres if len(means) == len(centres) else None
-    return Clusters(scaler, earlier or centres, centres)
-
-
-def _cluster_grid(rows: DataFrame, scaler: Scaler, k: int, seed: int) -> list[Point]:
-    cell = [
-        clamp(F.floor(scaler.z(name) * _CELLS_PER_DEVIATION), -_OUTERMOST_CELL, _OUTERMOST_CELL)
-        for name in scaler.columns
-    ]
-    summaries = rows.groupBy(*cell).agg(_mean_point(scaler), F.count("*").alias("weight"))
+            return Clusters(columns, earlier, centres)
+        none_emptied = len(means) == len(centres)
+        centres, earlier = means, centres if none_emptied else None
+    return Clusters(columns, earlier or centres, centres)
+
+
+def _cluster_grid(rows: DataFrame, columns: Sequence[str], k: int, seed: int) -> list[Point]:
+    cell = {
+        f"_cell_{name}": clamp(F.floor(F.col(name) * _CELLS_PER_DEVIATION), -_LAST_CELL, _LAST_CELL)
+        for name in columns
+    }
+    summaries = (
+        rows.withColumns(cell).groupBy(*cell).agg(_mean(columns), F.count("*").alias("weight"))
+    )
     # The start that MLlib draws depends on the order and partitioning of its input.
-    ordered = summaries.select("mean", "weight").coalesce(1).sortWithinPartitions("mean")
+    ordered = summaries.coalesce(1).sortWithinPartitions(*cell)
     grid, measured = checkpoint_measured(ordered, cells=F.count("*"))
     if measured["cells"] <= k:
         return [tuple(row.mean) for row in grid.collect()]
@@ -80,47 +82,42 @@ def _cluster_grid(rows: DataFrame, scaler: Scaler, k: int, seed: int) -> list[Po
 
 
 def _lloyd_pass(
-    rows: DataFrame, scaler: Scaler, centres: Sequence[Point], earlier: Sequence[Point]
+    rows: DataFrame, columns: Sequence[str], centres: Sequence[Point], earlier: Sequence[Point]
 ) -> tuple[list[Point], float]:
     """The means of the non-empty clusters, and the share of rows that changed cluster."""
+    moved = F.col("cluster") != _nearest(columns, earlier)
     clusters = (
-        rows.withColumns({"cluster": _nearest(scaler, centres), "before": _nearest(scaler, earlier)})
+        rows.withColumn("cluster", _nearest(columns, centres))
         .groupBy("cluster")
-        .agg(
-            _mean_point(scaler),
-            F.count("*").alias("size"),
-            F.count_if(F.col("cluster") != F.col("before")).alias("moved"),
-        )
+        .agg(_mean(columns), F.count("*").alias("size"), F.count_if(moved).alias("moved"))
         .collect()
     )
     moved_share = sum(row.moved for row in clusters) / sum(row.size for row in clusters)
     return [tuple(row.mean) for row in sorted(clusters)], moved_share
 
 
-def _farthest_point(rows: DataFrame, scaler: Scaler, centres: Sequence[Point]) -> Point | None:
+def _farthest_point(
+    rows: DataFrame, columns: Sequence[str], centres: Sequence[Point]
+) -> Point | None:
     """The point that lies farthest from its centre; None if all lie on one."""
-    points = rows.select(
-        F.array_min(_distances(scaler, centres)).alias("distance"),
-        F.array(*map(scaler.z, scaler.columns)).alias("point"),
-    )
+    distance = F.array_min(_squared_distances(columns, centres))
+    points = rows.select(distance.alias("distance"), F.array(*columns).alias("point"))
     farthest = points.orderBy(F.desc("distance"), "point").first()
-    return tuple(farthest.point) if farthest.distance > 0 else None
-
+    return tuple(farthest.point) if farthest.distance > _SAME_POINT else None
 
-def _mean_point(scaler: Scaler) -> Column:
-    return F.array(*(scaler.z(name, exact_mean(name)) for name in scaler.columns)).alias("mean")
 
+def _mean(columns: Sequence[str]) -> Column:
+    return F.array(*map(F.avg, columns)).alias("mean")
 
-def _distances(scaler: Scaler, centres: Sequence[Point]) -> Column:
-    point = [scaler.z(name) for name in scaler.columns]
 
-    def squared_distance(centre: Point) -> Column:
-        gaps = [value - coordinate for value, coordinate in zip(point, centre)]
-        return sum(gap * gap for gap in gaps)
+def _squared_distances(columns: Sequence[str], centres: Sequence[Point]) -> Column:
+    def to(centre: Point) -> str:
+        gaps = (f"(`{name}` - {coordinate!r}D)" for name, coordinate in zip(columns, centre))
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
-    return F.array(*map(squared_distance, centres)).cast("array<double>")
+    return F.expr(f"CAST(array({', '.join(map(to, centres))}) AS array<double>)")
 
 
-def _nearest(scaler: Scaler, centres: Sequence[Point]) -> Column:
-    distances = _distances(scaler, centres)
+def _nearest(columns: Sequence[str], centres: Sequence[Point]) -> Column:
+    distances = _squared_distances(columns, centres)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

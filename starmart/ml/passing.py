@@ -105,9 +105,13 @@ def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def holdout_predictions(split: DataFrame, model: PassModel) -> DataFrame:
-    """The outcome and the prediction of every held-out result."""
-    test = split.where(F.col("split") == "test")
-    return model.score(test).select("record_id", "passed", "predicted")
+    """The outcome and the prediction of every held-out result.
+
+    Walking a hundred trees costs far more than a join, so equal results are scored once.
+    """
+    test, features = split.where(F.col("split") == "test"), list(model.features)
+    predictions = model.score(test.select(*features).distinct())
+    return test.join(predictions, features).select("record_id", "passed", "predicted")
 
 
 def evaluate(split: DataFrame, model: PassModel) -> DataFrame:
@@ -115,7 +119,8 @@ def evaluate(split: DataFrame, model: PassModel) -> DataFrame:
 
     Equal results are scored once and weighted.
     """
-    points = split.groupBy("split", "passed", *MEASURES).agg(F.count("*").alias("weight"))
+    columns = sorted({*model.features, "grade", "attendance_percent"})
+    points = split.groupBy("split", "passed", *columns).agg(F.count("*").alias("weight"))
     is_test, weight = F.col("split") == "test", F.col("weight")
     scored = model.score(points.where(is_test))
     everything = scored.unionByName(points.where(~is_test), allowMissingColumns=True)

@@ -10,7 +10,8 @@ from starmart.warehouse.star import Star, history_star
 
 def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade, attendance and fee of every complete result as z-scores."""
-    return features.standardize(features.results_in_programs(_star(spark, data_dir)))
+    scaled = features.with_z_scores(features.results_in_programs(_star(spark, data_dir)))
+    return scaled.select("record_id", *features.Z_SCORES.values())
 
 
 def student_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:

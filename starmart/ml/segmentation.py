@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import exact_mean
-from starmart.ml.features import MEASURES, results_in_programs
+from starmart.ml.features import MEASURES, Z_SCORES, results_in_programs, with_z_scores
 from starmart.ml.kmeans import fit_kmeans
 from starmart.session import checkpoint
 from starmart.warehouse.star import Star
@@ -15,8 +15,8 @@ SEGMENTS = ("high performers", "average performers", "needs support")
 
 def segment_results(star: Star, seed: int) -> DataFrame:
     """The complete results, each with its ``segment``. Names follow from the fitted clusters."""
-    results = checkpoint(results_in_programs(star))
-    clusters = fit_kmeans(results, MEASURES, len(SEGMENTS), seed)
+    results = with_z_scores(checkpoint(results_in_programs(star)))
+    clusters = fit_kmeans(results, list(Z_SCORES.values()), len(SEGMENTS), seed)
     grades = [mean[MEASURES.index("grade")] for mean in clusters.means]
     by_grade = sorted(range(len(grades)), key=lambda cluster: -grades[cluster])
     names = [SEGMENTS[by_grade.index(cluster)] for cluster in range(len(grades))]

@@ -49,12 +49,7 @@ def foreign_key_violations(data: Tables, tables: Mapping[str, Table]) -> DataFra
     before the join, so a value that fills the table is looked up once.
     """
     children = [table for table in tables.values() if table.parents]
-    uses = (
-        union_all(_foreign_key_values(data[child.name], child) for child in children)
-        .where(F.col("missing_value").isNotNull())
-        .groupBy("table_name", "column_name", "parent", "missing_value")
-        .agg(F.count("*").alias("row_count"))
-    )
+    uses = union_all(_foreign_key_values(data[child.name], child) for child in children)
     parents = sorted({parent for child in children for parent in child.parents.values()})
     defined = stack_labelled(
         {name: data[name].select(tables[name].key).toDF("missing_value") for name in parents},
@@ -66,15 +61,20 @@ def foreign_key_violations(data: Tables, tables: Mapping[str, Table]) -> DataFra
 
 
 def _foreign_key_values(rows: DataFrame, table: Table) -> DataFrame:
-    values = [
-        F.struct(
-            F.lit(column).alias("column_name"),
-            F.lit(parent).alias("parent"),
-            F.col(column).alias("missing_value"),
+    columns, parents = list(table.parents), list(table.parents.values())
+    return (
+        rows.select(F.posexplode(F.array(*columns)).alias("position", "missing_value"))
+        .where(F.col("missing_value").isNotNull())
+        .groupBy("position", "missing_value")
+        .agg(F.count("*").alias("row_count"))
+        .withColumns(
+            {
+                "table_name": F.lit(table.name),
+                "column_name": F.get(F.lit(columns), "position"),
+                "parent": F.get(F.lit(parents), "position"),
+            }
         )
-        for column, parent in table.parents.items()
-    ]
-    return rows.select(F.lit(table.name).alias("table_name"), F.inline(F.array(*values)))
+    )
 
 
 def domain_violations(rows: DataFrame, target: Table, row_id: str) -> DataFrame:

@@ -50,6 +50,23 @@ def previous(*columns: str) -> Figure:
     )
 
 
+def hot_groups(
+    rows: DataFrame, group: Sequence[str], min_hot_rows: int = MIN_HOT_ROWS
+) -> Column | None:
+    """A condition that holds for every group with over half a task's fair share of the rows.
+
+    None if there is no such group. Hash buckets are counted instead of groups, which keeps the
+    shuffle tiny however many groups exist; small groups in a hot bucket count as hot too.
+    Fewer than two buckets per partition can be hot, and only those are collected.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    bucket = F.pmod(F.xxhash64(*group), F.lit(partitions * _BUCKETS_PER_PARTITION))
+    sizes = rows.groupBy(bucket.alias("bucket")).count()
+    half_share = sizes.agg(F.sum("count") / (2 * partitions)).scalar()
+    hot = sizes.where((F.col("count") > min_hot_rows) & (F.col("count") > half_share)).collect()
+    return bucket.isin(sorted(row.bucket for row in hot)) if hot else None
+
+
 class GroupWindow:
     """A window over ``group``, in an ``order`` that has no ties within a group.
 
@@ -65,27 +82,14 @@ class GroupWindow:
         min_hot_rows: int = MIN_HOT_ROWS,
     ):
         self.group, self.order = list(group), list(order)
-        self._partitions = shuffle_partitions(rows.sparkSession)
-        self._bucket = F.pmod(F.xxhash64(*group), F.lit(self._partitions * _BUCKETS_PER_PARTITION))
-        self.hot_buckets = self._find_hot_buckets(rows, min_hot_rows)
+        self.is_hot = hot_groups(rows, group, min_hot_rows)
 
     def look_back(self, rows: DataFrame, **figures: Figure) -> DataFrame:
         """Add one column per figure. It is null on a group's first row."""
-        if not self.hot_buckets:
+        if self.is_hot is None:
             return self._whole_groups(rows, figures)
-        is_hot = self._bucket.isin(self.hot_buckets)
-        ordinary = self._whole_groups(rows.where(~is_hot), figures)
-        return ordinary.unionByName(self._split_groups(rows.where(is_hot), figures))
-
-    def _find_hot_buckets(self, rows: DataFrame, min_hot_rows: int) -> list[int]:
-        """Hash buckets with over half a task's fair share: fewer than two per partition.
-
-        Counting buckets instead of groups keeps the shuffle tiny however many groups exist.
-        """
-        sizes = rows.groupBy(self._bucket.alias("bucket")).count()
-        half_share = sizes.agg(F.sum("count") / (2 * self._partitions)).scalar()
-        hot = sizes.where((F.col("count") > min_hot_rows) & (F.col("count") > half_share))
-        return sorted(row.bucket for row in hot.collect())
+        ordinary = self._whole_groups(rows.where(~self.is_hot), figures)
+        return ordinary.unionByName(self._split_groups(rows.where(self.is_hot), figures))
 
     def _whole_groups(self, rows: DataFrame, figures: dict[str, Figure]) -> DataFrame:
         earlier = _earlier_rows(self.group, self.order)
@@ -95,7 +99,9 @@ class GroupWindow:
 
     def _split_groups(self, rows: DataFrame, figures: dict[str, Figure]) -> DataFrame:
         # Range bounds come from a sample, so the checkpoint fixes them for both uses below.
-        ranges = rows.repartitionByRange(self._partitions, *self.group, *self.order)
+        ranges = rows.repartitionByRange(
+            shuffle_partitions(rows.sparkSession), *self.group, *self.order
+        )
         ranges = checkpoint(
             ranges.withColumns({"_group": F.struct(*self.group), "_range": F.spark_partition_id()})
         )

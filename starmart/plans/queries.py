@@ -71,22 +71,31 @@ def dimension_cleansing_summary(spark: SparkSession, data_dir: str) -> DataFrame
 
 def fact_academics_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the academic facts from the enrolment feed."""
-    return _build_fact(spark, data_dir, "fact_academics")["fact_academics"].drop("created_ts")
+    staging = Staging(spark, data_dir)
+    # Instructors are checked by title only, which no repair changes.
+    star = repaired_star(staging).redefined(
+        dim_employee=lambda _: cleansed_star(staging)["dim_employee"]
+    )
+    return _build_fact(staging, star, "fact_academics").drop("created_ts")
 
 
 def fact_hr_metrics_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the staff facts from the review feed."""
-    return _build_fact(spark, data_dir, "fact_hr_metrics")["fact_hr_metrics"]
+    staging = Staging(spark, data_dir)
+    return _build_fact(staging, repaired_star(staging), "fact_hr_metrics")
 
 
 def fact_finance_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the finance facts from the posting feed."""
-    return _build_fact(spark, data_dir, "fact_finance")["fact_finance"]
+    staging = Staging(spark, data_dir)
+    return _build_fact(staging, repaired_star(staging), "fact_finance")
 
 
 def postings_to_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the finance facts, and report their first twelve months."""
-    return dashboard.monthly_revenue_expense(_build_fact(spark, data_dir, "fact_finance"))
+    stored = fact_finance_build(spark, data_dir)
+    star = cleansed_star(Staging(spark, data_dir)).redefined(fact_finance=lambda _: stored)
+    return dashboard.monthly_revenue_expense(star)
 
 
 def fact_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,9 +174,7 @@ def _backfill(table: incremental.MergedTable, backlog: DataFrame, order: str) ->
     return table.read()
 
 
-def _build_fact(spark: SparkSession, data_dir: str, name: str) -> Star:
-    """Write one fact table, and return the dimensions together with the stored table."""
-    staging, folder = Staging(spark, data_dir), work_folder(spark, "facts")
-    star = repaired_star(staging)
+def _build_fact(staging: Staging, star: Star, name: str) -> DataFrame:
+    folder = work_folder(staging.spark, "facts")
     refresh.write_fact(staging, star, folder, name, DEFAULTS.as_of, datetime.now(UTC))
-    return star.redefined(**{name: lambda _: stored_star(spark, folder)[name]})
+    return stored_star(staging.spark, folder)[name]

@@ -1,11 +1,12 @@
 """Reports on students, courses and teaching."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starmart import rules
 from starmart.functions.aggregates import percentage, quotient, total_or_zero
 from starmart.functions.values import present
+from starmart.operators import windows
 from starmart.reports import measures
 from starmart.warehouse.star import Star
 
@@ -116,33 +117,47 @@ def grading_gaps(star: Star) -> DataFrame:
     )
 
 
-def class_ranks(star: Star) -> DataFrame:
-    """Every student's rank in each course by their best grade. Ties share a rank.
+def class_ranks(star: Star, min_hot_rows: int = windows.MIN_HOT_ROWS) -> DataFrame:
+    """Every student's rank in each course by their best grade. Ties share a rank."""
+    graded = star["fact_academics"].where(present("course_id", "student_id", "grade"))
+    is_large = windows.hot_groups(graded, ["course_id"], min_hot_rows)
+    if is_large is None:
+        return _rank_small_classes(graded)
+    small, large = graded.where(~is_large), graded.where(is_large)
+    return _rank_small_classes(small).unionByName(_rank_large_classes(large))
+
+
+def _rank_small_classes(graded: DataFrame) -> DataFrame:
+    """One shuffle, by course, serves both the aggregate and the window."""
+    from_top, whole_course = _course_windows()
+    return _best_grades(graded.repartition("course_id")).withColumns(
+        {
+            "class_rank": F.rank().over(from_top).cast("bigint"),
+            "class_size": F.count("*").over(whole_course),
+        }
+    )
 
-    The window runs over a course's distinct grades, whose number the grade's type bounds,
-    so no task has to sort a compulsory course's students.
-    """
-    best = (
-        star["fact_academics"]
-        .where(present("course_id", "student_id", "grade"))
-        .groupBy("course_id", "student_id")
-        .agg(F.max("grade").alias("best_grade"))
+
+def _rank_large_classes(graded: DataFrame) -> DataFrame:
+    """Rank a course's distinct grades, which their type bounds, instead of its students."""
+    from_top, whole_course = _course_windows()
+    best = _best_grades(graded)
+    ranks = best.groupBy("course_id", "best_grade").count().select(
+        "course_id",
+        "best_grade",
+        (F.sum("count").over(from_top) - F.col("count") + 1).alias("class_rank"),
+        F.sum("count").over(whole_course).alias("class_size"),
     )
+    return best.join(ranks, ["course_id", "best_grade"])
+
+
+def _best_grades(graded: DataFrame) -> DataFrame:
+    return graded.groupBy("course_id", "student_id").agg(F.max("grade").alias("best_grade"))
+
+
+def _course_windows() -> tuple[WindowSpec, WindowSpec]:
     from_top = Window.partitionBy("course_id").orderBy(F.desc("best_grade"))
-    whole_course = from_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranks = (
-        best.groupBy("course_id", "best_grade")
-        .count()
-        .withColumns(
-            {
-                "class_rank": F.sum("count").over(from_top) - F.col("count") + 1,
-                "class_size": F.sum("count").over(whole_course),
-            }
-        )
-    )
-    return best.join(ranks, ["course_id", "best_grade"]).select(
-        "course_id", "student_id", "best_grade", "class_rank", "class_size"
-    )
+    return from_top, from_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def cohort_retention(star: Star) -> DataFrame:
@@ -169,9 +184,9 @@ def cohort_retention(star: Star) -> DataFrame:
     )
 
 
-def _records_and_fees():
+def _records_and_fees() -> tuple[Column, Column]:
     return F.count("*").alias("record_count"), F.sum("fee_paid").alias("fees")
 
 
-def _pass_rate():
+def _pass_rate() -> Column:
     return percentage(F.sum("pass_count"), F.sum("graded_count")).alias("pass_rate")

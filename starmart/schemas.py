@@ -9,13 +9,19 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmart import rules
 
 _VARCHAR = re.compile(r"varchar\((\d+)\)")
 
 
+def conform(rows: DataFrame, ddl: str) -> DataFrame:
+    """Pick the declared columns from ``rows`` by name and cast them to the declared types."""
+    declared = [(item.name, item.dataType.simpleString()) for item in StructType.fromDDL(ddl)]
+    return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in declared))
+
+
 @dataclass(frozen=True)
 class Table:
     """A table's columns, written as in DDL, and the constraints that audits check."""
@@ -45,8 +51,7 @@ class Table:
         return {name: int(match[1]) for name, match in matches if match}
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """Pick this table's columns from ``rows`` by name and cast them to its types."""
-        return rows.select(*(F.col(name).cast(kind) for name, kind in self.types.items()))
+        return conform(rows, self.ddl)
 
     def _declarations(self) -> list[list[str]]:
         return [column.split() for column in re.split(r",\s", self.definition)]

@@ -9,8 +9,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from starmart.schemas import conform
 from starmart.session import small_table
 from starmart.sources import files
 
@@ -56,9 +56,8 @@ def read_folders(spark: SparkSession, folders: list[str], ddl: str) -> DataFrame
 
 def write_folder(rows: DataFrame, folder: str, ddl: str) -> int:
     """Write the declared columns, matched by name, to a new folder. Returns the row count."""
-    columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(ddl)]
     written = Observation()
-    rows.select(*columns).observe(written, F.count("*").alias("rows")).write.parquet(folder)
+    conform(rows, ddl).observe(written, F.count("*").alias("rows")).write.parquet(folder)
     return written.get["rows"]
 
 

@@ -47,7 +47,7 @@ def tidy_students(accepted: DataFrame, as_of: date) -> DataFrame:
     valid_year = F.when(is_believable_year(year, as_of), year)
     return accepted.withColumns(
         {
-            **{name: title_case(name) for name in ("first_name", "last_name", "city", "country")},
+            **_title_cased("first_name", "last_name", "city", "country"),
             "admission_year": valid_year,
             "year_repaired": valid_year.isNull(),
             "program": look_up(program, rules.PROGRAM_NAMES, program),
@@ -121,8 +121,7 @@ def cleanse_employees(raw_employees: DataFrame, as_of: date) -> DataFrame:
     hire_date = parse_date(F.col("hire_date"))
     return check_salaries(first_per_key(raw_employees, "employee_id")).withColumns(
         {
-            "first_name": title_case("first_name"),
-            "last_name": title_case("last_name"),
+            **_title_cased("first_name", "last_name"),
             "email": normalize_email("email"),
             "hire_date": hire_date,
             "tenure_years": tenure_years(hire_date, as_of),
@@ -203,11 +202,7 @@ def cleanse_accounts(raw_accounts: DataFrame) -> DataFrame:
 def cleanse_vendors(raw_vendors: DataFrame) -> DataFrame:
     """Names are title-cased and addresses lower-cased."""
     vendors = first_per_key(raw_vendors, "vendor_id").withColumns(
-        {
-            "vendor_name": title_case("vendor_name"),
-            "contact_person": title_case("contact_person"),
-            "email": normalize_email("email"),
-        }
+        {**_title_cased("vendor_name", "contact_person"), "email": normalize_email("email")}
     )
     return DIMENSIONS["dim_vendor"].conform(vendors)
 
@@ -231,3 +226,7 @@ def date_spine(raw_calendar: DataFrame, first: date, last: date) -> DataFrame:
     return with_presence(
         DIMENSIONS["dim_date"].conform(spine), "date_key", raw_calendar, "date_key", "staged"
     )
+
+
+def _title_cased(*names: str) -> dict[str, Column]:
+    return {name: title_case(F.col(name)) for name in names}
