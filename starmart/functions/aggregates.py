@@ -17,14 +17,23 @@ def quotient(total: Column, count: Column) -> Column:
     return F.try_divide((total * 100).cast("double"), (count * 100).cast("double"))
 
 
+def exact_sum(value: Column | str) -> Column:
+    """The total of two-place decimals, with room for at least 16 digits before the point.
+
+    A plain ``sum`` of grades has room for 13 and overflows after about 10^11 rows. Widening
+    them to eight digits is the most that still lets Spark add them as 64-bit integers.
+    """
+    return F.sum(F.coalesce(value, F.lit(None).cast("decimal(8,2)")))
+
+
 def exact_mean(value: Column | str) -> Column:
     """The mean of the non-null values, where ``avg`` keeps only four more decimals."""
-    return quotient(F.sum(value), F.count(value))
+    return quotient(exact_sum(value), F.count(value))
 
 
 def total_or_zero(value: Column | str) -> Column:
     """The exact total of the non-null values; 0 if there are none."""
-    return F.coalesce(F.sum(value), F.lit(0)).cast(TOTAL)
+    return F.zeroifnull(exact_sum(value)).cast(TOTAL)
 
 
 def percentage(part: Column, whole: Column) -> Column:

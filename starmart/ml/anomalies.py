@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starmart.functions.aggregates import exact_mean, percentage
 from starmart.functions.values import present
 from starmart.ml.isolation_forest import IsolationForest
+from starmart.operators.joins import join_lookup
 from starmart.reports import measures
 from starmart.warehouse.star import Star
 
@@ -22,19 +23,21 @@ def with_features(records: DataFrame) -> DataFrame:
 
 
 def fit_model(records: DataFrame, seed: int) -> IsolationForest:
+    """A forest of the valued records, with the cut that flags their most unusual 5%."""
     return IsolationForest.fit(with_features(records), "record_id", FEATURES, seed)
 
 
 def score_transactions(star: Star, seed: int) -> DataFrame:
     """The valued records of named departments, with their ``score`` and ``flagged``."""
     departments = star["dim_department"].where(present("department_name"))
-    records = star["fact_finance"].join(departments, "department_id")
+    records = join_lookup(star["fact_finance"], departments, "department_id")
     return fit_model(records, seed).transform(with_features(records))
 
 
 def review_list(scored: DataFrame) -> DataFrame:
     """The flagged records."""
-    return scored.where("flagged").select("record_id", "department_name", "amount", "transaction_type")
+    flagged = scored.where("flagged")
+    return flagged.select("record_id", "department_name", "amount", "transaction_type")
 
 
 def labelled_scores(scored: DataFrame) -> DataFrame:
@@ -46,10 +49,10 @@ def labelled_scores(scored: DataFrame) -> DataFrame:
     )
 
 
-def summary(scored: DataFrame) -> DataFrame:
-    """One row: how many records are flagged, and their mean and largest amount."""
+def summary(scored: DataFrame, *by: str) -> DataFrame:
+    """Overall or per group: how many records are flagged, and their mean and largest amount."""
     flagged_amount = F.when(F.col("flagged"), F.col("amount"))
-    return scored.agg(
+    return scored.groupBy(*by).agg(
         F.count("*").alias("total_transactions"),
         F.count_if("flagged").alias("anomaly_count"),
         percentage(F.count_if("flagged"), F.count("*")).alias("anomaly_percent"),

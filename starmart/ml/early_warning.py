@@ -4,26 +4,30 @@ from datetime import UTC, date, datetime, time
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.aggregates import quotient
+from starmart.functions.aggregates import exact_sum, quotient
 from starmart.functions.values import present
 from starmart.operators import windows
+from starmart.operators.joins import join_lookup
 from starmart.reports import measures
-from starmart.session import checkpoint, checkpoint_measured
+from starmart.session import checkpoint_measured, materialize
 from starmart.warehouse.star import Star
 
 
 def failure_risks(star: Star, score_from: date) -> DataFrame:
     """Learn from the results loaded before a UTC day, and give each later one its ``risk``."""
-    usable = star["fact_academics"].where(
-        present("student_id", "grade", "attendance_percent", "created_ts")
+    needed = ["student_id", "grade", "attendance_percent", "created_ts"]
+    usable = star["fact_academics"].where(present(*needed)).select("record_id", *needed)
+    start = F.lit(datetime.combine(score_from, time(), UTC))
+    results = materialize(
+        with_prior_grades(usable)
+        .withColumn("failed", (~measures.passed()).cast("int"))
+        .withColumn("is_earlier", F.col("created_ts") < start)
+        .drop("grade", "created_ts")
     )
-    results = checkpoint(with_prior_grades(usable)).withColumn(
-        "failed", (~measures.passed()).cast("int")
-    )
-    is_earlier = F.col("created_ts") < F.lit(datetime.combine(score_from, time(), UTC))
+    is_earlier = F.col("is_earlier")
     risk = fit_risk(results.where(is_earlier))
     return results.where(~is_earlier).select(
         "record_id", "student_id", "prior_avg_grade", "failed", risk.alias("risk")
@@ -31,22 +35,26 @@ def failure_risks(star: Star, score_from: date) -> DataFrame:
 
 
 def with_prior_grades(results: DataFrame) -> DataFrame:
-    """Add ``prior_avg_grade``: the mean of the student's grades loaded strictly earlier.
+    """Add ``prior_avg_grade``: the mean of the student's grades loaded strictly earlier."""
+    window = windows.GroupWindow(results, ["student_id"], ["created_ts"])
 
-    Each result enters the student's timeline twice: to read the mean, and to add its grade.
-    At one instant all reading comes first, which keeps ties out without a join.
-    """
-    columns = ["record_id", "student_id", "created_ts", "grade", "attendance_percent"]
-    window = windows.GroupWindow(results, ["student_id"], ["created_ts", "adds", "record_id"])
-    timeline = results.select(*columns, F.explode(F.lit([False, True])).alias("adds"))
-    adds = F.col("adds")
-    sums = window.look_back(
-        timeline,
-        earlier_total=windows.total(F.when(adds, F.col("grade"))),
-        earlier_count=windows.total(adds.cast("int")),
-    )
-    prior = quotient(F.col("earlier_total"), F.col("earlier_count"))
-    return sums.where(~adds).select(*columns, prior.alias("prior_avg_grade"))
+    def ordinary(rows: DataFrame) -> DataFrame:
+        timeline = Window.partitionBy("student_id").orderBy(F.unix_micros("created_ts"))
+        earlier = timeline.rangeBetween(Window.unboundedPreceding, -1)
+        prior = quotient(exact_sum("grade").over(earlier), F.count("*").over(earlier))
+        return rows.withColumn("prior_avg_grade", prior)
+
+    def hot(rows: DataFrame) -> DataFrame:
+        instant = ["student_id", "created_ts"]
+        sums = window.look_back(
+            rows.groupBy(*instant).agg(*measures.grade_sums()),
+            earlier_total=windows.total(F.col("grade_total")),
+            earlier_count=windows.total(F.col("graded_count")),
+        )
+        prior = quotient(F.col("earlier_total"), F.col("earlier_count"))
+        return join_lookup(rows, sums.select(*instant, prior.alias("prior_avg_grade")), instant)
+
+    return windows.by_group_size(results, window.is_hot, ordinary, hot)
 
 
 def fit_risk(train: DataFrame) -> Column:
@@ -75,3 +83,13 @@ def fit_risk(train: DataFrame) -> Column:
     model = regression.fit(cells.withColumn("features", array_to_vector(F.array(*features))))
     terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+
+def calibration(risks: DataFrame, bands: int = 10) -> DataFrame:
+    """Per band of equal width in risk, from 1: the risk predicted and the share that failed."""
+    band = F.least(F.floor(F.col("risk") * bands) + 1, F.lit(bands)).cast("int")
+    return risks.groupBy(band.alias("band")).agg(
+        F.count("*").alias("record_count"),
+        F.avg("risk").alias("avg_risk"),
+        F.avg("failed").alias("failure_rate"),
+    )

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import exact_mean
 from starmart.functions.values import present
+from starmart.operators.joins import join_lookup
+from starmart.session import materialize
 from starmart.warehouse.star import Star
 
 Z_SCORES = {"grade": "grade_z", "attendance_percent": "attendance_z", "fee_paid": "fee_z"}
@@ -18,14 +20,14 @@ def complete_results(star: Star) -> DataFrame:
     return (
         star["fact_academics"]
         .where(present(*MEASURES))
-        .join(star["dim_student"], "student_id")
+        .transform(join_lookup, star["dim_student"], "student_id")
         .select("record_id", "student_id", "program", *MEASURES)
     )
 
 
-def results_in_programs(star: Star) -> DataFrame:
-    """The complete results whose student has a program."""
-    return complete_results(star).where(present("program"))
+def scaled_results(star: Star) -> DataFrame:
+    """The complete results whose student has a program, with the z-scores of their measures."""
+    return with_z_scores(materialize(complete_results(star).where(present("program"))))
 
 
 def with_z_scores(rows: DataFrame, names: Mapping[str, str] = Z_SCORES) -> DataFrame:

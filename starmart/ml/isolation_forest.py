@@ -77,15 +77,18 @@ class IsolationForest:
         return rows.withColumn("score", self.score()).withColumn("flagged", flagged)
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Publish the trees and the cut at ``path``, in place of any earlier model."""
         record = (list(self.columns), self.cut, [tree._asdict() for tree in self.trees])
         SnapshotTable(spark, path, _STORED).replace(small_table(spark, [record], _STORED))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "IsolationForest":
+        """The model that was last saved at ``path``."""
         record = SnapshotTable(spark, path, _STORED).read().first()
         if record is None:
             raise FileNotFoundError(f"no model has been saved at {path}")
-        return cls(record.columns, [Tree(*map(np.array, tree)) for tree in record.trees], record.cut)
+        trees = [Tree(*map(np.array, tree)) for tree in record.trees]
+        return cls(record.columns, trees, record.cut)
 
     @cached_property
     def _score_batches(self):

@@ -10,14 +10,17 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.aggregates import percentage, quotient
+from starmart.functions.aggregates import exact_mean, percentage
 from starmart.ml.features import MEASURES, complete_results
+from starmart.operators.joins import join_lookup
 from starmart.operators.sampling import held_out
 from starmart.reports import measures
-from starmart.session import checkpoint, checkpoint_measured, small_table
+from starmart.session import checkpoint_measured, materialize, small_table
+from starmart.sources import files
+from starmart.sources.stored import Versions
 from starmart.warehouse.star import Star
 
 DEFAULT_FEATURES = ("attendance_percent", "grade")
@@ -29,15 +32,15 @@ EXAMPLE_CASES = ((95, 45), (60, 75), (85, 65))
 
 _POINTS_PER_TASK = 12_000
 _MAX_TASKS = 512
+_HEADER = "features array<string>, base_rate double"
 
 
 def split_results(star: Star, seed: int, test_share: float = TEST_SHARE) -> DataFrame:
     """The complete results, with ``passed`` (0 or 1) and a ``split`` of ``train`` or ``test``."""
-    results = checkpoint(complete_results(star).select("record_id", *MEASURES))
+    results = materialize(complete_results(star).select("record_id", *MEASURES))
     is_test = held_out(results, "record_id", test_share, seed)
-    return results.withColumns(
-        {"passed": measures.passed().cast("int"), "split": F.when(is_test, "test").otherwise("train")}
-    )
+    split = F.when(is_test, "test").otherwise("train")
+    return results.withColumns({"passed": measures.passed().cast("int"), "split": split})
 
 
 @dataclass(frozen=True)
@@ -57,9 +60,8 @@ class PassModel:
         Equal rows become one weighted point. The measures have few possible values, so the
         forest's input stops growing long before the facts do.
         """
-        train = split.where(F.col("split") == "train")
         points, measured = checkpoint_measured(
-            train.groupBy(*features, "passed").agg(F.count("*").alias("weight")),
+            _weighted_points(split.where(F.col("split") == "train"), features),
             points=F.count("*"),
             base_rate=F.sum(F.col("passed") * F.col("weight")) / F.sum("weight"),
         )
@@ -99,6 +101,29 @@ class PassModel:
             )
         return scored.withColumn("predicted", (F.col("pass_probability") > 0.5).cast("int"))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Publish the model at ``path``, in place of any earlier one."""
+        versions = Versions(spark, path)
+        folder = versions.next_folder()
+        header = small_table(spark, [(list(self.features), self.base_rate)], _HEADER)
+        header.write.parquet(files.join_path(folder, "header"))
+        if self.forest is not None:
+            self.forest.save(files.join_path(folder, "forest"))
+        versions.publish(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "PassModel":
+        """The model that was last saved at ``path``."""
+        folder = Versions(spark, path).current()
+        header = spark.read.schema(_HEADER).parquet(files.join_path(folder, "header")).first()
+        trees = files.join_path(folder, "forest")
+        forest = RandomForestClassificationModel.load(trees) if files.exists(spark, trees) else None
+        return cls(header.features, forest, header.base_rate)
+
+
+def _weighted_points(results: DataFrame, features: Sequence[str]) -> DataFrame:
+    return results.groupBy(*features, "passed").agg(F.count("*").alias("weight"))
+
 
 def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*features).cast("array<double>")))
@@ -111,39 +136,30 @@ def holdout_predictions(split: DataFrame, model: PassModel) -> DataFrame:
     """
     test, features = split.where(F.col("split") == "test"), list(model.features)
     predictions = model.score(test.select(*features).distinct())
-    return test.join(predictions, features).select("record_id", "passed", "predicted")
+    return join_lookup(test, predictions, features).select("record_id", "passed", "predicted")
 
 
-def evaluate(split: DataFrame, model: PassModel) -> DataFrame:
-    """One row: the held-out accuracy, the importances, and statistics of all results.
+def confusion_matrix(split: DataFrame, model: PassModel) -> DataFrame:
+    """The held-out results per outcome and prediction. Equal results are scored once."""
+    points = _weighted_points(split.where(F.col("split") == "test"), model.features)
+    record_count = F.sum("weight").alias("record_count")
+    return model.score(points).groupBy("passed", "predicted").agg(record_count)
 
-    Equal results are scored once and weighted.
-    """
-    columns = sorted({*model.features, "grade", "attendance_percent"})
-    points = split.groupBy("split", "passed", *columns).agg(F.count("*").alias("weight"))
-    is_test, weight = F.col("split") == "test", F.col("weight")
-    scored = model.score(points.where(is_test))
-    everything = scored.unionByName(points.where(~is_test), allowMissingColumns=True)
-
-    def results(condition: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(condition, weight)))
-
-    def importance(feature: str) -> Column:
-        return F.lit(model.importances.get(feature)).cast("double")
-
-    def mean(measure: str) -> Column:
-        return quotient(F.sum(F.col(measure) * weight), F.sum(weight))
-
-    correct = results(F.col("predicted") == F.col("passed"))
-    return everything.agg(
-        results(~is_test).alias("train_rows"),
-        results(is_test).alias("test_rows"),
-        F.try_divide(correct, results(is_test)).alias("accuracy"),
-        importance("grade").alias("grade_importance"),
-        importance("attendance_percent").alias("attendance_importance"),
-        percentage(results(F.col("passed") == 1), F.sum(weight)).alias("pass_rate"),
-        mean("grade").alias("avg_grade"),
-        mean("attendance_percent").alias("avg_attendance"),
+
+def evaluate(split: DataFrame, model: PassModel) -> DataFrame:
+    """One row: the held-out accuracy, the importances, and statistics of all results."""
+    correct = F.when(F.col("predicted") == F.col("passed"), F.col("record_count")).otherwise(0)
+    accuracy = confusion_matrix(split, model).agg(F.sum(correct) / F.sum("record_count"))
+    importances = model.importances
+    return split.agg(
+        F.count_if(F.col("split") == "train").alias("train_rows"),
+        F.count_if(F.col("split") == "test").alias("test_rows"),
+        F.lit(accuracy.first()[0]).cast("double").alias("accuracy"),
+        F.lit(importances.get("grade")).cast("double").alias("grade_importance"),
+        F.lit(importances.get("attendance_percent")).cast("double").alias("attendance_importance"),
+        percentage(F.sum("passed"), F.count("*")).alias("pass_rate"),
+        exact_mean("grade").alias("avg_grade"),
+        exact_mean("attendance_percent").alias("avg_attendance"),
     )
 
 
@@ -154,6 +170,7 @@ def feature_ranking(spark: SparkSession, model: PassModel) -> DataFrame:
 
 
 def example_cases(spark: SparkSession) -> DataFrame:
+    """``EXAMPLE_CASES`` as a table that a model can score."""
     return small_table(spark, EXAMPLE_CASES, "attendance_percent int, grade int")
 
 

@@ -10,7 +10,7 @@ from starmart.warehouse.star import Star, history_star
 
 def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade, attendance and fee of every complete result as z-scores."""
-    scaled = features.with_z_scores(features.results_in_programs(_star(spark, data_dir)))
+    scaled = features.scaled_results(_star(spark, data_dir))
     return scaled.select("record_id", *features.Z_SCORES.values())
 
 
@@ -46,6 +46,19 @@ def pass_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return passing.holdout_predictions(split, passing.PassModel.fit(split, DEFAULTS.seed))
 
 
+def pass_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pass model's features, the most important first."""
+    model = passing.PassModel.fit(_split(spark, data_dir), DEFAULTS.seed)
+    return passing.feature_ranking(spark, model)
+
+
+def pass_confusion_without_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Right and wrong predictions of a pass model that sees only attendance."""
+    split = _split(spark, data_dir)
+    model = passing.PassModel.fit(split, DEFAULTS.seed, ["attendance_percent"])
+    return passing.confusion_matrix(split, model)
+
+
 def pass_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the pass model expects for the example pairs of attendance and grade."""
     model = passing.PassModel.fit(_split(spark, data_dir), DEFAULTS.seed)
@@ -58,6 +71,11 @@ def early_warning_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return early_warning.failure_risks(_star(spark, data_dir), new_year)
 
 
+def early_warning_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the predicted risks of failing match how often results then failed."""
+    return early_warning.calibration(early_warning_model(spark, data_dir))
+
+
 def finance_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most unusual 5% of finance records."""
     return anomalies.review_list(_scored(spark, data_dir))
@@ -73,6 +91,11 @@ def finance_anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.summary(_scored(spark, data_dir))
 
 
+def finance_anomalies_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The departments in which the finance anomalies gather."""
+    return anomalies.summary(_scored(spark, data_dir), "department_id", "department_name")
+
+
 def _star(spark: SparkSession, data_dir: str) -> Star:
     return history_star(Staging(spark, data_dir))
 

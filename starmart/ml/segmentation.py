@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import exact_mean
-from starmart.ml.features import MEASURES, Z_SCORES, results_in_programs, with_z_scores
+from starmart.ml.features import MEASURES, Z_SCORES, scaled_results
 from starmart.ml.kmeans import fit_kmeans
-from starmart.session import checkpoint
 from starmart.warehouse.star import Star
 
 # The segments, from the highest mean grade to the lowest.
@@ -15,7 +14,7 @@ SEGMENTS = ("high performers", "average performers", "needs support")
 
 def segment_results(star: Star, seed: int) -> DataFrame:
     """The complete results, each with its ``segment``. Names follow from the fitted clusters."""
-    results = with_z_scores(checkpoint(results_in_programs(star)))
+    results = scaled_results(star)
     clusters = fit_kmeans(results, list(Z_SCORES.values()), len(SEGMENTS), seed)
     grades = [mean[MEASURES.index("grade")] for mean in clusters.means]
     by_grade = sorted(range(len(grades)), key=lambda cluster: -grades[cluster])
@@ -42,6 +41,7 @@ def program_mix(segmented: DataFrame) -> DataFrame:
     """How each program's results divide among the segments."""
     names = ("high_count", "average_count", "support_count")
     counts = [
-        F.count_if(F.col("segment") == segment).alias(name) for segment, name in zip(SEGMENTS, names)
+        F.count_if(F.col("segment") == segment).alias(name)
+        for segment, name in zip(SEGMENTS, names)
     ]
     return segmented.groupBy("program").agg(F.count("*").alias("record_count"), *counts)

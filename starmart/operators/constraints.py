@@ -48,32 +48,34 @@ def foreign_key_violations(data: Tables, tables: Mapping[str, Table]) -> DataFra
     Each child is scanned once for all its foreign keys, and reduced to its distinct values
     before the join, so a value that fills the table is looked up once.
     """
-    children = [table for table in tables.values() if table.parents]
-    uses = union_all(_foreign_key_values(data[child.name], child) for child in children)
-    parents = sorted({parent for child in children for parent in child.parents.values()})
-    defined = stack_labelled(
-        {name: data[name].select(tables[name].key).toDF("missing_value") for name in parents},
-        "parent",
-    )
-    return uses.join(defined.distinct(), ["parent", "missing_value"], "left_anti").select(
-        "table_name", "column_name", "missing_value", "row_count"
-    )
+    links = [
+        (table.name, column, parent)
+        for table in tables.values()
+        for column, parent in table.parents.items()
+    ]
+    children, columns, parents = zip(*links)
+
+    def uses_in(child: str) -> DataFrame:
+        values = F.posexplode(F.array(*tables[child].parents)).alias("link", "missing_value")
+        return data[child].select(values).withColumn("link", F.col("link") + children.index(child))
+
+    def keys_of(parent: str) -> DataFrame:
+        key = F.col(tables[parent].key).alias("missing_value")
+        return data[parent].select(F.lit(parents.index(parent)).alias("parent"), key)
 
+    def of_link(values: Iterable) -> Column:
+        return F.get(F.lit(list(values)), "link")
 
-def _foreign_key_values(rows: DataFrame, table: Table) -> DataFrame:
-    columns, parents = list(table.parents), list(table.parents.values())
+    defined = union_all(map(keys_of, dict.fromkeys(parents))).distinct()
     return (
-        rows.select(F.posexplode(F.array(*columns)).alias("position", "missing_value"))
+        union_all(map(uses_in, dict.fromkeys(children)))
         .where(F.col("missing_value").isNotNull())
-        .groupBy("position", "missing_value")
+        .groupBy("link", "missing_value")
         .agg(F.count("*").alias("row_count"))
-        .withColumns(
-            {
-                "table_name": F.lit(table.name),
-                "column_name": F.get(F.lit(columns), "position"),
-                "parent": F.get(F.lit(parents), "position"),
-            }
-        )
+        .withColumn("parent", of_link(map(parents.index, parents)))
+        .join(defined, ["parent", "missing_value"], "left_anti")
+        .withColumns({"table_name": of_link(children), "column_name": of_link(columns)})
+        .select("table_name", "column_name", "missing_value", "row_count")
     )
 
 

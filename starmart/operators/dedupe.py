@@ -1,28 +1,30 @@
 """One row per key.
 
 These are aggregates, not windows. Every map task reduces its rows before the shuffle, so a
-key that repeats a billion times costs its reducer one row per task. Each column is picked
-by its own aggregate, which lets Spark leave unread the columns that a query does not use.
+key that repeats a billion times costs its reducer one row per task.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.values import present
+
 
 def first_per_key(rows: DataFrame, key: str, order: Column | str = "src_seq") -> DataFrame:
-    """The row with the lowest ``order`` per non-null key."""
-    return _pick_per_key(rows, key, order, F.min_by)
+    """The row with the lowest ``order`` per non-null key.
 
+    Each column is picked by its own aggregate, which lets Spark leave unread the columns that
+    a query does not use.
+    """
+    picked = [F.min_by(name, order).alias(name) for name in rows.columns if name != key]
+    return rows.where(present(key)).groupBy(key).agg(*picked)
 
-def last_per_key(rows: DataFrame, key: str, order: Column | str = "src_seq") -> DataFrame:
-    """The row with the highest ``order`` per non-null key."""
-    return _pick_per_key(rows, key, order, F.max_by)
 
+def last_per_key(rows: DataFrame, key: str, order: Column | str = "src_seq") -> DataFrame:
+    """The row with the highest ``order`` per non-null key.
 
-def _pick_per_key(
-    rows: DataFrame, key: str, order: Column | str, pick: Callable[..., Column]
-) -> DataFrame:
-    picked = [pick(name, order).alias(name) for name in rows.columns if name != key]
-    return rows.where(F.col(key).isNotNull()).groupBy(key).agg(*picked)
+    The row is picked as a whole, which halves the shuffle when all its columns are stored.
+    """
+    values = F.struct(*(name for name in rows.columns if name != key))
+    picked = rows.where(present(key)).groupBy(key).agg(F.max_by(values, order).alias("_picked"))
+    return picked.select(key, "_picked.*")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators import windows
-from starmart.operators.tables import with_presence
+from starmart.operators.joins import with_presence
 from starmart.session import checkpoint, checkpoint_measured
 
 
@@ -80,8 +80,7 @@ def _gather_subtrees(links: DataFrame) -> tuple[DataFrame, int]:
     hands that to the node ``stride`` steps above. Fewer nodes are ``reached`` in each pass,
     until only loop members are left. Their own figures are meaningless.
     """
-    start = {"target": F.col("parent"), "size": F.lit(1), "height": F.lit(0)}
-    walk = checkpoint(links.withColumns({name: value.cast("bigint") for name, value in start.items()}))
+    walk = checkpoint(links.selectExpr("*", "parent AS target", "1L AS size", "0L AS height"))
     stride, before = 1, None
     while True:
         handed_up = walk.groupBy(F.col("target").alias("node")).agg(
@@ -156,7 +155,7 @@ def _find_leaders(members: DataFrame) -> DataFrame:
 
 
 def _with_parent_exists(links: DataFrame) -> DataFrame:
-    return with_presence(links, "parent", links, "node", "parent_exists")
+    return with_presence(links, "parent", links.select("node"), "parent_exists")
 
 
 def _look_ahead(walk: DataFrame, pointer: Column | str) -> DataFrame:

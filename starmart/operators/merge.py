@@ -5,12 +5,14 @@ to broadcast, the stored table is not shuffled.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators import windows
 from starmart.operators.dedupe import last_per_key
+from starmart.operators.joins import join_lookup
 
 
 def split_into_batches(rows: DataFrame, order: str, batches: int) -> list[DataFrame]:
@@ -20,19 +22,19 @@ def split_into_batches(rows: DataFrame, order: str, batches: int) -> list[DataFr
     shares = [number / batches for number in range(1, batches)]
     cuts = rows.agg(F.percentile_approx(order, shares)).first()[0] or [0] * len(shares)
     position = F.col(order)
-    middle = [rows.where((position > low) & (position <= high)) for low, high in zip(cuts, cuts[1:])]
+    middle = [rows.where((position > low) & (position <= high)) for low, high in pairwise(cuts)]
     return [rows.where(position <= cuts[0]), *middle, rows.where(position > cuts[-1])]
 
 
 def unseen(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """One copy of each event of the batch whose key is not stored yet.
+    """The rows of the batch whose key is not stored yet.
 
     The batch's key range is pushed down to the stored files. Where keys rise over time, only
-    the recent ones are read.
+    the recent ones are read, and a batch of new keys alone needs no join.
     """
     low, high = batch.agg(F.min(key), F.max(key)).first()
     nearby = stored.select(key).where(F.col(key).between(F.lit(low), F.lit(high)))
-    return batch.dropDuplicates([key]).join(nearby, key, "left_anti")
+    return batch if nearby.isEmpty() else join_lookup(batch, nearby, key, "left_anti")
 
 
 def upsert(stored: DataFrame, batch: DataFrame, key: str, version: Column | str) -> DataFrame:

@@ -1,20 +1,37 @@
-"""Gapless row numbers without a single-partition window."""
+"""Gapless row numbers without a single-partition window.
 
+Rows are cut into ranges of their order and get their place inside their range. A checkpoint pins
+those places, so they hold even if executors are lost later. A row's number is its place plus the
+sizes of all earlier ranges; only those sizes, one per range, are collected.
+"""
+
+import math
+from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.session import checkpoint
+from starmart.session import checkpoint, shuffle_partitions
 
 # monotonically_increasing_id holds the row's place in its partition in these low bits, and
 # the partition's number above them.
 _PLACE_BITS = 33
 
+# Ranges of ids are hashed to tasks, so a task needs many of them to get an even load. Their
+# bounds come from a sample, which these limits hold to about a million ids.
+_RANGES_PER_PARTITION = 64
+_MIN_ROWS_PER_RANGE = 2_000
+_MAX_RANGES = 50_000
+_SAMPLES_PER_RANGE = 20
+
 
 class Numbered(NamedTuple):
+    """Rows with their numbers, and how many numbers were given out."""
+
     rows: DataFrame
     size: int
 
@@ -22,18 +39,67 @@ class Numbered(NamedTuple):
 def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1
 ) -> Numbered:
-    """Add the column ``name``, counting from ``start`` in an order that has no ties.
-
-    The rows are sorted into ranges and checkpointed, which pins each row to its place even
-    if executors are lost later. A row's number is that place plus the sizes of all earlier
-    ranges; only those sizes, one per partition, are collected.
-    """
+    """Add the column ``name``, counting from ``start`` in an order that has no ties."""
     placed = checkpoint(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
-    partition = F.shiftright(name, _PLACE_BITS).cast("int")
+    first, size = _first_numbers(placed, F.shiftright(name, _PLACE_BITS), start)
     place = F.col(name).bitwiseAND(2**_PLACE_BITS - 1)
+    return Numbered(placed.withColumn(name, first + place), size)
+
+
+def number_in_file_order(scan: DataFrame, columns: Sequence[Column], name: str) -> DataFrame:
+    """Select from a scan of files, numbering the rows by file name and position in the file."""
+    place = {
+        "_file": F.col("_metadata.file_path"),
+        "_block": F.col("_metadata.file_block_start"),
+        "_row": F.monotonically_increasing_id(),
+    }
+    rows = scan.select(*columns, *(value.alias(label) for label, value in place.items()))
+    return number_rows(rows, list(place), name).rows.drop(*place)
+
+
+def number_events(
+    events: DataFrame, ids: DataFrame, counted: Column, name: str, start: int = 1
+) -> Numbered:
+    """Keep one copy of each event, and number the ``counted`` ones in the order of their ids.
+
+    The other events get null. ``ids`` is the events' id column, a non-null whole number, from a
+    table that is cheap to scan. It serves only to choose the ranges, so whatever made ``events``
+    runs once, and one shuffle both drops the copies and sorts the rest.
+    """
+    (key,) = ids.columns
+    bounds, has_hot_id = _sample_bounds(ids)
+    if has_hot_id:
+        events = events.dropDuplicates([key])
+
+    ranges = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol=key, outputCol="_range")
+    in_range = Window.partitionBy("_range").orderBy(F.desc("_counted"), key)
+    is_copy = F.lag(key).over(in_range).eqNullSafe(F.col(key))
+    placed = checkpoint(
+        ranges.transform(events.withColumn("_counted", counted))
+        .withColumns({name: F.dense_rank().over(in_range) - 1, "_copy": is_copy})
+        .where(~F.col("_copy"))
+        .drop("_copy")
+    )
+    first, size = _first_numbers(placed.where("_counted"), F.col("_range"), start)
+    number = F.when(F.col("_counted"), first + F.col(name))
+    return Numbered(placed.withColumn(name, number).drop("_range", "_counted"), size)
+
+
+def _sample_bounds(ids: DataFrame) -> tuple[list[float], bool]:
+    """Bounds of about equal ranges, and whether the copies of one id would overfill a range."""
+    size = max(ids.count(), 1)
+    wanted = shuffle_partitions(ids.sparkSession) * _RANGES_PER_PARTITION
+    ranges = min(math.ceil(size / _MIN_ROWS_PER_RANGE), wanted, _MAX_RANGES)
+    sample = ids.sample(min(ranges * _SAMPLES_PER_RANGE / size, 1.0), seed=0)
+    copies = Counter(value for (value,) in sample.collect())
+    bounds = {float(value) for value in sorted(copies)[::_SAMPLES_PER_RANGE]}
+    return sorted(bounds) or [0.0], max(copies.values(), default=0) > _SAMPLES_PER_RANGE
+
 
-    sizes = dict(placed.groupBy(partition).count().collect())
+def _first_numbers(placed: DataFrame, range_number: Column, start: int) -> tuple[Column, int]:
+    """The number at which each row's range starts, and the count of all rows."""
+    position = range_number.cast("int")
+    sizes = dict(placed.groupBy(position).count().collect())
     earlier_sizes = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
-    first_numbers = ", ".join(f"{first}L" for first in accumulate(earlier_sizes, initial=start))
-    number = F.get(F.expr(f"array({first_numbers})"), partition) + place
-    return Numbered(placed.withColumn(name, number), sum(sizes.values()))
+    firsts = ",".join(map(str, accumulate(earlier_sizes, initial=start)))
+    return F.get(F.split(F.lit(firsts), ",").cast("array<bigint>"), position), sum(sizes.values())

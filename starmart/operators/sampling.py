@@ -11,23 +11,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.draws import fast_uniform, integer_between
-from starmart.operators.numbering import number_rows
+from starmart.operators.joins import join_lookup
+from starmart.operators.numbering import Numbered, number_rows
+from starmart.session import small_table
 
-_HISTOGRAM_BINS = 1024
+_FEW_CANDIDATES = 5_000
+_HISTOGRAM_BINS = 4096
 _MAX_ROWS_TO_SORT = 10_000
 
 
 class Candidates:
-    """The values to draw from: one column whose values are distinct and not null."""
+    """The values to draw from: one column whose values are distinct and not null.
 
-    def __init__(self, values: DataFrame):
+    They are numbered by a distributed sort. With ``expect_few``, as for departments or days, a
+    bounded fetch is tried first, and the sort is used only if there are more values than that.
+    """
+
+    def __init__(self, values: DataFrame, expect_few: bool = False):
         (self.column,) = values.columns
-        self._numbered, self.size = number_rows(values, [self.column], "_candidate")
+        numbered = _number_few(values) if expect_few else None
+        self._numbered, self.size = numbered or number_rows(values, [self.column], "_candidate")
 
     def assign(self, rows: DataFrame, draw: Column) -> DataFrame:
         """Give each row the candidate that its draw picks; null if there are no candidates."""
         picks = rows.withColumn("_candidate", integer_between(draw, 1, self.size))
-        return picks.join(self._numbered, "_candidate", "left").drop("_candidate")
+        return join_lookup(picks, self._numbered, "_candidate", "left").drop("_candidate")
 
     def bootstrap(self, draws: int, seed: int) -> DataFrame:
         """Draw with replacement. One row per candidate drawn, with its number of ``draws``."""
@@ -50,7 +58,16 @@ class Candidates:
             keys = keys.withColumn(picks[-1], F.when(taken, ceiling).otherwise(pick))
         numbers = F.array(*picks).cast("array<bigint>")
         pairs = keys.select(key, F.explode(numbers).alias("_candidate"))
-        return pairs.join(self._numbered, "_candidate").drop("_candidate")
+        return join_lookup(pairs, self._numbered, "_candidate").drop("_candidate")
+
+
+def _number_few(values: DataFrame) -> Numbered | None:
+    listed = values.orderBy(*values.columns).limit(_FEW_CANDIDATES + 1).collect()
+    if len(listed) > _FEW_CANDIDATES:
+        return None
+    rows = [(value, number) for number, (value,) in enumerate(listed, 1)]
+    ddl = f"{values.schema.toDDL()}, _candidate bigint"
+    return Numbered(small_table(values.sparkSession, rows, ddl), len(rows))
 
 
 def held_out(rows: DataFrame, key: str, share: float, seed: int) -> Column:

@@ -27,15 +27,3 @@ def unless_none_pass(rows: DataFrame, condition: Column) -> Column:
     """The condition as true or false, or true throughout if no row of ``rows`` meets it."""
     passes = condition.eqNullSafe(True)
     return passes | rows.agg(F.count_if(passes) == 0).scalar()
-
-
-def with_presence(
-    rows: DataFrame, column: str, parent: DataFrame, parent_key: str, name: str
-) -> DataFrame:
-    """Add the flag ``name``: whether some parent row has the column's value as its key."""
-    keys = parent.select(F.col(parent_key).alias("_parent_key")).distinct()
-    return (
-        rows.join(keys, F.col(column) == F.col("_parent_key"), "left")
-        .withColumn(name, F.col("_parent_key").isNotNull())
-        .drop("_parent_key")
-    )

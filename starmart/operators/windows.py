@@ -7,16 +7,19 @@ corrected by what the group's earlier ranges carry over.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starmart.session import checkpoint, shuffle_partitions
 
-# A group of at most this many rows is never worth splitting.
-MIN_HOT_ROWS = 10_000
+# The session setting for the number of rows up to which a group is not worth splitting.
+MIN_HOT_ROWS = "spark.starmart.minHotRows"
 _BUCKETS_PER_PARTITION = 16
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Figure:
@@ -50,21 +53,28 @@ def previous(*columns: str) -> Figure:
     )
 
 
-def hot_groups(
-    rows: DataFrame, group: Sequence[str], min_hot_rows: int = MIN_HOT_ROWS
-) -> Column | None:
+def hot_groups(rows: DataFrame, group: Sequence[str]) -> Column | None:
     """A condition that holds for every group with over half a task's fair share of the rows.
 
-    None if there is no such group. Hash buckets are counted instead of groups, which keeps the
-    shuffle tiny however many groups exist; small groups in a hot bucket count as hot too.
-    Fewer than two buckets per partition can be hot, and only those are collected.
+    None if there is no such group. Hash buckets are counted instead of groups, so only a few
+    counts per task are shuffled and collected, however many groups exist. Small groups in a hot
+    bucket count as hot too.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
+    spark = rows.sparkSession
+    partitions = shuffle_partitions(spark)
     bucket = F.pmod(F.xxhash64(*group), F.lit(partitions * _BUCKETS_PER_PARTITION))
-    sizes = rows.groupBy(bucket.alias("bucket")).count()
-    half_share = sizes.agg(F.sum("count") / (2 * partitions)).scalar()
-    hot = sizes.where((F.col("count") > min_hot_rows) & (F.col("count") > half_share)).collect()
-    return bucket.isin(sorted(row.bucket for row in hot)) if hot else None
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    smallest = int(spark.conf.get(MIN_HOT_ROWS, "100000"))
+    limit = max(sum(sizes.values()) / (2 * partitions), smallest)
+    hot = sorted(number for number, size in sizes.items() if size > limit)
+    return bucket.isin(hot) if hot else None
+
+
+def by_group_size(rows: DataFrame, is_hot: Column | None, ordinary: Step, hot: Step) -> DataFrame:
+    """Send ordinary and hot groups through two steps that compute the same thing."""
+    if is_hot is None:
+        return ordinary(rows)
+    return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
 
 
 class GroupWindow:
@@ -74,22 +84,15 @@ class GroupWindow:
     those rows or any table derived from them. What is found changes the plan, never a result.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        group: Sequence[str],
-        order: Sequence[str],
-        min_hot_rows: int = MIN_HOT_ROWS,
-    ):
+    def __init__(self, rows: DataFrame, group: Sequence[str], order: Sequence[str]):
         self.group, self.order = list(group), list(order)
-        self.is_hot = hot_groups(rows, group, min_hot_rows)
+        self.is_hot = hot_groups(rows, group)
 
     def look_back(self, rows: DataFrame, **figures: Figure) -> DataFrame:
         """Add one column per figure. It is null on a group's first row."""
-        if self.is_hot is None:
-            return self._whole_groups(rows, figures)
-        ordinary = self._whole_groups(rows.where(~self.is_hot), figures)
-        return ordinary.unionByName(self._split_groups(rows.where(self.is_hot), figures))
+        ordinary = partial(self._whole_groups, figures=figures)
+        hot = partial(self._split_groups, figures=figures)
+        return by_group_size(rows, self.is_hot, ordinary, hot)
 
     def _whole_groups(self, rows: DataFrame, figures: dict[str, Figure]) -> DataFrame:
         earlier = _earlier_rows(self.group, self.order)
@@ -136,5 +139,5 @@ class GroupWindow:
         )
 
 
-def _earlier_rows(group: Sequence[str], order: Sequence[str]):
+def _earlier_rows(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -1,40 +1,65 @@
-"""Storing the results of the three analyses as tables."""
+"""Storing the results of the three analyses as tables.
 
-from pyspark.sql import DataFrame
+Each job fits its model once, publishes every result at ``<folder>/<result>``, and returns the
+results as read back.
+"""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 
 from starmart.ml import anomalies, passing, segmentation
+from starmart.session import run_together
 from starmart.sources.files import join_path
 from starmart.sources.stored import publish_table
 from starmart.warehouse.star import Star
 
+Results = dict[str, DataFrame]
+
 
-def _segmentation(star: Star, seed: int) -> dict[str, DataFrame]:
+def store_segments(spark: SparkSession, star: Star, folder: str, seed: int) -> Results:
+    """The profile of each segment, and the segment of each result."""
     segmented = segmentation.segment_results(star, seed)
-    return {
-        "segment_profiles": segmentation.segment_profiles(segmented),
-        "segment_members": segmented.select("record_id", "student_id", "segment"),
-    }
+    return _publish(
+        spark,
+        folder,
+        segment_profiles=segmentation.segment_profiles(segmented),
+        segment_members=segmented.select("record_id", "student_id", "segment"),
+    )
 
 
-def _prediction(star: Star, seed: int) -> dict[str, DataFrame]:
+def store_pass_model(spark: SparkSession, star: Star, folder: str, seed: int) -> Results:
+    """The pass model's figures. The model itself is saved as ``pass_model``, for later scoring."""
     split = passing.split_results(star, seed)
     model = passing.PassModel.fit(split, seed)
-    return {
-        "pass_model_summary": passing.evaluate(split, model),
-        "pass_feature_ranking": passing.feature_ranking(split.sparkSession, model),
-        "pass_examples": passing.what_if(passing.example_cases(split.sparkSession), model),
-    }
+    model.save(spark, join_path(folder, "pass_model"))
+    return _publish(
+        spark,
+        folder,
+        pass_model_summary=passing.evaluate(split, model),
+        pass_feature_ranking=passing.feature_ranking(spark, model),
+        pass_examples=passing.what_if(passing.example_cases(spark), model),
+    )
 
 
-def _anomalies(star: Star, seed: int) -> dict[str, DataFrame]:
+def store_anomalies(spark: SparkSession, star: Star, folder: str, seed: int) -> Results:
+    """The finance records to review, and their summary."""
     scored = anomalies.score_transactions(star, seed)
-    return {"anomalies": anomalies.review_list(scored), "anomaly_summary": anomalies.summary(scored)}
+    return _publish(
+        spark,
+        folder,
+        anomalies=anomalies.review_list(scored),
+        anomaly_summary=anomalies.summary(scored),
+    )
 
 
-ANALYSES = {"segmentation": _segmentation, "prediction": _prediction, "anomalies": _anomalies}
+ANALYSES = {
+    "segmentation": store_segments,
+    "prediction": store_pass_model,
+    "anomalies": store_anomalies,
+}
 
 
-def store_analysis(star: Star, analysis: str, folder: str, seed: int) -> dict[str, DataFrame]:
-    """Fit the analysis's model once, and publish each of its results at ``<folder>/<result>``."""
-    results = ANALYSES[analysis](star, seed)
-    return {name: publish_table(rows, join_path(folder, name)) for name, rows in results.items()}
+def _publish(spark: SparkSession, folder: str, **results: DataFrame) -> Results:
+    writes = [partial(publish_table, results[name], join_path(folder, name)) for name in results]
+    return dict(zip(results, run_together(spark, writes)))

@@ -1,13 +1,14 @@
 """Loading warehouse tables into a SQL database."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.dates import coerce_date_columns
 from starmart.operators import constraints
-from starmart.schemas import DIMENSIONS, WAREHOUSE, Table
-from starmart.session import small_table
+from starmart.schemas import DIMENSIONS, Table, load_waves
+from starmart.session import run_together, small_table
 from starmart.sources.databases import Target
 from starmart.warehouse.star import Star
 
@@ -24,12 +25,19 @@ def load_database(
     violations = constraints.foreign_key_violations(star, tables)
     constraints.require_none(violations, "foreign keys do not resolve")
 
-    load_order = [name for name in WAREHOUSE if name in tables]
+    def fill(name: str) -> int:
+        target.append(name, tables[name].conform(coerce_date_columns(star[name])))
+        return target.count(name)
+
+    waves = load_waves(tables)
+    load_order = [name for wave in waves for name in wave]
     for name in reversed(load_order):
         target.drop(name)
     for name in load_order:
         target.create(tables[name])
-        target.append(name, tables[name].conform(coerce_date_columns(star[name])))
+    counts = []
+    for wave in waves:
+        counts += run_together(spark, [partial(fill, name) for name in wave])
 
-    counts = [(name, number, target.count(name)) for number, name in enumerate(load_order, 1)]
-    return small_table(spark, counts, "table_name string, load_order int, row_count bigint")
+    loaded = zip(load_order, range(1, len(load_order) + 1), counts)
+    return small_table(spark, loaded, "table_name string, load_order int, row_count bigint")

@@ -1,7 +1,7 @@
 """From the sources to reports and analyses, as one run that can be resumed."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from starmart.operators.constraints import require_none
 from starmart.operators.tables import row_counts, union_all
 from starmart.plans import extract
-from starmart.plans.analyses import ANALYSES, store_analysis
+from starmart.plans.analyses import ANALYSES
 from starmart.plans.refresh import refresh_warehouse
 from starmart.plans.report_bundle import REPORT_GROUPS, store_reports
+from starmart.session import run_together
 from starmart.settings import DEFAULTS, Settings
 from starmart.sources import files
 from starmart.sources.csv_files import read_csv_text
@@ -21,6 +22,8 @@ from starmart.sources.staging import Staging
 from starmart.sources.stored import SnapshotTable
 from starmart.warehouse.star import Star, published_star
 
+Stage = Callable[[], DataFrame]
+
 _DOCUMENTS = "department_docs"
 _OUTPUTS = "output string, row_count bigint"
 
@@ -29,10 +32,11 @@ _OUTPUTS = "output string, row_count bigint"
 class EndToEndRun:
     """Both extracts, the refresh, all reports and the three analyses, written under ``folder``.
 
-    ``database`` supplies employees and students, and ``documents`` the departments; without
-    them, the staged tables are the source. A stage reads only what earlier stages stored, and
-    records its outputs as its last step. Running again in the same folder skips the stages
-    that have such a record, so a new run needs a new folder.
+    ``database`` supplies the ``tables`` of employees and students, and ``documents`` the
+    departments; without them, the staged tables are the source. A stage reads only what earlier
+    stages stored, and records its outputs as its last step. Stages that do not need each other
+    run side by side. Running again in the same folder skips the stages that have a record, so
+    a new run needs a new folder.
     """
 
     staging: Staging
@@ -40,26 +44,35 @@ class EndToEndRun:
     settings: Settings = DEFAULTS
     database: Source | None = None
     documents: DataFrame | None = None
+    tables: Mapping[str, str] = field(default_factory=extract.DATABASE_TABLES.copy)
 
     def run(self) -> DataFrame:
         """Finish the run. One row per output: its stage, rows, and whether it was ``reused``."""
         self._require_same_settings()
-        stages: dict[str, Callable[[], DataFrame]] = {
-            "extract_tables": self._extract_tables,
-            "extract_documents": self._extract_documents,
-            "refresh": self._refresh,
-            "reports": self._store_reports,
-            **{analysis: partial(self._store_analysis, analysis) for analysis in ANALYSES},
-        }
+        waves: list[dict[str, Stage]] = [
+            {"extract_tables": self._extract_tables, "extract_documents": self._extract_documents},
+            {"refresh": self._refresh},
+            {
+                "reports": self._store_reports,
+                **{analysis: partial(self._store_analysis, analysis) for analysis in ANALYSES},
+            },
+        ]
         summaries = []
-        for position, (stage, action) in enumerate(stages.items(), 1):
-            record = SnapshotTable(self.staging.spark, self._path("progress", stage), _OUTPUTS)
-            reused = bool(record.published())
-            if not reused:
-                record.replace(action().toDF("output", "row_count"))
-            labels = F.lit(position).alias("position"), F.lit(stage).alias("stage")
-            summaries.append(record.read().select(*labels, "*", F.lit(reused).alias("reused")))
-        return union_all(summaries)
+        for wave in waves:
+            stages = [partial(self._finish, name, stage) for name, stage in wave.items()]
+            summaries += run_together(self.staging.spark, stages)
+        return union_all(
+            summary.select(F.lit(position).alias("position"), "*")
+            for position, summary in enumerate(summaries, 1)
+        )
+
+    def _finish(self, name: str, stage: Stage) -> DataFrame:
+        """Run the stage unless it has a record, and return that record."""
+        record = SnapshotTable(self.staging.spark, self._path("progress", name), _OUTPUTS)
+        reused = bool(record.published())
+        if not reused:
+            record.replace(stage().toDF("output", "row_count"))
+        return record.read().select(F.lit(name).alias("stage"), "*", F.lit(reused).alias("reused"))
 
     def _require_same_settings(self) -> None:
         spark, folder = self.staging.spark, self._path("progress", "settings")
@@ -71,8 +84,8 @@ class EndToEndRun:
             raise ValueError(f"the run in {self.folder} was started with {started_with[0]}")
 
     def _extract_tables(self) -> DataFrame:
-        source = self.database or StagedSource(self.staging)
-        copies = extract.extract_tables(self.staging.spark, source, self._path("staging"))
+        source, folder = self.database or StagedSource(self.staging), self._path("staging")
+        copies = extract.extract_tables(self.staging.spark, source, folder, self.tables)
         require_none(copies.where(~F.col("matches")), "extracts differ from their source")
         return copies.select("source_table", "extracted_rows")
 
@@ -85,7 +98,7 @@ class EndToEndRun:
 
     def _refresh(self) -> DataFrame:
         """An input for which the extracts wrote nothing is taken from the staging folder."""
-        names = [*extract.DATABASE_TABLES, _DOCUMENTS]
+        names = [*self.tables, _DOCUMENTS]
         paths = {name: extract.csv_path(self._path("staging"), name) for name in names}
         extracted = {
             name: path for name, path in paths.items() if files.exists(self.staging.spark, path)
@@ -94,12 +107,13 @@ class EndToEndRun:
         return refresh_warehouse(inputs, self._path("warehouse"), self.settings)
 
     def _store_reports(self) -> DataFrame:
-        stored = store_reports(self.staging.spark, self._star(), REPORT_GROUPS, self._path("reports"))
+        folder = self._path("reports")
+        stored = store_reports(self.staging.spark, self._star(), REPORT_GROUPS, folder)
         return stored.select("report", "row_count")
 
     def _store_analysis(self, analysis: str) -> DataFrame:
-        folder = self._path("analyses")
-        return row_counts(store_analysis(self._star(), analysis, folder, self.settings.seed))
+        store, folder = ANALYSES[analysis], self._path("analyses")
+        return row_counts(store(self.staging.spark, self._star(), folder, self.settings.seed))
 
     def _star(self) -> Star:
         return published_star(self.staging.spark, self._path("warehouse"))

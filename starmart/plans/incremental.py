@@ -32,7 +32,8 @@ class FinanceLedger:
     """Finance facts that only grow, and the quarantine of the postings that were refused."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.facts = AppendTable(spark, join_path(folder, "fact_finance"), FACTS["fact_finance"].ddl)
+        table = FACTS["fact_finance"]
+        self.facts = AppendTable(spark, join_path(folder, table.name), table.ddl)
         self.quarantine = AppendTable(spark, join_path(folder, QUARANTINE.name), QUARANTINE.ddl)
 
     def start_from(self, history: DataFrame) -> None:
@@ -47,14 +48,14 @@ class FinanceLedger:
         corrected, it is accepted.
         """
         feed = FEEDS["postings"]
-        fresh = merge.unseen(postings, self.facts.read(), feed.key)
+        fresh = self.facts.unseen(postings, feed.key)
         last_number = self.facts.last_append().agg(F.max("record_id")).first()[0] or 0
         screened = screen_feed(feed.name, fresh, star, as_of)
-        events = facts.with_record_ids(screened, feed.key, start=last_number + 1)
+        events = facts.with_record_ids(screened, postings.select(feed.key), last_number + 1)
 
         def quarantine() -> None:
             refused = facts.rejected(events, feed)
-            self.quarantine.append(merge.unseen(refused, self.quarantine.read(), QUARANTINE.key))
+            self.quarantine.append(self.quarantine.unseen(refused, QUARANTINE.key))
 
         run_together(
             postings.sparkSession, [quarantine, lambda: self.facts.append(facts.accepted(events))]
@@ -109,7 +110,7 @@ class CourseSummary:
         self._table = SnapshotTable(spark, path, self._DDL)
 
     def merge(self, records: DataFrame) -> None:
-        """New loads must come in ``record_id`` order. Records up to the last one merged are skipped."""
+        """New loads must come in ``record_id`` order; older records are taken for replays."""
         stored = self._table.read()
         merged_up_to = stored.agg(F.max("last_record_id")).first()[0]
         if merged_up_to is not None:
@@ -127,7 +128,8 @@ class CourseSummary:
 
     def read(self) -> DataFrame:
         mean = quotient(F.col("grade_total"), F.col("graded_count")).alias("avg_grade")
-        return self._table.read().select("course_id", "record_count", "graded_count", "pass_count", mean)
+        counts = ("record_count", "graded_count", "pass_count")
+        return self._table.read().select("course_id", *counts, mean)
 
 
 class FinanceByYear:

@@ -56,8 +56,8 @@ def document_source_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the staged students to CSV, with the day of registration, and read them back."""
-    students = Staging(spark, data_dir)["raw_students"].withColumn("created_at", utc_date("created_at"))
-    path = work_folder(spark, "students")
+    staged, path = Staging(spark, data_dir)["raw_students"], work_folder(spark, "students")
+    students = staged.withColumn("created_at", utc_date("created_at"))
     write_csv(students, path)
     return read_csv(spark, path, dict(students.dtypes))
 
@@ -65,8 +65,8 @@ def staging_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def dimension_cleansing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the seven dimensions, and account for every staged row."""
     staging, folder = Staging(spark, data_dir), work_folder(spark, "dimensions")
-    refresh.write_dimensions(spark, repaired_star(staging), folder)
-    return cleansing_summary(staging, stored_star(spark, folder), DEFAULTS.as_of)
+    delivered = refresh.write_dimensions(spark, repaired_star(staging), folder)
+    return cleansing_summary(staging, delivered, DEFAULTS.as_of)
 
 
 def fact_academics_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def fact_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     refused = union_all(
         facts.rejected(screen_feed(name, staging[name], star, DEFAULTS.as_of), feed)
         for name, feed in FEEDS.items()
-    )
+    ).distinct()
     return publish_table(refused, work_folder(spark, "quarantine")).drop("event")
 
 

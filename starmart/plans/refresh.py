@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import constraints
 from starmart.operators.tables import row_counts, stack_labelled
-from starmart.schemas import DIMENSIONS, FACTS, FEEDS, QUARANTINE, SOURCE_OF, WAREHOUSE
+from starmart.schemas import DIMENSIONS, FACTS, FEEDS, QUARANTINE, SOURCE_OF, WAREHOUSE, load_waves
 from starmart.session import run_together
 from starmart.settings import DEFAULTS, Settings
 from starmart.sources.files import join_path
@@ -48,15 +48,16 @@ def refresh_warehouse(staging: Staging, warehouse: str, settings: Settings = DEF
     return row_counts({name: published[name] for name in WAREHOUSE})
 
 
-def write_dimensions(spark: SparkSession, star: Star, folder: str) -> None:
-    """Write the seven dimensions: first, side by side, all that have no parent."""
+def write_dimensions(spark: SparkSession, star: Star, folder: str) -> dict[str, int]:
+    """Write the seven dimensions, parents first, and return their row counts."""
 
-    def write(name: str) -> None:
-        write_folder(star[name], join_path(folder, name), DIMENSIONS[name].ddl)
+    def write(name: str) -> int:
+        return write_folder(star[name], join_path(folder, name), DIMENSIONS[name].ddl)
 
-    for has_parents in (False, True):
-        names = [name for name, table in DIMENSIONS.items() if bool(table.parents) == has_parents]
-        run_together(spark, [partial(write, name) for name in names])
+    counts = {}
+    for wave in load_waves(DIMENSIONS):
+        counts.update(zip(wave, run_together(spark, [partial(write, name) for name in wave])))
+    return counts
 
 
 def write_fact(
@@ -67,15 +68,16 @@ def write_fact(
     ``load_time`` goes into ``created_ts`` where the table has that column.
     """
     feed = FEEDS[SOURCE_OF[name]]
-    screened = screen_feed(feed.name, staging[feed.name], star, as_of)
-    events = facts.with_record_ids(screened, feed.key)
+    delivered = staging[feed.name]
+    screened = screen_feed(feed.name, delivered, star, as_of)
+    events = facts.with_record_ids(screened, delivered.select(feed.key))
     rows = facts.accepted(events).withColumn("created_ts", F.lit(load_time))
-    refused, quarantine = facts.rejected(events, feed), join_path(folder, QUARANTINE.name, feed.name)
+    quarantine = join_path(folder, QUARANTINE.name, feed.name)
     run_together(
         staging.spark,
         [
             partial(write_folder, rows, join_path(folder, name), FACTS[name].ddl),
-            partial(write_folder, refused, quarantine, QUARANTINE.ddl),
+            partial(write_folder, facts.rejected(events, feed), quarantine, QUARANTINE.ddl),
         ],
     )
 

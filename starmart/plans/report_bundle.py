@@ -1,15 +1,20 @@
 """Storing chosen groups of dashboard reports as tables."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.reports import dashboard
-from starmart.session import small_table
+from starmart.session import run_together, small_table
 from starmart.sources.files import join_path
-from starmart.sources.stored import publish_table
+from starmart.sources.stored import Versions
 from starmart.warehouse.star import Star
 
+Report = Callable[[Star], DataFrame]
+
+_SUMMARY = "report string, report_group string, position int, row_count bigint"
+
 # The groups that the dashboard offers, in the order in which they run.
 REPORT_GROUPS = {
     "academic_overview": (dashboard.grade_distribution, dashboard.semester_grades),
@@ -24,18 +29,28 @@ REPORT_GROUPS = {
 def store_reports(spark: SparkSession, star: Star, groups: Iterable[str], folder: str) -> DataFrame:
     """Publish each report of the chosen groups at ``<folder>/<report>``, replacing the last one.
 
-    Returns one row per stored report, with its fixed position among all ten.
+    The reports are computed side by side and published in the dashboard's order. Returns one
+    row per stored report, with its fixed position among all ten.
     """
     chosen = set(groups)
     if unknown := chosen - REPORT_GROUPS.keys():
         raise ValueError(f"unknown report groups {sorted(unknown)}; choose from {[*REPORT_GROUPS]}")
 
+    def write(position: int, group: str, report: Report) -> tuple[Versions, str, tuple]:
+        versions = Versions(spark, join_path(folder, report.__name__))
+        rows, draft = report(star), versions.next_folder()
+        rows.write.parquet(draft)
+        row_count = spark.read.schema(rows.schema).parquet(draft).count()
+        return versions, draft, (report.__name__, group, position, row_count)
+
     everything = [(group, report) for group, reports in REPORT_GROUPS.items() for report in reports]
-    stored = []
-    for position, (group, report) in enumerate(everything, 1):
-        if group in chosen:
-            rows = publish_table(report(star), join_path(folder, report.__name__))
-            stored.append((report.__name__, group, position, rows.count()))
-    return small_table(
-        spark, stored, "report string, report_group string, position int, row_count bigint"
-    )
+    writes = [
+        partial(write, position, group, report)
+        for position, (group, report) in enumerate(everything, 1)
+        if group in chosen
+    ]
+    summaries = []
+    for versions, draft, summary in run_together(spark, writes):
+        versions.publish(draft)
+        summaries.append(summary)
+    return small_table(spark, summaries, _SUMMARY)

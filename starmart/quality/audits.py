@@ -11,15 +11,25 @@ from starmart.functions.aggregates import distinct_sketch
 from starmart.functions.values import fails
 from starmart.operators import constraints
 from starmart.operators.dedupe import first_per_key
+from starmart.operators.joins import join_lookup
 from starmart.operators.tables import stack_labelled
 from starmart.schemas import DIMENSIONS, INPUTS, SOURCE_OF, WAREHOUSE
+from starmart.session import small_table
 from starmart.sources.staging import Staging
 from starmart.warehouse import dimensions
-from starmart.warehouse.star import Star
 
 
-def cleansing_summary(staging: Staging, star: Star, as_of: date) -> DataFrame:
-    """Per dimension: its staged rows, those dropped for each reason, and those in the star."""
+def inventory(staging: Staging) -> DataFrame:
+    """Per declared input: whether it is ``present``, and its rows; null if it is missing."""
+    missing = small_table(staging.spark, [(False, None)], "present boolean, row_count bigint")
+    figures = F.lit(True).alias("present"), F.count("*").alias("row_count")
+    return stack_labelled(
+        {name: staging[name].agg(*figures) if name in staging else missing for name in INPUTS}
+    )
+
+
+def cleansing_summary(staging: Staging, delivered: Mapping[str, int], as_of: date) -> DataFrame:
+    """Per dimension: its staged rows, those dropped for each reason, and those delivered."""
     summaries = {}
     for name, table in DIMENSIONS.items():
         passes = F.lit(True)
@@ -31,7 +41,7 @@ def cleansing_summary(staging: Staging, star: Star, as_of: date) -> DataFrame:
             F.count_if(key.isNull()).alias("null_id_rows"),
             F.count_if(key.isNotNull() & ~passes).alias("filtered_rows"),
         )
-        summaries[name] = staged.withColumn("valid_rows", star[name].agg(F.count("*")).scalar())
+        summaries[name] = staged.withColumn("valid_rows", F.lit(delivered[name]).cast("bigint"))
     explained = F.col("null_id_rows") + F.col("filtered_rows") + F.col("valid_rows")
     return stack_labelled(summaries, "dimension").select(
         "dimension",
@@ -72,8 +82,9 @@ def repair_log(staging: Staging, as_of: date) -> DataFrame:
     def earliest(name: str) -> DataFrame:
         return first_per_key(staging[name], INPUTS[name].key)
 
-    def ids(name: str, alias: str) -> DataFrame:
-        return staging[name].select(F.col(INPUTS[name].key).alias(alias)).distinct()
+    def unknown(rows: DataFrame, column: str, parent: str) -> DataFrame:
+        ids = staging[parent].select(F.col(INPUTS[parent].key).alias(column)).distinct()
+        return join_lookup(rows, ids, column, "left_anti")
 
     students = dimensions.accepted_students(staging["raw_students"], as_of)
     invalid = {
@@ -86,12 +97,12 @@ def repair_log(staging: Staging, as_of: date) -> DataFrame:
         ("raw_accounts", "account_type"): earliest("raw_accounts").where(
             fails(F.col("account_type").isin(*rules.ACCOUNT_TYPES))
         ),
-        ("raw_employees", "department_id"): earliest("raw_employees").join(
-            ids("department_docs", "department_id"), "department_id", "left_anti"
+        ("raw_employees", "department_id"): unknown(
+            earliest("raw_employees"), "department_id", "department_docs"
         ),
-        ("department_docs", "manager_id"): earliest("department_docs")
-        .where(fails(F.col("manager_id") == dimensions.NO_MANAGER))
-        .join(ids("raw_employees", "manager_id"), "manager_id", "left_anti"),
+        ("department_docs", "manager_id"): unknown(
+            earliest("department_docs"), "manager_id", "raw_employees"
+        ).where(fails(F.col("manager_id") == dimensions.NO_MANAGER)),
     }
     return stack_labelled(
         {
@@ -105,33 +116,6 @@ def repair_log(staging: Staging, as_of: date) -> DataFrame:
     )
 
 
-def conflicting_columns(rows: DataFrame, key: str) -> DataFrame:
-    """Per key, the columns in which its rows disagree. Null counts as a value.
-
-    Only repeated keys are spread into one row per column.
-    """
-    repeated = rows.groupBy(key).count().where(F.col("count") > 1)
-    cells = [
-        F.struct(F.lit(name).alias("column_name"), _exact_text(name, kind).alias("value"))
-        for name, kind in rows.dtypes
-        if name != key
-    ]
-    return (
-        rows.join(repeated, key, "left_semi")
-        .select(key, F.inline(F.array(*cells)))
-        .groupBy(key, "column_name", "value")
-        .count()
-        .groupBy(key, "column_name")
-        .agg(F.count("*").alias("distinct_values"), F.sum("count").alias("row_count"))
-        .where(F.col("distinct_values") > 1)
-    )
-
-
-def _exact_text(name: str, kind: str) -> Column:
-    """Different values give different text, even two instants that share a local time."""
-    return (F.unix_micros(name) if kind == "timestamp" else F.col(name)).cast("string")
-
-
 def text_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Gaps, greatest length and estimated distinct values per text column, in one scan each."""
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import constraints
-from starmart.quality import audits
+from starmart.quality import audits, duplicates, feeds
 from starmart.schemas import FEEDS, INPUTS, MASTER_DATA
 from starmart.settings import DEFAULTS
 from starmart.sources import documents
@@ -11,6 +11,11 @@ from starmart.sources.staging import Staging
 from starmart.warehouse.star import cleansed_star
 
 
+def input_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the twelve inputs have arrived, and how many rows each has."""
+    return audits.inventory(Staging(spark, data_dir))
+
+
 def primary_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and repeated keys in the master data and the feeds."""
     return constraints.primary_key_violations(Staging(spark, data_dir), MASTER_DATA | FEEDS)
@@ -41,7 +46,29 @@ def repair_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_student_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns in which a student's repeated rows disagree."""
     students = Staging(spark, data_dir)["raw_students"]
-    return audits.conflicting_columns(students.drop("src_seq"), "student_id")
+    return duplicates.conflicting_columns(students.drop("src_seq"), "student_id")
+
+
+def duplicate_result_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Academic results that were loaded more than once, and so count twice in reports."""
+    return duplicates.repeated_results(Staging(spark, data_dir)["academic_records"])
+
+
+def duplicate_vendor_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vendors that may be one company under several ids, which splits its spending."""
+    return duplicates.namesake_vendors(cleansed_star(Staging(spark, data_dir))["dim_vendor"])
+
+
+def feed_delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Redelivered and late events per feed and month."""
+    staging = Staging(spark, data_dir)
+    return feeds.delivery_health(staging, cleansed_star(staging)["dim_date"])
+
+
+def feed_outcome_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted and refused events per feed, to reconcile the fact tables with."""
+    staging = Staging(spark, data_dir)
+    return feeds.outcomes(staging, cleansed_star(staging), DEFAULTS.as_of)
 
 
 def document_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

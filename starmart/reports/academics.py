@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starmart import rules
-from starmart.functions.aggregates import percentage, quotient, total_or_zero
+from starmart.functions.aggregates import exact_mean, exact_sum, percentage, quotient, total_or_zero
 from starmart.functions.values import present
 from starmart.operators import windows
+from starmart.operators.joins import join_lookup
 from starmart.reports import measures
 from starmart.warehouse.star import Star
 
@@ -37,14 +38,25 @@ def transcripts(star: Star) -> DataFrame:
 
     Retakes count towards the grade, but a course earns its credits once.
     """
-    per_course = star["fact_academics"].where(present("student_id")).groupBy("student_id", "course_id")
-    credits = F.zeroifnull("credit_hours")
+    credits = star["dim_course"].select("course_id", F.col("credit_hours").alias("credits"))
+    records = star["fact_academics"].where(present("student_id"))
+    return windows.by_group_size(
+        join_lookup(records, credits, "course_id", "left"),
+        windows.hot_groups(records, ["student_id"]),
+        # One shuffle, by student, serves both levels of aggregation.
+        ordinary=lambda rows: _transcripts(rows.repartition("student_id")),
+        hot=_transcripts,
+    )
+
+
+def _transcripts(records: DataFrame) -> DataFrame:
+    credits = F.zeroifnull("credits")
     weighted_grade = quotient(
         F.sum(F.col("grade_total") * credits), F.sum(F.col("graded_count") * credits)
     )
     return (
-        per_course.agg(*measures.grade_sums(), *_records_and_fees())
-        .join(star["dim_course"], "course_id", "left")
+        records.groupBy("student_id", "course_id", "credits")
+        .agg(*measures.grade_sums(), *_records_and_fees())
         .groupBy("student_id")
         .agg(
             *measures.added_up("record_count"),
@@ -61,11 +73,11 @@ def program_semester_performance(star: Star) -> DataFrame:
     per_student = (
         star["fact_academics"]
         .where(present("grade"))
-        .join(measures.dated(star), "date_key")
+        .transform(measures.with_dates, star)
         .groupBy("student_id", "semester")
         .agg(
             *measures.grade_sums(),
-            F.sum("attendance_percent").alias("attendance_total"),
+            exact_sum("attendance_percent").alias("attendance_total"),
             F.count("attendance_percent").alias("attendance_count"),
         )
     )
@@ -105,7 +117,7 @@ def grading_gaps(star: Star) -> DataFrame:
     usual = classes.groupBy("course_id").agg(measures.mean_of_grade_sums().alias("course_mean"))
     expected = F.sum(F.col("course_mean") * F.col("graded_count")) / F.sum("graded_count")
     return (
-        classes.join(usual, "course_id")
+        join_lookup(classes, usual, "course_id")
         .where(present("employee_id"))
         .groupBy("employee_id")
         .agg(
@@ -117,14 +129,11 @@ def grading_gaps(star: Star) -> DataFrame:
     )
 
 
-def class_ranks(star: Star, min_hot_rows: int = windows.MIN_HOT_ROWS) -> DataFrame:
+def class_ranks(star: Star) -> DataFrame:
     """Every student's rank in each course by their best grade. Ties share a rank."""
     graded = star["fact_academics"].where(present("course_id", "student_id", "grade"))
-    is_large = windows.hot_groups(graded, ["course_id"], min_hot_rows)
-    if is_large is None:
-        return _rank_small_classes(graded)
-    small, large = graded.where(~is_large), graded.where(is_large)
-    return _rank_small_classes(small).unionByName(_rank_large_classes(large))
+    is_large = windows.hot_groups(graded, ["course_id"])
+    return windows.by_group_size(graded, is_large, _rank_small_classes, _rank_large_classes)
 
 
 def _rank_small_classes(graded: DataFrame) -> DataFrame:
@@ -148,7 +157,7 @@ def _rank_large_classes(graded: DataFrame) -> DataFrame:
         (F.sum("count").over(from_top) - F.col("count") + 1).alias("class_rank"),
         F.sum("count").over(whole_course).alias("class_size"),
     )
-    return best.join(ranks, ["course_id", "best_grade"])
+    return join_lookup(best, ranks, ["course_id", "best_grade"])
 
 
 def _best_grades(graded: DataFrame) -> DataFrame:
@@ -169,7 +178,7 @@ def cohort_retention(star: Star) -> DataFrame:
     cohorts = students.groupBy("admission_year").agg(F.count("*").alias("cohort_size"))
     active_years = (
         star["fact_academics"]
-        .join(measures.dated(star), "date_key")
+        .transform(measures.with_dates, star)
         .select("student_id", "year")
         .distinct()
     )
@@ -184,6 +193,52 @@ def cohort_retention(star: Star) -> DataFrame:
     )
 
 
+def retake_outcomes(star: Star) -> DataFrame:
+    """Per course: who took it again on a later day, and how their grade changed.
+
+    A student's first and last day are compared, each by its best grade. ``recovered`` counts
+    those who failed on the first and passed on the last.
+    """
+    graded = star["fact_academics"].where(present("course_id", "student_id", "grade"))
+    attempts = measures.with_dates(graded, star).groupBy("course_id", "student_id")
+    first, last = F.col("first_grade"), F.col("last_grade")
+    return (
+        attempts.agg(
+            F.min_by("grade", F.struct("date", -F.col("grade"))).alias("first_grade"),
+            F.max_by("grade", F.struct("date", "grade")).alias("last_grade"),
+            (F.max("date") > F.min("date")).alias("retook"),
+        )
+        .groupBy("course_id")
+        .agg(
+            F.count("*").alias("students"),
+            F.count_if("retook").alias("retakers"),
+            F.count_if((first < rules.PASS_MARK) & (last >= rules.PASS_MARK)).alias("recovered"),
+            exact_mean(F.when(F.col("retook"), last - first)).alias("avg_grade_change"),
+        )
+    )
+
+
+def attendance_effect(star: Star) -> DataFrame:
+    """Per program: how closely grades follow attendance, and the grade points per point of it.
+
+    Both are null unless grades and attendance each vary.
+    """
+    pair = ("grade", "attendance_percent")
+    both_vary = F.least(*(F.max(name) - F.min(name) for name in pair)) > 0
+    spread = F.sqrt(F.regr_sxx(*pair) * F.regr_syy(*pair))
+    return (
+        star["fact_academics"]
+        .where(present(*pair))
+        .transform(join_lookup, star["dim_student"], "student_id")
+        .groupBy("program")
+        .agg(
+            F.count("*").alias("record_count"),
+            F.when(both_vary, F.regr_sxy(*pair) / spread).alias("correlation"),
+            F.when(both_vary, F.regr_sxy(*pair) / F.regr_sxx(*pair)).alias("slope"),
+        )
+    )
+
+
 def _records_and_fees() -> tuple[Column, Column]:
     return F.count("*").alias("record_count"), F.sum("fee_paid").alias("fees")
 

@@ -9,7 +9,9 @@ from starmart.functions.aggregates import TOTAL, exact_mean, quotient
 from starmart.functions.dates import month_label
 from starmart.functions.text import contains_any, full_name
 from starmart.functions.values import present
+from starmart.operators.joins import join_lookup
 from starmart.reports import measures
+from starmart.session import materialize
 from starmart.warehouse.star import Star
 
 # Words in a job title, in any case, that enter its holder in the instructor ranking.
@@ -63,7 +65,7 @@ def department_salaries(star: Star) -> DataFrame:
     """Mean salary and headcount per department name, best paid first."""
     return (
         star["dim_employee"]
-        .join(star["dim_department"], "department_id")
+        .transform(join_lookup, star["dim_department"], "department_id")
         .groupBy("department_name")
         .agg(exact_mean("salary").alias("avg_salary"), F.count("*").alias("employee_count"))
         .orderBy(F.desc("avg_salary"), "department_name")
@@ -108,7 +110,7 @@ def department_performance(star: Star) -> DataFrame:
     return (
         star["dim_employee"]
         .join(ratings, "employee_id", "left")
-        .join(star["dim_department"], "department_id")
+        .transform(join_lookup, star["dim_department"], "department_id")
         .groupBy("department_name", "budget")
         .agg(
             quotient(F.sum("rating_total"), F.sum("rating_count")).alias("avg_performance"),
@@ -121,16 +123,16 @@ def department_performance(star: Star) -> DataFrame:
 def top_instructors(star: Star, top: int = 15, titles: Sequence[str] = RANKED_TITLES) -> DataFrame:
     """The instructors with the highest mean grade. Namesakes of one title and department merge.
 
-    Distinct students, the costly figure, are counted for the winners only.
+    Distinct students, the costly figure, are counted for the winners only. Their ids are stored
+    first, so that Spark knows how few they are before it decides whether to shuffle the facts.
     """
     records = star["fact_academics"]
-    identity = F.struct(
-        full_name("first_name", "last_name").alias("instructor_name"), "job_title", "department_name"
-    )
+    name = full_name("first_name", "last_name").alias("instructor_name")
+    identity = F.struct(name, "job_title", "department_name")
     instructors = (
         star["dim_employee"]
         .where(contains_any("job_title", titles, ignore_case=True))
-        .join(star["dim_department"], "department_id")
+        .transform(join_lookup, star["dim_department"], "department_id")
         .select("employee_id", identity.alias("instructor"))
     )
     ranking = [F.desc("avg_grade"), "instructor"]
@@ -145,7 +147,7 @@ def top_instructors(star: Star, top: int = 15, titles: Sequence[str] = RANKED_TI
         .limit(top)
     )
     return (
-        records.join(instructors.join(winners, "instructor"), "employee_id")
+        join_lookup(records, materialize(instructors.join(winners, "instructor")), "employee_id")
         .groupBy("instructor", "avg_grade")
         .agg(F.count_distinct("student_id").alias("students_taught"))
         .orderBy(*ranking)

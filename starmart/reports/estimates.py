@@ -33,7 +33,7 @@ def active_students(star: Star) -> DataFrame:
     semesters = (
         star["fact_academics"]
         .where(present("student_id"))
-        .join(measures.dated(star), "date_key")
+        .transform(measures.with_dates, star)
         .groupBy("year", "semester")
         .agg(F.count("*").alias("record_count"), distinct_sketch("student_id").alias("sketch"))
     )
@@ -57,10 +57,10 @@ def grade_quartiles(star: Star, rank_error: float = 0.005) -> DataFrame:
 
 def amount_thresholds(star: Star, rank_error: float = 0.001) -> DataFrame:
     """The usual and the unusually high amounts per department and transaction type."""
-    valued = star["fact_finance"].where(measures.is_valued_transaction())
+    valued = star["fact_finance"].where(measures.is_valued_transaction() & present("department_id"))
     group = ["department_id", "transaction_type"]
     shares = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
-    return _quantiles(valued.where(present(*group)), group, "amount", "record_count", shares, rank_error)
+    return _quantiles(valued, group, "amount", "record_count", shares, rank_error)
 
 
 def _quantiles(

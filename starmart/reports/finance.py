@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starmart.functions.aggregates import TOTAL, quotient, total_or_zero
 from starmart.functions.values import present
 from starmart.operators import windows
+from starmart.operators.joins import join_lookup
 from starmart.reports import measures
 from starmart.warehouse.star import Star
 
@@ -15,7 +16,7 @@ def budget_use(star: Star) -> DataFrame:
     expense, budget = F.col("expense"), F.col("budget")
     return (
         _expenses(star)
-        .join(measures.dated(star), "date_key")
+        .transform(measures.with_dates, star)
         .groupBy("department_id", "year")
         .agg(total_or_zero("amount").alias("expense"))
         .join(star["dim_department"].select("department_id", "budget"), "department_id")
@@ -54,8 +55,8 @@ def category_subtotals(star: Star) -> DataFrame:
     level = len(levels) - F.bit_count(F.grouping_id())
     return (
         star["fact_finance"]
-        .join(measures.dated(star), "date_key")
-        .join(star["dim_account"], "account_id")
+        .transform(measures.with_dates, star)
+        .transform(join_lookup, star["dim_account"], "account_id")
         .groupBy(*levels)
         .agg(F.count("*").alias("record_count"), *measures.revenue_and_expense())
         .rollup(*levels)
@@ -71,7 +72,7 @@ def running_balances(star: Star) -> DataFrame:
     return (
         star["fact_finance"]
         .where(measures.is_valued_transaction() & F.col("department_id").isNotNull())
-        .join(measures.dated(star), "date_key")
+        .transform(measures.with_dates, star)
         .groupBy("department_id", "year", "month")
         .agg(F.sum(signed).cast(TOTAL).alias("net"))
         .withColumn("balance", F.sum("net").over(months_so_far))
@@ -86,7 +87,7 @@ def repeat_payments(star: Star, within_days: int = 14) -> DataFrame:
     bill = ["vendor_id", "amount", "reference_number"]
     expenses = _expenses(star).where(present(*bill))
     window = windows.GroupWindow(expenses, bill, ["date", "record_id"])
-    payments = expenses.join(measures.dated(star), "date_key").select(*bill, "date", "record_id")
+    payments = measures.with_dates(expenses, star).select(*bill, "date", "record_id")
     return (
         window.look_back(payments, before=windows.previous("date", "record_id"))
         .select(

@@ -4,29 +4,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart import rules
-from starmart.functions.aggregates import quotient, total_or_zero
+from starmart.functions.aggregates import exact_sum, quotient, total_or_zero
+from starmart.operators.joins import join_lookup
 from starmart.warehouse.star import Star
 
 
-def dated(star: Star) -> DataFrame:
-    """The calendar rows whose date could be read."""
-    return star["dim_date"].where(F.col("date").isNotNull())
+def with_dates(records: DataFrame, star: Star) -> DataFrame:
+    """The records on a calendar row whose date could be read, with that row's columns."""
+    return join_lookup(records, star["dim_date"].where(F.col("date").isNotNull()), "date_key")
 
 
 def passed() -> Column:
+    """Whether the grade reaches the pass mark; null without a grade."""
     return F.col("grade") >= rules.PASS_MARK
 
 
 def grade_sums() -> list[Column]:
     """Partial aggregates of grades, which can be added up again at a coarser level."""
     return [
-        F.sum("grade").alias("grade_total"),
+        exact_sum("grade").alias("grade_total"),
         F.count("grade").alias("graded_count"),
         F.count_if(passed()).alias("pass_count"),
     ]
 
 
 def mean_of_grade_sums() -> Column:
+    """``avg_grade`` from rows that hold ``grade_sums``."""
     return quotient(F.sum("grade_total"), F.sum("graded_count")).alias("avg_grade")
 
 

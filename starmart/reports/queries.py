@@ -92,6 +92,16 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return academics.cohort_retention(history_star(Staging(spark, data_dir)))
 
 
+def course_retake_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many students retake each course, and whether it helps them."""
+    return academics.retake_outcomes(history_star(Staging(spark, data_dir)))
+
+
+def attendance_grade_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly grades follow attendance in each program."""
+    return academics.attendance_effect(history_star(Staging(spark, data_dir)))
+
+
 def department_budget_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's yearly expense against its budget."""
     return finance.budget_use(history_star(Staging(spark, data_dir)))
@@ -123,6 +133,11 @@ def quarterly_overtime_leave(spark: SparkSession, data_dir: str) -> DataFrame:
     return staff.quarterly_overtime_leave(history_star(staging), staging["staff_reviews"])
 
 
+def quarterly_bonus_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What appraisals cost in bonuses per department and quarter, as the warehouse books it."""
+    return staff.quarterly_bonuses(history_star(Staging(spark, data_dir), repaired=True))
+
+
 def department_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Teaching, staff and finance figures per department."""
     staging = Staging(spark, data_dir)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.aggregates import exact_mean, total_or_zero
+from starmart.functions.aggregates import exact_mean, exact_sum, total_or_zero
 from starmart.operators import hierarchy
+from starmart.operators.joins import join_lookup
 from starmart.reports import measures
 from starmart.warehouse.dimensions import NO_MANAGER
 from starmart.warehouse.star import Star
@@ -14,11 +15,12 @@ def quarterly_overtime_leave(star: Star, reviews: DataFrame) -> DataFrame:
     """Overtime and leave per department and quarter, from the review feed in any month."""
     per_employee = (
         reviews.dropDuplicates(["review_id"])
-        .join(measures.dated(star), "date_key")
+        .transform(measures.with_dates, star)
         .groupBy("employee_id", "year", "quarter")
         .agg(
             F.count("*").alias("review_count"),
-            *measures.added_up("overtime_hours", "leave_days_taken"),
+            exact_sum("overtime_hours").alias("overtime_hours"),
+            *measures.added_up("leave_days_taken"),
         )
     )
     return (
@@ -33,13 +35,26 @@ def quarterly_overtime_leave(star: Star, reviews: DataFrame) -> DataFrame:
     )
 
 
+def quarterly_bonuses(star: Star) -> DataFrame:
+    """The bonuses that appraisals awarded, and their mean rating, per department and quarter."""
+    return (
+        measures.with_dates(star["fact_hr_metrics"], star)
+        .groupBy("department_id", "year", "quarter")
+        .agg(
+            F.count("*").alias("review_count"),
+            total_or_zero("bonus_amount").alias("bonus_total"),
+            exact_mean("performance_rating").alias("avg_rating"),
+        )
+    )
+
+
 def department_scorecard(star: Star, reviews: DataFrame) -> DataFrame:
     """Staff, teaching and finance figures in one row per department, even an idle one."""
     staff = star["dim_employee"].select("employee_id", "department_id")
     overtime = (
         reviews.dropDuplicates(["review_id"])
         .groupBy("employee_id")
-        .agg(*measures.added_up("overtime_hours"))
+        .agg(exact_sum("overtime_hours").alias("overtime_hours"))
     )
     staffing = (
         staff.join(overtime, "employee_id", "left")
@@ -51,7 +66,7 @@ def department_scorecard(star: Star, reviews: DataFrame) -> DataFrame:
     )
     teaching = (
         star["fact_academics"]
-        .join(staff, "employee_id")
+        .transform(join_lookup, staff, "employee_id")
         .groupBy("department_id")
         .agg(
             F.count_distinct("student_id").alias("students_taught"),

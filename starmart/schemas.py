@@ -7,6 +7,7 @@ so that a long value never loses its row.
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -57,6 +58,17 @@ class Table:
         return [column.split() for column in re.split(r",\s", self.definition)]
 
 
+def load_waves(tables: Mapping[str, Table]) -> list[list[str]]:
+    """The tables' names in groups that can be loaded side by side, each after its parents."""
+    order = TopologicalSorter({name: table.parents.values() for name, table in tables.items()})
+    order.prepare()
+    waves = []
+    while ready := order.get_ready():
+        waves.append([name for name in tables if name in ready])
+        order.done(*ready)
+    return waves
+
+
 def _by_name(*tables: Table) -> dict[str, Table]:
     return {table.name: table for table in tables}
 

@@ -20,6 +20,7 @@ RECOMMENDED_CONFIG = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -64,6 +65,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, for a large table that is scanned many times."""
+    path = work_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def checkpoint_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Checkpoint ``rows``, and compute a few aggregates over them in the same job."""
     observation = Observation()
@@ -72,6 +80,7 @@ def checkpoint_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFram
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks among which a shuffle divides its rows."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

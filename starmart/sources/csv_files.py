@@ -1,22 +1,28 @@
 """Headed UTF-8 CSV in which every value survives the trip.
 
-Quotes are doubled, and null and the empty string are both an empty field. Values may hold
-line breaks, so Spark reads each file in one task: parallelism comes from having many files,
-as the outputs written here do.
+Quotes are doubled, and null and the empty string are both an empty field. Where values may hold
+line breaks, Spark reads each file in one task: parallelism then comes from having many files, as
+the outputs written here do.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.parsing import parse_as
-from starmart.operators.numbering import number_rows
+from starmart.operators.numbering import number_in_file_order
 from starmart.sources import files
 
 MAX_ROWS_PER_FILE = 1_000_000
 
 _DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"'}
+_READ_OPTIONS = {
+    **_DIALECT,
+    "enforceSchema": False,
+    # The default for this is the NUL character, which would then vanish from values.
+    "charToEscapeQuoteEscaping": '"',
+}
 _WRITE_OPTIONS = {
     **_DIALECT,
     "emptyValue": "",
@@ -30,9 +36,7 @@ _WRITE_OPTIONS = {
 }
 
 
-def write_csv(
-    rows: DataFrame, path: str, keep_complete: bool = False, line_end: str = "\n"
-) -> bool:
+def write_csv(rows: DataFrame, path: str, keep_complete: bool = False) -> bool:
     """Write a folder of CSV files over any earlier output, and tell whether it was written.
 
     With ``keep_complete``, an earlier output that was finished is left alone; one that was
@@ -40,32 +44,45 @@ def write_csv(
     """
     if keep_complete and files.exists(rows.sparkSession, files.join_path(path, "_SUCCESS")):
         return False
-    rows.write.mode("overwrite").options(**_WRITE_OPTIONS, lineSep=line_end).csv(path)
+    rows.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
     return True
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Every column as text, under its header name. Files with another header are an error."""
-    return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path)
+def read_csv_text(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+    """Every column as text, under its header name.
+
+    Lines end in LF or CRLF. A file whose header or line end differs from the others' is an error.
+    If no value holds ``line_breaks``, saying so lets many tasks share one large file.
+    """
+    # Left to detect the line end itself, the parser would rewrite line breaks inside values too.
+    reader = spark.read.options(**_READ_OPTIONS, multiLine=line_breaks)
+    text = reader.csv(path, lineSep="\n")
+    ends_in_crlf = any("\r" in name for name in text.columns[-1:])
+    return reader.csv(path, lineSep="\r\n") if ends_in_crlf else text
 
 
 def read_csv(
-    spark: SparkSession, path: str, types: Mapping[str, str], order_column: str | None = None
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str],
+    order_column: str | None = None,
+    other_names: Mapping[str, str] | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Read the declared columns by name. A bad value, or a missing column, gives null.
 
-    If the files have no ``order_column``, it numbers the rows from 1 by file name and
-    position in the file.
+    ``other_names`` gives a second header under which a column may appear. If the files have no
+    ``order_column``, it numbers the rows from 1 by file name and position in the file.
     """
-    text = read_csv_text(spark, path)
+    text = read_csv_text(spark, path, line_breaks)
 
-    def field(name: str):
-        return F.col(name) if name in text.columns else F.lit(None).cast("string")
+    def field(name: str) -> Column:
+        for header in (name, (other_names or {}).get(name)):
+            if header in text.columns:
+                return F.col(header)
+        return F.lit(None).cast("string")
 
     typed = [parse_as(field(name), kind).alias(name) for name, kind in types.items()]
     if order_column is None or order_column in text.columns:
         return text.select(*typed)
-
-    place = [F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_row")]
-    numbered = number_rows(text.select(*typed, *place), ["_file", "_row"], order_column)
-    return numbered.rows.drop("_file", "_row")
+    return number_in_file_order(text, typed, order_column)

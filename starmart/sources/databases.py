@@ -111,9 +111,8 @@ class JdbcDatabase:
         self._execute(f"ALTER TABLE {name} ADD PRIMARY KEY ({self._quoted(table.key)})")
         for column, parent in table.parents.items():
             key = self._quoted(column)
-            self._execute(
-                f"ALTER TABLE {name} ADD FOREIGN KEY ({key}) REFERENCES {_identifier(parent)} ({key})"
-            )
+            link = f"FOREIGN KEY ({key}) REFERENCES {_identifier(parent)} ({key})"
+            self._execute(f"ALTER TABLE {name} ADD {link}")
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Each task is one transaction, and the primary key refuses one that is repeated."""

@@ -6,11 +6,12 @@ fields, and ``extra_fields``, a JSON object of whatever else the document holds.
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.parsing import parse_as
-from starmart.operators.numbering import number_rows
+from starmart.operators.numbering import number_in_file_order
+from starmart.schemas import Table
 
 STORE_ID = "_id"
 
@@ -27,32 +28,28 @@ def read_json_export(spark: SparkSession, path: str, fields: Mapping[str, str])
     it would otherwise be lost.
     """
     document = F.from_json("value", "map<string,variant>", {**_STRICT_JSON, "mode": "FAILFAST"})
-    parsed = (
-        spark.read.text(path)
-        .where(F.col("value").rlike(r"\S"))
-        .select(
-            document.alias("document"),
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_row"),
-        )
-    )
+    lines = spark.read.text(path).where(F.col("value").rlike(r"\S"))
+    numbered = number_in_file_order(lines, [F.col("value")], "src_seq")
 
-    def value(name: str, kind: str):
+    def value(name: str, kind: str) -> Column:
         variant = F.col("document")[name]
         if kind.startswith("decimal"):
             return variant.try_cast(kind)
         return parse_as(variant.cast("string"), kind)
 
     undeclared = F.map_filter("document", lambda name, _: ~name.isin(STORE_ID, *fields))
-    place = ["_file", "_block", "_row"]
-    rows = parsed.select(
+    return numbered.select("src_seq", document.alias("document")).select(
+        "src_seq",
         value(STORE_ID, "string").alias("doc_id"),
         *(value(name, kind).alias(name) for name, kind in fields.items()),
         F.nullif(F.to_json(undeclared), F.lit("{}")).alias("extra_fields"),
-        *place,
     )
-    return number_rows(rows, place, "src_seq").rows.select("src_seq", "doc_id", *fields, "extra_fields")
+
+
+def declared_fields(collection: Table) -> dict[str, str]:
+    """The names and types of the fields that a collection's documents should have."""
+    added = ("src_seq", "doc_id", "extra_fields")
+    return {name: kind for name, kind in collection.types.items() if name not in added}
 
 
 def undeclared_fields(documents: DataFrame) -> DataFrame:

@@ -5,41 +5,51 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.schemas import INPUTS
+from starmart.schemas import DIMENSIONS, INPUTS, SOURCE_OF
 from starmart.sources import files
 from starmart.sources.csv_files import read_csv
 
+# An export of master data may be named after its dimension, and use that table's column names.
+_EXPORT_NAMES = {SOURCE_OF[name]: name for name in DIMENSIONS}
+_EXPORT_COLUMNS = {"calendar_date": "date", "week_no": "week"}
+
 
 @dataclass(frozen=True)
 class Staging:
     """Inputs by name, always read with their declared schema.
 
-    An input is ``<name>.parquet`` in the folder, or else ``<name>.csv``; either may be a file
-    or a folder of files. ``locations`` gives other paths for single inputs.
+    An input is ``<name>.parquet`` in the folder, or else ``<name>.csv``, or else an export such
+    as ``dim_student.csv``; each may be a file or a folder of files. ``locations`` gives other
+    paths for single inputs. Turn off ``csv_line_breaks`` to split large CSV files among tasks.
     """
 
     spark: SparkSession
     folder: str
     locations: Mapping[str, str] = field(default_factory=dict)
+    csv_line_breaks: bool = True
 
     def __getitem__(self, name: str) -> DataFrame:
         table, path = INPUTS[name], self.path_of(name)
         if path.endswith(".csv"):
             order_column = "src_seq" if "src_seq" in table.types else None
-            return read_csv(self.spark, path, table.types, order_column)
+            return read_csv(
+                self.spark, path, table.types, order_column, _EXPORT_COLUMNS, self.csv_line_breaks
+            )
         return self.spark.read.schema(table.ddl).parquet(path)
 
     def __contains__(self, name: str) -> bool:
         return files.exists(self.spark, self.path_of(name))
 
     def path_of(self, name: str) -> str:
+        """Where the input is, or where it is first looked for if it is missing."""
         if name in self.locations:
             return self.locations[name].rstrip("/")
-        parquet, csv = (files.join_path(self.folder, name + end) for end in (".parquet", ".csv"))
-        only_csv = not files.exists(self.spark, parquet) and files.exists(self.spark, csv)
-        return csv if only_csv else parquet
+        names = (f"{name}.parquet", f"{name}.csv", f"{_EXPORT_NAMES.get(name, name)}.csv")
+        paths = [files.join_path(self.folder, file_name) for file_name in names]
+        return next((path for path in paths if files.exists(self.spark, path)), paths[0])
 
     def with_locations(self, locations: Mapping[str, str]) -> "Staging":
+        """The same inputs, except that these are taken from other paths."""
         return replace(self, locations={**self.locations, **locations})
 
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators import merge
 from starmart.schemas import conform
 from starmart.session import small_table
 from starmart.sources import files
@@ -90,7 +91,12 @@ class AppendTable(Versions):
         """The rows added most recently. There are some unless the whole table is empty."""
         return read_folders(self.spark, self.published()[-1:], self.ddl)
 
+    def unseen(self, batch: DataFrame, key: str) -> DataFrame:
+        """The rows of the batch whose key the table does not have."""
+        return merge.unseen(batch, self.read(), key) if self.published() else batch
+
     def append(self, rows: DataFrame) -> None:
+        """Add the rows, matched by column name, all at once."""
         folder = self.next_folder()
         if write_folder(rows, folder, self.ddl):
             self.publish(folder)

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from starmart.functions.aggregates import quotient
+from starmart.functions.aggregates import exact_sum, quotient
 from starmart.functions.dates import utc_date
 from starmart.ml import anomalies
 from starmart.ml.isolation_forest import IsolationForest
 from starmart.operators import merge
+from starmart.operators.joins import join_lookup
 from starmart.plans.incremental import FinanceLedger
 from starmart.reports import measures
 from starmart.schemas import FEEDS
-from starmart.session import checkpoint
 from starmart.sources.files import join_path
 from starmart.sources.stored import SnapshotTable, Versions, read_folders, write_folder
 from starmart.warehouse.star import Star
@@ -60,7 +60,10 @@ class FinanceIngest(StreamJob):
         return self.ledger.facts.read()
 
     def _writer(self, events: DataFrame) -> DataStreamWriter:
-        return events.writeStream.foreachBatch(lambda batch, _: self.ledger.append(batch, self._star))
+        def append(batch: DataFrame, _: int) -> None:
+            self.ledger.append(batch, self._star)
+
+        return events.writeStream.foreachBatch(append)
 
 
 class MonthlyTotals(StreamJob):
@@ -71,14 +74,14 @@ class MonthlyTotals(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, star: Star):
         super().__init__(spark, folder)
         self._report = SnapshotTable(spark, self._path("months"), self._DDL)
-        self._dates = measures.dated(star)
+        self._star = star
 
     def read(self) -> DataFrame:
         return self._report.read()
 
     def _writer(self, events: DataFrame) -> DataStreamWriter:
         return (
-            events.join(self._dates, "date_key")
+            measures.with_dates(events, self._star)
             .groupBy("year", "month")
             .agg(F.count("*").alias("record_count"), *measures.revenue_and_expense())
             .writeStream.outputMode("complete")
@@ -89,11 +92,11 @@ class MonthlyTotals(StreamJob):
 class DailyEnrolments(StreamJob):
     """Enrolments and their mean grade per UTC day of recording.
 
-    The ids that have been counted are kept in Parquet, not in ever-growing stream state. Each
-    version holds one batch's new ids and the totals so far, so the two cannot get out of step.
+    What has been counted is kept in Parquet, not in ever-growing stream state. Each version
+    holds one batch's new enrolments and the totals so far, so the two cannot get out of step.
     """
 
-    _IDS = "enrolment_id bigint"
+    _COUNTED = "enrolment_id bigint, day date, discounted boolean, base_grade decimal(6,2)"
     _SUMS = ("enrolment_count", "discounted_count", "grade_total", "graded_count")
     _DAYS = """day date, enrolment_count bigint, discounted_count bigint,
         grade_total decimal(25,2), graded_count bigint"""
@@ -112,22 +115,25 @@ class DailyEnrolments(StreamJob):
     def _add(self, batch: DataFrame) -> None:
         day = utc_date("recorded_at").alias("day")
         enrolments = batch.select("enrolment_id", day, "discounted", "base_grade")
-        fresh = checkpoint(merge.unseen(enrolments, self._counted_ids(), "enrolment_id"))
-        added = fresh.groupBy("day").agg(
+        if earlier := self._versions.published():
+            enrolments = merge.unseen(enrolments, self._counted(earlier), "enrolment_id")
+        folder = self._versions.next_folder()
+        write_folder(enrolments.distinct(), join_path(folder, "counted"), self._COUNTED)
+
+        added = self._counted([folder]).groupBy("day").agg(
             F.count("*").alias("enrolment_count"),
             F.count_if("discounted").alias("discounted_count"),
-            F.sum("base_grade").alias("grade_total"),
+            exact_sum("base_grade").alias("grade_total"),
             F.count("base_grade").alias("graded_count"),
         )
-        totals = added.unionByName(self._totals()).groupBy("day").agg(*measures.added_up(*self._SUMS))
-        folder = self._versions.next_folder()
-        write_folder(fresh, join_path(folder, "ids"), self._IDS)
+        days = added.unionByName(self._totals()).groupBy("day")
+        totals = days.agg(*measures.added_up(*self._SUMS))
         write_folder(totals, join_path(folder, "totals"), self._DAYS)
         self._versions.publish(folder)
 
-    def _counted_ids(self) -> DataFrame:
-        folders = [join_path(version, "ids") for version in self._versions.published()]
-        return read_folders(self.spark, folders, self._IDS)
+    def _counted(self, versions: list[str]) -> DataFrame:
+        folders = [join_path(version, "counted") for version in versions]
+        return read_folders(self.spark, folders, self._COUNTED)
 
     def _totals(self) -> DataFrame:
         folders = [join_path(version, "totals") for version in self._versions.published()[-1:]]
@@ -163,9 +169,13 @@ class AnomalyAlerts(StreamJob):
         self._watched_days = star["dim_date"].where(is_watched).select("date_key")
         self._earlier_days = star["dim_date"].where(~is_watched).select("date_key")
 
+    def is_trained(self) -> bool:
+        """Whether a model has been stored."""
+        return bool(Versions(self.spark, self._path("model")).published())
+
     def train(self, history: DataFrame, seed: int) -> None:
         """Fit and store the model and its cut. The job uses them from its next start on."""
-        model = anomalies.fit_model(history.join(self._earlier_days, "date_key"), seed)
+        model = anomalies.fit_model(join_lookup(history, self._earlier_days, "date_key"), seed)
         model.save(self.spark, self._path("model"))
 
     def read(self) -> DataFrame:
@@ -173,6 +183,7 @@ class AnomalyAlerts(StreamJob):
 
     def _writer(self, events: DataFrame) -> DataStreamWriter:
         model = IsolationForest.load(self.spark, self._path("model"))
-        scored = model.transform(anomalies.with_features(events.join(self._watched_days, "date_key")))
+        watched = events.join(self._watched_days, "date_key")
+        scored = model.transform(anomalies.with_features(watched))
         alerts = scored.select("record_id", "score", "flagged")
         return alerts.writeStream.format("parquet").option("path", self._path("alerts"))

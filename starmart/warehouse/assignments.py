@@ -33,8 +33,8 @@ def assign_instructors(courses: DataFrame, employees: DataFrame, seed: int) -> D
 
 def schedule_reviews(employees: DataFrame, dates: DataFrame, as_of: date, seed: int) -> DataFrame:
     """Give every employee eight different review days, or any four days if there are none."""
-    days = Candidates(dates.where(eligibility.is_review_day(as_of)).select("date_key"))
-    reviews = REVIEWS_PER_EMPLOYEE
+    review_days = dates.where(eligibility.is_review_day(as_of)).select("date_key")
+    days, reviews = Candidates(review_days, expect_few=True), REVIEWS_PER_EMPLOYEE
     if days.size == 0:
         days, reviews = Candidates(dates.select("date_key")), REVIEWS_OUT_OF_SEASON
     return days.sample_per_key(employees.select("employee_id"), reviews, seed)

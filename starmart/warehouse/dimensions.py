@@ -17,8 +17,8 @@ from starmart.functions.parsing import is_plain_number, parse_boolean, parse_dat
 from starmart.functions.text import normalize_code, normalize_email, strip_text, title_case
 from starmart.functions.values import allowed_or, first_match, look_up
 from starmart.operators.dedupe import first_per_key
+from starmart.operators.joins import with_presence
 from starmart.operators.sampling import Candidates
-from starmart.operators.tables import with_presence
 from starmart.schemas import DIMENSIONS
 
 NO_MANAGER = 0
@@ -30,6 +30,7 @@ def has_student_age(birth_date: Column, as_of: date) -> Column:
 
 
 def is_believable_year(admission_year: Column, as_of: date) -> Column:
+    """Whether an admission year is neither too early nor in the future."""
     return admission_year.between(rules.EARLIEST_ADMISSION_YEAR, as_of.year)
 
 
@@ -133,9 +134,10 @@ def cleanse_employees(raw_employees: DataFrame, as_of: date) -> DataFrame:
 
 def repair_employees(employees: DataFrame, departments: DataFrame, seed: int) -> DataFrame:
     """Redraw refused salaries, and move staff of no known department to a random one."""
-    checked = with_presence(employees, "department_id", departments, "department_id", "_known")
-    candidates = Candidates(departments.select(F.col("department_id").alias("_drawn")))
-    assigned = candidates.assign(checked, uniform(seed, "department", "employee_id"))
+    ids = departments.select("department_id")
+    checked = with_presence(employees, "department_id", ids, "_known")
+    draw = uniform(seed, "department", "employee_id")
+    assigned = Candidates(ids.toDF("_drawn"), expect_few=True).assign(checked, draw)
     known = F.col("_known")
     repaired = repair_salaries(assigned, seed).withColumns(
         {
@@ -181,12 +183,14 @@ def repair_courses(courses: DataFrame, seed: int) -> DataFrame:
 
 def cleanse_departments(department_docs: DataFrame, raw_employees: DataFrame) -> DataFrame:
     """A manager who is not an employee is reset to ``NO_MANAGER``."""
-    earliest = first_per_key(department_docs, "department_id")
-    checked = with_presence(earliest, "manager_id", raw_employees, "employee_id", "_employed")
+    employed = raw_employees.select("employee_id").distinct()
+    checked = first_per_key(department_docs, "department_id").join(
+        employed, F.col("manager_id") == F.col("employee_id"), "left"
+    )
     departments = checked.withColumns(
         {
             "department_name": strip_text("department_name"),
-            "manager_id": F.when(F.col("_employed"), F.col("manager_id")).otherwise(NO_MANAGER),
+            "manager_id": F.coalesce("employee_id", F.lit(NO_MANAGER)),
         }
     )
     return DIMENSIONS["dim_department"].conform(departments)
@@ -223,9 +227,8 @@ def date_spine(raw_calendar: DataFrame, first: date, last: date) -> DataFrame:
     spine = days.withColumns(
         {"date_key": date_key("date"), "week": F.weekofyear("date"), **calendar_parts("date")}
     )
-    return with_presence(
-        DIMENSIONS["dim_date"].conform(spine), "date_key", raw_calendar, "date_key", "staged"
-    )
+    staged = raw_calendar.select("date_key").distinct()
+    return with_presence(DIMENSIONS["dim_date"].conform(spine), "date_key", staged, "staged")
 
 
 def _title_cased(*names: str) -> dict[str, Column]:

@@ -1,9 +1,10 @@
 """Event feeds to fact rows.
 
-``screen_*`` gives one row per distinct event: its own values, the measures of its fact, and
+``screen_*`` gives one row per delivered event: its own values, the measures of its fact, and
 the ``reason`` for refusing it, which is null if it is accepted. One pass over the feed thus
 serves both the fact table and the quarantine. A rule on instructors or days lapses if no
-row of the dimension meets it.
+row of the dimension meets it. Redelivered events are dropped afterwards, by the shuffle that
+numbers the facts.
 """
 
 from datetime import date
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 
 from starmart import rules
 from starmart.functions.values import clamp, fails, first_match, look_up
-from starmart.operators.numbering import number_rows
+from starmart.operators.joins import join_lookup
+from starmart.operators.numbering import number_events
 from starmart.operators.tables import unless_none_pass
 from starmart.schemas import Table
 from starmart.warehouse import eligibility
@@ -27,8 +29,7 @@ def screen_enrolments(
     employees: DataFrame,
 ) -> DataFrame:
     """Adjust grades for course level and age, derive attendance, and price the course."""
-    events = enrolments.dropDuplicates(["enrolment_id"])
-    events = _look_up(events, dates, "date_key", "date")
+    events = _look_up(enrolments, dates, "date_key", "date")
     events = _look_up(events, courses, "course_id", "course", "course_level", "credit_hours")
     may_teach = unless_none_pass(employees, eligibility.teaches()).alias("passes_not_teaching")
     events = _look_up(events, employees, "employee_id", "employee", may_teach)
@@ -36,14 +37,17 @@ def screen_enrolments(
 
     level_points = look_up(F.col("course_level"), rules.LEVEL_POINTS, 0)
     age_points = _points_if(F.col("age") > rules.MATURE_AGE, rules.MATURE_POINTS)
-    grade = clamp(F.col("base_grade") + level_points + age_points, *rules.GRADE_RANGE)
-    attendance = clamp(grade + F.col("attendance_delta"), *rules.ATTENDANCE_RANGE)
-    paid_share = F.when(F.col("discounted"), rules.DISCOUNTED_SHARE).otherwise(1)
+    grade = F.col("base_grade") + (level_points + age_points)
+    events = _with_bounded(events, "grade", grade, rules.GRADE_RANGE)
+    attendance = F.col("grade") + F.col("attendance_delta")
+    events = _with_bounded(events, "attendance", attendance, rules.ATTENDANCE_RANGE)
+    reduced_price = rules.FEE_PER_CREDIT * rules.DISCOUNTED_SHARE
+    price = F.when(F.col("discounted"), reduced_price).otherwise(rules.FEE_PER_CREDIT)
     return events.select(
         *enrolments.columns,
-        F.round(grade, 1).alias("grade"),
-        F.round(attendance, 1).alias("attendance_percent"),
-        (F.col("credit_hours") * rules.FEE_PER_CREDIT * paid_share).alias("fee_paid"),
+        F.round("grade", 1).alias("grade"),
+        F.round("attendance", 1).alias("attendance_percent"),
+        (F.col("credit_hours") * price).alias("fee_paid"),
         _first_failure("date", "student", "course", "employee", "not_teaching").alias("reason"),
     )
 
@@ -52,23 +56,23 @@ def screen_reviews(
     reviews: DataFrame, dates: DataFrame, employees: DataFrame, as_of: date
 ) -> DataFrame:
     """Adjust ratings for service and rank. The bonus follows from the unrounded rating."""
-    events = reviews.dropDuplicates(["review_id"])
     in_period = unless_none_pass(dates, eligibility.is_review_day(as_of)).alias("passes_period")
-    events = _look_up(events, dates, "date_key", "date", in_period)
-    details = ("department_id", "salary", "job_title", "tenure_years")
-    events = _look_up(events, employees, "employee_id", "employee", *details)
-
+    events = _look_up(reviews, dates, "date_key", "date", in_period)
     long_service = F.col("tenure_years") > rules.LONG_SERVICE_YEARS
     service_points = _points_if(long_service, rules.LONG_SERVICE_POINTS)
     rank_points = _points_if(F.col("job_title").contains("Professor"), rules.PROFESSOR_POINTS)
-    rating = clamp(F.col("base_rating") + service_points + rank_points, *rules.RATING_RANGE)
+    details = ("department_id", "salary", (service_points + rank_points).alias("points"))
+    events = _look_up(events, employees, "employee_id", "employee", *details)
+
+    rating = F.col("base_rating") + F.col("points")
+    events = _with_bounded(events, "rating", rating, rules.RATING_RANGE)
     salary = F.zeroifnull("salary")
     screened = events.select(
         *reviews.columns,
         "department_id",
         salary.alias("salary_amount"),
-        F.round(salary * rating * rules.BONUS_PER_POINT, 2).alias("bonus_amount"),
-        F.round(rating, 1).alias("performance_rating"),
+        F.round(salary * F.col("rating") * rules.BONUS_PER_POINT, 2).alias("bonus_amount"),
+        F.round("rating", 1).alias("performance_rating"),
         _first_failure("date", "employee", "period").alias("reason"),
     )
     # A refused review keeps the hours that it came with.
@@ -86,9 +90,8 @@ def screen_postings(
     vendors: DataFrame,
 ) -> DataFrame:
     """Type, surcharge and describe postings. Any account but an expense one gives revenue."""
-    events = postings.dropDuplicates(["posting_id"])
     in_period = unless_none_pass(dates, eligibility.is_posting_day()).alias("passes_period")
-    events = _look_up(events, dates, "date_key", "date", in_period)
+    events = _look_up(postings, dates, "date_key", "date", in_period)
     events = _look_up(events, accounts, "account_id", "account", "account_type", "category")
     events = _look_up(events, departments, "department_id", "department", "department_name")
     events = _look_up(events, vendors, "vendor_id", "vendor", "vendor_name")
@@ -96,11 +99,12 @@ def screen_postings(
     kind = F.when(F.col("account_type") == rules.EXPENSE, rules.EXPENSE).otherwise(rules.REVENUE)
     surcharged = F.col("department_name").isin(*rules.SURCHARGED_DEPARTMENTS)
     factor = F.when(surcharged, rules.SURCHARGE_FACTOR).otherwise(1)
+    description = F.concat(kind, F.lit(" for "), "category", F.lit(" - "), "vendor_name")
     return events.select(
         *postings.columns,
         kind.alias("transaction_type"),
         F.round(F.col("base_amount") * factor, 2).alias("amount"),
-        F.concat(kind, F.lit(" for "), "category", F.lit(" - "), "vendor_name").alias("description"),
+        description.alias("description"),
         F.concat(F.lit("REF"), F.col("reference_no").cast("string")).alias("reference_number"),
         _first_failure("date", "account", "department", "vendor", "period").alias("reason"),
     )
@@ -126,14 +130,13 @@ def rejected(screened: DataFrame, feed: Table) -> DataFrame:
     )
 
 
-def with_record_ids(screened: DataFrame, event_id: str, start: int = 1) -> DataFrame:
-    """Number the accepted events without gaps, in the order of their ids.
+def with_record_ids(screened: DataFrame, event_ids: DataFrame, start: int = 1) -> DataFrame:
+    """One copy of each event, with the accepted ones numbered without gaps in id order.
 
-    The result is checkpointed, so taking both ``accepted`` and ``rejected`` from it does not
-    repeat the joins.
+    ``event_ids`` is the id column of the feed itself. The result is checkpointed, so taking
+    both ``accepted`` and ``rejected`` from it does not repeat the joins.
     """
-    accepted_id = F.when(F.col("reason").isNull(), F.col(event_id))
-    return number_rows(screened, [accepted_id.asc_nulls_last(), event_id], "record_id", start).rows
+    return number_events(screened, event_ids, F.col("reason").isNull(), "record_id", start).rows
 
 
 def _look_up(
@@ -141,7 +144,12 @@ def _look_up(
 ) -> DataFrame:
     """Bring in the dimension's columns, and note under ``check`` that the key was found."""
     found = F.lit(True).alias(f"passes_{check}")
-    return events.join(dimension.select(key, found, *columns), key, "left")
+    return join_lookup(events, dimension.select(key, found, *columns), key, "left")
+
+
+def _with_bounded(events: DataFrame, name: str, value: Column, bounds: tuple) -> DataFrame:
+    """Add a clamped column. Naming the value first keeps it from being computed twice."""
+    return events.withColumn(name, value).withColumn(name, clamp(F.col(name), *bounds))
 
 
 def _first_failure(*checks: str) -> Column:

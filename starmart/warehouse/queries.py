@@ -66,6 +66,12 @@ def bootstrap_student_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return assignments.bootstrap_students(students, DEFAULTS.seed)
 
 
+def teaching_staff_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The employees whom the academic facts accept as instructors."""
+    employees = cleansed_star(Staging(spark, data_dir))["dim_employee"]
+    return assignments.teaching_staff(employees).select("employee_id", "job_title", "department_id")
+
+
 def random_instructor_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """A randomly chosen instructor for every course."""
     star = cleansed_star(Staging(spark, data_dir))

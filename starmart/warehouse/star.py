@@ -31,6 +31,7 @@ class Star:
         return self._planned[name]
 
     def redefined(self, **definitions: Definition) -> "Star":
+        """A star in which these tables are added or replaced."""
         return Star(self._definitions | definitions)
 
     def create_views(self) -> None:
@@ -69,17 +70,18 @@ def repaired_star(staging: Staging, settings: Settings = DEFAULTS) -> Star:
     )
 
 
-def history_star(staging: Staging, settings: Settings = DEFAULTS) -> Star:
-    """The stored academic and finance history and the review feed, around cleansed dimensions.
+def history_star(staging: Staging, settings: Settings = DEFAULTS, repaired: bool = False) -> Star:
+    """The stored academic and finance history and the review feed, around the dimensions.
 
-    Master data changes, so a stored fact's keys need not resolve.
+    These are cleansed, or on request ``repaired`` too. Master data changes, so a stored fact's
+    keys need not resolve.
     """
-    return cleansed_star(staging, settings).redefined(
+    return (repaired_star if repaired else cleansed_star)(staging, settings).redefined(
         fact_academics=lambda _: staging["academic_records"],
         fact_finance=lambda _: staging["finance_records"],
         fact_hr_metrics=lambda star: facts.accepted(
             screen_feed("staff_reviews", staging["staff_reviews"], star, settings.as_of)
-        ),
+        ).dropDuplicates(["review_id"]),
     )
 
 
