@@ -1,13 +1,19 @@
 """One local session for all tests, and the folders of sample inputs."""
 
 import os
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from starmart.operators.windows import MIN_HOT_ROWS
 from starmart.session import build_session
+from starmart.sources.databases import JdbcDatabase
+from starmart.sources.staging import Staging
+from tests.helpers import configured
+from tests.inputs import awkward_inputs, small_college, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -38,3 +44,37 @@ def sample_dir() -> str:
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_inputs())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def stage(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., Staging]:
+    """Stages the small college in a new folder, with the given inputs in place of its own."""
+
+    def staged(**tables: list[dict]) -> Staging:
+        folder = tmp_path_factory.mktemp("inputs")
+        return Staging(spark, write_inputs(folder, **small_college() | tables))
+
+    return staged
+
+
+@pytest.fixture
+def small_groups_are_hot(spark: SparkSession) -> Iterator[None]:
+    """Lets a few rows take the path that is meant for groups of millions."""
+    with configured(spark, {MIN_HOT_ROWS: 1}):
+        yield
+
+
+@pytest.fixture
+def database(spark: SparkSession) -> JdbcDatabase:
+    """An empty in-memory database inside Spark's own JVM. It needs no server and no port."""
+    return JdbcDatabase(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=3)
