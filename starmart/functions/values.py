@@ -1,6 +1,6 @@
 """Lookups, bounds and conditions on single values."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -39,3 +39,13 @@ def allowed_or(value: Column, allowed: Sequence, default: object = None) -> Colu
 def clamp(value: Column, low: int, high: int) -> Column:
     """Bound a value. Null stays null, which ``least`` and ``greatest`` alone would not do."""
     return F.when(value.isNotNull(), F.greatest(F.lit(low), F.least(F.lit(high), value)))
+
+
+def hundredths(name: str) -> Column:
+    """A two-place decimal of up to 15 digits as a whole number, which multiplies much faster."""
+    return F.rint(F.col(name).cast("double") * 100).cast("bigint")
+
+
+def integer_array(values: Iterable[int]) -> Column:
+    """A constant array. As one text it reaches Spark in one call, where ``lit`` takes one each."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from starmart.functions.aggregates import exact_mean, percentage
 from starmart.functions.values import present
 from starmart.ml.isolation_forest import IsolationForest
-from starmart.operators.joins import join_lookup
 from starmart.reports import measures
 from starmart.warehouse.star import Star
 
@@ -29,8 +28,8 @@ def fit_model(records: DataFrame, seed: int) -> IsolationForest:
 
 def score_transactions(star: Star, seed: int) -> DataFrame:
     """The valued records of named departments, with their ``score`` and ``flagged``."""
-    departments = star["dim_department"].where(present("department_name"))
-    records = join_lookup(star["fact_finance"], departments, "department_id")
+    known = measures.with_departments(star["fact_finance"], star)
+    records = known.where(present("department_name"))
     return fit_model(records, seed).transform(with_features(records))
 
 

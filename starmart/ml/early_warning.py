@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import exact_sum, quotient
-from starmart.functions.values import present
-from starmart.operators import windows
+from starmart.functions.values import clamp, present
+from starmart.operators import skew, windows
 from starmart.operators.joins import join_lookup
 from starmart.reports import measures
 from starmart.session import checkpoint_measured, materialize
 from starmart.warehouse.star import Star
 
+FEATURES = ("attendance_percent", "prior_avg_grade")
+
 
 def failure_risks(star: Star, score_from: date) -> DataFrame:
     """Learn from the results loaded before a UTC day, and give each later one its ``risk``."""
@@ -54,30 +56,28 @@ def with_prior_grades(results: DataFrame) -> DataFrame:
         prior = quotient(F.col("earlier_total"), F.col("earlier_count"))
         return join_lookup(rows, sums.select(*instant, prior.alias("prior_avg_grade")), instant)
 
-    return windows.by_group_size(results, window.is_hot, ordinary, hot)
+    return skew.by_group_size(results, window.is_hot, ordinary, hot)
 
 
 def fit_risk(train: DataFrame) -> Column:
     """Fit a logistic regression of ``failed``, and return it as an expression.
 
-    Results are counted per whole point of attendance and prior grade. The measures' types
-    bound that table, and the optimiser iterates over it instead of the facts.
+    Both features are held to their scale of 0 to 100, so a stray value cannot tilt the fit.
+    Results are counted per whole point of each, and the optimiser iterates over that table of
+    about 20,000 rows at most instead of the facts.
     """
-    cell = [F.round(name).alias(name) for name in ("attendance_percent", "prior_avg_grade")]
+    attendance, prior = (clamp(F.col(name).cast("double"), 0, 100) for name in FEATURES)
+    cell = [F.rint(value).alias(name) for name, value in zip(FEATURES, (attendance, prior))]
     counts = train.groupBy(*cell, "failed").agg(F.count("*").alias("weight"))
     cells, measured = checkpoint_measured(
-        counts.coalesce(1).sortWithinPartitions(*counts.columns),
+        counts.repartition(1).sortWithinPartitions(*counts.columns),
         base_rate=F.sum(F.col("failed") * F.col("weight")) / F.sum("weight"),
     )
     base_rate = measured["base_rate"]
     if base_rate in (None, 0, 1):
         return F.lit(0.5 if base_rate is None else base_rate)
 
-    features = [
-        F.col("attendance_percent").cast("double"),
-        F.zeroifnull("prior_avg_grade"),
-        F.col("prior_avg_grade").isNull().cast("double"),
-    ]
+    features = [attendance, F.zeroifnull(prior), prior.isNull().cast("double")]
     # The slight penalty keeps the weights finite when the outcomes can be told apart exactly.
     regression = LogisticRegression(labelCol="failed", weightCol="weight", regParam=1e-6)
     model = regression.fit(cells.withColumn("features", array_to_vector(F.array(*features))))

@@ -15,19 +15,16 @@ Z_SCORES = {"grade": "grade_z", "attendance_percent": "attendance_z", "fee_paid"
 MEASURES = tuple(Z_SCORES)
 
 
-def complete_results(star: Star) -> DataFrame:
-    """Results of known students that have all three measures, with the student's program."""
-    return (
-        star["fact_academics"]
-        .where(present(*MEASURES))
-        .transform(join_lookup, star["dim_student"], "student_id")
-        .select("record_id", "student_id", "program", *MEASURES)
-    )
+def complete_results(records: DataFrame, students: DataFrame) -> DataFrame:
+    """The results of these students that have all three measures, with the students' columns."""
+    complete = records.where(present(*MEASURES)).select("record_id", "student_id", *MEASURES)
+    return join_lookup(complete, students, "student_id")
 
 
 def scaled_results(star: Star) -> DataFrame:
     """The complete results whose student has a program, with the z-scores of their measures."""
-    return with_z_scores(materialize(complete_results(star).where(present("program"))))
+    students = star["dim_student"].select("student_id", "program").where(present("program"))
+    return with_z_scores(materialize(complete_results(star["fact_academics"], students)))
 
 
 def with_z_scores(rows: DataFrame, names: Mapping[str, str] = Z_SCORES) -> DataFrame:

@@ -5,7 +5,7 @@ tree, then travels with the tasks, which score every row in Arrow batches.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
@@ -33,7 +33,7 @@ _TREE = "features array<int>, cuts array<double>, path_lengths array<double>"
 _STORED = f"columns array<string>, cut double, trees array<struct<{_TREE}>>"
 
 
-@dataclass(frozen=True)
+@dataclass
 class IsolationForest:
     """Trees over numeric ``columns``, and the score above which a row is an anomaly.
 
@@ -56,14 +56,16 @@ class IsolationForest:
         """Fit on rows with a unique ``key`` and no nulls. Boolean columns count as 0 and 1.
 
         The cut is the exact percentile of all rows' scores that leaves ``contamination`` above.
+        It is taken over the distinct scores, of which there is at most one per cell between the
+        trees' cuts: about 50,000 for one measure and a flag, however many rows there are.
         """
         size = rows.count()
         if size < 2:
             return cls(columns)
         forest = cls(columns, _grow_trees(rows, key, columns, size, seed))
         scores = rows.select(forest.score().alias("score")).groupBy("score").count()
-        cut = scores.agg(F.percentile("score", 1 - contamination, F.col("count"))).first()[0]
-        return replace(forest, cut=cut)
+        forest.cut = scores.agg(F.percentile("score", 1 - contamination, F.col("count"))).first()[0]
+        return forest
 
     def score(self) -> Column:
         """Each row's score, above 0 and at most 1. Higher is more unusual."""

@@ -4,6 +4,7 @@ MLlib first clusters a weighted grid that summarises all rows; that is where the
 iterations are spent. Exact Lloyd passes over the rows themselves then settle the centres.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,8 +19,10 @@ from starmart.session import checkpoint_measured
 Point = tuple[float, ...]
 
 MAX_ITERATIONS = 300
-# Centres are settled when at most this share of the rows is nearer to another cluster's mean.
+# Clusters are settled when at most this share of the rows is nearer to another cluster's mean,
+# and moving those rows would shift no mean by more than this many deviations.
 SETTLED_SHARE = 0.005
+SETTLED_SHIFT = 0.02
 
 # Cells are a sixth of a deviation wide and the outermost ones are open-ended, so the grid
 # has at most 65 cells per column, however many rows there are.
@@ -56,9 +59,10 @@ def fit_kmeans(rows: DataFrame, columns: Sequence[str], k: int, seed: int) -> Cl
         if len(centres) < k and (farthest := _farthest_point(rows, columns, centres)):
             centres, earlier = [*centres, farthest], None
         means, moved_share = _lloyd_pass(rows, columns, centres, earlier or centres)
-        if earlier and moved_share <= SETTLED_SHARE:
-            return Clusters(columns, earlier, centres)
         none_emptied = len(means) == len(centres)
+        shift = max(map(math.dist, means, centres)) if none_emptied else math.inf
+        if earlier and moved_share <= SETTLED_SHARE and shift <= SETTLED_SHIFT:
+            return Clusters(columns, earlier, centres)
         centres, earlier = means, centres if none_emptied else None
     return Clusters(columns, earlier or centres, centres)
 
@@ -71,8 +75,9 @@ def _cluster_grid(rows: DataFrame, columns: Sequence[str], k: int, seed: int) ->
     summaries = (
         rows.withColumns(cell).groupBy(*cell).agg(_mean(columns), F.count("*").alias("weight"))
     )
-    # The start that MLlib draws depends on the order and partitioning of its input.
-    ordered = summaries.coalesce(1).sortWithinPartitions(*cell)
+    # The start that MLlib draws depends on the order and partitioning of its input, so the
+    # finished grid, which is bounded, is put in one sorted partition.
+    ordered = summaries.repartition(1).sortWithinPartitions(*cell)
     grid, measured = checkpoint_measured(ordered, cells=F.count("*"))
     if measured["cells"] <= k:
         return [tuple(row.mean) for row in grid.collect()]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import exact_mean, percentage
-from starmart.ml.features import MEASURES, complete_results
+from starmart.ml.features import complete_results
 from starmart.operators.joins import join_lookup
 from starmart.operators.sampling import held_out
 from starmart.reports import measures
@@ -37,7 +37,8 @@ _HEADER = "features array<string>, base_rate double"
 
 def split_results(star: Star, seed: int, test_share: float = TEST_SHARE) -> DataFrame:
     """The complete results, with ``passed`` (0 or 1) and a ``split`` of ``train`` or ``test``."""
-    results = materialize(complete_results(star).select("record_id", *MEASURES))
+    students = star["dim_student"].select("student_id")
+    results = materialize(complete_results(star["fact_academics"], students).drop("student_id"))
     is_test = held_out(results, "record_id", test_share, seed)
     split = F.when(is_test, "test").otherwise("train")
     return results.withColumns({"passed": measures.passed().cast("int"), "split": split})

@@ -4,12 +4,15 @@ Parquet enforces no constraints, so jobs run these before they publish a table.
 """
 
 from collections.abc import Iterable, Mapping
+from functools import cache, reduce
+from operator import or_
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.parsing import parse_decimal
+from starmart.functions.values import fails, present
 from starmart.operators.tables import stack_labelled, union_all
 from starmart.schemas import Table
 
@@ -26,56 +29,73 @@ class ConstraintError(ValueError):
 
 def require_none(violations: DataFrame, what: str) -> None:
     """Raise ``ConstraintError``, quoting a few examples, if there are any violations."""
-    examples = violations.take(5)
+    # Sorted, this is one pass. A plain ``take`` that finds nothing tries ever more partitions.
+    examples = violations.orderBy(*violations.columns).take(5)
     if examples:
         raise ConstraintError(f"{what}, for example {[row.asDict() for row in examples]}")
 
 
 def primary_key_violations(data: Tables, tables: Mapping[str, Table]) -> DataFrame:
     """One row per table and key value that is null or repeated, with its ``row_count``."""
-    keys = {name: data[name].select(table.key).toDF("key_value") for name, table in tables.items()}
     return (
-        stack_labelled(keys)
+        _keys(data, tables)
         .groupBy("table_name", "key_value")
         .agg(F.count("*").alias("row_count"))
         .where((F.col("row_count") > 1) | F.col("key_value").isNull())
     )
 
 
-def foreign_key_violations(data: Tables, tables: Mapping[str, Table]) -> DataFrame:
-    """One row per table, column and value that the column's parent lacks. Null passes.
+def require_primary_keys(data: Tables, tables: Mapping[str, Table]) -> None:
+    """Raise ``ConstraintError`` if a whole-number key is null or repeated.
 
-    Each child is scanned once for all its foreign keys, and reduced to its distinct values
-    before the join, so a value that fills the table is looked up once.
+    Each key sets one bit of a 64-bit word, and a sound word has as many bits as rows. For
+    consecutive keys, such as record ids, that shuffles a 64th of what listing them would.
     """
-    links = [
-        (table.name, column, parent)
-        for table in tables.values()
-        for column, parent in table.parents.items()
-    ]
-    children, columns, parents = zip(*links)
+    bit = F.expr("shiftleft(1L, int(key_value & 63))")
+    unsound_words = (
+        _keys(data, tables)
+        .groupBy("table_name", F.shiftright("key_value", 6))
+        .agg(F.count("*").alias("rows"), F.bit_count(F.bit_or(bit)).alias("bits"))
+        .where(fails(F.col("rows") == F.col("bits")))
+    )
+    if unsound_words.count():
+        require_none(primary_key_violations(data, tables), "primary keys are null or repeated")
 
-    def uses_in(child: str) -> DataFrame:
-        values = F.posexplode(F.array(*tables[child].parents)).alias("link", "missing_value")
-        return data[child].select(values).withColumn("link", F.col("link") + children.index(child))
 
-    def keys_of(parent: str) -> DataFrame:
-        key = F.col(tables[parent].key).alias("missing_value")
-        return data[parent].select(F.lit(parents.index(parent)).alias("parent"), key)
+def require_foreign_keys(data: Tables, tables: Mapping[str, Table]) -> None:
+    """Raise ``ConstraintError`` if a foreign key has a value that its parent lacks."""
+    require_none(foreign_key_violations(data, tables), "foreign keys do not resolve")
 
-    def of_link(values: Iterable) -> Column:
-        return F.get(F.lit(list(values)), "link")
 
-    defined = union_all(map(keys_of, dict.fromkeys(parents))).distinct()
-    return (
-        union_all(map(uses_in, dict.fromkeys(children)))
-        .where(F.col("missing_value").isNotNull())
-        .groupBy("link", "missing_value")
-        .agg(F.count("*").alias("row_count"))
-        .withColumn("parent", of_link(map(parents.index, parents)))
-        .join(defined, ["parent", "missing_value"], "left_anti")
-        .withColumns({"table_name": of_link(children), "column_name": of_link(columns)})
-        .select("table_name", "column_name", "missing_value", "row_count")
+def _keys(data: Tables, tables: Mapping[str, Table]) -> DataFrame:
+    return stack_labelled(
+        {name: data[name].select(table.key).toDF("key_value") for name, table in tables.items()}
+    )
+
+
+def foreign_key_violations(data: Tables, tables: Mapping[str, Table]) -> DataFrame:
+    """One row per table, column and value that the column's parent lacks. Null passes.
+
+    Each column is reduced to its distinct values before any shuffle, so a value that fills the
+    table is no burden.
+    """
+    read = cache(data.__getitem__)
+
+    def unresolved(table: str, column: str, parent: str) -> DataFrame:
+        defined = read(parent).select(F.col(tables[parent].key).alias("missing_value")).distinct()
+        return (
+            read(table)
+            .where(present(column))
+            .groupBy(F.col(column).alias("missing_value"))
+            .agg(F.count("*").alias("row_count"))
+            .join(defined, "missing_value", "left_anti")
+            .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "*")
+        )
+
+    return union_all(
+        unresolved(name, column, parent)
+        for name, table in tables.items()
+        for column, parent in table.parents.items()
     )
 
 
@@ -85,13 +105,13 @@ def domain_violations(rows: DataFrame, target: Table, row_id: str) -> DataFrame:
     ``rule`` is ``length`` for too many characters, ``enum`` for a value outside the allowed
     ones, and ``number`` for one that is no number or too large. Null passes.
     """
-    findings = [
-        F.struct(F.lit(column).alias("column_name"), F.when(broken, rule).alias("rule"))
-        for column, rule, broken in _domain_checks(dict(rows.dtypes), target)
-    ]
-    checked = F.array(*findings).cast("array<struct<column_name: string, rule: string>>")
-    found = rows.select(F.col(row_id).alias("row_id"), F.inline(checked))
-    return found.where(F.col("rule").isNotNull())
+    checks = list(_domain_checks(dict(rows.dtypes), target))
+    any_broken = reduce(or_, (broken for *_, broken in checks), F.lit(False))
+    findings = F.array(
+        *(F.struct(F.lit(column), F.when(broken, rule)) for column, rule, broken in checks)
+    ).cast("array<struct<column_name: string, rule: string>>")
+    found = rows.where(any_broken).select(F.col(row_id).alias("row_id"), F.inline(findings))
+    return found.where(present("rule"))
 
 
 def _domain_checks(given: dict[str, str], target: Table) -> Iterable[tuple[str, str, Column]]:
@@ -101,7 +121,9 @@ def _domain_checks(given: dict[str, str], target: Table) -> Iterable[tuple[str,
             continue
         value = F.col(column)
         if column in limits:
-            yield column, "length", F.length(value) > limits[column]
+            # Bytes are known at once, so only long values have their characters counted.
+            limit = limits[column]
+            yield column, "length", (F.octet_length(value) > limit) & (F.length(value) > limit)
         elif column in target.allowed_values:
             yield column, "enum", ~value.isin(*target.allowed_values[column])
         elif kind.startswith("decimal") and given[column] != kind:

@@ -1,30 +1,30 @@
 """One row per key.
 
-These are aggregates, not windows. Every map task reduces its rows before the shuffle, so a
-key that repeats a billion times costs its reducer one row per task.
+Spark applies the limit on a row number on both sides of the shuffle (``WindowGroupLimit`` in the
+plan). Every map task thus sends one row per key, and a key that repeats a billion times costs its
+reducer no more than any other. Columns that a query does not use stay unread.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.values import present
 
+STAGED_ORDER = ("src_seq",)
+
 
-def first_per_key(rows: DataFrame, key: str, order: Column | str = "src_seq") -> DataFrame:
-    """The row with the lowest ``order`` per non-null key.
+def first_per_key(rows: DataFrame, key: str, order: Sequence[str] = STAGED_ORDER) -> DataFrame:
+    """The row that comes first in ``order``, per non-null key."""
+    return _top_row(rows, key, [F.asc(name) for name in order])
 
-    Each column is picked by its own aggregate, which lets Spark leave unread the columns that
-    a query does not use.
-    """
-    picked = [F.min_by(name, order).alias(name) for name in rows.columns if name != key]
-    return rows.where(present(key)).groupBy(key).agg(*picked)
 
+def last_per_key(rows: DataFrame, key: str, order: Sequence[str] = STAGED_ORDER) -> DataFrame:
+    """The row that comes last in ``order``, per non-null key."""
+    return _top_row(rows, key, [F.desc(name) for name in order])
 
-def last_per_key(rows: DataFrame, key: str, order: Column | str = "src_seq") -> DataFrame:
-    """The row with the highest ``order`` per non-null key.
 
-    The row is picked as a whole, which halves the shuffle when all its columns are stored.
-    """
-    values = F.struct(*(name for name in rows.columns if name != key))
-    picked = rows.where(present(key)).groupBy(key).agg(F.max_by(values, order).alias("_picked"))
-    return picked.select(key, "_picked.*")
+def _top_row(rows: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return rows.where(present(key)).withColumn("_place", place).where("_place = 1").drop("_place")

@@ -5,24 +5,60 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators import skew
+from starmart.session import fits_broadcast
+
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    origin: DataFrame | None = None,
 ) -> DataFrame:
-    """Join rows that may have hot keys to a table with one row per key.
+    """An inner or left join of rows that may have hot keys to a table with one row per key.
 
-    Spark broadcasts ``lookup`` if its size allows. Otherwise it shuffles both sides, and adaptive
-    execution splits the partitions of hot keys. But it splits a join only if both sides come
-    straight from a shuffle and no later step relies on the join's partitioning, and a table that
-    was just grouped by the key would skip its shuffle. So before and after the join, the keys go
-    through an expression that keeps their values and hides how they are partitioned.
+    Spark broadcasts ``lookup`` while its size allows. Beyond that, the keys of ``rows`` are
+    counted first and the hot ones are salted: their rows go to several tasks, and their lookup
+    row to each of those. If ``rows`` are costly to compute, the keys are counted in ``origin``,
+    the table that they come from.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    unchanged = {key: F.greatest(key, key) for key in keys}
-    return rows.join(lookup.withColumns(unchanged), keys, how).withColumns(unchanged)
+    return _join(rows, [(lookup, keys)], how, rows if origin is None else origin)
+
+
+def join_dimensions(facts: DataFrame, dimensions: Sequence[DataFrame]) -> DataFrame:
+    """A left ``join_lookup`` to each of the dimensions, on its first column."""
+    lookups = [(dimension, dimension.columns[:1]) for dimension in dimensions]
+    return _join(facts, lookups, "left", facts)
 
 
 def with_presence(rows: DataFrame, column: str, keys: DataFrame, name: str) -> DataFrame:
     """Add the flag ``name``: whether the value is among ``keys``, a column without repeats."""
     known = keys.toDF(column).withColumn(name, F.lit(True))
     return join_lookup(rows, known, column, "left").withColumn(name, F.col(name).isNotNull())
+
+
+def _join(
+    rows: DataFrame, lookups: Sequence[tuple[DataFrame, list[str]]], how: str, origin: DataFrame
+) -> DataFrame:
+    """All salts are drawn before the first join, while the rows still lie where they were read.
+
+    Copies differ in nothing but that place, and a retried task reads the same rows again.
+    """
+    joins, salts = [], []
+    for lookup, keys in lookups:
+        is_shuffled = not rows.isStreaming and not fits_broadcast(lookup)
+        parts = skew.parts_needed(origin, keys) if is_shuffled else None
+        if parts is not None:
+            if rows.select(keys).dtypes != lookup.select(keys).dtypes:
+                raise TypeError(f"{keys} need the same types on both sides to hash alike")
+            salt = f"_salt_{len(salts)}"
+            rows = rows.withColumn(salt, F.spark_partition_id() % parts)
+            lookup = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), parts - 1)))
+            keys, salts = [*keys, salt], [*salts, salt]
+        joins.append((lookup, keys))
+
+    for lookup, keys in joins:
+        rows = rows.join(lookup, keys, how)
+    return rows.drop(*salts)

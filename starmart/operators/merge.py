@@ -7,11 +7,10 @@ to broadcast, the stored table is not shuffled.
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators import windows
-from starmart.operators.dedupe import last_per_key
 from starmart.operators.joins import join_lookup
 
 
@@ -20,7 +19,8 @@ def split_into_batches(rows: DataFrame, order: str, batches: int) -> list[DataFr
     if batches < 2:
         return [rows]
     shares = [number / batches for number in range(1, batches)]
-    cuts = rows.agg(F.percentile_approx(order, shares)).first()[0] or [0] * len(shares)
+    quantiles = F.percentile_approx(order, shares, accuracy=100 * batches)
+    cuts = rows.agg(quantiles).first()[0] or [0] * len(shares)
     position = F.col(order)
     middle = [rows.where((position > low) & (position <= high)) for low, high in pairwise(cuts)]
     return [rows.where(position <= cuts[0]), *middle, rows.where(position > cuts[-1])]
@@ -37,11 +37,18 @@ def unseen(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return batch if nearby.isEmpty() else join_lookup(batch, nearby, key, "left_anti")
 
 
-def upsert(stored: DataFrame, batch: DataFrame, key: str, version: Column | str) -> DataFrame:
-    """Insert new keys, and replace a known key's whole row by one with a higher ``version``."""
-    keys = batch.select(key).distinct()
-    contested = stored.join(keys, key, "left_semi").unionByName(batch)
-    return stored.join(keys, key, "left_anti").unionByName(last_per_key(contested, key, version))
+def upsert(stored: DataFrame, batch: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
+    """Insert new keys, and replace a known key's whole row by one with a higher ``version``.
+
+    Each side has one row per key.
+    """
+    own = F.struct(*version)
+    offered = batch.select(F.col(key).alias("_key"), own.alias("_other"))
+    same_key = F.col(key) == F.col("_key")
+    held = stored.join(offered, same_key, "left_semi").select(key, own).toDF("_key", "_other")
+    kept = stored.join(offered, same_key & (F.col("_other") > own), "left_anti")
+    newer = batch.join(held, same_key & (F.col("_other") >= own), "left_anti")
+    return kept.unionByName(newer)
 
 
 def extend_history(
@@ -64,7 +71,7 @@ def extend_history(
         F.col("version").alias("_current_version"),
         F.col("from_seq").alias("_current_from"),
     )
-    fresh = arrivals.join(current, key, "left").where(
+    fresh = join_lookup(arrivals, current, key, "left").where(
         F.col("_current_from").isNull() | (F.col("from_seq") > F.col("_current_from"))
     )
     changes = window.look_back(fresh, _before=windows.previous(*tracked)).where(

@@ -15,6 +15,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.values import integer_array
 from starmart.session import checkpoint, shuffle_partitions
 
 # monotonically_increasing_id holds the row's place in its partition in these low bits, and
@@ -101,5 +102,5 @@ def _first_numbers(placed: DataFrame, range_number: Column, start: int) -> tuple
     position = range_number.cast("int")
     sizes = dict(placed.groupBy(position).count().collect())
     earlier_sizes = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
-    firsts = ",".join(map(str, accumulate(earlier_sizes, initial=start)))
-    return F.get(F.split(F.lit(firsts), ",").cast("array<bigint>"), position), sum(sizes.values())
+    firsts = integer_array(accumulate(earlier_sizes, initial=start))
+    return F.get(firsts, position), sum(sizes.values())

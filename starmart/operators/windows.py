@@ -12,14 +12,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from starmart.operators import skew
 from starmart.session import checkpoint, shuffle_partitions
 
-# The session setting for the number of rows up to which a group is not worth splitting.
-MIN_HOT_ROWS = "spark.starmart.minHotRows"
-_BUCKETS_PER_PARTITION = 16
-
-Step = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class Figure:
@@ -53,46 +48,22 @@ def previous(*columns: str) -> Figure:
     )
 
 
-def hot_groups(rows: DataFrame, group: Sequence[str]) -> Column | None:
-    """A condition that holds for every group with over half a task's fair share of the rows.
-
-    None if there is no such group. Hash buckets are counted instead of groups, so only a few
-    counts per task are shuffled and collected, however many groups exist. Small groups in a hot
-    bucket count as hot too.
-    """
-    spark = rows.sparkSession
-    partitions = shuffle_partitions(spark)
-    bucket = F.pmod(F.xxhash64(*group), F.lit(partitions * _BUCKETS_PER_PARTITION))
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    smallest = int(spark.conf.get(MIN_HOT_ROWS, "100000"))
-    limit = max(sum(sizes.values()) / (2 * partitions), smallest)
-    hot = sorted(number for number, size in sizes.items() if size > limit)
-    return bucket.isin(hot) if hot else None
-
-
-def by_group_size(rows: DataFrame, is_hot: Column | None, ordinary: Step, hot: Step) -> DataFrame:
-    """Send ordinary and hot groups through two steps that compute the same thing."""
-    if is_hot is None:
-        return ordinary(rows)
-    return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
-
-
 class GroupWindow:
     """A window over ``group``, in an ``order`` that has no ties within a group.
 
     Creating it scans the group columns of ``rows`` to find the hot groups. It then serves
-    those rows or any table derived from them. What is found changes the plan, never a result.
+    those rows or any table derived from them.
     """
 
     def __init__(self, rows: DataFrame, group: Sequence[str], order: Sequence[str]):
         self.group, self.order = list(group), list(order)
-        self.is_hot = hot_groups(rows, group)
+        self.is_hot = skew.hot_groups(rows, group)
 
     def look_back(self, rows: DataFrame, **figures: Figure) -> DataFrame:
         """Add one column per figure. It is null on a group's first row."""
         ordinary = partial(self._whole_groups, figures=figures)
         hot = partial(self._split_groups, figures=figures)
-        return by_group_size(rows, self.is_hot, ordinary, hot)
+        return skew.by_group_size(rows, self.is_hot, ordinary, hot)
 
     def _whole_groups(self, rows: DataFrame, figures: dict[str, Figure]) -> DataFrame:
         earlier = _earlier_rows(self.group, self.order)

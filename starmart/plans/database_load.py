@@ -22,8 +22,7 @@ def load_database(
     before the target is touched. A database that holds facts refuses to drop the dimensions
     under them, so it has to be loaded whole.
     """
-    violations = constraints.foreign_key_violations(star, tables)
-    constraints.require_none(violations, "foreign keys do not resolve")
+    constraints.require_foreign_keys(star, tables)
 
     def fill(name: str) -> int:
         target.append(name, tables[name].conform(coerce_date_columns(star[name])))

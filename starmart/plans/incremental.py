@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import TOTAL, quotient
 from starmart.operators import merge
+from starmart.operators.dedupe import STAGED_ORDER, last_per_key
+from starmart.operators.joins import join_lookup
 from starmart.reports import measures
 from starmart.schemas import DIMENSIONS, FACTS, FEEDS, HISTORY, QUARANTINE
 from starmart.session import run_together
@@ -23,6 +25,8 @@ from starmart.warehouse.star import Star, screen_feed
 
 
 class MergedTable(Protocol):
+    """A stored table into which batches of staged rows are merged."""
+
     def merge(self, batch: DataFrame, /) -> None: ...
 
     def read(self) -> DataFrame: ...
@@ -70,10 +74,11 @@ class CurrentStudents:
         self._settings = settings
 
     def merge(self, raw_students: DataFrame) -> None:
+        """Batches may come in any order."""
         as_of, seed = self._settings.as_of, self._settings.seed
-        tidy = dimensions.tidy_students(dimensions.accepted_students(raw_students, as_of), as_of)
-        batch = dimensions.repair_students(tidy, as_of, seed)
-        self._table.replace(merge.upsert(self.read(), batch, "student_id", "src_seq"))
+        latest = last_per_key(dimensions.accepted_students(raw_students, as_of), "student_id")
+        batch = dimensions.repair_students(dimensions.tidy_students(latest, as_of), as_of, seed)
+        self._table.replace(merge.upsert(self.read(), batch, "student_id", STAGED_ORDER))
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -141,11 +146,11 @@ class FinanceByYear:
 
     def load(self, records: DataFrame) -> None:
         """Replace the whole table."""
-        self._write(records.join(self._years, "date_key", "left"), "static")
+        self._write(join_lookup(records, self._years, "date_key", "left"), "static")
 
     def reload_year(self, records: DataFrame, year: int) -> None:
         """Replace one year by its part of ``records``. Other years' files are not touched."""
-        rows = records.join(self._years.where(F.col("year") == year), "date_key")
+        rows = join_lookup(records, self._years.where(F.col("year") == year), "date_key")
         if rows.isEmpty():
             # A dynamic overwrite replaces only partitions that get rows.
             rows.drop("year").write.mode("overwrite").parquet(join_path(self._path, f"year={year}"))

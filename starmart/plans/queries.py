@@ -4,8 +4,6 @@ Each writes to a new place in the session's shared folder and returns what it re
 To choose the place, call the job itself.
 """
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.dates import utc_date
@@ -17,7 +15,6 @@ from starmart.plans.database_load import load_database
 from starmart.plans.end_to_end import EndToEndRun
 from starmart.plans.report_bundle import REPORT_GROUPS, store_reports
 from starmart.quality.audits import cleansing_summary
-from starmart.reports import dashboard
 from starmart.schemas import FEEDS
 from starmart.session import work_folder
 from starmart.settings import DEFAULTS
@@ -26,14 +23,7 @@ from starmart.sources.databases import CatalogDatabase, StagedSource
 from starmart.sources.staging import Staging
 from starmart.sources.stored import publish_table
 from starmart.warehouse import facts
-from starmart.warehouse.star import (
-    Star,
-    cleansed_star,
-    history_star,
-    repaired_star,
-    screen_feed,
-    stored_star,
-)
+from starmart.warehouse.star import cleansed_star, history_star, repaired_star, screen_feed
 
 CATALOG_DATABASE = "starmart"
 BACKFILL_BATCHES = 2
@@ -71,31 +61,25 @@ def dimension_cleansing_summary(spark: SparkSession, data_dir: str) -> DataFrame
 
 def fact_academics_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the academic facts from the enrolment feed."""
-    staging = Staging(spark, data_dir)
-    # Instructors are checked by title only, which no repair changes.
-    star = repaired_star(staging).redefined(
-        dim_employee=lambda _: cleansed_star(staging)["dim_employee"]
-    )
-    return _build_fact(staging, star, "fact_academics").drop("created_ts")
+    staging, path = Staging(spark, data_dir), work_folder(spark, "facts")
+    return refresh.build_fact(staging, "fact_academics", path).drop("created_ts")
 
 
 def fact_hr_metrics_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the staff facts from the review feed."""
-    staging = Staging(spark, data_dir)
-    return _build_fact(staging, repaired_star(staging), "fact_hr_metrics")
+    staging, path = Staging(spark, data_dir), work_folder(spark, "facts")
+    return refresh.build_fact(staging, "fact_hr_metrics", path)
 
 
 def fact_finance_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the finance facts from the posting feed."""
-    staging = Staging(spark, data_dir)
-    return _build_fact(staging, repaired_star(staging), "fact_finance")
+    staging, path = Staging(spark, data_dir), work_folder(spark, "facts")
+    return refresh.build_fact(staging, "fact_finance", path)
 
 
 def postings_to_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the finance facts, and report their first twelve months."""
-    stored = fact_finance_build(spark, data_dir)
-    star = cleansed_star(Staging(spark, data_dir)).redefined(fact_finance=lambda _: stored)
-    return dashboard.monthly_revenue_expense(star)
+    return refresh.report_postings(Staging(spark, data_dir), work_folder(spark, "facts"))
 
 
 def fact_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,9 +156,3 @@ def _backfill(table: incremental.MergedTable, backlog: DataFrame, order: str) ->
     for batch in split_into_batches(backlog, order, BACKFILL_BATCHES):
         table.merge(batch)
     return table.read()
-
-
-def _build_fact(staging: Staging, star: Star, name: str) -> DataFrame:
-    folder = work_folder(staging.spark, "facts")
-    refresh.write_fact(staging, star, folder, name, DEFAULTS.as_of, datetime.now(UTC))
-    return stored_star(staging.spark, folder)[name]

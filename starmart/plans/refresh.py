@@ -1,4 +1,4 @@
-"""Rebuilding the whole warehouse from staged master data and event feeds."""
+"""Rebuilding the warehouse, or one fact table, from staged master data and event feeds."""
 
 import logging
 from collections.abc import Iterable
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import constraints
 from starmart.operators.tables import row_counts, stack_labelled
+from starmart.reports.dashboard import monthly_revenue_expense
 from starmart.schemas import DIMENSIONS, FACTS, FEEDS, QUARANTINE, SOURCE_OF, WAREHOUSE, load_waves
 from starmart.session import run_together
 from starmart.settings import DEFAULTS, Settings
@@ -17,7 +18,14 @@ from starmart.sources.files import join_path
 from starmart.sources.staging import Staging
 from starmart.sources.stored import Versions, read_folders, write_folder
 from starmart.warehouse import facts
-from starmart.warehouse.star import Star, published_star, repaired_star, screen_feed, stored_star
+from starmart.warehouse.star import (
+    Star,
+    cleansed_star,
+    published_star,
+    repaired_star,
+    screen_feed,
+    stored_star,
+)
 
 log = logging.getLogger(__name__)
 
@@ -41,13 +49,39 @@ def refresh_warehouse(staging: Staging, warehouse: str, settings: Settings = DEF
     written = stored_star(spark, folder)
     load = partial(write_fact, staging, written, folder, as_of=settings.as_of, load_time=load_time)
     run_together(spark, [partial(load, name) for name in FACTS])
-    _check(spark, written, folder)
+    checks = [
+        partial(constraints.require_primary_keys, written, WAREHOUSE),
+        partial(constraints.require_foreign_keys, written, WAREHOUSE),
+        partial(_report_oversized_values, written, folder),
+    ]
+    run_together(spark, checks)
 
     versions.publish(folder)
     published = published_star(spark, warehouse)
     return row_counts({name: published[name] for name in WAREHOUSE})
 
 
+def build_fact(staging: Staging, name: str, path: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Publish one fact table and its quarantine at ``path``, and return the facts as read back."""
+    star = repaired_star(staging, settings)
+    if name == "fact_academics":
+        # Instructors are checked by title only, which no repair changes.
+        cleansed = cleansed_star(staging, settings)
+        star = star.redefined(dim_employee=lambda _: cleansed["dim_employee"])
+    versions = Versions(staging.spark, path)
+    folder = versions.next_folder()
+    write_fact(staging, star, folder, name, settings.as_of, datetime.now(UTC))
+    versions.publish(folder)
+    return stored_star(staging.spark, folder)[name]
+
+
+def report_postings(staging: Staging, path: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Publish the finance facts at ``path``, and report their first twelve months from there."""
+    stored = build_fact(staging, "fact_finance", path, settings)
+    star = cleansed_star(staging, settings).redefined(fact_finance=lambda _: stored)
+    return monthly_revenue_expense(star)
+
+
 def write_dimensions(spark: SparkSession, star: Star, folder: str) -> dict[str, int]:
     """Write the seven dimensions, parents first, and return their row counts."""
 
@@ -88,23 +122,12 @@ def read_quarantine(spark: SparkSession, folder: str, feeds: Iterable[str] = FEE
     return read_folders(spark, folders, QUARANTINE.ddl)
 
 
-def _check(spark: SparkSession, written: Star, folder: str) -> None:
-    def primary_keys() -> None:
-        violations = constraints.primary_key_violations(written, WAREHOUSE)
-        constraints.require_none(violations, "primary keys are null or repeated")
-
-    def foreign_keys() -> None:
-        violations = constraints.foreign_key_violations(written, WAREHOUSE)
-        constraints.require_none(violations, "foreign keys do not resolve")
-
-    def lengths() -> None:
-        findings = {
-            name: constraints.domain_violations(written[name], table, table.key)
-            for name, table in WAREHOUSE.items()
-            if table.length_limits
-        }
-        path = join_path(folder, OVERSIZED_VALUES)
-        if count := write_folder(stack_labelled(findings), path, _FINDINGS):
-            log.warning("%d values are too long for their column; see %s", count, path)
-
-    run_together(spark, [primary_keys, foreign_keys, lengths])
+def _report_oversized_values(written: Star, folder: str) -> None:
+    findings = {
+        name: constraints.domain_violations(written[name], table, table.key)
+        for name, table in WAREHOUSE.items()
+        if table.length_limits
+    }
+    path = join_path(folder, OVERSIZED_VALUES)
+    if count := write_folder(stack_labelled(findings), path, _FINDINGS):
+        log.warning("%d values are too long for their column; see %s", count, path)

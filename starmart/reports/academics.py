@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from starmart import rules
 from starmart.functions.aggregates import exact_mean, exact_sum, percentage, quotient, total_or_zero
-from starmart.functions.values import present
-from starmart.operators import windows
+from starmart.functions.values import hundredths, present
+from starmart.operators import skew
 from starmart.operators.joins import join_lookup
 from starmart.reports import measures
 from starmart.warehouse.star import Star
@@ -40,9 +40,9 @@ def transcripts(star: Star) -> DataFrame:
     """
     credits = star["dim_course"].select("course_id", F.col("credit_hours").alias("credits"))
     records = star["fact_academics"].where(present("student_id"))
-    return windows.by_group_size(
+    return skew.by_group_size(
         join_lookup(records, credits, "course_id", "left"),
-        windows.hot_groups(records, ["student_id"]),
+        skew.hot_groups(records, ["student_id"]),
         # One shuffle, by student, serves both levels of aggregation.
         ordinary=lambda rows: _transcripts(rows.repartition("student_id")),
         hot=_transcripts,
@@ -50,19 +50,21 @@ def transcripts(star: Star) -> DataFrame:
 
 
 def _transcripts(records: DataFrame) -> DataFrame:
-    credits = F.zeroifnull("credits")
-    weighted_grade = quotient(
-        F.sum(F.col("grade_total") * credits), F.sum(F.col("graded_count") * credits)
-    )
+    credits = F.col("credits")
     return (
-        records.groupBy("student_id", "course_id", "credits")
-        .agg(*measures.grade_sums(), *_records_and_fees())
+        records.groupBy("student_id", "course_id")
+        .agg(
+            *_records_and_fees(),
+            F.max(F.when(measures.passed(), credits)).alias("earned"),
+            F.sum(hundredths("grade") * credits).alias("points"),
+            F.sum(F.when(present("grade"), credits * 100)).alias("weight"),
+        )
         .groupBy("student_id")
         .agg(
             *measures.added_up("record_count"),
             F.count("course_id").alias("courses_taken"),
-            F.sum(F.when(F.col("pass_count") > 0, credits).otherwise(0)).alias("credits_earned"),
-            weighted_grade.alias("weighted_grade"),
+            F.zeroifnull(F.sum("earned")).alias("credits_earned"),
+            (F.sum("points") / F.sum("weight")).alias("weighted_grade"),
             total_or_zero("fees").alias("total_fees"),
         )
     )
@@ -117,7 +119,7 @@ def grading_gaps(star: Star) -> DataFrame:
     usual = classes.groupBy("course_id").agg(measures.mean_of_grade_sums().alias("course_mean"))
     expected = F.sum(F.col("course_mean") * F.col("graded_count")) / F.sum("graded_count")
     return (
-        join_lookup(classes, usual, "course_id")
+        join_lookup(classes, usual, "course_id", origin=graded)
         .where(present("employee_id"))
         .groupBy("employee_id")
         .agg(
@@ -132,8 +134,8 @@ def grading_gaps(star: Star) -> DataFrame:
 def class_ranks(star: Star) -> DataFrame:
     """Every student's rank in each course by their best grade. Ties share a rank."""
     graded = star["fact_academics"].where(present("course_id", "student_id", "grade"))
-    is_large = windows.hot_groups(graded, ["course_id"])
-    return windows.by_group_size(graded, is_large, _rank_small_classes, _rank_large_classes)
+    is_large = skew.hot_groups(graded, ["course_id"])
+    return skew.by_group_size(graded, is_large, _rank_small_classes, _rank_large_classes)
 
 
 def _rank_small_classes(graded: DataFrame) -> DataFrame:
@@ -157,7 +159,8 @@ def _rank_large_classes(graded: DataFrame) -> DataFrame:
         (F.sum("count").over(from_top) - F.col("count") + 1).alias("class_rank"),
         F.sum("count").over(whole_course).alias("class_size"),
     )
-    return join_lookup(best, ranks, ["course_id", "best_grade"])
+    origin = graded.withColumnRenamed("grade", "best_grade")
+    return join_lookup(best, ranks, ["course_id", "best_grade"], origin=origin)
 
 
 def _best_grades(graded: DataFrame) -> DataFrame:
@@ -229,7 +232,7 @@ def attendance_effect(star: Star) -> DataFrame:
     return (
         star["fact_academics"]
         .where(present(*pair))
-        .transform(join_lookup, star["dim_student"], "student_id")
+        .transform(join_lookup, star["dim_student"].select("student_id", "program"), "student_id")
         .groupBy("program")
         .agg(
             F.count("*").alias("record_count"),

@@ -65,7 +65,7 @@ def department_salaries(star: Star) -> DataFrame:
     """Mean salary and headcount per department name, best paid first."""
     return (
         star["dim_employee"]
-        .transform(join_lookup, star["dim_department"], "department_id")
+        .transform(measures.with_departments, star)
         .groupBy("department_name")
         .agg(exact_mean("salary").alias("avg_salary"), F.count("*").alias("employee_count"))
         .orderBy(F.desc("avg_salary"), "department_name")
@@ -110,7 +110,7 @@ def department_performance(star: Star) -> DataFrame:
     return (
         star["dim_employee"]
         .join(ratings, "employee_id", "left")
-        .transform(join_lookup, star["dim_department"], "department_id")
+        .transform(measures.with_departments, star)
         .groupBy("department_name", "budget")
         .agg(
             quotient(F.sum("rating_total"), F.sum("rating_count")).alias("avg_performance"),
@@ -132,7 +132,7 @@ def top_instructors(star: Star, top: int = 15, titles: Sequence[str] = RANKED_TI
     instructors = (
         star["dim_employee"]
         .where(contains_any("job_title", titles, ignore_case=True))
-        .transform(join_lookup, star["dim_department"], "department_id")
+        .transform(measures.with_departments, star)
         .select("employee_id", identity.alias("instructor"))
     )
     ranking = [F.desc("avg_grade"), "instructor"]

@@ -14,6 +14,12 @@ def with_dates(records: DataFrame, star: Star) -> DataFrame:
     return join_lookup(records, star["dim_date"].where(F.col("date").isNotNull()), "date_key")
 
 
+def with_departments(rows: DataFrame, star: Star) -> DataFrame:
+    """The rows of known departments, with the department's name and budget."""
+    departments = star["dim_department"].select("department_id", "department_name", "budget")
+    return join_lookup(rows, departments, "department_id")
+
+
 def passed() -> Column:
     """Whether the grade reaches the pass mark; null without a grade."""
     return F.col("grade") >= rules.PASS_MARK

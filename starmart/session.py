@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -14,8 +15,7 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-# Joins carry no broadcast hints. Adaptive execution picks each strategy from measured sizes
-# and splits the partitions of hot keys, even where that costs one more shuffle.
+# Joins carry no broadcast hints: Spark picks each strategy from estimated and measured sizes.
 RECOMMENDED_CONFIG = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -40,6 +40,22 @@ def build_session(
     return builder.config(map={**RECOMMENDED_CONFIG, **(config or {})}).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change settings of the session for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, str(value))
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -84,6 +100,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within the session's limit for broadcasting a join side."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A DataFrame of a few local rows, such as a job's summary. It needs no Python worker."""
     schema = StructType.fromDDL(ddl)

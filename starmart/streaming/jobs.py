@@ -11,10 +11,12 @@ from starmart.functions.dates import utc_date
 from starmart.ml import anomalies
 from starmart.ml.isolation_forest import IsolationForest
 from starmart.operators import merge
+from starmart.operators.dedupe import last_per_key
 from starmart.operators.joins import join_lookup
 from starmart.plans.incremental import FinanceLedger
 from starmart.reports import measures
 from starmart.schemas import FEEDS
+from starmart.session import configured
 from starmart.sources.files import join_path
 from starmart.sources.stored import SnapshotTable, Versions, read_folders, write_folder
 from starmart.warehouse.star import Star
@@ -70,12 +72,19 @@ class MonthlyTotals(StreamJob):
     """Revenue and expense per month. The state is one row per month."""
 
     _DDL = "year int, month int, record_count bigint, revenue decimal(38,2), expense decimal(38,2)"
+    _STATE_STORES = 4
 
     def __init__(self, spark: SparkSession, folder: str, star: Star):
         super().__init__(spark, folder)
         self._report = SnapshotTable(spark, self._path("months"), self._DDL)
         self._star = star
 
+    def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
+        # A query keeps one state store per shuffle partition, as set when it first starts. A
+        # cluster's thousands would each commit files in every batch, for a few dozen rows.
+        with configured(events.sparkSession, {"spark.sql.shuffle.partitions": self._STATE_STORES}):
+            return super().start(events, every)
+
     def read(self) -> DataFrame:
         return self._report.read()
 
@@ -152,8 +161,9 @@ class LatestReviews(StreamJob):
 
     def _writer(self, events: DataFrame) -> DataStreamWriter:
         def keep_latest(batch: DataFrame, _: int) -> None:
-            recency = F.struct("recorded_at", "review_id")
-            self._table.replace(merge.upsert(self.read(), batch, "employee_id", recency))
+            key, recency = "employee_id", ("recorded_at", "review_id")
+            latest = last_per_key(batch, key, recency)
+            self._table.replace(merge.upsert(self.read(), latest, key, recency))
 
         return events.writeStream.foreachBatch(keep_latest)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart import rules
 from starmart.functions.values import clamp, fails, first_match, look_up
-from starmart.operators.joins import join_lookup
+from starmart.operators.joins import join_dimensions
 from starmart.operators.numbering import number_events
 from starmart.operators.tables import unless_none_pass
 from starmart.schemas import Table
@@ -29,11 +29,14 @@ def screen_enrolments(
     employees: DataFrame,
 ) -> DataFrame:
     """Adjust grades for course level and age, derive attendance, and price the course."""
-    events = _look_up(enrolments, dates, "date_key", "date")
-    events = _look_up(events, courses, "course_id", "course", "course_level", "credit_hours")
     may_teach = unless_none_pass(employees, eligibility.teaches()).alias("passes_not_teaching")
-    events = _look_up(events, employees, "employee_id", "employee", may_teach)
-    events = _look_up(events, students, "student_id", "student", "age")
+    events = _look_up(
+        enrolments,
+        date=dates.select("date_key"),
+        course=courses.select("course_id", "course_level", "credit_hours"),
+        employee=employees.select("employee_id", may_teach),
+        student=students.select("student_id", "age"),
+    )
 
     level_points = look_up(F.col("course_level"), rules.LEVEL_POINTS, 0)
     age_points = _points_if(F.col("age") > rules.MATURE_AGE, rules.MATURE_POINTS)
@@ -57,12 +60,15 @@ def screen_reviews(
 ) -> DataFrame:
     """Adjust ratings for service and rank. The bonus follows from the unrounded rating."""
     in_period = unless_none_pass(dates, eligibility.is_review_day(as_of)).alias("passes_period")
-    events = _look_up(reviews, dates, "date_key", "date", in_period)
     long_service = F.col("tenure_years") > rules.LONG_SERVICE_YEARS
     service_points = _points_if(long_service, rules.LONG_SERVICE_POINTS)
     rank_points = _points_if(F.col("job_title").contains("Professor"), rules.PROFESSOR_POINTS)
-    details = ("department_id", "salary", (service_points + rank_points).alias("points"))
-    events = _look_up(events, employees, "employee_id", "employee", *details)
+    points = (service_points + rank_points).alias("points")
+    events = _look_up(
+        reviews,
+        date=dates.select("date_key", in_period),
+        employee=employees.select("employee_id", "department_id", "salary", points),
+    )
 
     rating = F.col("base_rating") + F.col("points")
     events = _with_bounded(events, "rating", rating, rules.RATING_RANGE)
@@ -91,10 +97,13 @@ def screen_postings(
 ) -> DataFrame:
     """Type, surcharge and describe postings. Any account but an expense one gives revenue."""
     in_period = unless_none_pass(dates, eligibility.is_posting_day()).alias("passes_period")
-    events = _look_up(postings, dates, "date_key", "date", in_period)
-    events = _look_up(events, accounts, "account_id", "account", "account_type", "category")
-    events = _look_up(events, departments, "department_id", "department", "department_name")
-    events = _look_up(events, vendors, "vendor_id", "vendor", "vendor_name")
+    events = _look_up(
+        postings,
+        date=dates.select("date_key", in_period),
+        account=accounts.select("account_id", "account_type", "category"),
+        department=departments.select("department_id", "department_name"),
+        vendor=vendors.select("vendor_id", "vendor_name"),
+    )
 
     kind = F.when(F.col("account_type") == rules.EXPENSE, rules.EXPENSE).otherwise(rules.REVENUE)
     surcharged = F.col("department_name").isin(*rules.SURCHARGED_DEPARTMENTS)
@@ -139,12 +148,10 @@ def with_record_ids(screened: DataFrame, event_ids: DataFrame, start: int = 1) -
     return number_events(screened, event_ids, F.col("reason").isNull(), "record_id", start).rows
 
 
-def _look_up(
-    events: DataFrame, dimension: DataFrame, key: str, check: str, *columns: Column | str
-) -> DataFrame:
-    """Bring in the dimension's columns, and note under ``check`` that the key was found."""
-    found = F.lit(True).alias(f"passes_{check}")
-    return join_lookup(events, dimension.select(key, found, *columns), key, "left")
+def _look_up(feed: DataFrame, **dimensions: DataFrame) -> DataFrame:
+    """Join each dimension on its first column, noting as ``passes_<name>`` that it was found."""
+    marked = [rows.withColumn(f"passes_{name}", F.lit(True)) for name, rows in dimensions.items()]
+    return join_dimensions(feed, marked)
 
 
 def _with_bounded(events: DataFrame, name: str, value: Column, bounds: tuple) -> DataFrame:

@@ -8,13 +8,18 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from starmart.operators.windows import MIN_HOT_ROWS
-from starmart.session import build_session
+from starmart.operators.skew import MIN_HOT_ROWS
+from starmart.session import build_session, configured
 from starmart.sources.databases import JdbcDatabase
 from starmart.sources.staging import Staging
-from tests.helpers import configured
 from tests.inputs import awkward_inputs, small_college, write_inputs
 
+# The event log is kept for its task metrics. These events would fill it with query plans.
+PLAN_EVENTS = (
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -27,6 +32,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.excludedPatterns": ",".join(PLAN_EVENTS),
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
         },

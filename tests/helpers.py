@@ -1,7 +1,6 @@
 """Shorthands for looking at results and for changing the session during one test."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from io import StringIO
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,18 +39,3 @@ def breaking(table: DataFrame, column: str) -> DataFrame:
     """The same table, except that computing the column stops the job."""
     stop = F.raise_error(F.concat(F.lit("stopped at "), F.col(column).cast("string")))
     return table.withColumn(column, stop.cast(table.schema[column].dataType))
-
-
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

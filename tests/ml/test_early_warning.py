@@ -6,10 +6,11 @@ import pandas as pd
 import pytest
 
 from starmart.ml import early_warning
-from starmart.operators.windows import MIN_HOT_ROWS
+from starmart.operators.skew import MIN_HOT_ROWS
+from starmart.session import configured
 from starmart.sources.staging import Staging
 from starmart.warehouse.star import history_star
-from tests.helpers import by_key, configured, rows
+from tests.helpers import by_key, rows
 
 NEW_YEAR = date(2025, 1, 1)
 MIDNIGHT = datetime(2025, 1, 1, tzinfo=UTC)

@@ -7,9 +7,10 @@ import pytest
 from starmart.ml import segmentation
 from starmart.ml.features import MEASURES
 from starmart.ml.segmentation import SEGMENTS
+from starmart.session import configured
 from starmart.sources.staging import Staging
 from starmart.warehouse.star import history_star
-from tests.helpers import configured, rows
+from tests.helpers import rows
 
 
 def segments_of(stage, points: list[tuple]) -> list[str]:

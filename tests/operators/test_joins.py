@@ -2,15 +2,35 @@ import pytest
 
 from starmart.operators.dedupe import first_per_key, last_per_key
 from starmart.operators.joins import join_lookup, with_presence
-from starmart.session import small_table
-from tests.helpers import rows
+from starmart.operators.skew import MIN_HOT_ROWS
+from starmart.session import configured, small_table
+from tests.helpers import plan, rows
+
+
+@pytest.fixture(params=["broadcast", "shuffled", "salted"])
+def strategy(spark, request):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "10m" if request.param == "broadcast" else -1,
+        MIN_HOT_ROWS: 10_000 if request.param == "shuffled" else 1,
+    }
+    with configured(spark, settings):
+        yield request.param
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_lookup_gives_the_rows_of_a_plain_join(spark, how):
-    facts = small_table(spark, [(1, "a"), (1, "b"), (2, "c"), (None, "d")], "key int, fact string")
+def test_a_lookup_gives_the_rows_of_a_plain_join(spark, strategy, how):
+    keys = [1, 1, 2, None] * 50 + list(range(30))
+    facts = small_table(spark, enumerate(keys), "fact int, key int")
     names = small_table(spark, [(1, "one"), (3, "three"), (None, "none")], "key int, name string")
-    assert rows(join_lookup(facts, names, "key", how)) == rows(facts.join(names, "key", how))
+    joined = join_lookup(facts, names, "key", how)
+    assert ("_salt" in plan(joined)) == (strategy == "salted")
+    assert rows(joined) == rows(facts.join(names, "key", how))
+
+
+def test_keys_of_different_types_are_not_salted_apart(spark, small_groups_are_hot):
+    facts = small_table(spark, [(1,)] * 50, "id int")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), pytest.raises(TypeError):
+        join_lookup(facts, spark.range(3), "id")
 
 
 def test_null_is_never_present(spark):
@@ -23,5 +43,6 @@ def test_null_is_never_present(spark):
 def test_one_row_per_key_is_taken_whole_with_its_nulls(spark):
     staged = [(2, 7, "b", None), (1, 7, None, "x"), (3, None, "c", "z")]
     table = small_table(spark, staged, "src_seq int, key int, first string, second string")
-    assert rows(first_per_key(table, "key")) == [(7, 1, None, "x")]
-    assert rows(last_per_key(table, "key")) == [(7, 2, "b", None)]
+    columns = ("key", "src_seq", "first", "second")
+    assert rows(first_per_key(table, "key"), *columns) == [(7, 1, None, "x")]
+    assert rows(last_per_key(table, "key"), *columns) == [(7, 2, "b", None)]

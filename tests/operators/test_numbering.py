@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.numbering import number_events, number_rows
-from starmart.session import small_table
-from tests.helpers import by_key, configured
+from starmart.session import configured, small_table
+from tests.helpers import by_key
 
 DRAW = random.Random(3)
 ID_PATTERNS = {

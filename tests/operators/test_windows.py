@@ -3,9 +3,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators import windows
-from starmart.session import small_table
-from tests.helpers import configured, rows
+from starmart.operators import skew, windows
+from starmart.session import configured, small_table
+from tests.helpers import rows
 
 
 def readings() -> list[tuple]:
@@ -18,7 +18,7 @@ def readings() -> list[tuple]:
 @pytest.mark.parametrize("min_hot_rows", [1, 10_000])
 def test_figures_cover_exactly_the_earlier_rows_of_the_group(spark, min_hot_rows):
     table = small_table(spark, readings(), "grp int, place int, value int")
-    with configured(spark, {windows.MIN_HOT_ROWS: min_hot_rows}):
+    with configured(spark, {skew.MIN_HOT_ROWS: min_hot_rows}):
         window = windows.GroupWindow(table, ["grp"], ["place"])
     assert (window.is_hot is not None) == (min_hot_rows == 1)
     result = window.look_back(
@@ -40,6 +40,6 @@ def test_figures_cover_exactly_the_earlier_rows_of_the_group(spark, min_hot_rows
 
 def test_large_groups_are_found_and_most_small_ones_are_not(spark, small_groups_are_hot):
     table = small_table(spark, readings(), "grp int, place int, value int")
-    hot = {row.grp for row in table.where(windows.hot_groups(table, ["grp"])).collect()}
+    hot = {row.grp for row in table.where(skew.hot_groups(table, ["grp"])).collect()}
     assert {None, 0} <= hot
     assert len(hot) < 5

@@ -6,10 +6,10 @@ from decimal import Decimal
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from starmart.session import small_table
+from starmart.session import configured, small_table
 from starmart.sources.csv_files import read_csv, write_csv
 from starmart.sources.staging import Staging
-from tests.helpers import configured, rows
+from tests.helpers import rows
 from tests.inputs import NOON
 
 TYPES = {"first": "string", "id": "bigint", "last": "string"}
