@@ -137,7 +137,7 @@ def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
             feed = "finance_records"
             if not job.is_trained():
                 job.train(staging[feed], options.seed)
-    job.start(staging.stream(feed), options.every).awaitTermination()
+    job.start(staging.stream(feed, options.files_per_batch), options.every).awaitTermination()
     return job.read()
 
 
@@ -204,4 +204,5 @@ def _parser() -> ArgumentParser:
     stream = add("stream", _stream, "data output", "", day)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--every", help="an interval, such as '1 minute'")
+    stream.add_argument("--files-per-batch", type=int, help="works off a backlog in steps")
     return parser

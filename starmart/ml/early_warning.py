@@ -12,7 +12,7 @@ from starmart.functions.values import clamp, present
 from starmart.operators import skew, windows
 from starmart.operators.joins import join_lookup
 from starmart.reports import measures
-from starmart.session import checkpoint_measured, materialize
+from starmart.session import checkpoint, materialize, store_measured
 from starmart.warehouse.star import Star
 
 FEATURES = ("attendance_percent", "prior_avg_grade")
@@ -69,7 +69,8 @@ def fit_risk(train: DataFrame) -> Column:
     attendance, prior = (clamp(F.col(name).cast("double"), 0, 100) for name in FEATURES)
     cell = [F.rint(value).alias(name) for name, value in zip(FEATURES, (attendance, prior))]
     counts = train.groupBy(*cell, "failed").agg(F.count("*").alias("weight"))
-    cells, measured = checkpoint_measured(
+    cells, measured = store_measured(
+        checkpoint,
         counts.repartition(1).sortWithinPartitions(*counts.columns),
         base_rate=F.sum(F.col("failed") * F.col("weight")) / F.sum("weight"),
     )

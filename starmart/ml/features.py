@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from starmart.functions.aggregates import exact_mean
 from starmart.functions.values import present
 from starmart.operators.joins import join_lookup
-from starmart.session import materialize
 from starmart.warehouse.star import Star
 
 Z_SCORES = {"grade": "grade_z", "attendance_percent": "attendance_z", "fee_paid": "fee_z"}
@@ -21,10 +20,10 @@ def complete_results(records: DataFrame, students: DataFrame) -> DataFrame:
     return join_lookup(complete, students, "student_id")
 
 
-def scaled_results(star: Star) -> DataFrame:
-    """The complete results whose student has a program, with the z-scores of their measures."""
+def results_in_programs(star: Star) -> DataFrame:
+    """The complete results whose student has a program."""
     students = star["dim_student"].select("student_id", "program").where(present("program"))
-    return with_z_scores(materialize(complete_results(star["fact_academics"], students)))
+    return complete_results(star["fact_academics"], students)
 
 
 def with_z_scores(rows: DataFrame, names: Mapping[str, str] = Z_SCORES) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.values import clamp
-from starmart.session import checkpoint_measured
+from starmart.session import checkpoint, store_measured
 
 Point = tuple[float, ...]
 
@@ -78,7 +78,7 @@ def _cluster_grid(rows: DataFrame, columns: Sequence[str], k: int, seed: int) ->
     # The start that MLlib draws depends on the order and partitioning of its input, so the
     # finished grid, which is bounded, is put in one sorted partition.
     ordered = summaries.repartition(1).sortWithinPartitions(*cell)
-    grid, measured = checkpoint_measured(ordered, cells=F.count("*"))
+    grid, measured = store_measured(checkpoint, ordered, cells=F.count("*"))
     if measured["cells"] <= k:
         return [tuple(row.mean) for row in grid.collect()]
     kmeans = KMeans(weightCol="weight", k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-3)

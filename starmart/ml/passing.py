@@ -18,7 +18,7 @@ from starmart.ml.features import complete_results
 from starmart.operators.joins import join_lookup
 from starmart.operators.sampling import held_out
 from starmart.reports import measures
-from starmart.session import checkpoint_measured, materialize, small_table
+from starmart.session import checkpoint, materialize, small_table, store_measured
 from starmart.sources import files
 from starmart.sources.stored import Versions
 from starmart.warehouse.star import Star
@@ -61,7 +61,8 @@ class PassModel:
         Equal rows become one weighted point. The measures have few possible values, so the
         forest's input stops growing long before the facts do.
         """
-        points, measured = checkpoint_measured(
+        points, measured = store_measured(
+            checkpoint,
             _weighted_points(split.where(F.col("split") == "train"), features),
             points=F.count("*"),
             base_rate=F.sum(F.col("passed") * F.col("weight")) / F.sum("weight"),

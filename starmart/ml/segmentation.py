@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import exact_mean
-from starmart.ml.features import MEASURES, Z_SCORES, scaled_results
+from starmart.ml.features import MEASURES, Z_SCORES, results_in_programs, with_z_scores
 from starmart.ml.kmeans import fit_kmeans
+from starmart.session import materialize
 from starmart.warehouse.star import Star
 
 # The segments, from the highest mean grade to the lowest.
@@ -14,7 +15,7 @@ SEGMENTS = ("high performers", "average performers", "needs support")
 
 def segment_results(star: Star, seed: int) -> DataFrame:
     """The complete results, each with its ``segment``. Names follow from the fitted clusters."""
-    results = scaled_results(star)
+    results = with_z_scores(materialize(results_in_programs(star)))
     clusters = fit_kmeans(results, list(Z_SCORES.values()), len(SEGMENTS), seed)
     grades = [mean[MEASURES.index("grade")] for mean in clusters.means]
     by_grade = sorted(range(len(grades)), key=lambda cluster: -grades[cluster])

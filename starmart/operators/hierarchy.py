@@ -2,7 +2,10 @@
 
 All walks use pointer doubling: each pass lets every node jump twice as far as before, so a
 line of depth d takes about log2(d) joins. The state stays at one row per node; pairs of a
-node and each of its ancestors are never listed. Every pass is checkpointed.
+node and each of its ancestors are never listed.
+
+Every pass is stored as Parquet. A checkpoint would inherit its plan's size estimate, which each
+self-join squares, until the planner stalls on a number with millions of digits.
 
 The input has a unique, non-null ``node`` and its ``parent``, which is null at a root.
 """
@@ -11,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators import windows
-from starmart.operators.joins import with_presence
-from starmart.session import checkpoint, checkpoint_measured
+from starmart.operators.joins import join_lookup, with_presence
+from starmart.session import materialize, store_measured
 
 
 def trace_to_top(links: DataFrame) -> DataFrame:
@@ -80,7 +83,7 @@ def _gather_subtrees(links: DataFrame) -> tuple[DataFrame, int]:
     hands that to the node ``stride`` steps above. Fewer nodes are ``reached`` in each pass,
     until only loop members are left. Their own figures are meaningless.
     """
-    walk = checkpoint(links.selectExpr("*", "parent AS target", "1L AS size", "0L AS height"))
+    walk = materialize(links.selectExpr("*", "parent AS target", "1L AS size", "0L AS height"))
     stride, before = 1, None
     while True:
         handed_up = walk.groupBy(F.col("target").alias("node")).agg(
@@ -111,7 +114,7 @@ def _measure_loops(walk: DataFrame) -> DataFrame:
         .agg(F.sum("size").alias("branch_size"), (F.max("height") + 1).alias("branch_height"))
     )
     # ``reach`` is the distance to the leader from the deepest node that enters the loop here.
-    members = checkpoint(
+    members = materialize(
         _find_leaders(walk.where("reached"))
         .join(branches, "node", "left")
         .withColumn("reach", F.col("steps") + F.zeroifnull("branch_height"))
@@ -164,10 +167,11 @@ def _look_ahead(walk: DataFrame, pointer: Column | str) -> DataFrame:
     A node without a pointer gets its own row, so that such nodes do not meet in one task.
     """
     ahead = walk.select(F.col("node").alias("_pointed_at"), F.struct(*walk.columns).alias("ahead"))
-    return walk.join(ahead, F.coalesce(pointer, "node") == F.col("_pointed_at"), "left")
+    pointing = walk.withColumn("_pointed_at", F.coalesce(pointer, "node"))
+    return join_lookup(pointing, ahead, "_pointed_at", "left")
 
 
 def _settle(walk: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """Checkpoint a pass and count, in the same job, its rows that meet the condition."""
-    settled, measured = checkpoint_measured(walk, matches=F.count_if(condition))
+    """Store a pass and count, in the same job, its rows that meet the condition."""
+    settled, measured = store_measured(materialize, walk, matches=F.count_if(condition))
     return settled, measured["matches"]

@@ -82,17 +82,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet, for a large table that is scanned many times."""
+    """Like ``checkpoint``, but as Parquet: faster to scan again, and Spark knows its true size."""
     path = work_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def checkpoint_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """Checkpoint ``rows``, and compute a few aggregates over them in the same job."""
+def store_measured(
+    store: Callable[[DataFrame], DataFrame], rows: DataFrame, **aggregates: Column
+) -> tuple[DataFrame, dict]:
+    """``checkpoint`` or ``materialize`` the rows, and compute a few aggregates in the same job."""
     observation = Observation()
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    return checkpoint(rows.observe(observation, *named)), observation.get
+    return store(rows.observe(observation, *named)), observation.get
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

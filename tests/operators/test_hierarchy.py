@@ -4,7 +4,7 @@ from collections import defaultdict
 import pytest
 
 from starmart.operators import hierarchy
-from starmart.session import small_table
+from starmart.session import materialize, small_table
 from tests.helpers import rows
 
 
@@ -54,3 +54,10 @@ def test_descendants_match_a_step_by_step_walk(spark, shape):
     expected = [(node, found.count(1), len(found), max(found)) for node, found in distances.items()]
     links = small_table(spark, parents.items(), "node bigint, parent bigint")
     assert rows(hierarchy.measure_descendants(links)) == sorted(expected)
+
+
+def test_a_loop_of_thirty_thousand_is_walked_without_stalling(spark):
+    size = 30_000
+    links = materialize(spark.range(size).selectExpr("id AS node", f"(id + 1) % {size} AS parent"))
+    measured = hierarchy.measure_descendants(links).groupBy("children", "descendants", "height")
+    assert rows(measured.count()) == [(1, size - 1, size - 1, size)]
