@@ -1,8 +1,9 @@
 """The academic results that the models learn from, and their scaling."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import exact_mean
@@ -10,8 +11,8 @@ from starmart.functions.values import present
 from starmart.operators.joins import join_lookup
 from starmart.warehouse.star import Star
 
-Z_SCORES = {"grade": "grade_z", "attendance_percent": "attendance_z", "fee_paid": "fee_z"}
-MEASURES = tuple(Z_SCORES)
+MEASURES = ("grade", "attendance_percent", "fee_paid")
+Z_SCORES = ("grade_z", "attendance_z", "fee_z")
 
 
 def complete_results(records: DataFrame, students: DataFrame) -> DataFrame:
@@ -26,17 +27,27 @@ def results_in_programs(star: Star) -> DataFrame:
     return complete_results(star["fact_academics"], students)
 
 
-def with_z_scores(rows: DataFrame, names: Mapping[str, str] = Z_SCORES) -> DataFrame:
-    """Add each column, under its new name, in population deviations from its mean.
-
-    A constant column's deviation counts as 1.
-    """
-    means, deviations = rows.agg(
-        F.array(*map(exact_mean, names)), F.array(*map(F.stddev_pop, names))
-    ).first()
-    return rows.withColumns(
-        {
-            names[column]: (F.col(column).cast("double") - (mean or 0.0)) / (deviation or 1.0)
-            for column, mean, deviation in zip(names, means, deviations)
-        }
-    )
+class Scaling(NamedTuple):
+    """The mean and the population deviation of each measure."""
+
+    means: Sequence[float]
+    deviations: Sequence[float]
+
+    @classmethod
+    def fit(cls, results: DataFrame) -> "Scaling":
+        """Measure the results. The deviation of a constant measure counts as 1."""
+
+        def deviation(name: str) -> Column:
+            return F.when(F.max(name) > F.min(name), F.stddev_pop(name)).otherwise(1.0)
+
+        means = (F.zeroifnull(exact_mean(name)) for name in MEASURES)
+        return cls(*results.agg(F.array(*means), F.array(*map(deviation, MEASURES))).first())
+
+    def transform(self, results: DataFrame) -> DataFrame:
+        """Add the ``Z_SCORES``: each measure in deviations from its mean."""
+        return results.withColumns(
+            {
+                z_score: (F.col(name).cast("double") - mean) / deviation
+                for z_score, name, mean, deviation in zip(Z_SCORES, MEASURES, *self)
+            }
+        )

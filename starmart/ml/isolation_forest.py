@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from starmart.functions.draws import fast_uniform
 from starmart.ml import isolation_trees
 from starmart.ml.isolation_trees import Tree, grow
-from starmart.session import small_table
-from starmart.sources.stored import SnapshotTable
+from starmart.sources.stored import publish_record, read_published
 
 # Tasks carry the tree code with them, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(isolation_trees)
@@ -81,14 +80,12 @@ class IsolationForest:
     def save(self, spark: SparkSession, path: str) -> None:
         """Publish the trees and the cut at ``path``, in place of any earlier model."""
         record = (list(self.columns), self.cut, [tree._asdict() for tree in self.trees])
-        SnapshotTable(spark, path, _STORED).replace(small_table(spark, [record], _STORED))
+        publish_record(spark, record, _STORED, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "IsolationForest":
         """The model that was last saved at ``path``."""
-        record = SnapshotTable(spark, path, _STORED).read().first()
-        if record is None:
-            raise FileNotFoundError(f"no model has been saved at {path}")
+        record = read_published(spark, path).first()
         trees = [Tree(*map(np.array, tree)) for tree in record.trees]
         return cls(record.columns, trees, record.cut)
 

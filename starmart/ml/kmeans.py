@@ -6,14 +6,14 @@ iterations are spent. Exact Lloyd passes over the rows themselves then settle th
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.values import clamp
+from starmart.functions.values import clamp, first_match
 from starmart.session import checkpoint, store_measured
 
 Point = tuple[float, ...]
@@ -33,27 +33,30 @@ _LAST_CELL = 32
 _SAME_POINT = 1e-20
 
 
-@dataclass(frozen=True)
-class Clusters:
-    """The centres, and the mean of the rows that are nearest to each."""
+class Cluster(NamedTuple):
+    """A centre, and the mean of the rows that are nearest to it."""
 
-    columns: Sequence[str]
-    centres: Sequence[Point]
-    means: Sequence[Point]
+    centre: Point
+    mean: Point
 
-    def nearest(self) -> Column:
-        """The position in ``centres`` of each row's cluster."""
-        return _nearest(self.columns, self.centres)
+
+def nearest(columns: Sequence[str], centres: Sequence[Point]) -> Column:
+    """The position in ``centres`` of the one nearest to each row. Ties go to the first."""
+    distances = _squared_distances(columns, centres)
+    if len(distances) < 2:
+        return F.lit(0)
+    least = F.least(*distances)
+    return first_match([(distance == least, place) for place, distance in enumerate(distances)])
 
 
-def fit_kmeans(rows: DataFrame, columns: Sequence[str], k: int, seed: int) -> Clusters:
+def fit(rows: DataFrame, columns: Sequence[str], k: int, seed: int) -> list[Cluster]:
     """Find ``k`` non-empty clusters, or as many as there are distinct points.
 
     ``columns`` hold z-scores. ``rows`` are read several times, so they should be cheap to read.
     """
     centres, earlier = _cluster_grid(rows, columns, k, seed), None
     if not centres:
-        return Clusters(columns, [], [])
+        return []
 
     for _ in range(MAX_ITERATIONS):
         if len(centres) < k and (farthest := _farthest_point(rows, columns, centres)):
@@ -62,9 +65,9 @@ def fit_kmeans(rows: DataFrame, columns: Sequence[str], k: int, seed: int) -> Cl
         none_emptied = len(means) == len(centres)
         shift = max(map(math.dist, means, centres)) if none_emptied else math.inf
         if earlier and moved_share <= SETTLED_SHARE and shift <= SETTLED_SHIFT:
-            return Clusters(columns, earlier, centres)
+            break
         centres, earlier = means, centres if none_emptied else None
-    return Clusters(columns, earlier or centres, centres)
+    return list(map(Cluster, earlier or centres, centres))
 
 
 def _cluster_grid(rows: DataFrame, columns: Sequence[str], k: int, seed: int) -> list[Point]:
@@ -90,9 +93,9 @@ def _lloyd_pass(
     rows: DataFrame, columns: Sequence[str], centres: Sequence[Point], earlier: Sequence[Point]
 ) -> tuple[list[Point], float]:
     """The means of the non-empty clusters, and the share of rows that changed cluster."""
-    moved = F.col("cluster") != _nearest(columns, earlier)
+    moved = F.col("cluster") != nearest(columns, earlier)
     clusters = (
-        rows.withColumn("cluster", _nearest(columns, centres))
+        rows.withColumn("cluster", nearest(columns, centres))
         .groupBy("cluster")
         .agg(_mean(columns), F.count("*").alias("size"), F.count_if(moved).alias("moved"))
         .collect()
@@ -105,7 +108,7 @@ def _farthest_point(
     rows: DataFrame, columns: Sequence[str], centres: Sequence[Point]
 ) -> Point | None:
     """The point that lies farthest from its centre; None if all lie on one."""
-    distance = F.array_min(_squared_distances(columns, centres))
+    distance = F.array_min(F.array(*_squared_distances(columns, centres)))
     points = rows.select(distance.alias("distance"), F.array(*columns).alias("point"))
     farthest = points.orderBy(F.desc("distance"), "point").first()
     return tuple(farthest.point) if farthest.distance > _SAME_POINT else None
@@ -115,14 +118,9 @@ def _mean(columns: Sequence[str]) -> Column:
     return F.array(*map(F.avg, columns)).alias("mean")
 
 
-def _squared_distances(columns: Sequence[str], centres: Sequence[Point]) -> Column:
-    def to(centre: Point) -> str:
+def _squared_distances(columns: Sequence[str], centres: Sequence[Point]) -> list[Column]:
+    def to(centre: Point) -> Column:
         gaps = (f"(`{name}` - {coordinate!r}D)" for name, coordinate in zip(columns, centre))
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
-
-    return F.expr(f"CAST(array({', '.join(map(to, centres))}) AS array<double>)")
+        return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
 
-
-def _nearest(columns: Sequence[str], centres: Sequence[Point]) -> Column:
-    distances = _squared_distances(columns, centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    return [to(centre) for centre in centres]

@@ -10,8 +10,8 @@ from starmart.warehouse.star import Star, history_star
 
 def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade, attendance and fee of every complete result as z-scores."""
-    scaled = features.with_z_scores(features.results_in_programs(_star(spark, data_dir)))
-    return scaled.select("record_id", *features.Z_SCORES.values())
+    results = features.results_in_programs(_star(spark, data_dir))
+    return features.Scaling.fit(results).transform(results).select("record_id", *features.Z_SCORES)
 
 
 def student_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,12 +21,12 @@ def student_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def student_segment_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segment of every complete result."""
-    return _segmented(spark, data_dir).select("record_id", "student_id", "segment")
+    return _segmented(spark, data_dir, "record_id", "student_id").drop(*features.MEASURES)
 
 
 def program_segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each program's results per segment, showing where support is needed."""
-    return segmentation.program_mix(_segmented(spark, data_dir))
+    return segmentation.program_mix(_segmented(spark, data_dir, "program"))
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +100,8 @@ def _star(spark: SparkSession, data_dir: str) -> Star:
     return history_star(Staging(spark, data_dir))
 
 
-def _segmented(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segmentation.segment_results(_star(spark, data_dir), DEFAULTS.seed)
+def _segmented(spark: SparkSession, data_dir: str, *labels: str) -> DataFrame:
+    return segmentation.segment_results(_star(spark, data_dir), DEFAULTS.seed, labels)
 
 
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:

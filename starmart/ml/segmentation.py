@@ -1,27 +1,61 @@
 """Academic results in three segments, by grade, attendance and fee."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import exact_mean
-from starmart.ml.features import MEASURES, Z_SCORES, results_in_programs, with_z_scores
-from starmart.ml.kmeans import fit_kmeans
+from starmart.ml import kmeans
+from starmart.ml.features import MEASURES, Z_SCORES, Scaling, results_in_programs
 from starmart.session import materialize
+from starmart.sources.stored import publish_record, read_published
 from starmart.warehouse.star import Star
 
 # The segments, from the highest mean grade to the lowest.
 SEGMENTS = ("high performers", "average performers", "needs support")
 
+_STORED = "means array<double>, deviations array<double>, centres array<array<double>>"
+
+
+@dataclass(frozen=True)
+class SegmentModel:
+    """The scaling of the measures, and one centre per segment, in the order of ``SEGMENTS``."""
+
+    scaling: Scaling
+    centres: Sequence[kmeans.Point]
+
+    @classmethod
+    def fit(cls, results: DataFrame, seed: int) -> "SegmentModel":
+        """Cluster the results, which are read several times, and rank the clusters by grade."""
+        scaling = Scaling.fit(results)
+        clusters = kmeans.fit(scaling.transform(results), Z_SCORES, len(SEGMENTS), seed)
+        ranked = sorted(clusters, key=lambda cluster: -cluster.mean[MEASURES.index("grade")])
+        return cls(scaling, [cluster.centre for cluster in ranked])
+
+    def transform(self, results: DataFrame) -> DataFrame:
+        """Add the ``segment`` to any results that have all three measures."""
+        segment = F.get(F.lit(list(SEGMENTS)), kmeans.nearest(Z_SCORES, self.centres))
+        return self.scaling.transform(results).select(*results.columns, segment.alias("segment"))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Publish the model at ``path``, in place of any earlier one."""
+        publish_record(spark, (*self.scaling, self.centres), _STORED, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "SegmentModel":
+        """The model that was last saved at ``path``."""
+        means, deviations, centres = read_published(spark, path).first()
+        return cls(Scaling(means, deviations), [tuple(centre) for centre in centres])
+
 
-def segment_results(star: Star, seed: int) -> DataFrame:
-    """The complete results, each with its ``segment``. Names follow from the fitted clusters."""
-    results = with_z_scores(materialize(results_in_programs(star)))
-    clusters = fit_kmeans(results, list(Z_SCORES.values()), len(SEGMENTS), seed)
-    grades = [mean[MEASURES.index("grade")] for mean in clusters.means]
-    by_grade = sorted(range(len(grades)), key=lambda cluster: -grades[cluster])
-    names = [SEGMENTS[by_grade.index(cluster)] for cluster in range(len(grades))]
-    segment = F.get(F.lit(names).cast("array<string>"), clusters.nearest())
-    return results.withColumn("segment", segment)
+def segment_results(
+    star: Star, seed: int, labels: Sequence[str] = ("record_id", "student_id", "program")
+) -> DataFrame:
+    """The complete results: their ``labels``, their measures and their ``segment``."""
+    results = materialize(results_in_programs(star).select(*labels, *MEASURES))
+    return SegmentModel.fit(results, seed).transform(results)
 
 
 def segment_profiles(segmented: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.ml import anomalies, passing, segmentation
-from starmart.session import run_together
+from starmart.ml import anomalies, features, passing, segmentation
+from starmart.session import materialize, run_together
 from starmart.sources.files import join_path
 from starmart.sources.stored import publish_table
 from starmart.warehouse.star import Star
@@ -18,8 +18,11 @@ Results = dict[str, DataFrame]
 
 
 def store_segments(spark: SparkSession, star: Star, folder: str, seed: int) -> Results:
-    """The profile of each segment, and the segment of each result."""
-    segmented = segmentation.segment_results(star, seed)
+    """Each segment's profile and each result's segment. The model is saved as ``segment_model``."""
+    results = materialize(features.results_in_programs(star).drop("program"))
+    model = segmentation.SegmentModel.fit(results, seed)
+    model.save(spark, join_path(folder, "segment_model"))
+    segmented = model.transform(results)
     return _publish(
         spark,
         folder,

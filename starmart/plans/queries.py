@@ -9,21 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.functions.dates import utc_date
 from starmart.functions.values import present
 from starmart.operators.merge import split_into_batches
-from starmart.operators.tables import union_all
 from starmart.plans import extract, incremental, refresh
 from starmart.plans.database_load import load_database
 from starmart.plans.end_to_end import EndToEndRun
 from starmart.plans.report_bundle import REPORT_GROUPS, store_reports
 from starmart.quality.audits import cleansing_summary
-from starmart.schemas import FEEDS
 from starmart.session import work_folder
 from starmart.settings import DEFAULTS
 from starmart.sources.csv_files import read_csv, write_csv
 from starmart.sources.databases import CatalogDatabase, StagedSource
 from starmart.sources.staging import Staging
-from starmart.sources.stored import publish_table
-from starmart.warehouse import facts
-from starmart.warehouse.star import cleansed_star, history_star, repaired_star, screen_feed
+from starmart.warehouse.star import cleansed_star, history_star, repaired_star
 
 CATALOG_DATABASE = "starmart"
 BACKFILL_BATCHES = 2
@@ -84,13 +80,8 @@ def postings_to_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the events of all three feeds that the fact builds would refuse."""
-    staging = Staging(spark, data_dir)
-    star = cleansed_star(staging)
-    refused = union_all(
-        facts.rejected(screen_feed(name, staging[name], star, DEFAULTS.as_of), feed)
-        for name, feed in FEEDS.items()
-    ).distinct()
-    return publish_table(refused, work_folder(spark, "quarantine")).drop("event")
+    staging, path = Staging(spark, data_dir), work_folder(spark, "quarantine")
+    return refresh.quarantine_feeds(staging, path).drop("event")
 
 
 def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

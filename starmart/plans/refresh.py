@@ -9,14 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import constraints
-from starmart.operators.tables import row_counts, stack_labelled
+from starmart.operators.tables import row_counts, stack_labelled, union_all
 from starmart.reports.dashboard import monthly_revenue_expense
-from starmart.schemas import DIMENSIONS, FACTS, FEEDS, QUARANTINE, SOURCE_OF, WAREHOUSE, load_waves
+from starmart.schemas import (
+    DIMENSIONS,
+    FACTS,
+    FEEDS,
+    QUARANTINE,
+    SOURCE_OF,
+    WAREHOUSE,
+    Table,
+    load_waves,
+)
 from starmart.session import run_together
 from starmart.settings import DEFAULTS, Settings
 from starmart.sources.files import join_path
 from starmart.sources.staging import Staging
-from starmart.sources.stored import Versions, read_folders, write_folder
+from starmart.sources.stored import Versions, publish_table, read_folders, write_folder
 from starmart.warehouse import facts
 from starmart.warehouse.star import (
     Star,
@@ -82,6 +91,17 @@ def report_postings(staging: Staging, path: str, settings: Settings = DEFAULTS)
     return monthly_revenue_expense(star)
 
 
+def quarantine_feeds(staging: Staging, path: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Publish the events that the fact builds would refuse, without building any facts."""
+    star = cleansed_star(staging, settings)
+
+    def refused(feed: Table) -> DataFrame:
+        screened = screen_feed(feed.name, staging[feed.name], star, settings.as_of)
+        return facts.rejected(screened.select(*feed.columns, "reason").distinct(), feed)
+
+    return publish_table(union_all(map(refused, FEEDS.values())), path)
+
+
 def write_dimensions(spark: SparkSession, star: Star, folder: str) -> dict[str, int]:
     """Write the seven dimensions, parents first, and return their row counts."""
 

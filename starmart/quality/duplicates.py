@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import join_lookup
+from starmart.session import materialize
 
 # What makes two academic records the same result.
 RESULT_COLUMNS = (
@@ -20,9 +21,10 @@ RESULT_COLUMNS = (
 def conflicting_columns(rows: DataFrame, key: str) -> DataFrame:
     """Per key, the columns in which its rows disagree. Null counts as a value.
 
-    Only repeated keys are spread into one row per column.
+    Only repeated keys are spread into one row per column. They are stored first, so that Spark
+    knows how few they are before it decides whether to shuffle the wide rows.
     """
-    repeated = rows.groupBy(key).count().where(F.col("count") > 1)
+    repeated = materialize(rows.groupBy(key).count().where(F.col("count") > 1).select(key))
     cells = [
         F.struct(F.lit(name).alias("column_name"), _exact_text(name, kind).alias("value"))
         for name, kind in rows.dtypes

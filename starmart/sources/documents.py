@@ -10,11 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.parsing import parse_as
-from starmart.operators.numbering import number_in_file_order
+from starmart.operators.numbering import number_in_file_order, number_rows
 from starmart.schemas import Table
 
 STORE_ID = "_id"
 
+# The names under which extended JSON wraps ids and numbers, as in {"$numberLong": "7"}.
+_TYPE_TAGS = ("$oid", "$numberInt", "$numberLong", "$numberDouble", "$numberDecimal")
+
 # The start of a JSON string value that could be mistaken for an array or an object.
 _BRACKET_LIKE_STRING = r'(:\s*")(?=[\[{\\])'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -27,16 +30,29 @@ def read_json_export(spark: SparkSession, path: str, fields: Mapping[str, str])
     value in a text field gives its JSON. A line that is not a document stops the job, since
     it would otherwise be lost.
     """
-    document = F.from_json("value", "map<string,variant>", {**_STRICT_JSON, "mode": "FAILFAST"})
     lines = spark.read.text(path).where(F.col("value").rlike(r"\S"))
-    numbered = number_in_file_order(lines, [F.col("value")], "src_seq")
+    return _parse(number_in_file_order(lines, [F.col("value")], "src_seq"), fields)
+
+
+def from_collection(collection: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """Like ``read_json_export``, for a collection that the store's Spark connector has loaded.
 
+    A collection has no order of its own, so documents are numbered by the store's id.
+    """
+    documents = collection.select(STORE_ID, F.to_json(F.struct("*")).alias("value"))
+    return _parse(number_rows(documents, [STORE_ID], "src_seq").rows, fields)
+
+
+def _parse(numbered: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     def value(name: str, kind: str) -> Column:
-        variant = F.col("document")[name]
+        field = F.col("document")[name]
+        wrapped = (F.try_variant_get(field, f'$["{tag}"]', "variant") for tag in _TYPE_TAGS)
+        variant = F.coalesce(*wrapped, field)
         if kind.startswith("decimal"):
             return variant.try_cast(kind)
         return parse_as(variant.cast("string"), kind)
 
+    document = F.from_json("value", "map<string,variant>", {**_STRICT_JSON, "mode": "FAILFAST"})
     undeclared = F.map_filter("document", lambda name, _: ~name.isin(STORE_ID, *fields))
     return numbered.select("src_seq", document.alias("document")).select(
         "src_seq",

@@ -5,6 +5,7 @@ whole. Nothing is removed here; folders that are no longer read are left to the
 policy of the storage. An output has one writer at a time.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -32,6 +33,7 @@ class Versions:
         return [files.join_path(self.path, name) for name in names]
 
     def current(self) -> str:
+        """The folder that was published last."""
         published = self.published()
         if not published:
             raise FileNotFoundError(f"nothing has been published at {self.path}")
@@ -43,6 +45,7 @@ class Versions:
         return files.join_path(self.path, f"{_PREFIX}{max(numbers, default=0) + 1:010d}")
 
     def publish(self, folder: str) -> None:
+        """Make a finished folder visible to readers."""
         name = folder.rpartition("/")[2]
         files.create_marker(self.spark, files.join_path(self.path, _MARKERS, name))
 
@@ -109,6 +112,11 @@ def publish_table(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
+def publish_record(spark: SparkSession, record: Sequence, ddl: str, path: str) -> None:
+    """Store one row, such as a fitted model, in place of the table at ``path``."""
+    SnapshotTable(spark, path, ddl).replace(small_table(spark, [record], ddl))
+
+
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The table that was last published at ``path``."""
     return spark.read.parquet(Versions(spark, path).current())

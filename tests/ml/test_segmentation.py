@@ -5,8 +5,8 @@ import numpy as np
 import pytest
 
 from starmart.ml import segmentation
-from starmart.ml.features import MEASURES
-from starmart.ml.segmentation import SEGMENTS
+from starmart.ml.features import MEASURES, results_in_programs
+from starmart.ml.segmentation import SEGMENTS, SegmentModel
 from starmart.session import configured
 from starmart.sources.staging import Staging
 from starmart.warehouse.star import history_star
@@ -63,3 +63,11 @@ def test_segments_are_settled_repeatable_and_summarised_exactly(spark, larger_sa
     with configured(spark, other_plan):
         again = rows(segmentation.segment_results(star, 42), "record_id", "segment")
     assert again == [member[:2] for member in members]
+
+
+def test_a_stored_model_labels_a_part_of_the_results_as_it_did_all(spark, sample_dir, tmp_path):
+    results = results_in_programs(history_star(Staging(spark, sample_dir)))
+    model = SegmentModel.fit(results, 42)
+    model.save(spark, str(tmp_path))
+    labelled = SegmentModel.load(spark, str(tmp_path)).transform(results.where("grade > 60"))
+    assert rows(labelled) == rows(model.transform(results).where("grade > 60"))

@@ -35,6 +35,25 @@ def test_declared_fields_are_typed_and_the_rest_is_kept_aside(spark, tmp_path):
     assert extras == [None, {"floor": [2], "Name": None}, None]
 
 
+def test_extended_json_is_unwrapped(spark, tmp_path):
+    document = {
+        "_id": {"$oid": "65a1"},
+        "department_id": {"$numberLong": "9007199254740993"},
+        "budget": {"$numberDecimal": "1.25E+3"},
+    }
+    table = read_lines(spark, tmp_path, json.dumps(document))
+    assert rows(table) == [(1, "65a1", 2**53 + 1, None, 1_250, None)]
+
+
+def test_a_loaded_collection_is_numbered_by_its_own_ids(spark):
+    loaded = [("b", 2, None), ("a", 1, [3])]
+    collection = small_table(spark, loaded, "_id string, department_id int, floors array<int>")
+    assert rows(documents.from_collection(collection, FIELDS)) == [
+        (1, "a", 1, None, None, '{"floors":[3]}'),
+        (2, "b", 2, None, None, None),
+    ]
+
+
 def test_a_line_that_is_no_document_is_not_lost_silently(spark, tmp_path):
     with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
         read_lines(spark, tmp_path, '{"department_id": 1}', '{"department_id": ').collect()
