@@ -1,4 +1,4 @@
-"""The jobs and queries as commands, for a scheduler or ``spark-submit``."""
+"""The jobs and queries as commands, for a scheduler or spark-submit."""
 
 import json
 import logging
@@ -27,7 +27,7 @@ from starmart.sources.databases import JdbcDatabase
 from starmart.sources.staging import Staging
 from starmart.sources.stored import publish_table
 from starmart.streaming import jobs
-from starmart.warehouse.star import cleansed_star, published_star
+from starmart.warehouse.star import Star, cleansed_star, database_star, published_star
 
 Command = Callable[[SparkSession, Namespace], DataFrame]
 
@@ -35,7 +35,7 @@ _DEPARTMENTS = MASTER_DATA["department_docs"]
 _STREAMS = ("finance-facts", "monthly-totals", "daily-enrolments", "latest-reviews", "alerts")
 _PATHS = {
     "data": "the folder of staged inputs",
-    "warehouse": "the folder of the warehouse",
+    "warehouse": "the folder of the warehouse, or for reading, the JSON file of its database",
     "output": "the folder to write to",
     "database": "a local JSON file with a JDBC url and its options",
     "documents": "an export of the department collection, one JSON document per line",
@@ -83,27 +83,27 @@ def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load the published warehouse into a SQL database, replacing its tables."""
-    star = published_star(spark, options.warehouse)
+    star = _star(spark, options.warehouse)
     tables = DIMENSIONS if options.dimensions_only else WAREHOUSE
     return load_database(spark, star, _database(spark, options.database), tables)
 
 
 def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Run Spark SQL on the published warehouse's tables."""
-    published_star(spark, options.warehouse).create_views()
+    """Run Spark SQL on the warehouse's tables."""
+    _star(spark, options.warehouse).create_views()
     result = spark.sql(options.statement)
     return publish_table(result, options.output) if options.output else result
 
 
 def _reports(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Store dashboard reports on the published warehouse."""
-    star = published_star(spark, options.warehouse)
+    """Store dashboard reports on the warehouse."""
+    star = _star(spark, options.warehouse)
     return store_reports(spark, star, options.groups, options.output)
 
 
 def _analyse(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Fit a model on the published warehouse, and store its results."""
-    star = published_star(spark, options.warehouse)
+    """Fit a model on the warehouse, and store its results."""
+    star = _star(spark, options.warehouse)
     return row_counts(ANALYSES[options.analysis](spark, star, options.output, options.seed))
 
 
@@ -150,6 +150,12 @@ def _database(spark: SparkSession, path: str) -> JdbcDatabase:
     return JdbcDatabase(spark, **json.loads(Path(path).read_text(encoding="utf-8")))
 
 
+def _star(spark: SparkSession, warehouse: str) -> Star:
+    if warehouse.endswith(".json"):
+        return database_star(_database(spark, warehouse))
+    return published_star(spark, warehouse)
+
+
 def _source_tables(options: Namespace) -> dict[str, str]:
     return {"raw_employees": options.employee_table, "raw_students": options.student_table}
 

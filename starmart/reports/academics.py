@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart import rules
 from starmart.functions.aggregates import exact_mean, exact_sum, percentage, quotient, total_or_zero
-from starmart.functions.values import hundredths, present
+from starmart.functions.values import fails, hundredths, present
 from starmart.operators import skew
 from starmart.operators.joins import join_lookup
 from starmart.reports import measures
@@ -177,7 +177,7 @@ def cohort_retention(star: Star) -> DataFrame:
 
     Students whose admission year had to be drawn belong to no cohort.
     """
-    students = star["dim_student"].where(~F.col("year_repaired"))
+    students = star["dim_student"].where(fails(F.col("year_repaired")))
     cohorts = students.groupBy("admission_year").agg(F.count("*").alias("cohort_size"))
     active_years = (
         star["fact_academics"]

@@ -1,15 +1,17 @@
-"""The warehouse tables by name, from staged inputs, stored history or a published folder.
+"""The warehouse tables by name, from staged inputs, stored history, a folder or a database.
 
-Reports and analyses take a ``Star``, so the same code serves all three.
+Reports and analyses take a ``Star``, so the same code serves them all.
 """
 
 from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.schemas import WAREHOUSE
 from starmart.settings import DEFAULTS, Settings
+from starmart.sources.databases import Source
 from starmart.sources.files import join_path
 from starmart.sources.staging import Staging
 from starmart.sources.stored import Versions
@@ -88,10 +90,10 @@ def history_star(staging: Staging, settings: Settings = DEFAULTS, repaired: bool
 def stored_star(spark: SparkSession, folder: str) -> Star:
     """The ten tables as written to one folder."""
 
-    def reader(name: str) -> Definition:
-        return lambda _: spark.read.schema(WAREHOUSE[name].ddl).parquet(join_path(folder, name))
+    def read(name: str) -> DataFrame:
+        return spark.read.schema(WAREHOUSE[name].ddl).parquet(join_path(folder, name))
 
-    return Star({name: reader(name) for name in WAREHOUSE})
+    return _warehouse_from(read)
 
 
 def published_star(spark: SparkSession, warehouse: str) -> Star:
@@ -99,6 +101,22 @@ def published_star(spark: SparkSession, warehouse: str) -> Star:
     return stored_star(spark, Versions(spark, warehouse).current())
 
 
+def database_star(database: Source) -> Star:
+    """A warehouse that lies in a SQL database. Columns that its tables lack are null."""
+
+    def read(name: str) -> DataFrame:
+        rows, table = database.read(name), WAREHOUSE[name]
+        found = {column.lower() for column in rows.columns}
+        lacking = {column: F.lit(None) for column in table.columns if column not in found}
+        return table.conform(rows.withColumns(lacking))
+
+    return _warehouse_from(read)
+
+
+def _warehouse_from(read: Callable[[str], DataFrame]) -> Star:
+    return Star({name: lambda _, name=name: read(name) for name in WAREHOUSE})
+
+
 def screen_feed(feed: str, events: DataFrame, star: Star, as_of: date) -> DataFrame:
     """Screen the events of the named feed against the star's dimensions."""
     dates = star["dim_date"]

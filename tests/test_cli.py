@@ -4,6 +4,7 @@ import pytest
 
 from starmart import cli
 from starmart.catalog import QUERIES
+from starmart.session import small_table
 from starmart.sources.stored import read_published
 from starmart.warehouse.star import published_star
 from tests.helpers import by_key, rows
@@ -49,6 +50,14 @@ def test_a_refreshed_warehouse_serves_sql_reports_models_and_a_database(
     assert rows(database.read("fact_finance")) == rows(star["fact_finance"]) != []
 
 
+def test_reports_run_on_a_warehouse_that_another_tool_loaded(spark, run, database, connection):
+    students = small_table(spark, [(1, "BA"), (2, "BA")], "STUDENT_ID int, PROGRAM string")
+    database.append("dim_student", students)
+    run(f"reports --warehouse {connection} --output {connection.parent} --groups student_demo")
+    assert rows(read_published(spark, f"{connection.parent}/top_programs")) == [("BA", 2)]
+    assert rows(read_published(spark, f"{connection.parent}/gender_distribution")) == [(None, 2)]
+
+
 def test_the_sources_can_be_extracted_alone_or_within_a_run(
     spark, run, stage, database, connection, tmp_path
 ):
