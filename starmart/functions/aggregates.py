@@ -44,3 +44,17 @@ def percentage(part: Column, whole: Column) -> Column:
 def distinct_sketch(value: Column | str) -> Column:
     """A mergeable sketch of the distinct values. It is small and exact while they are few."""
     return F.hll_sketch_agg(value, _SKETCH_BITS)
+
+
+def id_block(name: str) -> Column:
+    """The block of 64 neighbouring whole numbers that an id lies in."""
+    return F.shiftright(name, 6)
+
+
+def distinct_in_block(name: str) -> Column:
+    """The exact number of distinct non-null ids in a group by ``id_block``.
+
+    Each id sets one bit of a word. Where ids are dense, that shuffles up to 64 times fewer rows
+    than ``count_distinct``, and never more.
+    """
+    return F.zeroifnull(F.bit_count(F.bit_or(F.expr(f"shiftleft(1L, int(`{name}` & 63))"))))

@@ -48,4 +48,4 @@ def hundredths(name: str) -> Column:
 
 def integer_array(values: Iterable[int]) -> Column:
     """A constant array. As one text it reaches Spark in one call, where ``lit`` takes one each."""
-    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
+    return F.regexp_extract_all(F.lit(str(list(values))), F.lit(r"-?\d+"), 0).cast("array<bigint>")

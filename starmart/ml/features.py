@@ -38,7 +38,8 @@ class Scaling(NamedTuple):
         """Measure the results. The deviation of a constant measure counts as 1."""
 
         def deviation(name: str) -> Column:
-            return F.when(F.max(name) > F.min(name), F.stddev_pop(name)).otherwise(1.0)
+            value = F.col(name).cast("double")
+            return F.when(F.max(value) > F.min(value), F.stddev_pop(value)).otherwise(1.0)
 
         means = (F.zeroifnull(exact_mean(name)) for name in MEASURES)
         return cls(*results.agg(F.array(*means), F.array(*map(deviation, MEASURES))).first())

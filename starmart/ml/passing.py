@@ -10,10 +10,10 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.aggregates import exact_mean, percentage
+from starmart.functions.aggregates import percentage, quotient
 from starmart.ml.features import complete_results
 from starmart.operators.joins import join_lookup
 from starmart.operators.sampling import held_out
@@ -36,12 +36,28 @@ _HEADER = "features array<string>, base_rate double"
 
 
 def split_results(star: Star, seed: int, test_share: float = TEST_SHARE) -> DataFrame:
-    """The complete results, with ``passed`` (0 or 1) and a ``split`` of ``train`` or ``test``."""
+    """The complete results, with ``passed`` (0 or 1) and a ``split`` of ``train`` or ``test``.
+
+    Each has a ``weight`` of 1: the number of results that the row stands for.
+    """
     students = star["dim_student"].select("student_id")
     results = materialize(complete_results(star["fact_academics"], students).drop("student_id"))
     is_test = held_out(results, "record_id", test_share, seed)
-    split = F.when(is_test, "test").otherwise("train")
-    return results.withColumns({"passed": measures.passed().cast("int"), "split": split})
+    return results.withColumns(
+        {
+            "passed": measures.passed().cast("int"),
+            "split": F.when(is_test, "test").otherwise("train"),
+            "weight": F.lit(1),
+        }
+    )
+
+
+def condense(split: DataFrame, kept: Sequence[str] = DEFAULT_FEATURES) -> DataFrame:
+    """Merge the results that are equal in the ``kept`` measures, and store them.
+
+    Fitting and evaluating give the same on this small table, without scanning the facts again.
+    """
+    return materialize(_weighted_points(split, ["split", *kept]))
 
 
 @dataclass(frozen=True)
@@ -124,20 +140,26 @@ class PassModel:
 
 
 def _weighted_points(results: DataFrame, features: Sequence[str]) -> DataFrame:
-    return results.groupBy(*features, "passed").agg(F.count("*").alias("weight"))
+    return results.groupBy(*features, "passed").agg(F.sum("weight").alias("weight"))
 
 
 def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*features).cast("array<double>")))
 
 
+def _score_points(points: DataFrame, model: PassModel) -> DataFrame:
+    """Distinct points are few bytes but much work, so left alone they would get one task."""
+    tasks = min(points.sparkSession.sparkContext.defaultParallelism, _MAX_TASKS)
+    return model.score(points.repartition(tasks, *model.features))
+
+
 def holdout_predictions(split: DataFrame, model: PassModel) -> DataFrame:
     """The outcome and the prediction of every held-out result.
 
     Walking a hundred trees costs far more than a join, so equal results are scored once.
     """
     test, features = split.where(F.col("split") == "test"), list(model.features)
-    predictions = model.score(test.select(*features).distinct())
+    predictions = materialize(_score_points(test.select(*features).distinct(), model))
     return join_lookup(test, predictions, features).select("record_id", "passed", "predicted")
 
 
@@ -145,23 +167,30 @@ def confusion_matrix(split: DataFrame, model: PassModel) -> DataFrame:
     """The held-out results per outcome and prediction. Equal results are scored once."""
     points = _weighted_points(split.where(F.col("split") == "test"), model.features)
     record_count = F.sum("weight").alias("record_count")
-    return model.score(points).groupBy("passed", "predicted").agg(record_count)
+    return _score_points(points, model).groupBy("passed", "predicted").agg(record_count)
 
 
 def evaluate(split: DataFrame, model: PassModel) -> DataFrame:
     """One row: the held-out accuracy, the importances, and statistics of all results."""
     correct = F.when(F.col("predicted") == F.col("passed"), F.col("record_count")).otherwise(0)
     accuracy = confusion_matrix(split, model).agg(F.sum(correct) / F.sum("record_count"))
-    importances = model.importances
+    importances, weight = model.importances, F.col("weight")
+
+    def results(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, weight)))
+
+    def mean(measure: str) -> Column:
+        return quotient(F.sum(F.col(measure) * weight), F.sum(weight))
+
     return split.agg(
-        F.count_if(F.col("split") == "train").alias("train_rows"),
-        F.count_if(F.col("split") == "test").alias("test_rows"),
+        results(F.col("split") == "train").alias("train_rows"),
+        results(F.col("split") == "test").alias("test_rows"),
         F.lit(accuracy.first()[0]).cast("double").alias("accuracy"),
         F.lit(importances.get("grade")).cast("double").alias("grade_importance"),
         F.lit(importances.get("attendance_percent")).cast("double").alias("attendance_importance"),
-        percentage(F.sum("passed"), F.count("*")).alias("pass_rate"),
-        exact_mean("grade").alias("avg_grade"),
-        exact_mean("attendance_percent").alias("avg_attendance"),
+        percentage(results(F.col("passed") == 1), F.sum(weight)).alias("pass_rate"),
+        mean("grade").alias("avg_grade"),
+        mean("attendance_percent").alias("avg_attendance"),
     )
 
 

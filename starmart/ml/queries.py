@@ -36,7 +36,7 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pass_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pass model's accuracy and importances, beside overall pass statistics."""
-    split = _split(spark, data_dir)
+    split = passing.condense(_split(spark, data_dir))
     return passing.evaluate(split, passing.PassModel.fit(split, DEFAULTS.seed))
 
 
@@ -54,9 +54,9 @@ def pass_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pass_confusion_without_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Right and wrong predictions of a pass model that sees only attendance."""
-    split = _split(spark, data_dir)
-    model = passing.PassModel.fit(split, DEFAULTS.seed, ["attendance_percent"])
-    return passing.confusion_matrix(split, model)
+    seen = ["attendance_percent"]
+    split = passing.condense(_split(spark, data_dir), seen)
+    return passing.confusion_matrix(split, passing.PassModel.fit(split, DEFAULTS.seed, seen))
 
 
 def pass_what_if(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.aggregates import distinct_in_block, id_block
 from starmart.functions.parsing import parse_decimal
-from starmart.functions.values import fails, present
+from starmart.functions.values import present
 from starmart.operators.tables import stack_labelled, union_all
 from starmart.schemas import Table
 
@@ -48,17 +49,15 @@ def primary_key_violations(data: Tables, tables: Mapping[str, Table]) -> DataFra
 def require_primary_keys(data: Tables, tables: Mapping[str, Table]) -> None:
     """Raise ``ConstraintError`` if a whole-number key is null or repeated.
 
-    Each key sets one bit of a 64-bit word, and a sound word has as many bits as rows. For
-    consecutive keys, such as record ids, that shuffles a 64th of what listing them would.
+    Counting the keys per block is much cheaper than listing violations, so that comes first.
     """
-    bit = F.expr("shiftleft(1L, int(key_value & 63))")
-    unsound_words = (
+    unsound_blocks = (
         _keys(data, tables)
-        .groupBy("table_name", F.shiftright("key_value", 6))
-        .agg(F.count("*").alias("rows"), F.bit_count(F.bit_or(bit)).alias("bits"))
-        .where(fails(F.col("rows") == F.col("bits")))
+        .groupBy("table_name", id_block("key_value"))
+        .agg((F.count("*") > distinct_in_block("key_value")).alias("unsound"))
+        .where("unsound")
     )
-    if unsound_words.count():
+    if unsound_blocks.count():
         require_none(primary_key_violations(data, tables), "primary keys are null or repeated")
 
 

@@ -1,6 +1,6 @@
 """Repeatable sampling with exact sizes.
 
-Candidates are numbered and each draw names a number, so choosing is an equi-join and never
+Candidates are numbered and each draw names a number, so choosing is a lookup and never
 pairs every row with every candidate. The same seed gives the same result for any row order.
 """
 
@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.draws import fast_uniform, integer_between
-from starmart.operators.numbering import Numbered, number_rows
-from starmart.session import small_table
+from starmart.functions.values import integer_array
+from starmart.operators.joins import with_presence
+from starmart.operators.numbering import number_rows
 
 _FEW_CANDIDATES = 5_000
 _HISTOGRAM_BINS = 4096
@@ -20,28 +21,38 @@ _MAX_ROWS_TO_SORT = 10_000
 
 
 class Candidates:
-    """The values to draw from: one column whose values are distinct and not null.
+    """The ids to draw from: one column of whole numbers that are distinct and not null.
 
     They are numbered by a distributed sort. With ``expect_few``, as for departments or days, a
-    bounded fetch is tried first, and the sort is used only if there are more values than that.
+    bounded fetch is tried first; if that gets them all, they go into the plan as a constant.
     """
 
-    def __init__(self, values: DataFrame, expect_few: bool = False):
-        (self.column,) = values.columns
-        numbered = _number_few(values) if expect_few else None
-        self._numbered, self.size = numbered or number_rows(values, [self.column], "_candidate")
+    def __init__(self, ids: DataFrame, expect_few: bool = False):
+        (self.column,) = ids.columns
+        self._spark = ids.sparkSession
+        self._few = _fetch_if_few(ids) if expect_few else None
+        if self._few is None:
+            self._numbered, self.size = number_rows(ids, [self.column], "_candidate")
+        else:
+            self.size = len(self._few)
+
+    def flag_members(self, rows: DataFrame, column: str, name: str) -> DataFrame:
+        """Add the flag ``name``: whether the column's value is one of the candidates."""
+        if self._few is None:
+            return with_presence(rows, column, self._numbered.select(self.column), name)
+        listed = ", ".join([*map(str, self._few), "NULL"])
+        return rows.withColumn(name, F.expr(f"(`{column}` IN ({listed})) IS TRUE"))
 
     def assign(self, rows: DataFrame, draw: Column) -> DataFrame:
         """Give each row the candidate that its draw picks; null if there are no candidates."""
-        picks = rows.withColumn("_candidate", integer_between(draw, 1, self.size))
-        return picks.join(self._numbered, "_candidate", "left").drop("_candidate")
+        return self._resolve(rows.withColumn("_candidate", integer_between(draw, 1, self.size)))
 
     def bootstrap(self, draws: int, seed: int) -> DataFrame:
         """Draw with replacement. One row per candidate drawn, with its number of ``draws``."""
-        attempts = self._numbered.sparkSession.range(draws)
+        attempts = self._spark.range(draws if self.size else 0)
         pick = integer_between(fast_uniform(seed, "bootstrap", "id"), 1, self.size)
         counts = attempts.groupBy(pick.alias("_candidate")).agg(F.count("*").alias("draws"))
-        return self._numbered.join(counts, "_candidate").select(self.column, "draws")
+        return self._resolve(counts).select(self.column, "draws")
 
     def sample_per_key(self, keys: DataFrame, size: int, seed: int) -> DataFrame:
         """Pair each key with ``size`` different candidates, or with all if there are fewer.
@@ -56,17 +67,21 @@ class Candidates:
             picks.append(f"_pick_{len(picks)}")
             keys = keys.withColumn(picks[-1], F.when(taken, ceiling).otherwise(pick))
         numbers = F.array(*picks).cast("array<bigint>")
-        pairs = keys.select(key, F.explode(numbers).alias("_candidate"))
-        return pairs.join(self._numbered, "_candidate").drop("_candidate")
+        return self._resolve(keys.select(key, F.explode(numbers).alias("_candidate")))
 
+    def _resolve(self, picks: DataFrame) -> DataFrame:
+        """Replace the number in ``_candidate`` by the candidate that has it."""
+        if self._few is None:
+            chosen = picks.join(self._numbered, "_candidate", "inner" if self.size else "left")
+        else:
+            place = (F.col("_candidate") - 1).cast("int")
+            chosen = picks.withColumn(self.column, F.get(integer_array(self._few), place))
+        return chosen.drop("_candidate")
 
-def _number_few(values: DataFrame) -> Numbered | None:
-    listed = values.orderBy(*values.columns).limit(_FEW_CANDIDATES + 1).collect()
-    if len(listed) > _FEW_CANDIDATES:
-        return None
-    rows = [(value, number) for number, (value,) in enumerate(listed, 1)]
-    ddl = f"{values.schema.toDDL()}, _candidate bigint"
-    return Numbered(small_table(values.sparkSession, rows, ddl), len(rows))
+
+def _fetch_if_few(ids: DataFrame) -> list[int] | None:
+    lowest = ids.orderBy(*ids.columns).take(_FEW_CANDIDATES + 1)
+    return [value for (value,) in lowest] if len(lowest) <= _FEW_CANDIDATES else None
 
 
 def held_out(rows: DataFrame, key: str, share: float, seed: int) -> Column:

@@ -33,7 +33,7 @@ def store_segments(spark: SparkSession, star: Star, folder: str, seed: int) -> R
 
 def store_pass_model(spark: SparkSession, star: Star, folder: str, seed: int) -> Results:
     """The pass model's figures. The model itself is saved as ``pass_model``, for later scoring."""
-    split = passing.split_results(star, seed)
+    split = passing.condense(passing.split_results(star, seed))
     model = passing.PassModel.fit(split, seed)
     model.save(spark, join_path(folder, "pass_model"))
     return _publish(

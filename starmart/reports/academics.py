@@ -9,6 +9,7 @@ from starmart.functions.values import fails, hundredths, present
 from starmart.operators import skew
 from starmart.operators.joins import join_lookup
 from starmart.reports import measures
+from starmart.session import materialize
 from starmart.warehouse.star import Star
 
 
@@ -115,11 +116,11 @@ def course_level_outcomes(star: Star) -> DataFrame:
 def grading_gaps(star: Star) -> DataFrame:
     """Each instructor's mean grade beside the one that their mix of courses would suggest."""
     graded = star["fact_academics"].where(present("course_id", "grade"))
-    classes = graded.groupBy("course_id", "employee_id").agg(*measures.grade_sums())
+    classes = materialize(graded.groupBy("course_id", "employee_id").agg(*measures.grade_sums()))
     usual = classes.groupBy("course_id").agg(measures.mean_of_grade_sums().alias("course_mean"))
     expected = F.sum(F.col("course_mean") * F.col("graded_count")) / F.sum("graded_count")
     return (
-        join_lookup(classes, usual, "course_id", origin=graded)
+        join_lookup(classes, usual, "course_id")
         .where(present("employee_id"))
         .groupBy("employee_id")
         .agg(

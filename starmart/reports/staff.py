@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.aggregates import exact_mean, exact_sum, total_or_zero
+from starmart.functions.aggregates import (
+    distinct_in_block,
+    exact_mean,
+    exact_sum,
+    id_block,
+    total_or_zero,
+)
 from starmart.operators import hierarchy
 from starmart.operators.joins import join_lookup
 from starmart.reports import measures
@@ -67,11 +73,10 @@ def department_scorecard(star: Star, reviews: DataFrame) -> DataFrame:
     teaching = (
         star["fact_academics"]
         .transform(join_lookup, staff, "employee_id")
+        .groupBy("department_id", id_block("student_id"))
+        .agg(distinct_in_block("student_id").alias("students_taught"), *measures.grade_sums())
         .groupBy("department_id")
-        .agg(
-            F.count_distinct("student_id").alias("students_taught"),
-            exact_mean("grade").alias("avg_grade"),
-        )
+        .agg(*measures.added_up("students_taught"), measures.mean_of_grade_sums())
     )
     money = star["fact_finance"].groupBy("department_id").agg(*measures.revenue_and_expense())
 

@@ -134,10 +134,9 @@ def cleanse_employees(raw_employees: DataFrame, as_of: date) -> DataFrame:
 
 def repair_employees(employees: DataFrame, departments: DataFrame, seed: int) -> DataFrame:
     """Redraw refused salaries, and move staff of no known department to a random one."""
-    ids = departments.select("department_id")
-    checked = with_presence(employees, "department_id", ids, "_known")
-    draw = uniform(seed, "department", "employee_id")
-    assigned = Candidates(ids.toDF("_drawn"), expect_few=True).assign(checked, draw)
+    candidates = Candidates(departments.select("department_id").toDF("_drawn"), expect_few=True)
+    checked = candidates.flag_members(employees, "department_id", "_known")
+    assigned = candidates.assign(checked, uniform(seed, "department", "employee_id"))
     known = F.col("_known")
     repaired = repair_salaries(assigned, seed).withColumns(
         {

@@ -44,6 +44,13 @@ def test_the_summary_agrees_with_the_single_predictions(split, model):
     assert summary.avg_grade == pytest.approx(fmean(row.grade for row in results))
 
 
+def test_condensing_the_results_changes_no_figure(split, model):
+    condensed = passing.condense(split)
+    assert condensed.count() < split.count()
+    summary = passing.evaluate(condensed, PassModel.fit(condensed, seed=42))
+    assert rows(summary) == rows(passing.evaluate(split, model))
+
+
 def test_the_model_follows_the_grade_and_survives_being_stored(spark, model, tmp_path):
     outcomes = [(*case, outcome) for *case, _, outcome in examples(spark, model)]
     assert outcomes == [(60, 75, "PASS"), (85, 65, "PASS"), (95, 45, "FAIL")]

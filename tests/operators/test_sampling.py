@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starmart.functions.draws import fast_uniform
 from starmart.operators import sampling
 from starmart.operators.sampling import Candidates, held_out
+from starmart.session import small_table
 from tests.helpers import by_key, rows
 
 
@@ -22,6 +23,16 @@ def test_a_draw_picks_the_candidate_at_its_place(spark, count, expect_few):
     assert by_key(assigned, "id", "choice") == expected
 
 
+@pytest.mark.parametrize("expect_few", [False, True])
+@pytest.mark.parametrize("ids", [[], [-(2**63), -1, 2**63 - 1]])
+def test_members_are_recognised_at_the_ends_of_the_id_range(spark, ids, expect_few):
+    known = Candidates(small_table(spark, zip(ids), "choice bigint"), expect_few)
+    uses = small_table(spark, zip([*ids, 1, None]), "used bigint")
+    flags = by_key(known.flag_members(uses, "used", "known"), "used", "known")
+    assert flags == dict.fromkeys(ids, True) | {1: False, None: False}
+    assert rows(known.sample_per_key(spark.range(1), 3, seed=1), "choice") == list(zip(ids))
+
+
 def test_a_bootstrap_makes_exactly_its_draws_and_spreads_them_evenly(spark):
     drawn = by_key(candidates(spark, 4_000).bootstrap(5_000, seed=42), "choice", "draws")
     assert sum(drawn.values()) == 5_000
