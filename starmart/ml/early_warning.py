@@ -12,7 +12,7 @@ from starmart.functions.values import clamp, present
 from starmart.operators import skew, windows
 from starmart.operators.joins import join_lookup
 from starmart.reports import measures
-from starmart.session import checkpoint, materialize, store_measured
+from starmart.scratch import checkpoint, materialize, store_measured
 from starmart.warehouse.star import Star
 
 FEATURES = ("attendance_percent", "prior_avg_grade")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.values import clamp, first_match
-from starmart.session import checkpoint, store_measured
+from starmart.scratch import checkpoint, store_measured
 
 Point = tuple[float, ...]
 

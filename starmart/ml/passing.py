@@ -18,7 +18,8 @@ from starmart.ml.features import complete_results
 from starmart.operators.joins import join_lookup
 from starmart.operators.sampling import held_out
 from starmart.reports import measures
-from starmart.session import checkpoint, materialize, small_table, store_measured
+from starmart.scratch import checkpoint, materialize, store_measured
+from starmart.session import small_table
 from starmart.sources import files
 from starmart.sources.stored import Versions
 from starmart.warehouse.star import Star

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starmart.functions.aggregates import exact_mean
 from starmart.ml import kmeans
 from starmart.ml.features import MEASURES, Z_SCORES, Scaling, results_in_programs
-from starmart.session import materialize
+from starmart.scratch import materialize
 from starmart.sources.stored import publish_record, read_published
 from starmart.warehouse.star import Star
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import windows
 from starmart.operators.joins import join_lookup, with_presence
-from starmart.session import materialize, store_measured
+from starmart.scratch import materialize, store_measured
 
 
 def trace_to_top(links: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Gapless row numbers without a single-partition window.
 
-Rows are cut into ranges of their order and get their place inside their range. A checkpoint pins
+Rows are cut into ranges of their order and get their place inside their range. Storing them pins
 those places, so they hold even if executors are lost later. A row's number is its place plus the
 sizes of all earlier ranges; only those sizes, one per range, are collected.
 """
@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.values import integer_array
-from starmart.session import checkpoint, shuffle_partitions
+from starmart.scratch import checkpoint, materialize
+from starmart.session import shuffle_partitions
 
 # monotonically_increasing_id holds the row's place in its partition in these low bits, and
 # the partition's number above them.
@@ -75,7 +76,7 @@ def number_events(
     ranges = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol=key, outputCol="_range")
     in_range = Window.partitionBy("_range").orderBy(F.desc("_counted"), key)
     is_copy = F.lag(key).over(in_range).eqNullSafe(F.col(key))
-    placed = checkpoint(
+    placed = materialize(
         ranges.transform(events.withColumn("_counted", counted))
         .withColumns({name: F.dense_rank().over(in_range) - 1, "_copy": is_copy})
         .where(~F.col("_copy"))

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starmart.operators import skew
-from starmart.session import checkpoint, shuffle_partitions
+from starmart.scratch import checkpoint
+from starmart.session import shuffle_partitions
 
 
 @dataclass(frozen=True)

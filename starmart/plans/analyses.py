@@ -9,7 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.ml import anomalies, features, passing, segmentation
-from starmart.session import materialize, run_together
+from starmart.scratch import discarding_intermediates, materialize
+from starmart.session import run_together
 from starmart.sources.files import join_path
 from starmart.sources.stored import publish_table
 from starmart.warehouse.star import Star
@@ -17,6 +18,7 @@ from starmart.warehouse.star import Star
 Results = dict[str, DataFrame]
 
 
+@discarding_intermediates()
 def store_segments(spark: SparkSession, star: Star, folder: str, seed: int) -> Results:
     """Each segment's profile and each result's segment. The model is saved as ``segment_model``."""
     results = materialize(features.results_in_programs(star).drop("program"))
@@ -31,6 +33,7 @@ def store_segments(spark: SparkSession, star: Star, folder: str, seed: int) -> R
     )
 
 
+@discarding_intermediates()
 def store_pass_model(spark: SparkSession, star: Star, folder: str, seed: int) -> Results:
     """The pass model's figures. The model itself is saved as ``pass_model``, for later scoring."""
     split = passing.condense(passing.split_results(star, seed))

@@ -16,6 +16,7 @@ from starmart.operators.dedupe import STAGED_ORDER, last_per_key
 from starmart.operators.joins import join_lookup
 from starmart.reports import measures
 from starmart.schemas import DIMENSIONS, FACTS, FEEDS, HISTORY, QUARANTINE
+from starmart.scratch import discarding_intermediates
 from starmart.session import run_together
 from starmart.settings import DEFAULTS, Settings
 from starmart.sources.files import join_path
@@ -45,6 +46,7 @@ class FinanceLedger:
         if not self.facts.published():
             self.facts.append(history.withColumn("posting_id", F.lit(None)))
 
+    @discarding_intermediates()
     def append(self, postings: DataFrame, star: Star, as_of: date = DEFAULTS.as_of) -> None:
         """Add the acceptable postings that are not stored yet, continuing the record numbers.
 

@@ -14,7 +14,7 @@ from starmart.plans.database_load import load_database
 from starmart.plans.end_to_end import EndToEndRun
 from starmart.plans.report_bundle import REPORT_GROUPS, store_reports
 from starmart.quality.audits import cleansing_summary
-from starmart.session import work_folder
+from starmart.scratch import work_folder
 from starmart.settings import DEFAULTS
 from starmart.sources.csv_files import read_csv, write_csv
 from starmart.sources.databases import CatalogDatabase, StagedSource

@@ -21,6 +21,7 @@ from starmart.schemas import (
     Table,
     load_waves,
 )
+from starmart.scratch import discarding_intermediates
 from starmart.session import run_together
 from starmart.settings import DEFAULTS, Settings
 from starmart.sources.files import join_path
@@ -114,6 +115,7 @@ def write_dimensions(spark: SparkSession, star: Star, folder: str) -> dict[str,
     return counts
 
 
+@discarding_intermediates()
 def write_fact(
     staging: Staging, star: Star, folder: str, name: str, as_of: date, load_time: datetime
 ) -> None:

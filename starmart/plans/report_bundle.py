@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.reports import dashboard
+from starmart.scratch import discarding_intermediates
 from starmart.session import run_together, small_table
 from starmart.sources.files import join_path
 from starmart.sources.stored import Versions
@@ -36,6 +37,7 @@ def store_reports(spark: SparkSession, star: Star, groups: Iterable[str], folder
     if unknown := chosen - REPORT_GROUPS.keys():
         raise ValueError(f"unknown report groups {sorted(unknown)}; choose from {[*REPORT_GROUPS]}")
 
+    @discarding_intermediates()
     def write(position: int, group: str, report: Report) -> tuple[Versions, str, tuple]:
         versions = Versions(spark, join_path(folder, report.__name__))
         rows, draft = report(star), versions.next_folder()

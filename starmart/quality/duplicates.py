@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import join_lookup
-from starmart.session import materialize
+from starmart.scratch import materialize
 
 # What makes two academic records the same result.
 RESULT_COLUMNS = (

@@ -9,7 +9,7 @@ from starmart.functions.values import fails, hundredths, present
 from starmart.operators import skew
 from starmart.operators.joins import join_lookup
 from starmart.reports import measures
-from starmart.session import materialize
+from starmart.scratch import materialize
 from starmart.warehouse.star import Star
 
 

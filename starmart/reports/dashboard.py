@@ -11,7 +11,7 @@ from starmart.functions.text import contains_any, full_name
 from starmart.functions.values import present
 from starmart.operators.joins import join_lookup
 from starmart.reports import measures
-from starmart.session import materialize
+from starmart.scratch import materialize
 from starmart.warehouse.star import Star
 
 # Words in a job title, in any case, that enter its holder in the instructor ranking.

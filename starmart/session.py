@@ -1,7 +1,5 @@
-"""The Spark session, its shared working folder, and small helpers tied to them."""
+"""The Spark session, and small helpers tied to it."""
 
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -9,7 +7,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -56,47 +54,6 @@ def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
                 spark.conf.set(name, value)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
-
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="starmart-"))
-    return configured or context.getCheckpointDir()
-
-
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where a lost executor cannot take them."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: faster to scan again, and Spark knows its true size."""
-    path = work_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def store_measured(
-    store: Callable[[DataFrame], DataFrame], rows: DataFrame, **aggregates: Column
-) -> tuple[DataFrame, dict]:
-    """``checkpoint`` or ``materialize`` the rows, and compute a few aggregates in the same job."""
-    observation = Observation()
-    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    return store(rows.observe(observation, *named)), observation.get
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks among which a shuffle divides its rows."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

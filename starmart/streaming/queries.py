@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.session import work_folder
+from starmart.scratch import work_folder
 from starmart.settings import DEFAULTS
 from starmart.sources.staging import Staging
 from starmart.streaming import jobs

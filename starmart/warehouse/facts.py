@@ -142,7 +142,7 @@ def rejected(screened: DataFrame, feed: Table) -> DataFrame:
 def with_record_ids(screened: DataFrame, event_ids: DataFrame, start: int = 1) -> DataFrame:
     """One copy of each event, with the accepted ones numbered without gaps in id order.
 
-    ``event_ids`` is the id column of the feed itself. The result is checkpointed, so taking
+    ``event_ids`` is the id column of the feed itself. The result is stored, so taking
     both ``accepted`` and ``rejected`` from it does not repeat the joins.
     """
     return number_events(screened, event_ids, F.col("reason").isNull(), "record_id", start).rows

@@ -4,7 +4,8 @@ from collections import defaultdict
 import pytest
 
 from starmart.operators import hierarchy
-from starmart.session import materialize, small_table
+from starmart.scratch import materialize
+from starmart.session import small_table
 from tests.helpers import rows
 
 

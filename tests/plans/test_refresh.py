@@ -1,9 +1,12 @@
+from pathlib import Path
+
 import pytest
 
 from starmart.crosscheck import check_sql
 from starmart.operators.constraints import ConstraintError
 from starmart.plans import refresh
 from starmart.schemas import WAREHOUSE
+from starmart.scratch import shared_folder
 from starmart.sources.staging import Staging
 from starmart.sources.stored import Versions
 from starmart.warehouse import dimensions
@@ -34,6 +37,13 @@ def test_a_value_that_is_too_long_is_stored_whole_and_reported(spark, stage, tmp
     assert rows(spark.read.parquet(report)) == [("dim_vendor", 1, "phone", "length")]
 
 
+def test_a_refresh_leaves_nothing_in_the_shared_folder(spark, stage, tmp_path):
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    refresh.refresh_warehouse(stage(), str(tmp_path))
+    assert set(shared.iterdir()) == before
+
+
 @pytest.mark.parametrize(
     ("step", "damage", "message"),
     [

@@ -1,21 +1,33 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from starmart import session
+from starmart import scratch, session
 from tests.helpers import rows
 
 
 def test_intermediate_tables_go_to_the_configured_folder(spark):
-    table = session.materialize(spark.range(3))
+    table = scratch.materialize(spark.range(3))
     assert rows(table) == [(0,), (1,), (2,)]
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in table.inputFiles())
 
 
+def test_a_job_discards_its_own_intermediates_only_even_if_it_fails(spark):
+    kept = scratch.materialize(spark.range(1))
+    shared = Path(scratch.shared_folder(spark))
+    before = set(shared.iterdir())
+    with pytest.raises(InterruptedError), scratch.discarding_intermediates():
+        assert rows(scratch.materialize(kept)) == [(0,)]
+        raise InterruptedError
+    assert set(shared.iterdir()) == before
+    assert rows(kept) == [(0,)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        session.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
 def test_actions_run_together_all_end_before_an_error_is_raised(spark):
