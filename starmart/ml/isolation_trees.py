@@ -14,6 +14,8 @@ _MAX_TABLE_CELLS = 100_000
 
 
 class Tree(NamedTuple):
+    """The feature and the cut of each inner node, and the path length of each leaf."""
+
     features: np.ndarray
     cuts: np.ndarray
     path_lengths: np.ndarray

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import windows
 from starmart.operators.joins import join_lookup
+from starmart.scratch import materialize
 
 
 def split_into_batches(rows: DataFrame, order: str, batches: int) -> list[DataFrame]:
@@ -78,8 +79,9 @@ def extend_history(
         ~F.struct(*tracked).eqNullSafe(F.coalesce("_before", "_current"))
     )
     number = F.zeroifnull("_current_version") + F.zeroifnull("_earlier_changes") + 1
-    started = window.look_back(changes, _earlier_changes=windows.total(F.lit(1))).select(
-        key, number.cast("int").alias("version"), *tracked, "from_seq"
+    counted = window.look_back(changes, _earlier_changes=windows.total(F.lit(1)))
+    started = materialize(
+        counted.select(key, number.cast("int").alias("version"), *tracked, "from_seq")
     )
 
     endings = started.select(

@@ -31,11 +31,14 @@ class MissingSourceError(LookupError):
 
 
 class DocumentExtract(NamedTuple):
+    """What an export of documents did and found."""
+
     written: bool
     documents_with_undeclared_fields: int
 
 
 def csv_path(staging_folder: str, name: str) -> str:
+    """Where an input's extract goes, which is where ``Staging`` looks for it."""
     return join_path(staging_folder, f"{name}.csv")
 
 

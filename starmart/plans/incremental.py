@@ -28,9 +28,11 @@ from starmart.warehouse.star import Star, screen_feed
 class MergedTable(Protocol):
     """A stored table into which batches of staged rows are merged."""
 
-    def merge(self, batch: DataFrame, /) -> None: ...
+    def merge(self, batch: DataFrame, /) -> None:
+        """Publish the table with the batch folded in. A stop leaves the previous one readable."""
 
-    def read(self) -> DataFrame: ...
+    def read(self) -> DataFrame:
+        """The table as its last finished merge left it; empty before the first."""
 
 
 class FinanceLedger:
@@ -96,6 +98,7 @@ class EmployeeHistory:
     def __init__(self, spark: SparkSession, path: str):
         self._table = SnapshotTable(spark, path, self._DDL)
 
+    @discarding_intermediates()
     def merge(self, raw_employees: DataFrame) -> None:
         """New batches must come in ``src_seq`` order."""
         self._table.replace(
@@ -160,10 +163,12 @@ class FinanceByYear:
             self._write(rows, "dynamic")
 
     def read(self) -> DataFrame:
+        """The stored records with their ``year``; a filter on it skips the other years' files."""
         ddl = f"{HISTORY['finance_records'].ddl}, year int"
         return self._spark.read.schema(ddl).parquet(self._path)
 
     def yearly_totals(self) -> DataFrame:
+        """The stored records and their total amount per year."""
         total = F.sum("amount").cast(TOTAL).alias("total_amount")
         return self.read().groupBy("year").agg(F.count("*").alias("record_count"), total)
 

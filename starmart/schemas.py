@@ -44,14 +44,17 @@ class Table:
 
     @property
     def ddl(self) -> str:
+        """The schema in the form that Spark's readers take."""
         return ", ".join(f"`{name}` {kind}" for name, kind in self.types.items())
 
     @property
     def length_limits(self) -> dict[str, int]:
+        """The most characters that each ``varchar`` column should hold."""
         matches = ((name, _VARCHAR.fullmatch(kind)) for name, kind in self._declarations())
         return {name: int(match[1]) for name, match in matches if match}
 
     def conform(self, rows: DataFrame) -> DataFrame:
+        """The rows with exactly this table's columns and types."""
         return conform(rows, self.ddl)
 
     def _declarations(self) -> list[list[str]]:

@@ -10,6 +10,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from starmart.sources import files
 
+# Dictionaries and statistics cost more to write than they save in a few whole scans.
+_SHORT_LIVED = {
+    "parquet.enable.dictionary": False,
+    "parquet.column.statistics.enabled": False,
+    "parquet.size.statistics.enabled": False,
+}
+
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
@@ -42,7 +49,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once as Parquet, which is fast to scan and tells Spark its true size."""
     spark = rows.sparkSession
     path = work_folder(spark, "table")
-    rows.write.mode("errorifexists").parquet(path)
+    rows.write.mode("errorifexists").options(**_SHORT_LIVED).parquet(path)
     if (cleanup := _cleanup.get()) is not None:
         file_system, just_written = files.resolve(spark, path)
         cleanup.callback(file_system.delete, just_written, True)

@@ -18,21 +18,27 @@ _IDENTIFIER = re.compile(r"[A-Za-z_]\w*", re.ASCII)
 class Source(Protocol):
     """Tables that can be extracted."""
 
-    def exists(self, name: str) -> bool: ...
+    def exists(self, name: str) -> bool:
+        """Whether there is a table of exactly this name."""
 
-    def count(self, name: str) -> int: ...
+    def count(self, name: str) -> int:
+        """The number of rows in the table."""
 
-    def read(self, name: str) -> DataFrame: ...
+    def read(self, name: str) -> DataFrame:
+        """All rows and columns of the table."""
 
 
 class Target(Source, Protocol):
     """A database that can be loaded."""
 
-    def drop(self, name: str) -> None: ...
+    def drop(self, name: str) -> None:
+        """Drop the table if it exists."""
 
-    def create(self, table: Table) -> None: ...
+    def create(self, table: Table) -> None:
+        """Create the table empty, with its declared types."""
 
-    def append(self, name: str, rows: DataFrame) -> None: ...
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add the rows, matched by column name."""
 
 
 @dataclass(frozen=True)
