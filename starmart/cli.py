@@ -45,7 +45,8 @@ _PATHS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and show the top of its result. A job that fails raises its error."""
     options = _parser().parse_args(arguments)
-    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("starmart").setLevel(logging.INFO)
     options.command(build_session(), options).show(options.show, truncate=False)
 
 
@@ -123,6 +124,9 @@ def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
     """Keep a table current as files arrive. Without an interval, catch up and stop."""
     staging, folder = Staging(spark, options.data), options.output
     star = cleansed_star(staging, _settings(options))
+    if options.warehouse:
+        # Stored dimensions save cleansing the master data again for every batch.
+        star = _star(spark, options.warehouse)
     match options.job:
         case "finance-facts":
             job, feed = jobs.FinanceIngest(spark, folder, star), "postings"
@@ -207,7 +211,7 @@ def _parser() -> ArgumentParser:
         "analysis", choices=ANALYSES
     )
     add("run", _run, "data output", "database documents", day, tables)
-    stream = add("stream", _stream, "data output", "", day)
+    stream = add("stream", _stream, "data output", "warehouse", day)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--every", help="an interval, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int, help="works off a backlog in steps")

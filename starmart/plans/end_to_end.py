@@ -1,5 +1,6 @@
 """From the sources to reports and analyses, as one run that can be resumed."""
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
@@ -22,6 +23,8 @@ from starmart.sources.staging import Staging
 from starmart.sources.stored import SnapshotTable
 from starmart.warehouse.star import Star, published_star
 
+log = logging.getLogger(__name__)
+
 Stage = Callable[[], DataFrame]
 
 _DOCUMENTS = "department_docs"
@@ -70,6 +73,7 @@ class EndToEndRun:
         """Run the stage unless it has a record, and return that record."""
         record = SnapshotTable(self.staging.spark, self._path("progress", name), _OUTPUTS)
         reused = bool(record.published())
+        log.info("%s stage %s", "skipping the finished" if reused else "starting", name)
         if not reused:
             record.replace(stage().toDF("output", "row_count"))
         return record.read().select(F.lit(name).alias("stage"), "*", F.lit(reused).alias("reused"))

@@ -67,6 +67,7 @@ def refresh_warehouse(staging: Staging, warehouse: str, settings: Settings = DEF
     run_together(spark, checks)
 
     versions.publish(folder)
+    log.info("published %s", folder)
     published = published_star(spark, warehouse)
     return row_counts({name: published[name] for name in WAREHOUSE})
 

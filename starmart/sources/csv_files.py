@@ -39,6 +39,7 @@ _WRITE_OPTIONS = {
 def write_csv(rows: DataFrame, path: str, keep_complete: bool = False) -> bool:
     """Write a folder of CSV files over any earlier output, and tell whether it was written.
 
+    The files appear only when all of them are written, so a failure leaves no partial output.
     With ``keep_complete``, an earlier output that was finished is left alone; one that was
     cut short is still replaced.
     """

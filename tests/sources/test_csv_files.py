@@ -9,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 from starmart.session import configured, small_table
 from starmart.sources.csv_files import read_csv, write_csv
 from starmart.sources.staging import Staging
-from tests.helpers import rows
+from tests.helpers import breaking, rows
 from tests.inputs import NOON
 
 TYPES = {"first": "string", "id": "bigint", "last": "string"}
@@ -69,6 +69,13 @@ def test_an_earlier_output_is_replaced_unless_it_is_complete_and_to_be_kept(spar
     assert write(4, keep_complete=True) == (True, [(4,)])
 
 
+def test_a_failed_write_leaves_no_partial_output(spark, tmp_path):
+    partly_sound = spark.range(1_000).unionByName(breaking(spark.range(1), "id"))
+    with pytest.raises(Exception, match="stopped at"):
+        write_csv(partly_sound, str(tmp_path / "out"))
+    assert not list(tmp_path.glob("out/*.csv"))
+
+
 @pytest.mark.parametrize("line_breaks", [True, False])
 def test_rows_are_numbered_in_file_order(spark, tmp_path, line_breaks):
     for name, ids in {"a": range(10), "b": range(10, 3_000), "c": range(3_000, 3_500)}.items():

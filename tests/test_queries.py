@@ -1,5 +1,7 @@
 """Every ready-made query, on ordinary, awkward and empty inputs."""
 
+from pathlib import Path
+
 import pytest
 
 from starmart.catalog import QUERIES
@@ -41,5 +43,7 @@ def test_query_keeps_its_layout_on_awkward_and_empty_inputs(spark, awkward_dir,
     assert len(awkward.collect()) >= max(len(empty.collect()), 1)
 
 
-def test_every_query_says_what_it_is_for():
-    assert all(query.__doc__ for query in QUERIES.values())
+def test_every_query_is_documented_with_its_purpose():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    for name, query in QUERIES.items():
+        assert f"| `{name}` | {query.__doc__} |" in listing
