@@ -31,8 +31,9 @@ TREES = 100
 # Pairs of attendance and grade that show how the model weighs the two.
 EXAMPLE_CASES = ((95, 45), (60, 75), (85, 65))
 
-_POINTS_PER_TASK = 12_000
+_POINTS_PER_TASK = 20_000
 _MAX_TASKS = 512
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _HEADER = "features array<string>, base_rate double"
 
 
@@ -91,6 +92,8 @@ class PassModel:
         # Bagging draws by partition and position, so both are fixed by the data alone.
         tasks = min(math.ceil(measured["points"] / _POINTS_PER_TASK), _MAX_TASKS)
         ordered = points.repartition(tasks, *features).sortWithinPartitions(*features, "passed")
+        # MLlib reads its input several times, and once more unless told the number of classes.
+        training = checkpoint(_with_vector(ordered, features).withMetadata("passed", _TWO_CLASSES))
         classifier = RandomForestClassifier(
             labelCol="passed",
             weightCol="weight",
@@ -101,7 +104,7 @@ class PassModel:
             seed=seed,
         )
         # The copy sheds the training summary, which holds the session and cannot go to tasks.
-        return cls(features, classifier.fit(_with_vector(ordered, features)).copy(), base_rate)
+        return cls(features, classifier.fit(training).copy(), base_rate)
 
     @property
     def importances(self) -> dict[str, float | None]:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starmart.operators import skew
-from starmart.scratch import checkpoint
+from starmart.scratch import materialize
 from starmart.session import shuffle_partitions
 
 
@@ -73,11 +73,11 @@ class GroupWindow:
         )
 
     def _split_groups(self, rows: DataFrame, figures: dict[str, Figure]) -> DataFrame:
-        # Range bounds come from a sample, so the checkpoint fixes them for both uses below.
+        # Range bounds come from a sample, so storing the rows fixes them for both uses below.
         ranges = rows.repartitionByRange(
             shuffle_partitions(rows.sparkSession), *self.group, *self.order
         )
-        ranges = checkpoint(
+        ranges = materialize(
             ranges.withColumns({"_group": F.struct(*self.group), "_range": F.spark_partition_id()})
         )
         piece = ["_group", "_range"]
