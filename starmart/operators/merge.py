@@ -38,24 +38,27 @@ def unseen(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return batch if nearby.isEmpty() else join_lookup(batch, nearby, key, "left_anti")
 
 
-def upsert(stored: DataFrame, batch: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
-    """Insert new keys, and replace a known key's whole row by one with a higher ``version``.
+def overlay(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored table with ``rows`` in place of those with the same key. Null equals null."""
+    keys = rows.select(*(F.col(name).alias(f"_new_{name}") for name in key))
+    same_key = [F.col(name).eqNullSafe(F.col(f"_new_{name}")) for name in key]
+    return stored.join(keys, same_key, "left_anti").unionByName(rows)
+
+
+def newer_rows(batch: DataFrame, stored: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
+    """The rows of the batch that have a new key, or a higher ``version`` than the stored row.
 
     Each side has one row per key.
     """
     own = F.struct(*version)
-    offered = batch.select(F.col(key).alias("_key"), own.alias("_other"))
-    same_key = F.col(key) == F.col("_key")
-    held = stored.join(offered, same_key, "left_semi").select(key, own).toDF("_key", "_other")
-    kept = stored.join(offered, same_key & (F.col("_other") > own), "left_anti")
-    newer = batch.join(held, same_key & (F.col("_other") >= own), "left_anti")
-    return kept.unionByName(newer)
+    held = stored.join(batch.select(key), key, "left_semi").select(key, own).toDF("_key", "_held")
+    return batch.join(held, (F.col(key) == F.col("_key")) & (F.col("_held") >= own), "left_anti")
 
 
-def extend_history(
+def history_changes(
     history: DataFrame, batch: DataFrame, key: str, order: str, tracked: Sequence[str]
 ) -> DataFrame:
-    """Add the changes in a batch to a type 2 history.
+    """The versions of a type 2 history that a batch starts or closes.
 
     ``history`` has the key, ``version``, the tracked columns, ``from_seq`` and ``to_seq``.
     A version starts wherever the tracked values differ from the key's previous row, with null
@@ -66,7 +69,8 @@ def extend_history(
         key, *tracked, F.col(order).alias("from_seq")
     )
     window = windows.GroupWindow(arrivals, [key], ["from_seq"])
-    current = history.where(F.col("to_seq").isNull()).select(
+    open_versions = history.where(F.col("to_seq").isNull())
+    current = open_versions.select(
         key,
         F.struct(*tracked).alias("_current"),
         F.col("version").alias("_current_version"),
@@ -85,11 +89,7 @@ def extend_history(
     )
 
     endings = started.select(
-        key, (F.col("version") - 1).alias("version"), F.col("from_seq").alias("_ends_at")
-    )
-    return (
-        history.unionByName(started, allowMissingColumns=True)
-        .join(endings, [key, "version"], "left")
-        .withColumn("to_seq", F.coalesce("to_seq", "_ends_at"))
-        .select(*history.columns)
+        key, (F.col("version") - 1).alias("version"), F.col("from_seq").alias("to_seq")
     )
+    closed = open_versions.drop("to_seq").join(endings, [key, "version"])
+    return closed.unionByName(started.join(endings, [key, "version"], "left"))

@@ -20,7 +20,7 @@ from starmart.scratch import discarding_intermediates
 from starmart.session import run_together
 from starmart.settings import DEFAULTS, Settings
 from starmart.sources.files import join_path
-from starmart.sources.stored import AppendTable, SnapshotTable
+from starmart.sources.stored import AppendTable, KeyedTable
 from starmart.warehouse import dimensions, facts
 from starmart.warehouse.star import Star, screen_feed
 
@@ -74,7 +74,8 @@ class CurrentStudents:
     """The student dimension in which each student's latest acceptable row wins."""
 
     def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULTS):
-        self._table = SnapshotTable(spark, path, f"{DIMENSIONS['dim_student'].ddl}, src_seq bigint")
+        ddl = f"{DIMENSIONS['dim_student'].ddl}, src_seq bigint"
+        self._table = KeyedTable(spark, path, ddl, ["student_id"])
         self._settings = settings
 
     def merge(self, raw_students: DataFrame) -> None:
@@ -82,7 +83,7 @@ class CurrentStudents:
         as_of, seed = self._settings.as_of, self._settings.seed
         latest = last_per_key(dimensions.accepted_students(raw_students, as_of), "student_id")
         batch = dimensions.repair_students(dimensions.tidy_students(latest, as_of), as_of, seed)
-        self._table.replace(merge.upsert(self.read(), batch, "student_id", STAGED_ORDER))
+        self._table.put(merge.newer_rows(batch, self.read(), "student_id", STAGED_ORDER))
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -96,13 +97,14 @@ class EmployeeHistory:
         department_id bigint, from_seq bigint, to_seq bigint"""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = SnapshotTable(spark, path, self._DDL)
+        self._table = KeyedTable(spark, path, self._DDL, ["employee_id", "version"])
 
     @discarding_intermediates()
     def merge(self, raw_employees: DataFrame) -> None:
         """New batches must come in ``src_seq`` order."""
-        self._table.replace(
-            merge.extend_history(self.read(), raw_employees, "employee_id", "src_seq", self.TRACKED)
+        stored = self.read()
+        self._table.put(
+            merge.history_changes(stored, raw_employees, "employee_id", "src_seq", self.TRACKED)
         )
 
     def read(self) -> DataFrame:
@@ -117,7 +119,7 @@ class CourseSummary:
         grade_total decimal(25,2), last_record_id bigint"""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = SnapshotTable(spark, path, self._DDL)
+        self._table = KeyedTable(spark, path, self._DDL, ["course_id"])
 
     def merge(self, records: DataFrame) -> None:
         """New loads must come in ``record_id`` order; older records are taken for replays."""
@@ -130,11 +132,10 @@ class CourseSummary:
             *measures.grade_sums(),
             F.max("record_id").alias("last_record_id"),
         )
-        self._table.replace(
-            stored.unionByName(load)
-            .groupBy("course_id")
-            .agg(*measures.added_up(*self._SUMS), F.max("last_record_id").alias("last_record_id"))
-        )
+        earlier = stored.select(F.struct("*").alias("earlier"))
+        same_course = F.col("course_id").eqNullSafe(F.col("earlier.course_id"))
+        sums = {name: F.zeroifnull(name) + F.zeroifnull(f"earlier.{name}") for name in self._SUMS}
+        self._table.put(load.join(earlier, same_course, "left").withColumns(sums))
 
     def read(self) -> DataFrame:
         mean = quotient(F.col("grade_total"), F.col("graded_count")).alias("avg_grade")

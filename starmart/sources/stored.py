@@ -13,11 +13,16 @@ from pyspark.sql import functions as F
 
 from starmart.operators import merge
 from starmart.schemas import conform
+from starmart.scratch import discarding_intermediates, materialize
 from starmart.session import small_table
 from starmart.sources import files
 
 _MARKERS = "_published"
 _PREFIX = "version-"
+_CHANGES = "-changes"
+
+# The size of a keyed table's changes, as a share of the rest, above which they are folded in.
+_MAX_CHANGES = 0.2
 
 
 @dataclass(frozen=True)
@@ -39,10 +44,10 @@ class Versions:
             raise FileNotFoundError(f"nothing has been published at {self.path}")
         return published[-1]
 
-    def next_folder(self) -> str:
+    def next_folder(self, suffix: str = "") -> str:
         """A folder that comes after all others, unfinished ones included."""
-        numbers = (int(name.removeprefix(_PREFIX)) for name in self._versions_in(self.path))
-        return files.join_path(self.path, f"{_PREFIX}{max(numbers, default=0) + 1:010d}")
+        numbers = (int(name.split("-")[1]) for name in self._versions_in(self.path))
+        return files.join_path(self.path, f"{_PREFIX}{max(numbers, default=0) + 1:010d}{suffix}")
 
     def publish(self, folder: str) -> None:
         """Make a finished folder visible to readers."""
@@ -105,6 +110,48 @@ class AppendTable(Versions):
             self.publish(folder)
 
 
+@dataclass(frozen=True)
+class KeyedTable(Versions):
+    """A table with one row per ``key``, in which rows are inserted or updated. It starts empty.
+
+    A version holds either the whole table, or the rows that changed since the last whole one.
+    So a small batch does not rewrite a large table, and a reader opens two folders at most.
+    """
+
+    ddl: str
+    key: Sequence[str]
+
+    def read(self) -> DataFrame:
+        return self._stacked(self._layers())
+
+    @discarding_intermediates()
+    def put(self, rows: DataFrame) -> None:
+        """Store the rows, which may be derived from ``read()``, in place of any with their keys."""
+        layers = self._layers()
+        sizes = [files.total_bytes(self.spark, folder) for folder in layers]
+        if layers and sum(sizes[1:]) <= _MAX_CHANGES * sizes[0]:
+            folder, rewritten = self.next_folder(_CHANGES), layers[1:]
+        else:
+            folder, rewritten = self.next_folder(), layers
+        if rewritten:
+            fresh = materialize(conform(rows, self.ddl))
+            rows = merge.overlay(self._stacked(rewritten), fresh, self.key)
+        if write_folder(rows, folder, self.ddl):
+            self.publish(folder)
+
+    def _layers(self) -> list[str]:
+        """The last whole version, and the changes since then if there are any."""
+        published = self.published()
+        whole = [folder for folder in published if not folder.endswith(_CHANGES)]
+        return sorted({*whole[-1:], *published[-1:]})
+
+    def _stacked(self, layers: list[str]) -> DataFrame:
+        rows = read_folders(self.spark, layers[:1], self.ddl)
+        if changes := layers[1:]:
+            return merge.overlay(rows, read_folders(self.spark, changes, self.ddl), self.key)
+        return rows
+
+
 def publish_table(rows: DataFrame, path: str) -> DataFrame:
     """Store the rows in place of the table at ``path``, and return them as read back."""
     table = SnapshotTable(rows.sparkSession, path, rows.schema.toNullable().toDDL())

@@ -18,7 +18,7 @@ from starmart.reports import measures
 from starmart.schemas import FEEDS
 from starmart.session import configured
 from starmart.sources.files import join_path
-from starmart.sources.stored import SnapshotTable, Versions, read_folders, write_folder
+from starmart.sources.stored import KeyedTable, SnapshotTable, Versions, read_folders, write_folder
 from starmart.warehouse.star import Star
 
 
@@ -154,7 +154,8 @@ class LatestReviews(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._table = SnapshotTable(spark, self._path("reviews"), FEEDS["staff_reviews"].ddl)
+        ddl = FEEDS["staff_reviews"].ddl
+        self._table = KeyedTable(spark, self._path("reviews"), ddl, ["employee_id"])
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -163,7 +164,7 @@ class LatestReviews(StreamJob):
         def keep_latest(batch: DataFrame, _: int) -> None:
             key, recency = "employee_id", ("recorded_at", "review_id")
             latest = last_per_key(batch, key, recency)
-            self._table.replace(merge.upsert(self.read(), latest, key, recency))
+            self._table.put(merge.newer_rows(latest, self.read(), key, recency))
 
         return events.writeStream.foreachBatch(keep_latest)
 

@@ -1,17 +1,30 @@
+from functools import partial
+
 import pytest
 
 from starmart.session import small_table
-from starmart.sources.stored import AppendTable, SnapshotTable, publish_table, read_published
-from tests.helpers import breaking, rows
+from starmart.sources.stored import (
+    AppendTable,
+    KeyedTable,
+    SnapshotTable,
+    publish_table,
+    read_published,
+)
+from tests.helpers import breaking, by_key, rows
 
 
 @pytest.mark.parametrize(
-    ("kind", "after_restart"), [(SnapshotTable, [(1,)]), (AppendTable, [(0,), (1,)])]
+    ("kind", "method", "after_restart"),
+    [
+        (SnapshotTable, "replace", [(1,)]),
+        (AppendTable, "append", [(0,), (1,)]),
+        (partial(KeyedTable, key=["id"]), "put", [(0,), (1,)]),
+    ],
 )
-def test_a_stopped_write_is_never_seen(spark, tmp_path, kind, after_restart):
+def test_a_stopped_write_is_never_seen(spark, tmp_path, kind, method, after_restart):
     table = kind(spark, str(tmp_path), "id bigint")
     assert rows(table.read()) == []
-    write = table.replace if kind is SnapshotTable else table.append
+    write = getattr(table, method)
     write(spark.range(1))
     with pytest.raises(Exception, match="stopped at"):
         write(breaking(spark.range(5, 6), "id"))
@@ -30,6 +43,18 @@ def test_appends_match_columns_by_name_and_skip_empty_batches(spark, tmp_path):
     assert rows(table.last_append()) == rows(table.read()) == [(1, "a")]
 
 
+def test_a_keyed_table_is_rewritten_only_once_its_changes_have_grown(spark, tmp_path):
+    table, expected = KeyedTable(spark, str(tmp_path), "id int, batch int", ["id"]), {}
+    batches = [[None, *range(10_000)], [None, 1], [1, -1], range(5_000, 12_000), [2], [None]]
+    for number, ids in enumerate(batches):
+        batch = dict.fromkeys(ids, number)
+        table.put(small_table(spark, batch.items(), table.ddl))
+        expected |= batch
+        assert by_key(table.read(), "id", "batch") == expected
+    written = [spark.read.parquet(folder).count() for folder in table.published()]
+    assert written == [10_001, 2, 3, 7_003, 12_002, 1]
+
+
 def test_a_reader_keeps_its_version_while_a_new_one_is_published(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_published(spark, str(tmp_path))
