@@ -1,8 +1,7 @@
 """Parquet outputs that change in one step: write a new folder, then publish it.
 
 Readers see only published folders, so a job that stops halfway leaves the previous state
-whole. Nothing is removed here; folders that are no longer read are left to the retention
-policy of the storage. An output has one writer at a time.
+whole. No version is ever removed here. An output has one writer at a time.
 """
 
 from collections.abc import Sequence
@@ -165,5 +164,5 @@ def publish_record(spark: SparkSession, record: Sequence, ddl: str, path: str) -
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """The table that was last published at ``path``."""
+    """What ``publish_table`` or ``publish_record`` last stored at ``path``."""
     return spark.read.parquet(Versions(spark, path).current())
