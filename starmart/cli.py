@@ -33,12 +33,28 @@ Command = Callable[[SparkSession, Namespace], DataFrame]
 
 _DEPARTMENTS = MASTER_DATA["department_docs"]
 _STREAMS = ("finance-facts", "monthly-totals", "daily-enrolments", "latest-reviews", "alerts")
-_PATHS = {
-    "data": "the folder of staged inputs",
-    "warehouse": "the folder of the warehouse, or for reading, the JSON file of its database",
-    "output": "the folder to write to",
-    "database": "a local JSON file with a JDBC url and its options",
-    "documents": "an export of the department collection, one JSON document per line",
+
+# Every argument of any command, with its options for argparse.
+_ARGUMENTS = {
+    "name": {"choices": QUERIES, "metavar": "name", "help": "a query, as shown by list"},
+    "statement": {"help": "a SELECT over the ten tables"},
+    "analysis": {"choices": ANALYSES},
+    "job": {"choices": _STREAMS},
+    "--data": {"help": "the folder of staged inputs"},
+    "--warehouse": {"help": "the warehouse's folder, or for reading, its database's JSON file"},
+    "--output": {"help": "the folder to write to"},
+    "--database": {"help": "a local JSON file with a JDBC url and its options"},
+    "--documents": {"help": "an export of the department collection, one JSON document per line"},
+    "--as-of": {"type": date.fromisoformat, "help": "the day that counts as today"},
+    "--seed": {"type": int, "default": DEFAULTS.seed, "help": "fixes every random draw"},
+    "--employee-table": {"default": extract.DATABASE_TABLES["raw_employees"]},
+    "--student-table": {"default": extract.DATABASE_TABLES["raw_students"]},
+    "--strict": {"action": "store_true", "help": "fail if a document has undeclared fields"},
+    "--dimensions-only": {"action": "store_true", "help": "leave out the fact tables"},
+    "--groups": {"nargs": "*", "choices": REPORT_GROUPS, "default": list(REPORT_GROUPS)},
+    "--every": {"help": "keep running at an interval, such as '1 minute'"},
+    "--files-per-batch": {"type": int, "help": "work off a backlog in steps"},
+    "--show": {"type": int, "default": 200, "help": "how many rows to print"},
 }
 
 
@@ -172,47 +188,26 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="starmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(
-        name: str, command: Command, needs: str = "", takes: str = "", *shared: ArgumentParser
-    ) -> ArgumentParser:
-        purpose = command.__doc__
-        own = commands.add_parser(name, help=purpose, description=purpose, parents=shared)
+    def add(name: str, command: Command, needs: str = "", takes: str = "") -> None:
+        own = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         own.set_defaults(command=command)
-        for path in needs.split():
-            own.add_argument(f"--{path}", required=True, help=_PATHS[path])
-        for path in takes.split():
-            own.add_argument(f"--{path}", help=_PATHS[path])
-        own.add_argument("--show", type=int, default=200, help="how many rows to print")
-        return own
-
-    seed = ArgumentParser(add_help=False)
-    seed.add_argument("--seed", type=int, default=DEFAULTS.seed, help="fixes every random draw")
-    day = ArgumentParser(add_help=False, parents=[seed])
-    day.add_argument(
-        "--as-of", type=date.fromisoformat, required=True, help="the day that counts as today"
-    )
-    tables = ArgumentParser(add_help=False)
-    tables.add_argument("--employee-table", default=extract.DATABASE_TABLES["raw_employees"])
-    tables.add_argument("--student-table", default=extract.DATABASE_TABLES["raw_students"])
-
+        for argument in needs.split():
+            own.add_argument(argument, **_ARGUMENTS[argument]).required = True
+        for argument in [*takes.split(), "--show"]:
+            own.add_argument(argument, **_ARGUMENTS[argument])
+
+    tables = "--employee-table --student-table"
+    sources = f"--database --documents {tables}"
+    batches = "--every --files-per-batch"
     add("list", _list)
-    add("query", _query, "data", "output").add_argument("name", choices=QUERIES, metavar="name")
-    add("extract-tables", _extract_tables, "database output", "", tables)
-    add("extract-documents", _extract_documents, "documents output").add_argument(
-        "--strict", action="store_true", help="fail if a document has undeclared fields"
-    )
-    add("refresh", _refresh, "data warehouse", "", day)
-    add("load", _load, "warehouse database").add_argument("--dimensions-only", action="store_true")
-    add("sql", _sql, "warehouse", "output").add_argument("statement")
-    add("reports", _reports, "warehouse output").add_argument(
-        "--groups", nargs="*", choices=REPORT_GROUPS, default=list(REPORT_GROUPS)
-    )
-    add("analyse", _analyse, "warehouse output", "", seed).add_argument(
-        "analysis", choices=ANALYSES
-    )
-    add("run", _run, "data output", "database documents", day, tables)
-    stream = add("stream", _stream, "data output", "warehouse", day)
-    stream.add_argument("job", choices=_STREAMS)
-    stream.add_argument("--every", help="an interval, such as '1 minute'")
-    stream.add_argument("--files-per-batch", type=int, help="works off a backlog in steps")
+    add("query", _query, "name --data", takes="--output")
+    add("extract-tables", _extract_tables, "--database --output", takes=tables)
+    add("extract-documents", _extract_documents, "--documents --output", takes="--strict")
+    add("refresh", _refresh, "--data --warehouse --as-of", takes="--seed")
+    add("load", _load, "--warehouse --database", takes="--dimensions-only")
+    add("sql", _sql, "statement --warehouse", takes="--output")
+    add("reports", _reports, "--warehouse --output", takes="--groups")
+    add("analyse", _analyse, "analysis --warehouse --output", takes="--seed")
+    add("run", _run, "--data --output --as-of", takes=f"--seed {sources}")
+    add("stream", _stream, "job --data --output --as-of", takes=f"--seed --warehouse {batches}")
     return parser

@@ -102,7 +102,7 @@ def domain_violations(rows: DataFrame, target: Table, row_id: str) -> DataFrame:
     """One row per value that would not fit the column of the same name in ``target``.
 
     ``rule`` is ``length`` for too many characters, ``enum`` for a value outside the allowed
-    ones, and ``number`` for one that is no number or too large. Null passes.
+    ones, and ``number`` for text that is no number or a too large one. Null passes.
     """
     checks = list(_domain_checks(dict(rows.dtypes), target))
     any_broken = reduce(or_, (broken for *_, broken in checks), F.lit(False))
@@ -125,7 +125,5 @@ def _domain_checks(given: dict[str, str], target: Table) -> Iterable[tuple[str,
             yield column, "length", (F.octet_length(value) > limit) & (F.length(value) > limit)
         elif column in target.allowed_values:
             yield column, "enum", ~value.isin(*target.allowed_values[column])
-        elif kind.startswith("decimal") and given[column] != kind:
-            is_text = given[column] == "string"
-            fitted = parse_decimal(value, kind) if is_text else value.try_cast(kind)
-            yield column, "number", value.isNotNull() & fitted.isNull()
+        elif kind.startswith("decimal") and given[column] == "string":
+            yield column, "number", value.isNotNull() & parse_decimal(value, kind).isNull()
