@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.values import integer_array
 from starmart.scratch import checkpoint, materialize
-from starmart.session import shuffle_partitions
+from starmart.session import shuffle_partitions, small_table
 
 # monotonically_increasing_id holds the row's place in its partition in these low bits, and
 # the partition's number above them.
@@ -49,14 +49,26 @@ def number_rows(
 
 
 def number_in_file_order(scan: DataFrame, columns: Sequence[Column], name: str) -> DataFrame:
-    """Select from a scan of files, numbering the rows by file name and position in the file."""
-    place = {
-        "_file": F.col("_metadata.file_path"),
-        "_block": F.col("_metadata.file_block_start"),
-        "_row": F.monotonically_increasing_id(),
-    }
-    rows = scan.select(*columns, *(value.alias(label) for label, value in place.items()))
-    return number_rows(rows, list(place), name).rows.drop(*place)
+    """Select from a scan of files, numbering the rows by file name and position in the file.
+
+    The blocks in which Spark reads the files serve as ranges, so nothing has to be sorted.
+    """
+    file, block = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    place = F.monotonically_increasing_id().alias("_place")
+    placed = materialize(scan.select(*columns, file.alias("_file"), block.alias("_block"), place))
+
+    blocks = sorted(placed.groupBy("_file", "_block").agg(F.min("_place"), F.count("*")).collect())
+    firsts = accumulate((size for *_, size in blocks), initial=1)
+    shifts = small_table(
+        scan.sparkSession,
+        [(*where, first - lowest) for (*where, lowest, _), first in zip(blocks, firsts)],
+        "_file string, _block bigint, _shift bigint",
+    )
+    return (
+        placed.join(shifts, ["_file", "_block"])
+        .withColumn(name, F.col("_place") + F.col("_shift"))
+        .select(*dict.fromkeys([*placed.columns[: len(columns)], name]))
+    )
 
 
 def number_events(

@@ -1,11 +1,13 @@
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyarrow import csv
 
 from starmart.crosscheck import check_sql
 from starmart.operators.constraints import ConstraintError
 from starmart.plans import refresh
-from starmart.schemas import WAREHOUSE
+from starmart.schemas import DIMENSIONS, SOURCE_OF, WAREHOUSE
 from starmart.scratch import shared_folder
 from starmart.sources.staging import Staging
 from starmart.sources.stored import Versions
@@ -29,6 +31,22 @@ def test_the_published_tables_are_those_of_the_single_builds(spark, awkward_dir,
     assert load_time is not None
 
 
+def test_plain_csv_exports_give_the_same_facts(spark, sample_dir, tmp_path):
+    for name, source in SOURCE_OF.items():
+        table = pq.read_table(Path(sample_dir, f"{source}.parquet"))
+        if name in DIMENSIONS:
+            csv.write_csv(table.drop_columns("src_seq"), tmp_path / f"{name}.csv")
+        else:
+            csv.write_csv(table, tmp_path / f"{source}.csv")
+
+    warehouse = str(tmp_path / "warehouse")
+    counts = refresh.refresh_warehouse(Staging(spark, str(tmp_path)), warehouse)
+    assert_matches_sql(counts, check_sql("warehouse_full_refresh"), sample_dir)
+    for name in ("fact_academics", "fact_hr_metrics"):
+        facts = published_star(spark, warehouse)[name].drop("created_ts")
+        assert_matches_sql(facts, check_sql(f"{name}_build"), sample_dir)
+
+
 def test_a_value_that_is_too_long_is_stored_whole_and_reported(spark, stage, tmp_path):
     staging = stage(raw_vendors=[{"vendor_id": 1, "phone": "0" * 21}])
     refresh.refresh_warehouse(staging, str(tmp_path))
