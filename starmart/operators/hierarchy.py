@@ -5,19 +5,24 @@ line of depth d takes about log2(d) joins. The state stays at one row per node;
 node and each of its ancestors are never listed.
 
 Every pass is stored as Parquet. A checkpoint would inherit its plan's size estimate, which each
-self-join squares, until the planner stalls on a number with millions of digits.
+self-join squares, until the planner stalls on a number with millions of digits. Only the result
+is checkpointed, and the passes are then removed.
 
 The input has a unique, non-null ``node`` and its ``parent``, which is null at a root.
 """
 
+from collections.abc import Iterator
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators import windows
 from starmart.operators.joins import join_lookup, with_presence
-from starmart.scratch import materialize, store_measured
+from starmart.scratch import checkpoint, discarding_intermediates, materialize, store_measured
 
 
+@discarding_intermediates()
 def trace_to_top(links: DataFrame) -> DataFrame:
     """Per ``node``: the ``status`` of its line, the ``top`` node reached and its ``depth``.
 
@@ -27,36 +32,33 @@ def trace_to_top(links: DataFrame) -> DataFrame:
     goes_on = F.col("parent_exists")
     ending = F.when(F.col("parent").isNull(), "rooted").when(~goes_on, "broken")
     walking = F.col("status").isNull()
-    walk, unfinished = _settle(
-        _with_parent_exists(links).select(
-            "node",
-            ending.alias("status"),
-            F.when(goes_on, F.col("parent")).otherwise(F.col("node")).alias("top"),
-            goes_on.cast("bigint").alias("depth"),
-        ),
-        walking,
+    walk = _with_parent_exists(links).select(
+        "node",
+        ending.alias("status"),
+        F.when(goes_on, F.col("parent")).otherwise(F.col("node")).alias("top"),
+        goes_on.cast("bigint").alias("depth"),
     )
-
-    # Once a pass finishes no walk, the remaining ones never end.
-    before = None
-    while unfinished not in (0, before):
-        before = unfinished
-        jumped = _look_ahead(walk, F.when(walking, F.col("top"))).select(
+    for stride in _strides():
+        walk, unfinished, deepest = _settle(walk, walking, "depth")
+        if not unfinished or _has_gap(deepest, stride):
+            break
+        walk = _look_ahead(walk, F.when(walking, F.col("top"))).select(
             "node",
             "ahead.status",
             "ahead.top",
             (F.col("depth") + F.when(walking, F.col("ahead.depth")).otherwise(0)).alias("depth"),
         )
-        walk, unfinished = _settle(jumped, walking)
 
-    return walk.select(
+    traced = walk.select(
         "node",
         F.coalesce("status", F.lit("loop")).alias("status"),
         F.when(~walking, F.col("top")).alias("top"),
         F.when(~walking, F.col("depth")).alias("depth"),
     )
+    return checkpoint(traced)
 
 
+@discarding_intermediates()
 def measure_descendants(links: DataFrame) -> DataFrame:
     """Per ``node`` that others lead to: its ``children``, ``descendants`` and ``height``.
 
@@ -71,9 +73,8 @@ def measure_descendants(links: DataFrame) -> DataFrame:
     if in_loops:
         measured = measured.unionByName(_measure_loops(walk))
     children = walk.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("children"))
-    return measured.join(children, "node").select(
-        "node", "children", (F.col("size") - 1).alias("descendants"), "height"
-    )
+    parents = measured.join(children, "node").withColumn("descendants", F.col("size") - 1)
+    return checkpoint(parents.select("node", "children", "descendants", "height"))
 
 
 def _gather_subtrees(links: DataFrame) -> tuple[DataFrame, int]:
@@ -84,26 +85,23 @@ def _gather_subtrees(links: DataFrame) -> tuple[DataFrame, int]:
     until only loop members are left. Their own figures are meaningless.
     """
     walk = materialize(links.selectExpr("*", "parent AS target", "1L AS size", "0L AS height"))
-    stride, before = 1, None
-    while True:
+    for stride in _strides():
         handed_up = walk.groupBy(F.col("target").alias("node")).agg(
             F.sum("size").alias("far_size"), F.max("height").alias("far_height")
         )
         jumped = _look_ahead(walk, "target").join(handed_up, "node", "left")
-        walk, reached = _settle(
-            jumped.select(
-                "node",
-                "parent",
-                "ahead.target",
-                (F.col("size") + F.zeroifnull("far_size")).alias("size"),
-                F.coalesce(F.col("far_height") + stride, "height").alias("height"),
-                F.col("far_size").isNotNull().alias("reached"),
-            ),
-            F.col("reached"),
+        gathered = jumped.select(
+            "node",
+            "parent",
+            "ahead.target",
+            (F.col("size") + F.zeroifnull("far_size")).alias("size"),
+            F.coalesce(F.col("far_height") + stride, "height").alias("height"),
+            F.col("far_size").isNotNull().alias("reached"),
         )
-        if reached in (0, before):
-            return walk, reached
-        stride, before = stride * 2, reached
+        walk, reached, tallest = _settle(gathered, F.col("reached"), "height")
+        if not reached or _has_gap(tallest, stride):
+            break
+    return walk, reached
 
 
 def _measure_loops(walk: DataFrame) -> DataFrame:
@@ -143,8 +141,7 @@ def _find_leaders(members: DataFrame) -> DataFrame:
         F.lit(0).cast("bigint").alias("steps"),
     )
     lower = F.col("ahead.leader") < F.col("leader")
-    stride, improved = 1, None
-    while improved != 0:
+    for stride in _strides():
         jumped = _look_ahead(walk, "target").select(
             "node",
             "ahead.target",
@@ -152,8 +149,9 @@ def _find_leaders(members: DataFrame) -> DataFrame:
             F.when(lower, F.col("ahead.steps") + stride).otherwise(F.col("steps")).alias("steps"),
             lower.alias("improved"),
         )
-        walk, improved = _settle(jumped, F.col("improved"))
-        stride *= 2
+        walk, improved, _ = _settle(jumped, F.col("improved"), "steps")
+        if not improved:
+            break
     return walk.select("node", "leader", "steps")
 
 
@@ -171,7 +169,20 @@ def _look_ahead(walk: DataFrame, pointer: Column | str) -> DataFrame:
     return join_lookup(pointing, ahead, "_pointed_at", "left")
 
 
-def _settle(walk: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """Store a pass and count, in the same job, its rows that meet the condition."""
-    settled, measured = store_measured(materialize, walk, matches=F.count_if(condition))
-    return settled, measured["matches"]
+def _strides() -> Iterator[int]:
+    return (2**passes for passes in count())
+
+
+def _settle(walk: DataFrame, is_open: Column, distance: str) -> tuple[DataFrame, int, int]:
+    """Store a pass. Also gives its open rows' count, and the other rows' greatest distance."""
+    longest = F.coalesce(F.max(F.when(~is_open, F.col(distance))), F.lit(-1))
+    stored, measured = store_measured(materialize, walk, open=F.count_if(is_open), longest=longest)
+    return stored, measured["open"], measured["longest"]
+
+
+def _has_gap(longest: int, stride: int) -> bool:
+    """Whether only loops can be left open, once all distances below ``stride`` are settled.
+
+    Along a line, distances rise by one. So if the last settled one is unused, so are all above.
+    """
+    return longest < stride - 1

@@ -7,7 +7,7 @@ the first step alone, so that no drawn value reaches a figure.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import rules
@@ -17,7 +17,6 @@ from starmart.functions.parsing import is_plain_number, parse_boolean, parse_dat
 from starmart.functions.text import normalize_code, normalize_email, strip_text, title_case
 from starmart.functions.values import allowed_or, first_match, look_up
 from starmart.operators.dedupe import first_per_key
-from starmart.operators.joins import with_presence
 from starmart.operators.sampling import Candidates
 from starmart.schemas import DIMENSIONS
 
@@ -219,15 +218,14 @@ def cleanse_calendar(raw_calendar: DataFrame) -> DataFrame:
     return DIMENSIONS["dim_date"].conform(dates)
 
 
-def date_spine(raw_calendar: DataFrame, first: date, last: date) -> DataFrame:
-    """Every day from ``first`` to ``last`` with ISO weeks, and whether it is ``staged``."""
-    offsets = raw_calendar.sparkSession.range((last - first).days + 1, numPartitions=1)
+def date_spine(spark: SparkSession, first: date, last: date) -> DataFrame:
+    """A date dimension of every day from ``first`` to ``last``, with ISO weeks."""
+    offsets = spark.range((last - first).days + 1, numPartitions=1)
     days = offsets.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("date"))
     spine = days.withColumns(
         {"date_key": date_key("date"), "week": F.weekofyear("date"), **calendar_parts("date")}
     )
-    staged = raw_calendar.select("date_key").distinct()
-    return with_presence(DIMENSIONS["dim_date"].conform(spine), "date_key", staged, "staged")
+    return DIMENSIONS["dim_date"].conform(spine)
 
 
 def _title_cased(*names: str) -> dict[str, Column]:

@@ -4,6 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.operators.joins import with_presence
 from starmart.settings import DEFAULTS
 from starmart.sources.staging import Staging
 from starmart.warehouse import assignments, dimensions
@@ -49,8 +50,9 @@ def dim_date_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last three years without a gap, showing which days the staged calendar lacks."""
-    calendar = Staging(spark, data_dir)["raw_calendar"]
-    return dimensions.date_spine(calendar, DEFAULTS.as_of - SPINE_LENGTH, DEFAULTS.as_of)
+    days = dimensions.date_spine(spark, DEFAULTS.as_of - SPINE_LENGTH, DEFAULTS.as_of)
+    staged = Staging(spark, data_dir)["raw_calendar"].select("date_key").distinct()
+    return with_presence(days, "date_key", staged, "staged")
 
 
 def salary_band_repair(spark: SparkSession, data_dir: str) -> DataFrame:

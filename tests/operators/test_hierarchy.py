@@ -21,6 +21,7 @@ SHAPES = {
     "random": tangle(1),
     "long line": {node: node - 1 or None for node in range(1, 70)},
     "long loop with a tail": {node: node + 1 for node in range(50)} | {50: 13},
+    "eight steps beside a loop": {n: n - 1 or None for n in range(1, 10)} | {20: 21, 21: 20},
     "short loops": {1: 1, 2: 1, 3: 4, 4: 3, 5: 4, 6: 5},
 }
 

@@ -4,7 +4,7 @@ from decimal import Decimal
 from starmart.schemas import DIMENSIONS, MASTER_DATA
 from starmart.settings import Settings
 from starmart.sources.staging import Staging
-from starmart.warehouse import dimensions
+from starmart.warehouse import dimensions, queries
 from starmart.warehouse.star import cleansed_star, repaired_star
 from tests.helpers import by_key, plan, rows
 from tests.inputs import awkward_inputs
@@ -96,9 +96,9 @@ def test_repairs_depend_on_the_seed_but_not_on_the_order_of_the_rows(spark, stag
     assert rows(original["dim_employee"]) != rows(reseeded["dim_employee"])
 
 
-def test_the_spine_uses_iso_weeks_and_marks_missing_days(stage):
-    calendar = stage(raw_calendar=[{"date_key": 20241230}] * 2)["raw_calendar"]
-    spine = dimensions.date_spine(calendar, date(2024, 12, 29), date(2024, 12, 30))
+def test_the_spine_uses_iso_weeks_and_marks_missing_days(spark, stage):
+    folder = stage(raw_calendar=[{"date_key": 20241230}] * 2).folder
+    spine = queries.date_spine(spark, folder).where("date_key IN (20241229, 20241230)")
     assert rows(spine, "date_key", "year", "week", "staged") == [
         (20241229, 2024, 52, False),
         (20241230, 2024, 1, True),
