@@ -36,7 +36,7 @@ def test_queries_can_be_listed_and_published(spark, run, stage, tmp_path):
     assert rows(read_published(spark, str(tmp_path))) == [("BA", 1), ("MA", 1)]
 
 
-def test_a_refreshed_warehouse_serves_sql_reports_models_and_a_database(
+def test_a_refreshed_warehouse_serves_every_command_that_reads_it(
     spark, run, stage, database, connection, tmp_path
 ):
     warehouse = f"--warehouse {tmp_path}/warehouse"
@@ -44,6 +44,9 @@ def test_a_refreshed_warehouse_serves_sql_reports_models_and_a_database(
     assert "|36 " in run(f"sql {warehouse}", "SELECT max(age) FROM dim_student")
     assert "top_job_titles" in run(f"reports {warehouse} --output {tmp_path} --groups hr_analytics")
     assert "anomaly_summary" in run(f"analyse anomalies {warehouse} --output {tmp_path}")
+    without_vendors = f"--data {stage(raw_vendors=[]).folder} --as-of 2026-06-01"
+    ingested = run(f"stream finance-facts {without_vendors} {warehouse} --output {tmp_path}")
+    assert "Acme Llc" in ingested
 
     run(f"load {warehouse} --database {connection}")
     star = published_star(spark, f"{tmp_path}/warehouse")
