@@ -5,11 +5,15 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from starmart.sources import files
 
+P = ParamSpec("P")
+
 # Dictionaries and statistics cost more to write than they save in a few whole scans.
 _SHORT_LIVED = {
     "parquet.enable.dictionary": False,
@@ -47,10 +51,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once as Parquet, which is fast to scan and tells Spark its true size."""
+    return _write_table(rows, _cleanup.get())
+
+
+def _write_table(rows: DataFrame, cleanup: ExitStack | None) -> DataFrame:
     spark = rows.sparkSession
     path = work_folder(spark, "table")
     rows.write.mode("errorifexists").options(**_SHORT_LIVED).parquet(path)
-    if (cleanup := _cleanup.get()) is not None:
+    if cleanup is not None:
         file_system, just_written = files.resolve(spark, path)
         cleanup.callback(file_system.delete, just_written, True)
     return spark.read.schema(rows.schema).parquet(path)
@@ -70,8 +78,20 @@ def discarding_intermediates() -> Iterator[None]:
             _cleanup.reset(token)
 
 
+def keeps_only_result(compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function store its result, and remove the tables that it materialized on the way."""
+
+    @wraps(compute)
+    def stored(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        callers_cleanup = _cleanup.get()
+        with discarding_intermediates():
+            return _write_table(compute(*args, **kwargs), callers_cleanup)
+
+    return stored
+
+
 def store_measured(
-    store: Callable[[DataFrame], DataFrame], rows: DataFrame, **aggregates: Column
+    store: Callable[[DataFrame], DataFrame], rows: DataFrame, /, **aggregates: Column
 ) -> tuple[DataFrame, dict]:
     """``checkpoint`` or ``materialize`` the rows, and compute a few aggregates in the same job."""
     observation = Observation()
