@@ -1,21 +1,21 @@
 """Token ids of many texts, from a tokenizer file in the format of the ``tokenizers`` library."""
 
-import json
 import os
 from collections.abc import Sequence
 from functools import lru_cache
-from itertools import chain, repeat
+from itertools import chain, pairwise, repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from starmart.llm.words import distinct_pieces
 
 _REMEMBERED_BYTES = 8 << 20
-_WORDS_PER_CALL = 10_000
-_IDS = pa.large_list(pa.uint32())
+_WORDS_PER_TEXT = 100
+_WORDS_PER_CALL = 20_000
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -26,25 +26,25 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Gives exactly the tokenizer's ids, but has it encode each different word only once.
 
-    A byte-level tokenizer with its usual pattern never merges a space with a visible character
-    before it, so a text may be cut there and the pieces looked up. Any other tokenizer gets the
-    texts whole.
+    A byte-level tokenizer with its usual pattern merges nothing across certain places, so a text
+    may be cut there and its pieces looked up. Any other tokenizer gets the texts whole.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._may_cut = _splits_before_spaces(json.loads(definition))
+        self._token_bytes = _token_bytes(self._tokenizer) if _may_cut(self._tokenizer) else None
         self._forget()
 
     def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
         """The ids of each UTF-8 text, without special tokens around them."""
+        if self._token_bytes is None:
+            return [np.array(ids, np.uint32) for ids in self._encode_whole(texts)]
+        texts = [text.decode(errors="replace").encode() for text in texts]
         data = b"".join(texts)
         text_starts = np.cumsum([0, *map(len, texts)])
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._may_cut:
-            is_cut[:-1] = _spaces_after_visible(data)
+        is_cut = _safe_cuts(data)
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
 
@@ -61,21 +61,31 @@ class Encoder:
         places = np.fromiter(map(self._places.get, words, repeat(-1)), np.int64, len(words))
         unknown = np.flatnonzero(places < 0)
         places[unknown] = len(self._ids) + np.arange(len(unknown))
-        new = [words[position] for position in unknown]
+        new = [words[position] for position in unknown.tolist()]
         self._places.update(zip(new, places[unknown].tolist()))
         self._bytes += sum(map(len, new))
         calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-        self._ids = pa.concat_arrays([self._ids, *map(self._encode_each, calls)])
+        self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, calls)])
         return places
 
-    def _encode_each(self, words: list[bytes]) -> pa.Array:
-        texts = [word.decode(errors="replace") for word in words]
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encoded], _IDS)
+    def _encode_words(self, words: list[bytes]) -> pa.Array:
+        """The tokenizer's cost is mostly per text, so words are joined wherever that is safe."""
+        data, starts = b"".join(words), np.cumsum([0, *map(len, words)])
+        begins_text = ~_safe_cuts(data)[starts]
+        begins_text[::_WORDS_PER_TEXT] = True
+        texts = [data[start:end] for start, end in pairwise(starts[begins_text].tolist())]
+        ids = np.fromiter(chain.from_iterable(self._encode_whole(texts)), np.uint32)
+        offsets = np.searchsorted(np.cumsum(self._token_bytes[ids]), starts, side="right")
+        return pa.LargeListArray.from_arrays(offsets, ids)
+
+    def _encode_whole(self, texts: Sequence[bytes]) -> list[list[int]]:
+        decoded = [text.decode(errors="replace") for text in texts]
+        encoded = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        return [encoding.ids for encoding in encoded]
 
     def _forget(self) -> None:
         self._places: dict[bytes, int] = {}
-        self._ids, self._bytes = pa.array([], _IDS), 0
+        self._ids, self._bytes = pa.array([], pa.large_list(pa.uint32())), 0
 
 
 @lru_cache(maxsize=1)
@@ -85,27 +95,41 @@ def shared_encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def _splits_before_spaces(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    reaches_over_spaces = chain.from_iterable(
-        (token["lstrip"], token["rstrip"], " " in token["content"])
-        for token in definition.get("added_tokens", ())
-    )
+def _safe_cuts(data: bytes) -> np.ndarray:
+    """For each offset up to the end, whether the byte-level pattern is certain to split there.
+
+    It does before a space or line feed that follows no white space, and before a comma or full
+    stop that follows a letter. Beyond ASCII, white space begins with the byte C2 or E1 to E3.
+    """
+    padded = np.frombuffer(b"   " + data + b"\0", np.uint8)
+    byte, last, second_last, third_last = padded[3:], padded[2:-1], padded[1:-2], padded[:-3]
+    after_visible = (last > 0x20) & (second_last != 0xC2) & (third_last >> 2 != 0xE0 >> 2)
+    after_letter = (last >= ord("a")) & (last <= ord("z"))
+    is_blank = (byte == ord(" ")) | (byte == ord("\n"))
+    is_stop = (byte == ord(",")) | (byte == ord("."))
+    return (is_blank & after_visible) | (is_stop & after_letter)
+
+
+def _may_cut(tokenizer: Tokenizer) -> bool:
+    splitter = tokenizer.pre_tokenizer
     return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not any(reaches_over_spaces)
+        isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and tokenizer.normalizer is None
+        and all(tokenizer.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
+        and not any(
+            token.lstrip or token.rstrip or _safe_cuts(token.content.encode()).any()
+            for token in tokenizer.get_added_tokens_decoder().values()
+        )
     )
 
 
-def _spaces_after_visible(data: bytes) -> np.ndarray:
-    """Which bytes are spaces after a character that is certainly not white space.
-
-    Beyond ASCII, white space begins with C2 if it has two bytes, and with E1 to E3 if three.
-    """
-    padded = np.frombuffer(b"   " + data, np.uint8)
-    byte, last, second_last, third_last = padded[3:], padded[2:-1], padded[1:-2], padded[:-3]
-    may_be_blank = (last <= 0x20) | (second_last == 0xC2) | (third_last >> 2 == 0xE0 >> 2)
-    return (byte == 0x20) & ~may_be_blank
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """The bytes that each id stands for. A byte-level token has one character for each."""
+    vocabulary = tokenizer.get_vocab()
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        sizes[number] = len(token.content.encode())
+    return sizes
