@@ -43,6 +43,7 @@ _FURNITURE_WORDS = frozenset(
 # A class that begins like this describes its element's state or subject, not its part.
 _DESCRIPTIVE = re.compile(r"(has|with|without|no|is|tag|category)[-_]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_UNFINISHED_MARKUP = re.compile(r"<[a-zA-Z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Deeper elements of no particular kind are flattened into their parents, as browsers do.
@@ -65,7 +66,7 @@ class Element(NamedTuple):
 def parse_page(html: str | None) -> Element:
     """The page's tree. Markup of any quality gives one, and nothing gives an empty one."""
     builder = _TreeBuilder()
-    builder.feed((html or "").replace("<![", "<!-["))
+    builder.feed(html or "")
     builder.close()
     return _freeze(builder.root, builder.prose_chars) or Element("body", ("body", ()), (), False)
 
@@ -131,7 +132,13 @@ class _TreeBuilder(HTMLParser):
             else:
                 node.link_chars += size
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Skip these as browsers do. The base class raises an error for all but a few kinds."""
+        return self.parse_bogus_comment(start, report)
+
     def close(self) -> None:
+        if _UNFINISHED_MARKUP.match(self.rawdata):
+            self.rawdata = ""
         super().close()
         self._close_from(1)
         self._end_block()
