@@ -125,10 +125,9 @@ def _measure_loops(walk: DataFrame) -> DataFrame:
     # Whoever enters between a member and the leader has to go once more around the loop.
     window = windows.GroupWindow(members, ["leader"], ["steps"])
     farthest = F.greatest("longest_reach", F.col("reach_past") + F.col("length"))
-    return (
-        window.look_back(members, reach_past=windows.maximum(F.col("reach")))
-        .join(loops, "leader")
-        .select("node", "size", (farthest - F.col("steps")).alias("height"))
+    looked_back = window.look_back(members, reach_past=windows.maximum(F.col("reach")))
+    return join_lookup(looked_back, loops, "leader", origin=members).select(
+        "node", "size", (farthest - F.col("steps")).alias("height")
     )
 
 

@@ -46,11 +46,15 @@ def _join(
 
     Copies differ in nothing but that place, and a retried task reads the same rows again.
     """
+    shuffled = {
+        place: keys
+        for place, (lookup, keys) in enumerate(lookups)
+        if not rows.isStreaming and not fits_broadcast(lookup)
+    }
+    needed = dict(zip(shuffled, skew.parts_needed_by_each(origin, list(shuffled.values()))))
     joins, salts = [], []
-    for lookup, keys in lookups:
-        is_shuffled = not rows.isStreaming and not fits_broadcast(lookup)
-        parts = skew.parts_needed(origin, keys) if is_shuffled else None
-        if parts is not None:
+    for place, (lookup, keys) in enumerate(lookups):
+        if (parts := needed.get(place)) is not None:
             if rows.select(keys).dtypes != lookup.select(keys).dtypes:
                 raise TypeError(f"{keys} need the same types on both sides to hash alike")
             salt = f"_salt_{len(salts)}"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.draws import fast_uniform, integer_between
 from starmart.functions.values import integer_array
-from starmart.operators.joins import with_presence
+from starmart.operators.joins import join_lookup, with_presence
 from starmart.operators.numbering import number_rows
 
 _FEW_CANDIDATES = 5_000
@@ -72,7 +72,7 @@ class Candidates:
     def _resolve(self, picks: DataFrame) -> DataFrame:
         """Replace the number in ``_candidate`` by the candidate that has it."""
         if self._few is None:
-            chosen = picks.join(self._numbered, "_candidate", "inner" if self.size else "left")
+            chosen = join_lookup(picks, self._numbered, "_candidate", "inner" if self.size else "left")
         else:
             place = (F.col("_candidate") - 1).cast("int")
             chosen = picks.withColumn(self.column, F.get(integer_array(self._few), place))

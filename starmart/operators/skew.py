@@ -7,7 +7,7 @@ skew handling. What is found changes a plan, never a result.
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.values import integer_array
@@ -28,12 +28,26 @@ def parts_needed(rows: DataFrame, group: Sequence[str]) -> Column | None:
     of the group columns that shuffles and collects only a few counts per task, however many
     groups exist. Small groups in a large group's bucket are cut along with it.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
-    buckets = partitions * _BUCKETS_PER_PARTITION
-    bucket = F.pmod(F.xxhash64(*group), F.lit(buckets)).cast("int")
-    sizes = dict(rows.groupBy(bucket).count().collect())
+    return parts_needed_by_each(rows, [group])[0]
+
+
+def parts_needed_by_each(rows: DataFrame, groups: Sequence[Sequence[str]]) -> list[Column | None]:
+    """``parts_needed`` for several ways of grouping the rows, from one scan."""
+    if not groups:
+        return []
+    count = shuffle_partitions(rows.sparkSession) * _BUCKETS_PER_PARTITION
+    buckets = [F.pmod(F.xxhash64(*group), F.lit(count)).cast("int") for group in groups]
+    entries = rows.select(F.posexplode(F.array(*buckets)).alias("grouping", "bucket"))
+    sizes: list[dict[int, int]] = [{} for _ in groups]
+    for grouping, bucket, size in entries.groupBy("grouping", "bucket").count().collect():
+        sizes[grouping][bucket] = size
+    return [_parts(rows.sparkSession, *measured) for measured in zip(buckets, sizes)]
 
-    smallest = int(rows.sparkSession.conf.get(MIN_HOT_ROWS, _DEFAULT_MIN_HOT_ROWS))
+
+def _parts(spark: SparkSession, bucket: Column, sizes: dict[int, int]) -> Column | None:
+    partitions = shuffle_partitions(spark)
+    buckets = partitions * _BUCKETS_PER_PARTITION
+    smallest = int(spark.conf.get(MIN_HOT_ROWS, _DEFAULT_MIN_HOT_ROWS))
     half_share = sum(sizes.values()) / (2 * partitions)
     hot = {
         number: math.ceil(size / half_share)

@@ -68,7 +68,7 @@ def _write_table(rows: DataFrame, cleanup: ExitStack | None) -> DataFrame:
 def discarding_intermediates() -> Iterator[None]:
     """At the end of the block, remove the folders that ``materialize`` created inside it.
 
-    It is for jobs that store their results, and covers the calling thread only.
+    It is for jobs that store their results, and also covers actions that they ``run_together``.
     """
     with ExitStack() as cleanup:
         token = _cleanup.set(cleanup)
