@@ -8,16 +8,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import exact_sum, quotient
-from starmart.functions.values import clamp, present
+from starmart.functions.values import present
+from starmart.ml.features import in_fixed_partitions
 from starmart.operators import skew, windows
 from starmart.operators.joins import join_lookup
 from starmart.reports import measures
-from starmart.scratch import checkpoint, materialize, store_measured
+from starmart.scratch import keeps_only_result, materialize, store_measured
 from starmart.warehouse.star import Star
 
 FEATURES = ("attendance_percent", "prior_avg_grade")
 
+_POINTS_PER_TASK = 50_000
 
+
+@keeps_only_result
 def failure_risks(star: Star, score_from: date) -> DataFrame:
     """Learn from the results loaded before a UTC day, and give each later one its ``risk``."""
     needed = ["student_id", "grade", "attendance_percent", "created_ts"]
@@ -62,28 +66,28 @@ def with_prior_grades(results: DataFrame) -> DataFrame:
 def fit_risk(train: DataFrame) -> Column:
     """Fit a logistic regression of ``failed``, and return it as an expression.
 
-    Both features are held to their scale of 0 to 100, so a stray value cannot tilt the fit.
-    Results are counted per whole point of each, and the optimiser iterates over that table of
-    about 20,000 rows at most instead of the facts.
+    Only results that are exactly equal are merged, into one weighted point.
     """
-    attendance, prior = (clamp(F.col(name).cast("double"), 0, 100) for name in FEATURES)
-    cell = [F.rint(value).alias(name) for name, value in zip(FEATURES, (attendance, prior))]
-    counts = train.groupBy(*cell, "failed").agg(F.count("*").alias("weight"))
-    cells, measured = store_measured(
-        checkpoint,
-        counts.repartition(1).sortWithinPartitions(*counts.columns),
+    points, measured = store_measured(
+        materialize,
+        train.groupBy(*FEATURES, "failed").agg(F.count("*").alias("weight")),
+        points=F.count("*"),
         base_rate=F.sum(F.col("failed") * F.col("weight")) / F.sum("weight"),
     )
     base_rate = measured["base_rate"]
     if base_rate in (None, 0, 1):
         return F.lit(0.5 if base_rate is None else base_rate)
 
+    attendance, prior = (F.col(name).cast("double") for name in FEATURES)
     features = [attendance, F.zeroifnull(prior), prior.isNull().cast("double")]
+    spread = in_fixed_partitions(points, measured["points"] / _POINTS_PER_TASK)
     # The slight penalty keeps the weights finite when the outcomes can be told apart exactly.
     regression = LogisticRegression(labelCol="failed", weightCol="weight", regParam=1e-6)
-    model = regression.fit(cells.withColumn("features", array_to_vector(F.array(*features))))
-    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    model = regression.fit(spread.withColumn("features", array_to_vector(F.array(*features))))
+    # Tasks' sums arrive in any order. That shows in the last digits, which are dropped.
+    intercept, *slopes = (float(f"{value:.8g}") for value in (model.intercept, *model.coefficients))
+    terms = (feature * slope for feature, slope in zip(features, slopes))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(intercept))))
 
 
 def calibration(risks: DataFrame, bands: int = 10) -> DataFrame:

@@ -1,5 +1,6 @@
 """The academic results that the models learn from, and their scaling."""
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -14,6 +15,8 @@ from starmart.warehouse.star import Star
 MEASURES = ("grade", "attendance_percent", "fee_paid")
 Z_SCORES = ("grade_z", "attendance_z", "fee_z")
 
+_MAX_TASKS = 20_000
+
 
 def complete_results(records: DataFrame, students: DataFrame) -> DataFrame:
     """The results of these students that have all three measures, with the students' columns."""
@@ -27,6 +30,12 @@ def results_in_programs(star: Star) -> DataFrame:
     return complete_results(star["fact_academics"], students)
 
 
+def in_fixed_partitions(rows: DataFrame, tasks: float) -> DataFrame:
+    """Spread and order the rows by their values alone, since MLlib's fits depend on both."""
+    count = min(max(math.ceil(tasks), 1), _MAX_TASKS)
+    return rows.repartition(count, *rows.columns).sortWithinPartitions(*rows.columns)
+
+
 class Scaling(NamedTuple):
     """The mean and the population deviation of each measure."""
 

@@ -4,7 +4,6 @@ Passing is defined by the grade, so with the default features the accuracy is ne
 little. Leave ``grade`` out of the features, or see ``early_warning``, for a real forecast.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import percentage, quotient
-from starmart.ml.features import complete_results
+from starmart.functions.draws import fast_uniform
+from starmart.ml.features import complete_results, in_fixed_partitions
 from starmart.operators.joins import join_lookup
 from starmart.operators.sampling import held_out
 from starmart.reports import measures
@@ -31,7 +31,7 @@ TREES = 100
 # Pairs of attendance and grade that show how the model weighs the two.
 EXAMPLE_CASES = ((95, 45), (60, 75), (85, 65))
 
-_POINTS_PER_TASK = 20_000
+_RECORDS_PER_TASK = 15_000
 _MAX_TASKS = 512
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _HEADER = "features array<string>, base_rate double"
@@ -72,35 +72,50 @@ class PassModel:
 
     @classmethod
     def fit(
-        cls, split: DataFrame, seed: int, features: Sequence[str] = DEFAULT_FEATURES
+        cls,
+        split: DataFrame,
+        seed: int,
+        features: Sequence[str] = DEFAULT_FEATURES,
+        *,
+        max_training_rows: int = 100_000,
+        max_depth: int = 6,
+        max_bins: int = 1024,
     ) -> "PassModel":
-        """Learn from the ``train`` rows only.
+        """Learn from the ``train`` rows only. Each tree bags records and sees every feature.
 
-        Equal rows become one weighted point. The measures have few possible values, so the
-        forest's input stops growing long before the facts do.
+        An outcome with more than half of ``max_training_rows`` is sampled down to that, and its
+        records weigh accordingly more, so a rare outcome keeps all of its own.
         """
-        points, measured = store_measured(
+        weight, passed = F.col("weight"), F.col("passed")
+        points, counts = store_measured(
             checkpoint,
             _weighted_points(split.where(F.col("split") == "train"), features),
-            points=F.count("*"),
-            base_rate=F.sum(F.col("passed") * F.col("weight")) / F.sum("weight"),
+            passes=F.zeroifnull(F.sum(weight * passed)),
+            fails=F.zeroifnull(F.sum(weight * (1 - passed))),
+        )
+        passes, fails = counts["passes"], counts["fails"]
+        base_rate = passes / (passes + fails) if passes or fails else 0.5
+        if not (passes and fails):
+            return cls(features, None, base_rate)
+
+        kept_passes, kept_fails = (min(count, max_training_rows / 2) for count in (passes, fails))
+        share = F.when(passed == 1, kept_passes / passes).otherwise(kept_fails / fails)
+        draw = fast_uniform(seed, "training rows", F.struct(*features, "passed"))
+        copies = F.array_repeat(1 / share, F.floor(weight * share + draw).cast("int"))
+        records = in_fixed_partitions(
+            points.select(*features, "passed", F.posexplode(copies).alias("copy", "weight")),
+            (kept_passes + kept_fails) / _RECORDS_PER_TASK,
         )
-        base_rate = measured["base_rate"]
-        if base_rate in (None, 0, 1):
-            return cls(features, None, 0.5 if base_rate is None else base_rate)
-
-        # Bagging draws by partition and position, so both are fixed by the data alone.
-        tasks = min(math.ceil(measured["points"] / _POINTS_PER_TASK), _MAX_TASKS)
-        ordered = points.repartition(tasks, *features).sortWithinPartitions(*features, "passed")
         # MLlib reads its input several times, and once more unless told the number of classes.
-        training = checkpoint(_with_vector(ordered, features).withMetadata("passed", _TWO_CLASSES))
+        training = checkpoint(_with_vector(records, features).withMetadata("passed", _TWO_CLASSES))
+        # With a subset of the features, MLlib makes a leaf of any node that drew a useless one.
         classifier = RandomForestClassifier(
             labelCol="passed",
             weightCol="weight",
             numTrees=TREES,
-            featureSubsetStrategy="0.5",
-            maxDepth=6,
-            maxBins=256,
+            featureSubsetStrategy="all",
+            maxDepth=max_depth,
+            maxBins=max_bins,
             seed=seed,
         )
         # The copy sheds the training summary, which holds the session and cannot go to tasks.

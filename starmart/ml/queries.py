@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.ml import anomalies, early_warning, features, passing, segmentation
+from starmart.scratch import discarding_intermediates, keeps_only_result
 from starmart.settings import DEFAULTS
 from starmart.sources.staging import Staging
 from starmart.warehouse.star import Star, history_star
@@ -14,6 +15,7 @@ def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.Scaling.fit(results).transform(results).select("record_id", *features.Z_SCORES)
 
 
+@keeps_only_result
 def student_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and the typical grade, attendance and fee of the three segments."""
     return segmentation.segment_profiles(_segmented(spark, data_dir))
@@ -24,6 +26,7 @@ def student_segment_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return _segmented(spark, data_dir, "record_id", "student_id").drop(*features.MEASURES)
 
 
+@keeps_only_result
 def program_segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each program's results per segment, showing where support is needed."""
     return segmentation.program_mix(_segmented(spark, data_dir, "program"))
@@ -34,24 +37,28 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return _split(spark, data_dir).select("record_id", "passed", "split")
 
 
+@keeps_only_result
 def pass_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pass model's accuracy and importances, beside overall pass statistics."""
     split = passing.condense(_split(spark, data_dir))
     return passing.evaluate(split, passing.PassModel.fit(split, DEFAULTS.seed))
 
 
+@keeps_only_result
 def pass_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pass model's prediction for every held-out result."""
     split = _split(spark, data_dir)
     return passing.holdout_predictions(split, passing.PassModel.fit(split, DEFAULTS.seed))
 
 
+@discarding_intermediates()
 def pass_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pass model's features, the most important first."""
     model = passing.PassModel.fit(_split(spark, data_dir), DEFAULTS.seed)
     return passing.feature_ranking(spark, model)
 
 
+@keeps_only_result
 def pass_confusion_without_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Right and wrong predictions of a pass model that sees only attendance."""
     seen = ["attendance_percent"]
@@ -59,6 +66,7 @@ def pass_confusion_without_grade(spark: SparkSession, data_dir: str) -> DataFram
     return passing.confusion_matrix(split, passing.PassModel.fit(split, DEFAULTS.seed, seen))
 
 
+@discarding_intermediates()
 def pass_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the pass model expects for the example pairs of attendance and grade."""
     model = passing.PassModel.fit(_split(spark, data_dir), DEFAULTS.seed)
@@ -71,6 +79,7 @@ def early_warning_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return early_warning.failure_risks(_star(spark, data_dir), new_year)
 
 
+@keeps_only_result
 def early_warning_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the predicted risks of failing match how often results then failed."""
     return early_warning.calibration(early_warning_model(spark, data_dir))
