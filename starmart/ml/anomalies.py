@@ -22,8 +22,12 @@ def with_features(records: DataFrame) -> DataFrame:
 
 
 def fit_model(records: DataFrame, seed: int) -> IsolationForest:
-    """A forest of the valued records, with the cut that flags their most unusual 5%."""
-    return IsolationForest.fit(with_features(records), "record_id", FEATURES, seed)
+    """A forest of the valued records, with the cut that flags their most unusual 5%.
+
+    An amount above ten times the 99th percentile is always among those.
+    """
+    valued = with_features(records)
+    return IsolationForest.fit(valued, "record_id", FEATURES, seed, watched=["amount"])
 
 
 def score_transactions(star: Star, seed: int) -> DataFrame:

@@ -4,8 +4,8 @@ Spark draws each tree's sample and grows the trees as groups. The forest, at mos
 tree, then travels with the tasks, which score every row in Arrow batches.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import cached_property
 
 import numpy as np
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starmart.functions.draws import fast_uniform
 from starmart.ml import isolation_trees
 from starmart.ml.isolation_trees import Tree, grow
+from starmart.scratch import discarding_intermediates, materialize, store_measured
 from starmart.sources.stored import publish_record, read_published
 
 # Tasks carry the tree code with them, so executors need no copy of this package.
@@ -26,24 +27,35 @@ TREES = 100
 SAMPLE_SIZE = 256
 CONTAMINATION = 0.05
 
+# A watched value is extreme above so many times this percentile of its column.
+EXTREME_FACTOR, EXTREME_PERCENTILE = 10, 0.99
+
+# Percentiles are taken over classes of values that differ by a thousandth at most.
+_CLASSES_PER_LOG = 1000
+
 # The rows offered to a tree on average; fewer than its sample would be a 1 in 10^14 event.
 _OFFERED_ROWS = 400
 _TREE = "features array<int>, cuts array<double>, path_lengths array<double>"
-_STORED = f"columns array<string>, cut double, trees array<struct<{_TREE}>>"
+_STORED = f"""columns array<string>, cut double, trees array<struct<{_TREE}>>,
+    ceilings map<string, double>"""
 
 
 @dataclass
 class IsolationForest:
     """Trees over numeric ``columns``, and the score above which a row is an anomaly.
 
+    A tree scores a value beyond its sample like the sample's largest, which may be a common one.
+    So a row that exceeds one of the ``ceilings`` gets the highest score, whatever the trees say.
     Fewer than two training rows give no trees: scores are then null and nothing is flagged.
     """
 
     columns: Sequence[str]
     trees: Sequence[Tree] = ()
     cut: float = 1.0
+    ceilings: Mapping[str, float] = field(default_factory=dict)
 
     @classmethod
+    @discarding_intermediates()
     def fit(
         cls,
         rows: DataFrame,
@@ -51,18 +63,28 @@ class IsolationForest:
         columns: Sequence[str],
         seed: int,
         contamination: float = CONTAMINATION,
+        watched: Sequence[str] = (),
     ) -> "IsolationForest":
         """Fit on rows with a unique ``key`` and no nulls. Boolean columns count as 0 and 1.
 
         The cut is the exact percentile of all rows' scores that leaves ``contamination`` above.
-        It is taken over the distinct scores, of which there is at most one per cell between the
-        trees' cuts: about 50,000 for one measure and a flag, however many rows there are.
+        Equal rows are scored once, and the percentile is taken over the distinct scores: at most
+        about 50,000 for one measure and a flag, however many rows there are. Each ``watched``
+        column gets a ceiling if its high percentile is positive.
         """
-        size = rows.count()
-        if size < 2:
+        points, measured = store_measured(
+            materialize, rows.groupBy(*columns).count(), size=F.zeroifnull(F.sum("count"))
+        )
+        if measured["size"] < 2:
             return cls(columns)
-        forest = cls(columns, _grow_trees(rows, key, columns, size, seed))
-        scores = rows.select(forest.score().alias("score")).groupBy("score").count()
+        highs = {name: _high_percentile(points, name) for name in watched}
+        forest = cls(
+            columns,
+            _grow_trees(rows, key, columns, measured["size"], seed),
+            ceilings={name: EXTREME_FACTOR * high for name, high in highs.items() if high > 0},
+        )
+        scored = points.select(forest.score().alias("score"), "count")
+        scores = scored.groupBy("score").agg(F.sum("count").alias("count"))
         forest.cut = scores.agg(F.percentile("score", 1 - contamination, F.col("count"))).first()[0]
         return forest
 
@@ -70,7 +92,10 @@ class IsolationForest:
         """Each row's score, above 0 and at most 1. Higher is more unusual."""
         if not self.trees:
             return F.lit(None).cast("double")
-        return self._score_batches(*(F.col(name).cast("double") for name in self.columns))
+        score = self._score_batches(*(F.col(name).cast("double") for name in self.columns))
+        for name, ceiling in self.ceilings.items():
+            score = F.when(F.col(name) > ceiling, 1.0).otherwise(score)
+        return score
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``score`` and ``flagged`` to a table or a stream."""
@@ -79,7 +104,8 @@ class IsolationForest:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Publish the trees and the cut at ``path``, in place of any earlier model."""
-        record = (list(self.columns), self.cut, [tree._asdict() for tree in self.trees])
+        trees = [tree._asdict() for tree in self.trees]
+        record = (list(self.columns), self.cut, trees, list(self.ceilings.items()))
         publish_record(spark, record, _STORED, path)
 
     @classmethod
@@ -87,7 +113,7 @@ class IsolationForest:
         """The model that was last saved at ``path``."""
         record = read_published(spark, path).first()
         trees = [Tree(*map(np.array, tree)) for tree in record.trees]
-        return cls(record.columns, trees, record.cut)
+        return cls(record.columns, trees, record.cut, record.asDict().get("ceilings", {}))
 
     @cached_property
     def _score_batches(self):
@@ -100,6 +126,14 @@ class IsolationForest:
         return isolation_score
 
 
+def _high_percentile(points: DataFrame, name: str) -> float:
+    """At most a thousandth below the exact one, from a bounded table that row order cannot change."""
+    value = F.col(name).cast("double")
+    classes = points.groupBy(F.signum(value), F.floor(F.ln(F.abs(value)) * _CLASSES_PER_LOG))
+    lowest = classes.agg(F.min(value).alias("value"), F.sum("count").alias("count"))
+    return lowest.agg(F.percentile("value", EXTREME_PERCENTILE, F.col("count"))).first()[0]
+
+
 def _grow_trees(
     rows: DataFrame, key: str, columns: Sequence[str], size: int, seed: int
 ) -> list[Tree]:
