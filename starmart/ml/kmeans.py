@@ -1,20 +1,18 @@
 """K-means over a few standardised columns, in a handful of passes over the rows.
 
-MLlib first clusters a weighted grid that summarises all rows; that is where the dozens of
-iterations are spent. Exact Lloyd passes over the rows themselves then settle the centres.
+The starting centres come from a weighted grid of bounded size that summarises all rows, so the
+dozens of early iterations cost no job. Exact Lloyd passes over the rows then settle the centres.
 """
 
 import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.values import clamp, first_match
-from starmart.scratch import checkpoint, store_measured
 
 Point = tuple[float, ...]
 
@@ -28,6 +26,8 @@ SETTLED_SHIFT = 0.02
 # has at most 65 cells per column, however many rows there are.
 _CELLS_PER_DEVIATION = 6
 _LAST_CELL = 32
+_STARTS = 6
+_GRID_TOLERANCE = 1e-3
 
 # Squared distances below this are rounding noise.
 _SAME_POINT = 1e-20
@@ -75,18 +75,38 @@ def _cluster_grid(rows: DataFrame, columns: Sequence[str], k: int, seed: int) ->
         f"_cell_{name}": clamp(F.floor(F.col(name) * _CELLS_PER_DEVIATION), -_LAST_CELL, _LAST_CELL)
         for name in columns
     }
-    summaries = (
-        rows.withColumns(cell).groupBy(*cell).agg(_mean(columns), F.count("*").alias("weight"))
-    )
-    # The start that MLlib draws depends on the order and partitioning of its input, so the
-    # finished grid, which is bounded, is put in one sorted partition.
-    ordered = summaries.repartition(1).sortWithinPartitions(*cell)
-    grid, measured = store_measured(checkpoint, ordered, cells=F.count("*"))
-    if measured["cells"] <= k:
-        return [tuple(row.mean) for row in grid.collect()]
-    kmeans = KMeans(weightCol="weight", k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-3)
-    model = kmeans.fit(grid.withColumn("features", array_to_vector(F.col("mean"))))
-    return [tuple(map(float, centre)) for centre in model.clusterCenters()]
+    means = (F.avg(name).alias(name) for name in columns)
+    summaries = rows.withColumns(cell).groupBy(*cell).agg(*means, F.count("*").alias("weight"))
+    grid = summaries.toArrow().sort_by([(name, "ascending") for name in cell])
+    points = np.column_stack([grid[name].to_numpy() for name in columns])
+    if len(points) > k:
+        weights, random = grid["weight"].to_numpy(), np.random.default_rng(abs(seed))
+        tries = (_weighted_kmeans(points, weights, k, random) for _ in range(_STARTS))
+        _, points = min(tries, key=lambda outcome: outcome[0])
+    return [tuple(point) for point in points.tolist()]
+
+
+def _weighted_kmeans(
+    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> tuple[float, np.ndarray]:
+    """The squared error and the centres that one k-means++ start leads to."""
+    axes = np.ascontiguousarray(points.T)
+
+    def distances(centres: np.ndarray) -> np.ndarray:
+        return ((axes - centres[:, :, None]) ** 2).sum(axis=1)
+
+    centres, odds = points[:0], weights
+    for _ in range(k):
+        centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
+        odds = weights * distances(centres).min(axis=0)
+    for _ in range(MAX_ITERATIONS):
+        shares = weights * (distances(centres).argmin(axis=0) == np.arange(k)[:, None])
+        sizes, earlier = shares.sum(axis=1, keepdims=True), centres
+        sums = np.einsum("cp,ap->ca", shares, axes)
+        centres = np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
+        if np.abs(centres - earlier).max() < _GRID_TOLERANCE:
+            break
+    return (weights * distances(centres).min(axis=0)).sum(), centres
 
 
 def _lloyd_pass(
