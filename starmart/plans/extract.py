@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.constraints import require_none
-from starmart.session import run_together, small_table
-from starmart.sources.csv_files import read_csv_text, write_csv
+from starmart.scratch import discarding_intermediates, materialize
+from starmart.session import configured, run_together, small_table
+from starmart.sources.csv_files import MAX_COLUMNS, read_csv_text, write_csv
 from starmart.sources.databases import Source
-from starmart.sources.documents import undeclared_fields
+from starmart.sources.documents import all_fields, undeclared_fields
 from starmart.sources.files import join_path
 
 log = logging.getLogger(__name__)
@@ -25,6 +26,9 @@ DATABASE_TABLES = {"raw_employees": "raw_employees", "raw_students": "raw_studen
 _RECONCILIATION = """source_table string, source_rows bigint, extracted_rows bigint,
     first_columns string, matches boolean"""
 
+# Names in documents may repeat, or differ only in case.
+_ANY_NAMES = {"spark.sql.variant.allowDuplicateKeys": True, "spark.sql.caseSensitive": True}
+
 
 class MissingSourceError(LookupError):
     """There is nothing to extract from."""
@@ -97,3 +101,24 @@ def extract_documents(documents: DataFrame, path: str, strict: bool = False) ->
     if drifted:
         log.warning("%d documents have undeclared fields, the first at position %d", drifted, first)
     return DocumentExtract(write_csv(documents.drop("doc_id", "extra_fields"), path), drifted)
+
+
+@discarding_intermediates()
+def extract_collection(lines: DataFrame, path: str) -> list[str]:
+    """Write JSON documents to CSV, with a column for every field of any of them but the store's id.
+
+    Returns the columns. The source is read once, so a live one cannot change between finding the
+    fields and writing them. A collection without fields writes nothing.
+    """
+    with configured(lines.sparkSession, _ANY_NAMES):
+        documents = materialize(all_fields(lines))
+        found = documents.select(F.explode(F.map_keys("fields")).alias("name")).distinct()
+        names = [name for (name,) in found.orderBy("name").take(MAX_COLUMNS + 1)]
+        if len(names) > MAX_COLUMNS:
+            raise ValueError(f"the documents have over {MAX_COLUMNS} fields, too many for CSV")
+        if names:
+            cells = documents.select(*(F.col("fields")[name] for name in names))
+            write_csv(cells.toDF(*names), path)
+        else:
+            log.warning("the collection is empty, so %s was not written", path)
+    return names

@@ -5,7 +5,7 @@ so that a long value never loses its row.
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from graphlib import TopologicalSorter
 
@@ -17,6 +17,17 @@ from starmart import rules
 _VARCHAR = re.compile(r"varchar\((\d+)\)")
 
 
+class MissingColumnError(LookupError):
+    """A table lacks a column without which its rows would be lost."""
+
+
+def require_columns(found: Iterable[str], needed: Iterable[str], where: str) -> None:
+    """Raise ``MissingColumnError`` unless all needed names are found, in any case."""
+    names = list(found)
+    if missing := sorted(set(needed) - {name.lower() for name in names}):
+        raise MissingColumnError(f"{where} lacks {missing}; its columns are {names}")
+
+
 def conform(rows: DataFrame, ddl: str) -> DataFrame:
     """Pick the declared columns from ``rows`` by name and cast them to the declared types."""
     declared = [(item.name, item.dataType.simpleString()) for item in StructType.fromDDL(ddl)]
@@ -298,3 +309,10 @@ SOURCE_OF = {
     "fact_hr_metrics": "staff_reviews",
     "fact_finance": "postings",
 }
+
+# The columns without which every row of an input would be dropped or refused.
+REQUIRED_COLUMNS = {
+    **{name: (table.key,) for name, table in INPUTS.items()},
+    **{SOURCE_OF[name]: (fact.columns[0], *fact.parents) for name, fact in FACTS.items()},
+    "raw_students": ("student_id", "birth_date"),
+}

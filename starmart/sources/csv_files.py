@@ -5,17 +5,21 @@ line breaks, Spark reads each file in one task: parallelism then comes from havi
 the outputs written here do.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.parsing import parse_as
 from starmart.operators.numbering import number_in_file_order
+from starmart.schemas import require_columns
 from starmart.sources import files
 
 MAX_ROWS_PER_FILE = 1_000_000
 
+# The most columns that Spark's CSV reader takes by default.
+MAX_COLUMNS = 20_480
+
 _DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"'}
 _READ_OPTIONS = {
     **_DIALECT,
@@ -39,13 +43,14 @@ _WRITE_OPTIONS = {
 def write_csv(rows: DataFrame, path: str, keep_complete: bool = False) -> bool:
     """Write a folder of CSV files over any earlier output, and tell whether it was written.
 
-    The files appear only when all of them are written, so a failure leaves no partial output.
+    The folder appears only when it is whole, so a failure leaves the earlier output as it was.
     With ``keep_complete``, an earlier output that was finished is left alone; one that was
     cut short is still replaced.
     """
     if keep_complete and files.exists(rows.sparkSession, files.join_path(path, "_SUCCESS")):
         return False
-    rows.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    with files.replacing(rows.sparkSession, path) as draft:
+        rows.write.options(**_WRITE_OPTIONS).csv(draft)
     return True
 
 
@@ -62,6 +67,21 @@ def read_csv_text(spark: SparkSession, path: str, line_breaks: bool = True) -> D
     return reader.csv(path, lineSep="\r\n") if ends_in_crlf else text
 
 
+def read_csv_cells(spark: SparkSession, path: str) -> DataFrame:
+    """Each row of an output of ``write_csv`` as ``cells``, a map from exact headers to text.
+
+    It serves headers that are no usable column names: empty, or different only in case.
+    """
+
+    def read(**options: object) -> DataFrame:
+        dialect = {**_READ_OPTIONS, "enforceSchema": True, "multiLine": True, "lineSep": "\n"}
+        return spark.read.options(**dialect).csv(path, **options)
+
+    headers = [header or "" for header in read(header=False).first()]
+    rows = read(schema=", ".join(f"cell_{place} string" for place in range(len(headers))))
+    return rows.select(F.map_from_arrays(F.lit(headers), F.array(*rows.columns)).alias("cells"))
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -69,21 +89,25 @@ def read_csv(
     order_column: str | None = None,
     other_names: Mapping[str, str] | None = None,
     line_breaks: bool = True,
+    required: Sequence[str] = (),
 ) -> DataFrame:
-    """Read the declared columns by name. A bad value, or a missing column, gives null.
+    """Read the declared columns by name, in any case. A bad value gives null.
 
+    So does a missing column, unless it is ``required``: that raises ``MissingColumnError``.
     ``other_names`` gives a second header under which a column may appear. If the files have no
     ``order_column``, it numbers the rows from 1 by file name and position in the file.
     """
     text = read_csv_text(spark, path, line_breaks)
+    headers = {header.strip("\ufeff ").lower(): header for header in text.columns}
+    require_columns(headers, required, path)
 
     def field(name: str) -> Column:
-        for header in (name, (other_names or {}).get(name)):
-            if header in text.columns:
-                return F.col(header)
+        for wanted in (name.lower(), (other_names or {}).get(name)):
+            if wanted in headers:
+                return F.col(f"`{headers[wanted]}`")
         return F.lit(None).cast("string")
 
     typed = [parse_as(field(name), kind).alias(name) for name, kind in types.items()]
-    if order_column is None or order_column in text.columns:
+    if order_column is None or order_column in headers:
         return text.select(*typed)
     return number_in_file_order(text, typed, order_column)

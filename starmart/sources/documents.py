@@ -23,6 +23,33 @@ _BRACKET_LIKE_STRING = r'(:\s*")(?=[\[{\\])'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The text of each document of an export with one on every line, as ``value``."""
+    return spark.read.text(path).where(F.col("value").rlike(r"\S"))
+
+
+def load_collection(spark: SparkSession, connector: str, options: Mapping[str, str]) -> DataFrame:
+    """A collection, through the Spark data source of this name and with the caller's options."""
+    return spark.read.format(connector).options(**options).load()
+
+
+def as_json_lines(collection: DataFrame) -> DataFrame:
+    """A loaded collection in the form of ``read_json_lines``."""
+    return collection.select(F.to_json(F.struct("*")).alias("value"))
+
+
+def json_members(text: Column, kind: str) -> Column:
+    """A JSON object's members as a map to ``kind``; null unless it is the whole text.
+
+    Spark's parser ignores whatever follows a value. So the text goes into an array before an end
+    mark that it cannot hold itself, its own digest, and the mark has to be the next element.
+    """
+    mark = F.md5(text)
+    listed = F.concat(F.lit("["), text, F.lit(',{"'), mark, F.lit('":0}]'))
+    objects = F.from_json(listed, f"array<map<string,{kind}>>", _STRICT_JSON)
+    return F.when(F.map_contains_key(F.get(objects, 1), mark), F.get(objects, 0))
+
+
 def read_json_export(spark: SparkSession, path: str, fields: Mapping[str, str]) -> DataFrame:
     """Read an export with one JSON document per line, numbered in file order as ``src_seq``.
 
@@ -30,7 +57,7 @@ def read_json_export(spark: SparkSession, path: str, fields: Mapping[str, str])
     value in a text field gives its JSON. A line that is not a document stops the job, since
     it would otherwise be lost.
     """
-    lines = spark.read.text(path).where(F.col("value").rlike(r"\S"))
+    lines = read_json_lines(spark, path)
     return _parse(number_in_file_order(lines, [F.col("value")], "src_seq"), fields)
 
 
@@ -62,6 +89,26 @@ def _parse(numbered: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     )
 
 
+def all_fields(lines: DataFrame) -> DataFrame:
+    """Each document's top-level ``fields``, but for the store's id, as a map to text.
+
+    A string stays as it is, and any other value becomes its JSON. Of repeated names the last
+    counts. A line that is not a document stops the job, since it would otherwise be lost.
+    """
+    complaint = F.concat(F.lit("not a JSON document: "), F.substring("value", 1, 200))
+    members = F.coalesce(json_members(F.col("value"), "variant"), F.raise_error(complaint))
+    latest_first = F.col("latest_first")
+    names = F.array_except(latest_first["key"], F.array(F.lit(STORE_ID)))
+
+    def value_of(name: Column) -> Column:
+        place = F.array_position(latest_first["key"], name).cast("int")
+        return F.element_at(latest_first, place)["value"].cast("string")
+
+    return lines.select(F.reverse(F.map_entries(members)).alias("latest_first")).select(
+        F.map_from_arrays(names, F.transform(names, value_of)).alias("fields")
+    )
+
+
 def declared_fields(collection: Table) -> dict[str, str]:
     """The names and types of the fields that a collection's documents should have."""
     added = ("src_seq", "doc_id", "extra_fields")
@@ -75,16 +122,11 @@ def undeclared_fields(documents: DataFrame) -> DataFrame:
     object has no fields.
     """
     # Values are read as text, so strings that begin like a nested value get a space first.
-    # Inside brackets, text that follows the object is an error instead of being ignored.
     text = F.regexp_replace("extra_fields", _BRACKET_LIKE_STRING, "$1 ")
-    objects = F.from_json(
-        F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", _STRICT_JSON
-    )
-    entries = F.when(F.size("objects") == 1, F.map_entries(F.get("objects", 0)))
+    entries = F.map_entries(json_members(text, "string"))
     nested = F.filter("entries", lambda entry: entry["value"].rlike(r"\A[\[{]"))
     return (
-        documents.select("src_seq", objects.alias("objects"))
-        .select("src_seq", entries.alias("entries"))
+        documents.select("src_seq", entries.alias("entries"))
         .select(
             "src_seq",
             nested["key"].alias("nested_names"),

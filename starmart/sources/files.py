@@ -1,7 +1,9 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
 import re
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -26,7 +28,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    # Joined on the Java side, a listing of any length takes one call to fetch.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.scala.runtime.ScalaRunTime.genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
 def total_bytes(spark: SparkSession, folder: str) -> int:
@@ -48,6 +53,35 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Gives a new path beside ``path``, which takes its place if the block succeeds.
+
+    What stood at ``path`` is kept in the folder ``_replaced`` beside it.
+    """
+    file_system, target = resolve(spark, path)
+    parent = file_system.makeQualified(target).getParent().toString()
+    name = f"{target.getName()}-{uuid.uuid4().hex}"
+    _, draft = resolve(spark, join_path(parent, f"_draft-{name}"))
+    _, earlier = resolve(spark, join_path(parent, "_replaced", name))
+
+    def move(source: JavaObject, destination: JavaObject) -> None:
+        file_system.mkdirs(destination.getParent())
+        if not file_system.rename(source, destination):
+            raise OSError(f"could not move {source} to {destination}")
+
+    try:
+        yield draft.toString()
+        if file_system.exists(target):
+            move(target, earlier)
+        move(draft, target)
+    except BaseException:
+        if file_system.exists(earlier) and not file_system.exists(target):
+            move(earlier, target)
+        file_system.delete(draft, True)
+        raise
+
+
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system for the path, and the path in Hadoop's form."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

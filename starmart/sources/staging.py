@@ -1,11 +1,12 @@
 """The folder of staged inputs that the jobs start from."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.schemas import DIMENSIONS, INPUTS, SOURCE_OF
+from starmart.schemas import DIMENSIONS, INPUTS, REQUIRED_COLUMNS, SOURCE_OF, require_columns
+from starmart.session import small_table
 from starmart.sources import files
 from starmart.sources.csv_files import read_csv
 
@@ -20,26 +21,41 @@ class Staging:
 
     An input is ``<name>.parquet`` in the folder, or else ``<name>.csv``, or else an export such
     as ``dim_student.csv``; each may be a file or a folder of files. ``locations`` gives other
-    paths for single inputs. Turn off ``csv_line_breaks`` to split large CSV files among tasks.
+    paths for single inputs, and those in ``empty`` have no rows whatever the folder holds. Turn
+    off ``csv_line_breaks`` to split large CSV files among tasks.
     """
 
     spark: SparkSession
     folder: str
     locations: Mapping[str, str] = field(default_factory=dict)
     csv_line_breaks: bool = True
+    empty: Collection[str] = ()
 
     def __getitem__(self, name: str) -> DataFrame:
         table, path = INPUTS[name], self.path_of(name)
+        if name in self.empty:
+            return small_table(self.spark, [], table.ddl)
         if path.endswith(".csv"):
-            order_column = "src_seq" if "src_seq" in table.types else None
             return read_csv(
-                self.spark, path, table.types, order_column, _EXPORT_COLUMNS, self.csv_line_breaks
+                self.spark,
+                path,
+                table.types,
+                order_column="src_seq" if "src_seq" in table.types else None,
+                other_names=_EXPORT_COLUMNS,
+                line_breaks=self.csv_line_breaks,
+                required=REQUIRED_COLUMNS[name],
             )
         return self.spark.read.schema(table.ddl).parquet(path)
 
     def __contains__(self, name: str) -> bool:
         return files.exists(self.spark, self.path_of(name))
 
+    def check_columns(self, name: str) -> None:
+        """Raise ``MissingColumnError`` for a Parquet input as reading a CSV one does."""
+        path = self.path_of(name)
+        if not path.endswith(".csv") and not self[name].isEmpty():
+            require_columns(self.spark.read.parquet(path).columns, REQUIRED_COLUMNS[name], path)
+
     def path_of(self, name: str) -> str:
         """Where the input is, or where it is first looked for if it is missing."""
         if name in self.locations:

@@ -76,6 +76,13 @@ def test_a_failed_write_leaves_no_partial_output(spark, tmp_path):
     assert not list(tmp_path.glob("out/*.csv"))
 
 
+def test_a_failed_overwrite_leaves_the_earlier_output(spark, tmp_path):
+    write_csv(spark.range(3), str(tmp_path / "out"))
+    with pytest.raises(Exception, match="stopped at"):
+        write_csv(breaking(spark.range(1), "id"), str(tmp_path / "out"))
+    assert rows(read_csv(spark, str(tmp_path / "out"), {"id": "bigint"})) == [(0,), (1,), (2,)]
+
+
 @pytest.mark.parametrize("line_breaks", [True, False])
 def test_rows_are_numbered_in_file_order(spark, tmp_path, line_breaks):
     for name, ids in {"a": range(10), "b": range(10, 3_000), "c": range(3_000, 3_500)}.items():

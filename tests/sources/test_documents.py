@@ -65,6 +65,7 @@ def test_drift_counts_top_level_names_of_json_objects_only(spark):
         '{"a": "[not nested]", "b": "\\u007b", "": 1}',
         '{"a": 1, "a": 2}',
         *(None, "[{}]", '"a"', "null", '{"c": 1} trailing', "{'c': 1}", '{"c": 1}, {"d": 2}'),
+        *('{"c": 1}] junk', '{"c": 1}, {}] junk'),
     ]
     table = small_table(spark, enumerate(extras, 1), "src_seq bigint, extra_fields string")
     assert rows(documents.schema_drift(table)) == [
