@@ -4,20 +4,50 @@ The forms are checked first because Spark's casts are lenient: they read ``2020`
 and ``1e3`` as a number.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starmart.functions.text import strip_text
+
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"[T ]\d\d:\d\d:\d\d(\.\d+)?"
 
-
-def parse_date(text: Column, pattern: str | None = None) -> Column:
-    """A day that exists, written exactly as ``yyyy-MM-dd`` or in the given pattern."""
-    if pattern:
-        return F.try_to_date(text, pattern)
+# The fields that a date form may have, and the digits that each accepts.
+_FIELDS = {
+    "yyyy": r"(?!0000)\d{4}",
+    "MM": r"\d\d",
+    "dd": r"\d\d",
+    "HH": r"([01]\d|2[0-3])",
+    "mm": r"[0-5]\d",
+    "ss": r"[0-5]\d",
+    "S": r"\d",
+}
+
+
+def parse_date(text: Column, *forms: str) -> Column:
+    """A day that exists, in the first of the forms that fits. Any time of day is dropped.
+
+    A form such as ``dd/MM/yyyy HH:mm`` takes one digit per letter, and allows white space around
+    the text. Without forms, the text must be exactly ``yyyy-MM-dd``.
+    """
+    if forms:
+        return F.coalesce(*(_date_in_form(strip_text(text), form) for form in forms))
     return F.when(text.rlike(rf"\A{_DAY}\z"), text.try_cast("date"))
 
 
+def _date_in_form(text: Column, form: str) -> Column:
+    form = form.replace("'", "")
+    parts, day_fields = re.findall(f"{'|'.join(_FIELDS)}|.", form), ("yyyy", "MM", "dd")
+    is_unknown = (part.isalpha() and part not in (*_FIELDS, "T", "Z") for part in parts)
+    if any(is_unknown) or any(parts.count(name) != 1 for name in day_fields):
+        raise ValueError(f"{form!r} needs yyyy, MM and dd once, and no field but {list(_FIELDS)}")
+    shape = "".join(_FIELDS.get(part) or re.escape(part) for part in parts)
+    digits = (F.substring(text, form.index(name) + 1, len(name)) for name in day_fields)
+    return F.when(text.rlike(rf"\A{shape}\z"), F.concat_ws("-", *digits).try_cast("date"))
+
+
 def parse_timestamp(text: Column) -> Column:
     """An ISO date or timestamp. One without a zone is UTC, whatever the session's zone."""
     zoned = (

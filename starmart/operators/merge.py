@@ -5,14 +5,22 @@ to broadcast, the stored table is not shuffled.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators import windows
 from starmart.operators.joins import join_lookup
-from starmart.scratch import materialize
+from starmart.operators.numbering import number_rows
+from starmart.scratch import materialize, store_measured
+
+# The span of a batch's keys is cut into so many stretches, and the stored files are read for at
+# most so many runs of occupied ones.
+_KEY_STRETCHES = 4096
+_MAX_KEY_RANGES = 32
 
 
 def split_into_batches(rows: DataFrame, order: str, batches: int) -> list[DataFrame]:
@@ -27,15 +35,46 @@ def split_into_batches(rows: DataFrame, order: str, batches: int) -> list[DataFr
     return [rows.where(position <= cuts[0]), *middle, rows.where(position > cuts[-1])]
 
 
+def split_by_rank(rows: DataFrame, order: str, batches: int) -> list[DataFrame]:
+    """Like ``split_into_batches``, but exact: each of two or more gets its share of the values.
+
+    Of ``n`` different values, the ``i``-th lowest is in batch ``batches * i / n``, rounded up.
+    """
+    ranked, size = number_rows(rows.select(order).distinct(), [order], "_rank")
+    lasts = [size * number // batches for number in range(1, batches)]
+    # Cutting below the next batch's first value also works for a batch that gets none.
+    wanted = ranked.where(F.col("_rank").isin([last + 1 for last in lasts]))
+    firsts = dict(wanted.select("_rank", order).collect())
+    has_begun = [F.col(order) >= firsts.get(last + 1, 0) for last in lasts]
+    edges = [F.lit(True), *has_begun, F.lit(False)]
+    return [rows.where(own & ~following) for own, following in pairwise(edges)]
+
+
 def unseen(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows of the batch whose key is not stored yet.
+    """The rows of the batch whose key, a whole number, is not stored yet.
 
-    The batch's key range is pushed down to the stored files. Where keys rise over time, only
-    the recent ones are read, and a batch of new keys alone needs no join.
+    An anti join would shuffle the stored keys. So they are first narrowed to the batch's own,
+    which Spark broadcasts while it finds them few, and only the ranges that it touches are read.
     """
-    low, high = batch.agg(F.min(key), F.max(key)).first()
-    nearby = stored.select(key).where(F.col(key).between(F.lit(low), F.lit(high)))
-    return batch if nearby.isEmpty() else join_lookup(batch, nearby, key, "left_anti")
+    keys, span = store_measured(
+        materialize, batch.select(key).distinct(), low=F.min(key), high=F.max(key)
+    )
+    if span["low"] is None:
+        return batch
+    nearby = stored.select(key).where(_in_touched_ranges(keys, span["low"], span["high"]))
+    known, found = store_measured(materialize, nearby.join(keys, key, "left_semi"), keys=F.count("*"))
+    return join_lookup(batch, known, key, "left_anti") if found["keys"] else batch
+
+
+def _in_touched_ranges(keys: DataFrame, low: int, high: int) -> Column:
+    """A condition that Parquet can test: the span of the keys, less the widest gaps in it."""
+    key = F.col(keys.columns[0])
+    stretch = F.floor((key.cast("double") - float(low)) * (_KEY_STRETCHES / (high - low + 1)))
+    occupied = sorted(row[1:] for row in keys.groupBy(stretch).agg(F.min(key), F.max(key)).collect())
+    gaps = [(before[1], after[0]) for before, after in pairwise(occupied)]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_KEY_RANGES - 1]
+    edges = sorted([low, high, *(edge for gap in widest for edge in gap)])
+    return reduce(or_, map(key.between, edges[0::2], edges[1::2]))
 
 
 def overlay(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:

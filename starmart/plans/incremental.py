@@ -1,6 +1,6 @@
 """Stored tables that are kept current one batch at a time.
 
-What a batch adds is decided from the stored rows, not from a list of batches. So a batch can
+What a batch adds is decided from what is stored, not from a list of batches. So a batch can
 be offered again, whole or in part, without being counted twice.
 """
 
@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import TOTAL, quotient
+from starmart.functions.values import integer_array
 from starmart.operators import merge
 from starmart.operators.dedupe import STAGED_ORDER, last_per_key
 from starmart.operators.joins import join_lookup
 from starmart.reports import measures
 from starmart.schemas import DIMENSIONS, FACTS, FEEDS, HISTORY, QUARANTINE
 from starmart.scratch import discarding_intermediates
-from starmart.session import run_together
+from starmart.session import run_together, small_table
 from starmart.settings import DEFAULTS, Settings
 from starmart.sources.files import join_path
 from starmart.sources.stored import AppendTable, KeyedTable
@@ -40,8 +41,10 @@ class FinanceLedger:
 
     def __init__(self, spark: SparkSession, folder: str):
         table = FACTS["fact_finance"]
-        self.facts = AppendTable(spark, join_path(folder, table.name), table.ddl)
-        self.quarantine = AppendTable(spark, join_path(folder, QUARANTINE.name), QUARANTINE.ddl)
+        self.facts = AppendTable(spark, join_path(folder, table.name), table.ddl, ["posting_id"])
+        self.quarantine = AppendTable(
+            spark, join_path(folder, QUARANTINE.name), QUARANTINE.ddl, [QUARANTINE.key]
+        )
 
     def start_from(self, history: DataFrame) -> None:
         """Take over earlier records, which have no posting id, unless the ledger has rows."""
@@ -81,7 +84,8 @@ class CurrentStudents:
     def merge(self, raw_students: DataFrame) -> None:
         """Batches may come in any order."""
         as_of, seed = self._settings.as_of, self._settings.seed
-        latest = last_per_key(dimensions.accepted_students(raw_students, as_of), "student_id")
+        accepted = dimensions.accepted_students(raw_students, as_of, self._settings.date_forms)
+        latest = last_per_key(accepted, "student_id")
         batch = dimensions.repair_students(dimensions.tidy_students(latest, as_of), as_of, seed)
         self._table.put(merge.newer_rows(batch, self.read(), "student_id", STAGED_ORDER))
 
@@ -116,26 +120,43 @@ class CourseSummary:
 
     _SUMS = ("record_count", "graded_count", "pass_count", "grade_total")
     _DDL = """course_id bigint, record_count bigint, graded_count bigint, pass_count bigint,
-        grade_total decimal(25,2), last_record_id bigint"""
+        grade_total decimal(25,2)"""
+    _RANGES = "first_id bigint, last_id bigint, record_count bigint"
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = KeyedTable(spark, path, self._DDL, ["course_id"])
 
     def merge(self, records: DataFrame) -> None:
-        """New loads must come in ``record_id`` order; older records are taken for replays."""
-        stored = self._table.read()
-        merged_up_to = stored.agg(F.max("last_record_id")).first()[0]
-        if merged_up_to is not None:
-            records = records.where(F.col("record_id") > merged_up_to)
+        """A load is all records of a range of ids. Loads may overlap and come in any order.
+
+        The merged ranges are stored with the summary, and records inside them are replays. A load
+        that has more records there than were merged is refused, as the new ones cannot be told.
+        """
+        record_id = F.col("record_id")
+        low, high, offered = records.agg(F.min(record_id), F.max(record_id), F.count("*")).first()
+        if not offered:
+            return
+        merged = self._table.last_note(self._RANGES)
+        overlaps = (F.col("first_id") <= high) & (F.col("last_id") >= low)
+        firsts, lasts, counts = list(zip(*merged.where(overlaps).collect())) or [(), (), ()]
+        inside = F.zip_with(integer_array(firsts), integer_array(lasts), record_id.between)
+        is_replay = F.array_contains(inside, True) if counts else F.lit(False)
+        if (replayed := records.where(is_replay).count()) > sum(counts):
+            raise ValueError(f"the load of ids {low} to {high} adds records to a merged range")
+
+        joined = min([low, *firsts]), max([high, *lasts]), offered - replayed + sum(counts)
+        own_range = small_table(records.sparkSession, [joined], self._RANGES)
+        self._add(records.where(~is_replay), merged.where(~overlaps).unionByName(own_range))
+
+    def _add(self, records: DataFrame, ranges: DataFrame) -> None:
         load = records.groupBy("course_id").agg(
-            F.count("*").alias("record_count"),
-            *measures.grade_sums(),
-            F.max("record_id").alias("last_record_id"),
+            F.count("*").alias("record_count"), *measures.grade_sums()
         )
-        earlier = stored.select(F.struct("*").alias("earlier"))
+        earlier = self._table.read().select(F.struct("*").alias("earlier"))
         same_course = F.col("course_id").eqNullSafe(F.col("earlier.course_id"))
         sums = {name: F.zeroifnull(name) + F.zeroifnull(f"earlier.{name}") for name in self._SUMS}
-        self._table.put(load.join(earlier, same_course, "left").withColumns(sums))
+        totals = load.join(earlier, same_course, "left").withColumns(sums)
+        self._table.put(totals, note=lambda _: ranges.coalesce(1))
 
     def read(self) -> DataFrame:
         mean = quotient(F.col("grade_total"), F.col("graded_count")).alias("avg_grade")

@@ -1,4 +1,4 @@
-"""The two values that make a run repeatable."""
+"""The values that make a run repeatable."""
 
 from dataclasses import dataclass
 from datetime import date
@@ -9,11 +9,14 @@ class Settings:
     """Equal inputs and equal settings give equal results.
 
     ``as_of`` stands in for today in ages, tenures and cut-off dates; it defaults to the
-    close of the 2025 books. ``seed`` fixes every repair, sample and model.
+    close of the 2025 books. ``seed`` fixes every repair, sample and model. ``date_forms`` lists
+    how the master data may write its dates, as ``parse_date`` takes them; without any, only
+    ``yyyy-MM-dd`` is read.
     """
 
     as_of: date = date(2025, 12, 31)
     seed: int = 42
+    date_forms: tuple[str, ...] = ()
 
 
 DEFAULTS = Settings()

@@ -4,7 +4,7 @@ Readers see only published folders, so a job that stops halfway leaves the previ
 whole. No version is ever removed here. An output has one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,6 +19,14 @@ from starmart.sources import files
 _MARKERS = "_published"
 _PREFIX = "version-"
 _CHANGES = "-changes"
+_MERGED_SINCE = "-since-"
+_NOTES = "notes"
+
+# Above so many folders, an append table merges its newest ones.
+_MAX_FOLDERS = 8
+
+# Derives a small table, such as running totals, from the rows that a version has stored.
+Note = Callable[[DataFrame], DataFrame]
 
 # The size of a keyed table's changes, as a share of the rest, above which they are folded in.
 _MAX_CHANGES = 0.2
@@ -50,13 +58,39 @@ class Versions:
 
     def publish(self, folder: str) -> None:
         """Make a finished folder visible to readers."""
-        name = folder.rpartition("/")[2]
-        files.create_marker(self.spark, files.join_path(self.path, _MARKERS, name))
+        files.create_marker(self.spark, files.join_path(self.path, _MARKERS, _name(folder)))
+
+    def last_note(self, ddl: str) -> DataFrame:
+        """The note that was published with the latest rows; empty before the first."""
+        return read_folders(self.spark, list(map(self._note_of, self._updates()[-1:])), ddl)
+
+    def _store(self, rows: DataFrame, folder: str, ddl: str, note: Note | None = None) -> None:
+        """Publish the rows, if there are any, and their note in the same step."""
+        if write_folder(rows, folder, ddl):
+            if note is not None:
+                note(read_folders(self.spark, [folder], ddl)).write.parquet(self._note_of(folder))
+            self.publish(folder)
+
+    def _updates(self) -> list[str]:
+        """The published folders that changed the table, as opposed to rearranging it."""
+        return [folder for folder in self.published() if _MERGED_SINCE not in _name(folder)]
+
+    def _note_of(self, folder: str) -> str:
+        return files.join_path(self.path, _NOTES, _name(folder))
 
     def _versions_in(self, folder: str) -> list[str]:
         return [name for name in files.list_names(self.spark, folder) if name.startswith(_PREFIX)]
 
 
+def _name(folder: str) -> str:
+    return folder.rpartition("/")[2]
+
+
+def _oldest_number(folder: str) -> int:
+    """The first version whose rows a folder of an append table holds."""
+    return int(folder.rpartition("-")[2])
+
+
 def read_folders(spark: SparkSession, folders: list[str], ddl: str) -> DataFrame:
     """The rows of these Parquet folders; none if there is no folder."""
     return spark.read.schema(ddl).parquet(*folders) if folders else small_table(spark, [], ddl)
@@ -87,26 +121,50 @@ class SnapshotTable(Versions):
 
 @dataclass(frozen=True)
 class AppendTable(Versions):
-    """A table that each version adds to, so stored rows never change. It starts empty."""
+    """A table that each version adds to, so stored rows never change. It starts empty.
+
+    Once there are many folders, the newest are merged into one that is sorted by ``order``. An
+    older one joins in only if it is not much larger than they are together, so a row is rewritten
+    a logarithmic number of times, and a reader opens eight folders at most.
+    """
 
     ddl: str
+    order: Sequence[str] = ()
+
+    def folders(self) -> list[str]:
+        """The folders that hold the table now, oldest first."""
+        current: list[str] = []
+        for folder in self.published():
+            while current and _oldest_number(current[-1]) >= _oldest_number(folder):
+                current.pop()
+            current.append(folder)
+        return current
 
     def read(self) -> DataFrame:
-        return read_folders(self.spark, self.published(), self.ddl)
+        return read_folders(self.spark, self.folders(), self.ddl)
 
     def last_append(self) -> DataFrame:
         """The rows added most recently. There are some unless the whole table is empty."""
-        return read_folders(self.spark, self.published()[-1:], self.ddl)
+        return read_folders(self.spark, self._updates()[-1:], self.ddl)
 
     def unseen(self, batch: DataFrame, key: str) -> DataFrame:
         """The rows of the batch whose key the table does not have."""
         return merge.unseen(batch, self.read(), key) if self.published() else batch
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, note: Note | None = None) -> None:
         """Add the rows, matched by column name, all at once."""
-        folder = self.next_folder()
-        if write_folder(rows, folder, self.ddl):
-            self.publish(folder)
+        self._store(rows, self.next_folder(), self.ddl, note)
+        if len(folders := self.folders()) > _MAX_FOLDERS:
+            self._merge_newest(folders)
+
+    def _merge_newest(self, folders: list[str]) -> None:
+        sizes = [files.total_bytes(self.spark, folder) for folder in folders]
+        first = _MAX_FOLDERS - 1
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        rows = read_folders(self.spark, folders[first:], self.ddl)
+        merged = self.next_folder(f"{_MERGED_SINCE}{_oldest_number(folders[first])}")
+        self._store(rows.orderBy(*self.order) if self.order else rows, merged, self.ddl)
 
 
 @dataclass(frozen=True)
@@ -124,7 +182,7 @@ class KeyedTable(Versions):
         return self._stacked(self._layers())
 
     @discarding_intermediates()
-    def put(self, rows: DataFrame) -> None:
+    def put(self, rows: DataFrame, note: Note | None = None) -> None:
         """Store the rows, which may be derived from ``read()``, in place of any with their keys."""
         layers = self._layers()
         sizes = [files.total_bytes(self.spark, folder) for folder in layers]
@@ -135,8 +193,7 @@ class KeyedTable(Versions):
         if rewritten:
             fresh = materialize(conform(rows, self.ddl))
             rows = merge.overlay(self._stacked(rewritten), fresh, self.key)
-        if write_folder(rows, folder, self.ddl):
-            self.publish(folder)
+        self._store(rows, folder, self.ddl, note)
 
     def _layers(self) -> list[str]:
         """The last whole version, and the changes since then if there are any."""

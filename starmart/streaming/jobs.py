@@ -15,10 +15,11 @@ from starmart.operators.dedupe import last_per_key
 from starmart.operators.joins import join_lookup
 from starmart.plans.incremental import FinanceLedger
 from starmart.reports import measures
-from starmart.schemas import FEEDS
+from starmart.schemas import FEEDS, conform
+from starmart.scratch import discarding_intermediates
 from starmart.session import configured
 from starmart.sources.files import join_path
-from starmart.sources.stored import KeyedTable, SnapshotTable, Versions, read_folders, write_folder
+from starmart.sources.stored import AppendTable, KeyedTable, SnapshotTable, Versions
 from starmart.warehouse.star import Star
 
 
@@ -112,41 +113,32 @@ class DailyEnrolments(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._versions = Versions(spark, self._path("days"))
+        self._counted = AppendTable(spark, self._path("counted"), self._COUNTED, ["enrolment_id"])
 
     def read(self) -> DataFrame:
         mean = quotient(F.col("grade_total"), F.col("graded_count")).alias("avg_base_grade")
-        return self._totals().select("day", "enrolment_count", "discounted_count", mean)
+        totals = self._counted.last_note(self._DAYS)
+        return totals.select("day", "enrolment_count", "discounted_count", mean)
 
     def _writer(self, events: DataFrame) -> DataStreamWriter:
         return events.writeStream.foreachBatch(lambda batch, _: self._add(batch))
 
+    @discarding_intermediates()
     def _add(self, batch: DataFrame) -> None:
         day = utc_date("recorded_at").alias("day")
         enrolments = batch.select("enrolment_id", day, "discounted", "base_grade")
-        if earlier := self._versions.published():
-            enrolments = merge.unseen(enrolments, self._counted(earlier), "enrolment_id")
-        folder = self._versions.next_folder()
-        write_folder(enrolments.distinct(), join_path(folder, "counted"), self._COUNTED)
+        fresh = self._counted.unseen(enrolments, "enrolment_id")
+        self._counted.append(fresh.distinct(), note=self._totals_with)
 
-        added = self._counted([folder]).groupBy("day").agg(
+    def _totals_with(self, enrolments: DataFrame) -> DataFrame:
+        added = enrolments.groupBy("day").agg(
             F.count("*").alias("enrolment_count"),
             F.count_if("discounted").alias("discounted_count"),
             exact_sum("base_grade").alias("grade_total"),
             F.count("base_grade").alias("graded_count"),
         )
-        days = added.unionByName(self._totals()).groupBy("day")
-        totals = days.agg(*measures.added_up(*self._SUMS))
-        write_folder(totals, join_path(folder, "totals"), self._DAYS)
-        self._versions.publish(folder)
-
-    def _counted(self, versions: list[str]) -> DataFrame:
-        folders = [join_path(version, "counted") for version in versions]
-        return read_folders(self.spark, folders, self._COUNTED)
-
-    def _totals(self) -> DataFrame:
-        folders = [join_path(version, "totals") for version in self._versions.published()[-1:]]
-        return read_folders(self.spark, folders, self._DAYS)
+        days = added.unionByName(self._counted.last_note(self._DAYS)).groupBy("day")
+        return conform(days.agg(*measures.added_up(*self._SUMS)), self._DAYS)
 
 
 class LatestReviews(StreamJob):

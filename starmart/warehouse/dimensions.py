@@ -2,9 +2,11 @@
 
 ``cleanse_*`` does everything that follows from the staged values. Where a value is invalid
 and only a guess can replace it, ``repair_*`` then draws one. Reports on stored history use
-the first step alone, so that no drawn value reaches a figure.
+the first step alone, so that no drawn value reaches a figure. ``forms`` are the accepted forms of
+dates, as ``parse_date`` takes them.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,9 +25,9 @@ from starmart.schemas import DIMENSIONS
 NO_MANAGER = 0
 
 
-def has_student_age(birth_date: Column, as_of: date) -> Column:
+def has_student_age(birth_date: Column, as_of: date, forms: Sequence[str] = ()) -> Column:
     """Whether a staged birth date is a real day that gives an accepted age. Never null."""
-    return age_years(parse_date(birth_date), as_of).between(rules.MIN_AGE, rules.MAX_AGE)
+    return age_years(parse_date(birth_date, *forms), as_of).between(rules.MIN_AGE, rules.MAX_AGE)
 
 
 def is_believable_year(admission_year: Column, as_of: date) -> Column:
@@ -33,12 +35,13 @@ def is_believable_year(admission_year: Column, as_of: date) -> Column:
     return admission_year.between(rules.EARLIEST_ADMISSION_YEAR, as_of.year)
 
 
-def accepted_students(raw_students: DataFrame, as_of: date) -> DataFrame:
+def accepted_students(raw_students: DataFrame, as_of: date, forms: Sequence[str] = ()) -> DataFrame:
     """The staged rows with an id and an accepted age. An id may still have several."""
     birth_date = F.col("birth_date")
+    day = parse_date(birth_date, *forms) if forms else birth_date.try_cast("date")
     return raw_students.where(
-        F.col("student_id").isNotNull() & has_student_age(birth_date, as_of)
-    ).withColumn("birth_date", birth_date.try_cast("date"))
+        F.col("student_id").isNotNull() & has_student_age(birth_date, as_of, forms)
+    ).withColumn("birth_date", day)
 
 
 def tidy_students(accepted: DataFrame, as_of: date) -> DataFrame:
@@ -57,9 +60,9 @@ def tidy_students(accepted: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def cleanse_students(raw_students: DataFrame, as_of: date) -> DataFrame:
+def cleanse_students(raw_students: DataFrame, as_of: date, forms: Sequence[str] = ()) -> DataFrame:
     """The age check comes first, so a later row can stand in for one with a bad birth date."""
-    earliest = first_per_key(accepted_students(raw_students, as_of), "student_id")
+    earliest = first_per_key(accepted_students(raw_students, as_of, forms), "student_id")
     return DIMENSIONS["dim_student"].conform(tidy_students(earliest, as_of))
 
 
@@ -116,9 +119,11 @@ def repair_salaries(checked: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def cleanse_employees(raw_employees: DataFrame, as_of: date) -> DataFrame:
+def cleanse_employees(
+    raw_employees: DataFrame, as_of: date, forms: Sequence[str] = ()
+) -> DataFrame:
     """Salaries are as ``check_salaries`` leaves them. Departments and managers are unchecked."""
-    hire_date = parse_date(F.col("hire_date"))
+    hire_date = parse_date(F.col("hire_date"), *forms)
     return check_salaries(first_per_key(raw_employees, "employee_id")).withColumns(
         {
             **_title_cased("first_name", "last_name"),
@@ -209,10 +214,10 @@ def cleanse_vendors(raw_vendors: DataFrame) -> DataFrame:
     return DIMENSIONS["dim_vendor"].conform(vendors)
 
 
-def cleanse_calendar(raw_calendar: DataFrame) -> DataFrame:
+def cleanse_calendar(raw_calendar: DataFrame, forms: Sequence[str] = ()) -> DataFrame:
     """The key and week are the source's. The rest follows from the date, if it is readable."""
     days = raw_calendar.withColumns(
-        {"date": parse_date(F.col("calendar_date")), "week": F.col("week_no")}
+        {"date": parse_date(F.col("calendar_date"), *forms), "week": F.col("week_no")}
     )
     dates = first_per_key(days, "date_key").withColumns(calendar_parts("date"))
     return DIMENSIONS["dim_date"].conform(dates)

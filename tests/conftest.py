@@ -1,5 +1,6 @@
 """One local session for all tests, and the folders of sample inputs."""
 
+import json
 import os
 import uuid
 from collections.abc import Callable, Iterator
@@ -21,6 +22,12 @@ PLAN_EVENTS = (
 )
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """The time zone is far from UTC, so that a result which depends on it fails its test."""
@@ -48,12 +55,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -84,6 +91,28 @@ def small_groups_are_hot(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def shuffled_rows_per_task(spark: SparkSession) -> Iterator[Callable[[], list[int]]]:
+    """Gives the rows that each task has fetched from shuffles since the test began."""
+    [path] = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    listeners = spark.sparkContext._jsc.sc().listenerBus()
+
+    def flush() -> None:
+        spark.range(1).count()
+        listeners.waitUntilEmpty()
+
+    def read() -> list[int]:
+        flush()
+        ends = [json.loads(line) for line in log if b'"SparkListenerTaskEnd"' in line[:40]]
+        metrics = [end["Task Metrics"] for end in ends if "Task Metrics" in end]
+        return [task["Shuffle Read Metrics"]["Total Records Read"] for task in metrics]
+
+    flush()
+    with path.open("rb") as log:
+        log.seek(path.stat().st_size)
+        yield read
+
+
 @pytest.fixture
 def database(spark: SparkSession) -> JdbcDatabase:
     """An empty in-memory database inside Spark's own JVM. It needs no server and no port."""

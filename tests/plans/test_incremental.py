@@ -33,6 +33,20 @@ def test_batch_bounds_replays_and_restarts_change_nothing(
     assert_matches_sql(stored, check_sql(query), awkward_dir)
 
 
+def test_an_older_load_is_merged_and_one_that_adds_to_a_merged_range_is_refused(
+    spark, stage, tmp_path
+):
+    def offer(*ids: int) -> int:
+        results = [{"record_id": record_id, "course_id": 1} for record_id in ids]
+        summary = incremental.CourseSummary(spark, str(tmp_path))
+        summary.merge(stage(academic_records=results)["academic_records"])
+        return summary.read().first().record_count
+
+    assert [offer(20, 29), offer(1, 5), offer(5, 10, 20), offer(10)] == [2, 4, 5, 5]
+    with pytest.raises(ValueError, match="adds records"):
+        offer(1, 5, 10, 20, 25, 29)
+
+
 def test_the_ledger_continues_its_numbers_and_stores_a_posting_once(spark, stage, tmp_path):
     def offer(*postings: dict, vendors: tuple = (1,)) -> incremental.FinanceLedger:
         staging = stage(

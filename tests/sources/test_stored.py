@@ -43,6 +43,16 @@ def test_appends_match_columns_by_name_and_skip_empty_batches(spark, tmp_path):
     assert rows(table.last_append()) == rows(table.read()) == [(1, "a")]
 
 
+def test_fifty_appends_leave_few_folders_to_read_and_are_rewritten_few_times(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id bigint", ["id"])
+    for number in range(50):
+        table.append(spark.range(number * 1_000, (number + 1) * 1_000, numPartitions=1))
+        assert len(table.folders()) <= 8
+    assert rows(table.read()) == rows(spark.range(50_000))
+    assert rows(table.last_append()) == rows(spark.range(49_000, 50_000))
+    assert spark.read.parquet(*table.published()).count() < 4 * 50_000
+
+
 def test_a_keyed_table_is_rewritten_only_once_its_changes_have_grown(spark, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path), "id int, batch int", ["id"]), {}
     batches = [[None, *range(10_000)], [None, 1], [1, -1], range(5_000, 12_000), [2], [None]]
