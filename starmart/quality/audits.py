@@ -1,6 +1,6 @@
 """Findings on staged data, for the people who can correct the sources."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from starmart import rules
 from starmart.functions.aggregates import distinct_sketch
-from starmart.functions.values import fails
+from starmart.functions.parsing import parse_date
+from starmart.functions.text import strip_text
+from starmart.functions.values import fails, first_match
 from starmart.operators import constraints
 from starmart.operators.dedupe import first_per_key
 from starmart.operators.joins import join_lookup
@@ -18,6 +20,13 @@ from starmart.session import small_table
 from starmart.sources.staging import Staging
 from starmart.warehouse import dimensions
 
+# The master data whose dates are staged as text.
+_DATE_COLUMNS = {
+    "raw_students": "birth_date",
+    "raw_employees": "hire_date",
+    "raw_calendar": "calendar_date",
+}
+
 
 def inventory(staging: Staging) -> DataFrame:
     """Per declared input: whether it is ``present``, and its rows; null if it is missing."""
@@ -116,6 +125,25 @@ def repair_log(staging: Staging, as_of: date) -> DataFrame:
     )
 
 
+def date_readings(staging: Staging, forms: Sequence[str]) -> DataFrame:
+    """Per staged row with a date: the first ``form`` that fits it, its ``date``, and a ``status``.
+
+    That is ``parsed``, ``missing`` or ``unreadable``. It shows which forms a source needs.
+    """
+
+    def readings(table: str, text: Column) -> DataFrame:
+        days = {form: parse_date(text, form) for form in forms}
+        form = first_match([(day.isNotNull(), form) for form, day in days.items()])
+        cases = [(F.col("form").isNotNull(), "parsed"), (strip_text(text) != "", "unreadable")]
+        return (
+            staging[table]
+            .withColumns({"form": form, "date": F.coalesce(*days.values())})
+            .select("src_seq", first_match(cases, "missing").alias("status"), "form", "date")
+        )
+
+    return stack_labelled({name: readings(name, F.col(text)) for name, text in _DATE_COLUMNS.items()})
+
+
 def text_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Gaps, greatest length and estimated distinct values per text column, in one scan each."""
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import join_lookup
-from starmart.scratch import materialize
+from starmart.scratch import keeps_only_result, materialize
 
 # What makes two academic records the same result.
 RESULT_COLUMNS = (
@@ -18,6 +18,7 @@ RESULT_COLUMNS = (
 )
 
 
+@keeps_only_result
 def conflicting_columns(rows: DataFrame, key: str) -> DataFrame:
     """Per key, the columns in which its rows disagree. Null counts as a value.
 

@@ -10,6 +10,8 @@ from starmart.sources import documents
 from starmart.sources.staging import Staging
 from starmart.warehouse.star import cleansed_star
 
+COMMON_DATE_FORMS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "yyyy/MM/dd", "MM/dd/yyyy", "dd/MM/yyyy")
+
 
 def input_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the twelve inputs have arrived, and how many rows each has."""
@@ -31,6 +33,11 @@ def domain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.domain_findings(Staging(spark, data_dir))
 
 
+def master_date_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each birth, hire and calendar date reads under five common forms."""
+    return audits.date_readings(Staging(spark, data_dir), COMMON_DATE_FORMS)
+
+
 def undefined_department_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departments that have employees but no document."""
     staging = Staging(spark, data_dir)

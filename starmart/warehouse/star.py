@@ -9,7 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.schemas import WAREHOUSE
+from starmart.operators.constraints import Tables
+from starmart.schemas import WAREHOUSE, require_columns
 from starmart.settings import DEFAULTS, Settings
 from starmart.sources.databases import Source
 from starmart.sources.files import join_path
@@ -42,25 +43,29 @@ class Star:
             self[name].createOrReplaceTempView(name)
 
 
-def cleansed_star(staging: Staging, settings: Settings = DEFAULTS) -> Star:
+def cleansed_star(staging: Tables, settings: Settings = DEFAULTS) -> Star:
     """The seven dimensions before repairs: nothing in them is drawn at random."""
-    as_of = settings.as_of
+    as_of, forms = settings.as_of, settings.date_forms
     return Star(
         {
-            "dim_date": lambda _: dimensions.cleanse_calendar(staging["raw_calendar"]),
+            "dim_date": lambda _: dimensions.cleanse_calendar(staging["raw_calendar"], forms),
             "dim_department": lambda _: dimensions.cleanse_departments(
                 staging["department_docs"], staging["raw_employees"]
             ),
             "dim_account": lambda _: dimensions.cleanse_accounts(staging["raw_accounts"]),
             "dim_vendor": lambda _: dimensions.cleanse_vendors(staging["raw_vendors"]),
             "dim_course": lambda _: dimensions.cleanse_courses(staging["raw_courses"]),
-            "dim_student": lambda _: dimensions.cleanse_students(staging["raw_students"], as_of),
-            "dim_employee": lambda _: dimensions.cleanse_employees(staging["raw_employees"], as_of),
+            "dim_student": lambda _: dimensions.cleanse_students(
+                staging["raw_students"], as_of, forms
+            ),
+            "dim_employee": lambda _: dimensions.cleanse_employees(
+                staging["raw_employees"], as_of, forms
+            ),
         }
     )
 
 
-def repaired_star(staging: Staging, settings: Settings = DEFAULTS) -> Star:
+def repaired_star(staging: Tables, settings: Settings = DEFAULTS) -> Star:
     """The seven dimensions as the warehouse stores them, with invalid values redrawn."""
     cleansed, as_of, seed = cleansed_star(staging, settings), settings.as_of, settings.seed
     return cleansed.redefined(
@@ -102,10 +107,11 @@ def published_star(spark: SparkSession, warehouse: str) -> Star:
 
 
 def database_star(database: Source) -> Star:
-    """A warehouse that lies in a SQL database. Columns that its tables lack are null."""
+    """A warehouse that lies in a SQL database. Columns other than keys may lack, and are null."""
 
     def read(name: str) -> DataFrame:
         rows, table = database.read(name), WAREHOUSE[name]
+        require_columns(rows.columns, [table.key, *table.parents], name)
         found = {column.lower() for column in rows.columns}
         lacking = {column: F.lit(None) for column in table.columns if column not in found}
         return table.conform(rows.withColumns(lacking))

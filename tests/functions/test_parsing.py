@@ -40,6 +40,19 @@ def test_a_date_pattern_can_be_given(spark):
     assert evaluate(spark, parsed, ["17/04/2001", "2001-04-17"]) == [date(2001, 4, 17), None]
 
 
+def test_the_first_form_that_names_a_real_day_and_time_counts(spark):
+    cases = {
+        "04/05/2001": date(2001, 4, 5),
+        "\u00a017/04/2001\n": date(2001, 4, 17),
+        "2024-09-29 02:30:00": date(2024, 9, 29),
+        **dict.fromkeys(["4/5/2001", "30/02/2001", "01/01/0000", "2001-04-17 24:00:00", None]),
+    }
+    parsed = parsing.parse_date(F.col("value"), "yyyy-MM-dd HH:mm:ss", "MM/dd/yyyy", "dd/MM/yyyy")
+    assert dict(zip(cases, evaluate(spark, parsed, list(cases)))) == cases
+    with pytest.raises(ValueError, match="needs yyyy"):
+        parsing.parse_date(F.col("value"), "dd MMM yy")
+
+
 def test_timestamps_without_a_zone_are_utc(spark):
     given = ["1970-01-02", "1970-01-01 00:01:00", "1970-01-01T02:00:00+02:00", "noon"]
     seconds = F.unix_seconds(parsing.parse_timestamp(F.col("value")))
