@@ -27,11 +27,14 @@ REPORT_GROUPS = {
 }
 
 
-def store_reports(spark: SparkSession, star: Star, groups: Iterable[str], folder: str) -> DataFrame:
+def store_reports(
+    spark: SparkSession, star: Star, groups: Iterable[str], folder: str, ignore_case: bool = False
+) -> DataFrame:
     """Publish each report of the chosen groups at ``<folder>/<report>``, replacing the last one.
 
     The reports are computed side by side and published in the dashboard's order. Returns one
-    row per stored report, with its fixed position among all ten.
+    row per stored report, with its fixed position among all ten. ``ignore_case`` applies to the
+    three headcount reports.
     """
     chosen = set(groups)
     if unknown := chosen - REPORT_GROUPS.keys():
@@ -40,7 +43,8 @@ def store_reports(spark: SparkSession, star: Star, groups: Iterable[str], folder
     @discarding_intermediates()
     def write(position: int, group: str, report: Report) -> tuple[Versions, str, tuple]:
         versions = Versions(spark, join_path(folder, report.__name__))
-        rows, draft = report(star), versions.next_folder()
+        options = {"ignore_case": ignore_case} if report in dashboard.HEADCOUNTS else {}
+        rows, draft = report(star, **options), versions.next_folder()
         rows.write.parquet(draft)
         row_count = spark.read.schema(rows.schema).parquet(draft).count()
         return versions, draft, (report.__name__, group, position, row_count)

@@ -9,7 +9,7 @@ from starmart.functions.values import fails, hundredths, present
 from starmart.operators import skew
 from starmart.operators.joins import join_lookup
 from starmart.reports import measures
-from starmart.scratch import materialize
+from starmart.scratch import keeps_only_result, materialize
 from starmart.warehouse.star import Star
 
 
@@ -113,6 +113,7 @@ def course_level_outcomes(star: Star) -> DataFrame:
     )
 
 
+@keeps_only_result
 def grading_gaps(star: Star) -> DataFrame:
     """Each instructor's mean grade beside the one that their mix of courses would suggest."""
     graded = star["fact_academics"].where(present("course_id", "grade"))

@@ -10,8 +10,9 @@ from starmart.functions.dates import month_label
 from starmart.functions.text import contains_any, full_name
 from starmart.functions.values import present
 from starmart.operators.joins import join_lookup
+from starmart.operators.tables import stack_labelled
 from starmart.reports import measures
-from starmart.scratch import materialize
+from starmart.scratch import keeps_only_result, materialize
 from starmart.warehouse.star import Star
 
 # Words in a job title, in any case, that enter its holder in the instructor ranking.
@@ -41,24 +42,50 @@ def semester_grades(star: Star, chronological: bool = False) -> DataFrame:
     )
 
 
-def gender_distribution(star: Star) -> DataFrame:
+def gender_distribution(star: Star, ignore_case: bool = False) -> DataFrame:
     """Students per gender, as the sources spell it."""
-    return star["dim_student"].groupBy("gender").count()
+    return _group_sizes(star["dim_student"], "gender", "count", ignore_case)
 
 
-def top_programs(star: Star, top: int = 10) -> DataFrame:
+def top_programs(star: Star, top: int = 10, ignore_case: bool = False) -> DataFrame:
     """The programs with the most students."""
-    return _largest_groups(star["dim_student"], "program", "student_count", top)
+    return _largest_groups(star["dim_student"], "program", "student_count", top, ignore_case)
 
 
-def top_job_titles(star: Star, top: int = 8) -> DataFrame:
+def top_job_titles(star: Star, top: int = 8, ignore_case: bool = False) -> DataFrame:
     """The commonest job titles."""
-    return _largest_groups(star["dim_employee"], "job_title", "count", top)
+    return _largest_groups(star["dim_employee"], "job_title", "count", top, ignore_case)
 
 
-def _largest_groups(rows: DataFrame, column: str, size: str, top: int) -> DataFrame:
+# The reports that can merge spellings which differ only in case, as most SQL databases do.
+HEADCOUNTS = (gender_distribution, top_programs, top_job_titles)
+
+
+def case_blind_headcounts(star: Star) -> DataFrame:
+    """The three headcount reports with case ignored, stacked, each group with its lower case."""
+    reports = {
+        report.__name__: report(star, ignore_case=True).toDF("label", "headcount")
+        for report in HEADCOUNTS
+    }
+    key = F.lower("label").alias("group_key")
+    return stack_labelled(reports, "report").select("report", key, "label", "headcount")
+
+
+def _group_sizes(rows: DataFrame, column: str, size: str, ignore_case: bool) -> DataFrame:
+    """Where case is ignored, a group goes by its commonest spelling."""
     sizes = rows.groupBy(column).agg(F.count("*").alias(size))
-    return sizes.orderBy(F.desc(size), column).limit(top)
+    if not ignore_case:
+        return sizes
+    spelling = F.min(F.struct(-F.col(size), column))[column].alias(column)
+    merged = sizes.groupBy(F.lower(column)).agg(spelling, F.sum(size).alias(size))
+    return merged.select(column, size)
+
+
+def _largest_groups(
+    rows: DataFrame, column: str, size: str, top: int, ignore_case: bool
+) -> DataFrame:
+    sizes = _group_sizes(rows, column, size, ignore_case)
+    return sizes.orderBy(F.desc(size), F.lower(column) if ignore_case else column).limit(top)
 
 
 def department_salaries(star: Star) -> DataFrame:
@@ -107,10 +134,13 @@ def department_performance(star: Star) -> DataFrame:
         F.sum("performance_rating").alias("rating_total"),
         F.count("performance_rating").alias("rating_count"),
     )
+    return performance_of_staff(star["dim_employee"].join(ratings, "employee_id", "left"), star)
+
+
+def performance_of_staff(rated: DataFrame, star: Star) -> DataFrame:
+    """``department_performance`` from employees with a ``rating_total`` and a ``rating_count``."""
     return (
-        star["dim_employee"]
-        .join(ratings, "employee_id", "left")
-        .transform(measures.with_departments, star)
+        measures.with_departments(rated, star)
         .groupBy("department_name", "budget")
         .agg(
             quotient(F.sum("rating_total"), F.sum("rating_count")).alias("avg_performance"),
@@ -120,6 +150,7 @@ def department_performance(star: Star) -> DataFrame:
     )
 
 
+@keeps_only_result
 def top_instructors(star: Star, top: int = 15, titles: Sequence[str] = RANKED_TITLES) -> DataFrame:
     """The instructors with the highest mean grade. Namesakes of one title and department merge.
 

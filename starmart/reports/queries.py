@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.reports import academics, dashboard, estimates, finance, staff
+from starmart.reports import academics, dashboard, estimates, finance, staff, support
+from starmart.settings import DEFAULTS
 from starmart.sources.staging import Staging
-from starmart.warehouse.star import history_star
+from starmart.warehouse import facts
+from starmart.warehouse.star import cleansed_star, history_star
 
 
 def grade_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +51,12 @@ def transaction_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def department_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's budget, mean staff rating and headcount."""
-    return dashboard.department_performance(history_star(Staging(spark, data_dir)))
+    staging = Staging(spark, data_dir)
+    star = cleansed_star(staging)
+    rated = facts.with_rating_totals(
+        star["dim_employee"], staging["staff_reviews"], star["dim_date"], DEFAULTS.as_of
+    )
+    return dashboard.performance_of_staff(rated, star)
 
 
 def top_instructors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +64,16 @@ def top_instructors(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.top_instructors(history_star(Staging(spark, data_dir)))
 
 
+def case_blind_headcounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students per gender and program, and employees per job title, with case ignored."""
+    return dashboard.case_blind_headcounts(history_star(Staging(spark, data_dir)))
+
+
+def student_support_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each semester's failing students in order of need, and what their support should be."""
+    return support.support_list(history_star(Staging(spark, data_dir)))
+
+
 def grade_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Academic results in twenty bins of five points."""
     return academics.grade_histogram(history_star(Staging(spark, data_dir)))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart import rules
 from starmart.functions.values import clamp, fails, first_match, look_up
-from starmart.operators.joins import join_dimensions
+from starmart.operators.joins import join_dimensions, join_lookup
 from starmart.operators.numbering import number_events
 from starmart.operators.tables import unless_none_pass
 from starmart.schemas import Table
@@ -55,15 +55,48 @@ def screen_enrolments(
     )
 
 
+def rating_points() -> Column:
+    """On employees: what long service and a professor's rank add to each of their ratings."""
+    long_service = F.col("tenure_years") > rules.LONG_SERVICE_YEARS
+    service_points = _points_if(long_service, rules.LONG_SERVICE_POINTS)
+    rank_points = _points_if(F.col("job_title").contains("Professor"), rules.PROFESSOR_POINTS)
+    return service_points + rank_points
+
+
+def with_rating_totals(
+    employees: DataFrame, reviews: DataFrame, dates: DataFrame, as_of: date
+) -> DataFrame:
+    """Add the ``rating_total`` and ``rating_count`` that each employee's staff facts would have.
+
+    No fact is built. Reviews are totalled for each of the four possible additions before they meet
+    the employees, who are thus joined once, to one row each.
+    """
+    open_days = dates.select("date_key", unless_none_pass(dates, eligibility.is_review_day(as_of)))
+    open_days = open_days.toDF("date_key", "is_open").where("is_open")
+    counted = join_lookup(reviews, open_days, "date_key")
+    service, rank = rules.LONG_SERVICE_POINTS, rules.PROFESSOR_POINTS
+    additions = (0, service, rank, service + rank)
+    ratings = (clamp(F.col("base_rating") + points, *rules.RATING_RANGE) for points in additions)
+    totals = (
+        counted.select("review_id", "employee_id", "base_rating")
+        .distinct()
+        .groupBy("employee_id")
+        .agg(
+            F.array(*(F.sum(F.round(rating, 1)) for rating in ratings)).alias("totals"),
+            F.count("base_rating").alias("rating_count"),
+        )
+    )
+    options = {points: F.col("totals")[place] for place, points in enumerate(additions)}
+    rated = employees.join(totals, "employee_id", "left")
+    return rated.withColumn("rating_total", look_up(rating_points(), options))
+
+
 def screen_reviews(
     reviews: DataFrame, dates: DataFrame, employees: DataFrame, as_of: date
 ) -> DataFrame:
     """Adjust ratings for service and rank. The bonus follows from the unrounded rating."""
     in_period = unless_none_pass(dates, eligibility.is_review_day(as_of)).alias("passes_period")
-    long_service = F.col("tenure_years") > rules.LONG_SERVICE_YEARS
-    service_points = _points_if(long_service, rules.LONG_SERVICE_POINTS)
-    rank_points = _points_if(F.col("job_title").contains("Professor"), rules.PROFESSOR_POINTS)
-    points = (service_points + rank_points).alias("points")
+    points = rating_points().alias("points")
     events = _look_up(
         reviews,
         date=dates.select("date_key", in_period),

@@ -58,6 +58,11 @@ def write_inputs(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+def records(columns: str, *values: tuple, **shared) -> list[dict]:
+    """Rows from their values in the named columns, and the values that all of them share."""
+    return [shared | dict(zip(columns.split(), row, strict=True)) for row in values]
+
+
 def enrolment(number: int, **changes) -> dict:
     """An enrolment that ``small_college`` accepts."""
     keys = {"date_key": 20250314, "student_id": 1, "course_id": 1, "employee_id": 1}

@@ -1,17 +1,13 @@
 """Small cases whose answers were worked out by hand."""
 
-from starmart.reports import academics, finance, staff
+from starmart.reports import academics, dashboard, finance, staff, support
 from starmart.warehouse.star import history_star
 from tests.helpers import rows
-from tests.inputs import review
+from tests.inputs import records, review
 
 MARCH = [{"date_key": day, "calendar_date": f"2025-03-{day:02d}"} for day in range(1, 32)]
 
 
-def records(columns: str, *values: tuple, **shared) -> list[dict]:
-    return [shared | dict(zip(columns.split(), row, strict=True)) for row in values]
-
-
 def test_a_retake_counts_in_the_grade_but_earns_no_more_credits(stage):
     taken = [(1, 60, 10), (1, 80, 10), (2, 30, None), (99, 100, 5), (None, 100, None)]
     results = records("course_id grade fee_paid", *taken, student_id=7)
@@ -76,3 +72,22 @@ def test_one_source_never_multiplies_the_figures_of_another(stage):
         (1, "Physics", 1, 2, 70, 6, 10, 0),
         (2, "Finance", 1, 0, None, 0, 0, 0),
     ]
+
+
+def test_failing_students_are_ranked_and_compared_with_all_failed_results(stage):
+    students = [{"student_id": number, "birth_date": "2000-01-01"} for number in range(1, 5)]
+    taken = [(1, 10, 60), (1, 70, 70), (2, 40, 70), (3, 49.99, 90), (4, 20, 60), (4, 80, 100)]
+    results = records("student_id grade attendance_percent", *taken, date_key=20250314)
+    star = history_star(stage(raw_students=students, academic_records=results))
+    assert rows(support.support_list(star).drop("semester", "program")) == [
+        (1, 40, 65, 70, "attendance", 1),
+        (2, 40, 70, 70, "academic", 1),
+        (3, 49.99, 90, 70, "academic", 3),
+    ]
+
+
+def test_spellings_merge_before_the_largest_groups_are_chosen(stage):
+    titles = ["Dean", "Dean", "Dean", "CLERK", "clerk", "clerk", "Clerk ", None]
+    star = history_star(stage(raw_employees=records("employee_id job_title", *enumerate(titles))))
+    assert rows(dashboard.top_job_titles(star, top=1)) == [("Dean", 3)]
+    assert rows(dashboard.top_job_titles(star, top=1, ignore_case=True)) == [("clerk", 3)]

@@ -4,7 +4,6 @@ The session is scaled down to match: nothing is small enough to broadcast, and S
 merges nor splits partitions. What each task read is taken from Spark's event log.
 """
 
-import json
 from pathlib import Path
 
 import numpy as np
@@ -34,6 +33,7 @@ SCALED_DOWN = {
 
 AT_RISK = [
     "course_class_ranks",
+    "department_performance",
     "department_scorecard",
     "dim_student_build",
     "duplicate_student_conflicts",
@@ -45,6 +45,7 @@ AT_RISK = [
     "foreign_key_audit",
     "repeat_payment_candidates",
     "standardized_features",
+    "student_support_list",
     "student_transcript_summary",
     "top_instructors",
 ]
@@ -67,28 +68,6 @@ def skewed_dir(tmp_path_factory, larger_sample_dir) -> str:
     return str(folder)
 
 
-@pytest.fixture
-def shuffled_rows_per_task(spark):
-    """Gives the rows that each task has fetched from shuffles since the test began."""
-    [path] = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
-    listeners = spark.sparkContext._jsc.sc().listenerBus()
-
-    def flush() -> None:
-        spark.range(1).count()
-        listeners.waitUntilEmpty()
-
-    def read() -> list[int]:
-        flush()
-        ends = [json.loads(line) for line in log if b'"SparkListenerTaskEnd"' in line[:40]]
-        metrics = [end["Task Metrics"] for end in ends if "Task Metrics" in end]
-        return [task["Shuffle Read Metrics"]["Total Records Read"] for task in metrics]
-
-    flush()
-    with path.open("rb") as log:
-        log.seek(path.stat().st_size)
-        yield read
-
-
 @pytest.mark.parametrize("name", AT_RISK)
 def test_no_task_gets_all_the_copies(spark, skewed_dir, shuffled_rows_per_task, name):
     with configured(spark, SCALED_DOWN):
