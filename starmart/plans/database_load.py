@@ -4,39 +4,102 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starmart.functions.aggregates import TOTAL, total_or_zero
 from starmart.functions.dates import coerce_date_columns
 from starmart.operators import constraints
-from starmart.schemas import DIMENSIONS, Table, load_waves
+from starmart.operators.tables import stack_labelled
+from starmart.plans.refresh import refresh_warehouse
+from starmart.schemas import DIMENSIONS, FACTS, WAREHOUSE, Table, load_waves
+from starmart.scratch import discarding_intermediates, materialize
 from starmart.session import run_together, small_table
+from starmart.settings import DEFAULTS, Settings
 from starmart.sources.databases import Target
-from starmart.warehouse.star import Star
+from starmart.sources.staging import Staging
+from starmart.warehouse.star import Star, published_star
 
+# The measure whose total vouches for a table's load.
+CONTROL_MEASURES = {
+    "dim_department": "budget",
+    "fact_academics": "grade",
+    "fact_hr_metrics": "performance_rating",
+    "fact_finance": "amount",
+}
 
+_LOADED = "table_name string, load_order int, row_count bigint"
+
+
+@discarding_intermediates()
 def load_database(
     spark: SparkSession, star: Star, target: Target, tables: Mapping[str, Table] = DIMENSIONS
 ) -> DataFrame:
     """Drop, recreate and fill the tables, parents first, and count their rows in the target.
 
-    ``tables`` is ``DIMENSIONS``, or ``WAREHOUSE`` for the facts too. Foreign keys are checked
-    before the target is touched. A database that holds facts refuses to drop the dimensions
-    under them, so it has to be loaded whole.
+    ``tables`` is ``DIMENSIONS``, or ``WAREHOUSE`` for the facts too. All rows are computed and
+    stored, and their keys checked, before the target is touched. A database that holds facts
+    refuses to drop the dimensions under them, so it has to be loaded whole.
+    """
+
+    def store(name: str) -> DataFrame:
+        return materialize(tables[name].conform(coerce_date_columns(star[name])))
+
+    stored = dict(zip(tables, run_together(spark, [partial(store, name) for name in tables])))
+    checks = (constraints.require_primary_keys, constraints.require_foreign_keys)
+    run_together(spark, [partial(check, stored, tables) for check in checks])
+    _replace_tables(spark, stored, target, tables)
+    counts = run_together(spark, [partial(target.count, name) for name in tables])
+    return small_table(spark, zip(tables, range(1, len(tables) + 1), counts), _LOADED)
+
+
+def load_published(spark: SparkSession, warehouse: str, target: Target) -> DataFrame:
+    """Load all ten tables of a refreshed warehouse, whose keys were checked before publishing.
+
+    Returns each table's ``load_order`` and its ``control_totals`` as the target has them. If these
+    differ from the warehouse's own, it raises ``ConstraintError``.
     """
-    constraints.require_foreign_keys(star, tables)
+    built = published_star(spark, warehouse)
+    _replace_tables(spark, built, target, WAREHOUSE)
+    read_back = {name: target.read(name) for name in WAREHOUSE}
+    wanted, found = run_together(spark, [control_totals(side).collect for side in (built, read_back)])
+    if differences := set(found) - set(wanted):
+        raise constraints.ConstraintError(f"the target differs from the warehouse: {differences}")
+    figures = {name: totals for name, *totals in found}
+    loaded = [(name, order, *figures[name]) for order, name in enumerate(WAREHOUSE, 1)]
+    return small_table(spark, loaded, f"{_LOADED}, max_record_id bigint, control_total {TOTAL}")
+
+
+def refresh_database(
+    staging: Staging, warehouse: str, target: Target, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Refresh the warehouse, and only if that succeeds, ``load_published`` into the target."""
+    refresh_warehouse(staging, warehouse, settings)
+    return load_published(staging.spark, warehouse, target)
+
+
+def control_totals(tables: constraints.Tables) -> DataFrame:
+    """Per warehouse table: its rows, a fact's last record id, and its control measure's total."""
+
+    def measure(name: str) -> DataFrame:
+        last_id = F.max("record_id") if name in FACTS else F.lit(None)
+        total = total_or_zero(CONTROL_MEASURES[name]) if name in CONTROL_MEASURES else F.lit(None)
+        return tables[name].agg(
+            F.count("*").alias("row_count"),
+            last_id.cast("bigint").alias("max_record_id"),
+            total.cast(TOTAL).alias("control_total"),
+        )
+
+    return stack_labelled({name: measure(name) for name in WAREHOUSE})
 
-    def fill(name: str) -> int:
-        target.append(name, tables[name].conform(coerce_date_columns(star[name])))
-        return target.count(name)
 
-    waves = load_waves(tables)
-    load_order = [name for wave in waves for name in wave]
-    for name in reversed(load_order):
+def _replace_tables(
+    spark: SparkSession, rows: constraints.Tables, target: Target, tables: Mapping[str, Table]
+) -> None:
+    """``tables`` lists parents first. Those that do not need each other are filled side by side."""
+    for name in reversed(list(tables)):
         target.drop(name)
-    for name in load_order:
-        target.create(tables[name])
-    counts = []
-    for wave in waves:
-        counts += run_together(spark, [partial(fill, name) for name in wave])
-
-    loaded = zip(load_order, range(1, len(load_order) + 1), counts)
-    return small_table(spark, loaded, "table_name string, load_order int, row_count bigint")
+    for table in tables.values():
+        target.create(table)
+    for wave in (*load_waves(DIMENSIONS), FACTS):
+        fills = [partial(target.append, name, rows[name]) for name in wave if name in tables]
+        run_together(spark, fills)

@@ -1,8 +1,9 @@
 """From the sources to reports and analyses, as one run that can be resumed."""
 
 import logging
+import zlib
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,13 +13,14 @@ from starmart.operators.constraints import require_none
 from starmart.operators.tables import row_counts, union_all
 from starmart.plans import extract
 from starmart.plans.analyses import ANALYSES
+from starmart.plans.database_load import load_published
 from starmart.plans.refresh import refresh_warehouse
 from starmart.plans.report_bundle import REPORT_GROUPS, store_reports
 from starmart.session import run_together
 from starmart.settings import DEFAULTS, Settings
 from starmart.sources import files
 from starmart.sources.csv_files import read_csv_text
-from starmart.sources.databases import Source, StagedSource
+from starmart.sources.databases import Source, StagedSource, Target
 from starmart.sources.staging import Staging
 from starmart.sources.stored import SnapshotTable
 from starmart.warehouse.star import Star, published_star
@@ -36,10 +38,10 @@ class EndToEndRun:
     """Both extracts, the refresh, all reports and the three analyses, written under ``folder``.
 
     ``database`` supplies the ``tables`` of employees and students, and ``documents`` the
-    departments; without them, the staged tables are the source. A stage reads only what earlier
-    stages stored, and records its outputs as its last step. Stages that do not need each other
-    run side by side. Running again in the same folder skips the stages that have a record, so
-    a new run needs a new folder.
+    departments; without them, the staged tables are the source. A ``target`` gets the ten tables
+    as a last stage. A stage reads only what earlier stages stored, and records its outputs as its
+    last step. Stages that do not need each other run side by side. Running again in the same
+    folder skips the stages that have a record, so a new run needs a new folder.
     """
 
     staging: Staging
@@ -48,6 +50,7 @@ class EndToEndRun:
     database: Source | None = None
     documents: DataFrame | None = None
     tables: Mapping[str, str] = field(default_factory=extract.DATABASE_TABLES.copy)
+    target: Target | None = None
 
     def run(self) -> DataFrame:
         """Finish the run. One row per output: its stage, rows, and whether it was ``reused``."""
@@ -58,6 +61,7 @@ class EndToEndRun:
             {
                 "reports": self._store_reports,
                 **{analysis: partial(self._store_analysis, analysis) for analysis in ANALYSES},
+                **({"load": self._load} if self.target else {}),
             },
         ]
         summaries = []
@@ -71,16 +75,21 @@ class EndToEndRun:
 
     def _finish(self, name: str, stage: Stage) -> DataFrame:
         """Run the stage unless it has a record, and return that record."""
-        record = SnapshotTable(self.staging.spark, self._path("progress", name), _OUTPUTS)
+        record = self._record(name)
         reused = bool(record.published())
         log.info("%s stage %s", "skipping the finished" if reused else "starting", name)
         if not reused:
             record.replace(stage().toDF("output", "row_count"))
         return record.read().select(F.lit(name).alias("stage"), "*", F.lit(reused).alias("reused"))
 
+    def _record(self, stage: str) -> SnapshotTable:
+        return SnapshotTable(self.staging.spark, self._path("progress", stage), _OUTPUTS)
+
     def _require_same_settings(self) -> None:
         spark, folder = self.staging.spark, self._path("progress", "settings")
         label = f"as-of-{self.settings.as_of}-seed-{self.settings.seed}"
+        if forms := self.settings.date_forms:
+            label += f"-date-forms-{zlib.crc32(repr(forms).encode()):08x}"
         started_with = files.list_names(spark, folder)
         if not started_with:
             files.create_marker(spark, files.join_path(folder, label))
@@ -88,10 +97,17 @@ class EndToEndRun:
             raise ValueError(f"the run in {self.folder} was started with {started_with[0]}")
 
     def _extract_tables(self) -> DataFrame:
+        """The staged input stands in for a table that the source lacks, and is listed as such."""
         source, folder = self.database or StagedSource(self.staging), self._path("staging")
         copies = extract.extract_tables(self.staging.spark, source, folder, self.tables)
         require_none(copies.where(~F.col("matches")), "extracts differ from their source")
-        return copies.select("source_table", "extracted_rows")
+        stand_ins = (
+            row_counts({f"{name} (staged, as the source lacks {table})": self.staging[name]})
+            for name, table in self.tables.items()
+            if not source.exists(table)
+        )
+        extracted = copies.select("source_table", "extracted_rows").toDF("table_name", "row_count")
+        return union_all([extracted, *stand_ins])
 
     def _extract_documents(self) -> DataFrame:
         rows = self.staging[_DOCUMENTS] if self.documents is None else self.documents
@@ -101,15 +117,23 @@ class EndToEndRun:
         return row_counts({_DOCUMENTS: rows})
 
     def _refresh(self) -> DataFrame:
-        """An input for which the extracts wrote nothing is taken from the staging folder."""
-        names = [*self.tables, _DOCUMENTS]
-        paths = {name: extract.csv_path(self._path("staging"), name) for name in names}
+        """A source that was found empty gives no rows, whatever an earlier export left behind."""
+        outputs = (self._record(stage).read() for stage in ("extract_tables", "extract_documents"))
+        counts = dict(union_all(outputs).collect())
+        sources = {**self.tables, _DOCUMENTS: _DOCUMENTS}
         extracted = {
-            name: path for name, path in paths.items() if files.exists(self.staging.spark, path)
+            name: extract.csv_path(self._path("staging"), name)
+            for name, table in sources.items()
+            if counts.get(table)
         }
-        inputs = self.staging.with_locations(extracted)
+        empty = [name for name, table in sources.items() if counts.get(table) == 0]
+        inputs = replace(self.staging.with_locations(extracted), empty=empty, csv_line_breaks=True)
         return refresh_warehouse(inputs, self._path("warehouse"), self.settings)
 
+    def _load(self) -> DataFrame:
+        loaded = load_published(self.staging.spark, self._path("warehouse"), self.target)
+        return loaded.select("table_name", "row_count")
+
     def _store_reports(self) -> DataFrame:
         folder = self._path("reports")
         stored = store_reports(self.staging.spark, self._star(), REPORT_GROUPS, folder)

@@ -4,17 +4,23 @@ Each writes to a new place in the session's shared folder and returns what it re
 To choose the place, call the job itself.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.dates import utc_date
 from starmart.functions.values import present
-from starmart.operators.merge import split_into_batches
+from starmart.operators.merge import split_by_rank, split_into_batches
 from starmart.plans import extract, incremental, refresh
-from starmart.plans.database_load import load_database
+from starmart.plans.database_load import load_database, refresh_database
 from starmart.plans.end_to_end import EndToEndRun
+from starmart.plans.growing import GrowingWarehouse
 from starmart.plans.report_bundle import REPORT_GROUPS, store_reports
+from starmart.plans.restatements import as_of_restatements
 from starmart.quality.audits import cleansing_summary
+from starmart.schemas import FEEDS, INPUTS, MASTER_DATA
 from starmart.scratch import work_folder
+from starmart.session import run_together
 from starmart.settings import DEFAULTS
 from starmart.sources.csv_files import read_csv, write_csv
 from starmart.sources.databases import CatalogDatabase, StagedSource
@@ -24,6 +30,10 @@ from starmart.warehouse.star import cleansed_star, history_star, repaired_star
 CATALOG_DATABASE = "starmart"
 BACKFILL_BATCHES = 2
 
+# A replay delivers these inputs in so many loads, and the others whole with the first.
+REPLAYED_INPUTS = (*FEEDS, "raw_students", "raw_courses", "raw_vendors")
+REPLAY_LOADS = 4
+
 
 def sql_source_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the employee and student tables to CSV, and reconcile the copies."""
@@ -95,6 +105,33 @@ def warehouse_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_database(spark, repaired_star(Staging(spark, data_dir)), target)
 
 
+def refresh_to_database_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild all ten tables, load them into the session's catalog, and verify control totals."""
+    target = CatalogDatabase(spark, CATALOG_DATABASE, work_folder(spark, "catalog"))
+    return refresh_database(Staging(spark, data_dir), work_folder(spark, "warehouse"), target)
+
+
+def refresh_restatement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts that a refresh adds, drops or restates only because a year has passed."""
+    last_year = DEFAULTS.as_of.replace(year=DEFAULTS.as_of.year - 1)
+    return as_of_restatements(Staging(spark, data_dir), work_folder(spark, "facts"), last_year)
+
+
+def late_master_data_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grow a warehouse in four loads, in which events wait for master rows that come later."""
+    staging = Staging(spark, data_dir)
+    splits = [
+        partial(split_by_rank, staging[name], INPUTS[name].columns[0], REPLAY_LOADS)
+        for name in REPLAYED_INPUTS
+    ]
+    loads = [dict(zip(REPLAYED_INPUTS, parts)) for parts in zip(*run_together(spark, splits))]
+    loads[0] |= {name: staging[name] for name in MASTER_DATA if name not in REPLAYED_INPUTS}
+    warehouse = GrowingWarehouse(spark, work_folder(spark, "warehouse"))
+    for number, load in enumerate(loads, 1):
+        warehouse.apply(load, number)
+    return warehouse.stored_events()
+
+
 def dashboard_report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all ten dashboard reports on the stored history."""
     star = history_star(Staging(spark, data_dir))

@@ -1,7 +1,7 @@
 """Rebuilding the warehouse, or one fact table, from staged master data and event feeds."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from functools import partial
 
@@ -21,7 +21,7 @@ from starmart.schemas import (
     Table,
     load_waves,
 )
-from starmart.scratch import discarding_intermediates
+from starmart.scratch import discarding_intermediates, materialize
 from starmart.session import run_together
 from starmart.settings import DEFAULTS, Settings
 from starmart.sources.files import join_path
@@ -48,17 +48,19 @@ def refresh_warehouse(staging: Staging, warehouse: str, settings: Settings = DEF
 
     The version also holds the refused events, under ``quarantine``, and a list of the values
     that are too long for their column, under ``oversized_values``. A broken key raises
-    ``ConstraintError``; like any other stop, that leaves the previous version current.
+    ``ConstraintError``, and an input without its key column ``MissingColumnError``; like any
+    other stop, that leaves the previous version current.
     """
     spark = staging.spark
     versions = Versions(spark, warehouse)
     folder = versions.next_folder()
     load_time = datetime.now(UTC)
 
-    write_dimensions(spark, repaired_star(staging, settings), folder)
+    _explain_empty(staging, write_dimensions(spark, repaired_star(staging, settings), folder))
     written = stored_star(spark, folder)
     load = partial(write_fact, staging, written, folder, as_of=settings.as_of, load_time=load_time)
-    run_together(spark, [partial(load, name) for name in FACTS])
+    counts = run_together(spark, [partial(load, name) for name in FACTS])
+    _explain_empty(staging, dict(zip(FACTS, counts)))
     checks = [
         partial(constraints.require_primary_keys, written, WAREHOUSE),
         partial(constraints.require_foreign_keys, written, WAREHOUSE),
@@ -74,16 +76,30 @@ def refresh_warehouse(staging: Staging, warehouse: str, settings: Settings = DEF
 
 def build_fact(staging: Staging, name: str, path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish one fact table and its quarantine at ``path``, and return the facts as read back."""
-    star = repaired_star(staging, settings)
-    if name == "fact_academics":
-        # Instructors are checked by title only, which no repair changes.
-        cleansed = cleansed_star(staging, settings)
-        star = star.redefined(dim_employee=lambda _: cleansed["dim_employee"])
+    return build_facts(staging, [name], path, settings)[name]
+
+
+@discarding_intermediates()
+def build_facts(
+    staging: Staging, names: Sequence[str], path: str, settings: Settings = DEFAULTS
+) -> Star:
+    """Publish a version at ``path`` that holds only these fact tables and their quarantine."""
     versions = Versions(staging.spark, path)
-    folder = versions.next_folder()
-    write_fact(staging, star, folder, name, settings.as_of, datetime.now(UTC))
+    folder, load_time = versions.next_folder(), datetime.now(UTC)
+
+    def build(name: str) -> int:
+        star = repaired_star(staging, settings)
+        if name == "fact_academics":
+            # Instructors are checked by title only, which no repair changes.
+            employees = cleansed_star(staging, settings)["dim_employee"]
+            titles = materialize(employees.select("employee_id", "job_title"))
+            star = star.redefined(dim_employee=lambda _: titles)
+        return write_fact(staging, star, folder, name, settings.as_of, load_time)
+
+    counts = run_together(staging.spark, [partial(build, name) for name in names])
+    _explain_empty(staging, dict(zip(names, counts)))
     versions.publish(folder)
-    return stored_star(staging.spark, folder)[name]
+    return stored_star(staging.spark, folder)
 
 
 def report_postings(staging: Staging, path: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -119,10 +135,10 @@ def write_dimensions(spark: SparkSession, star: Star, folder: str) -> dict[str,
 @discarding_intermediates()
 def write_fact(
     staging: Staging, star: Star, folder: str, name: str, as_of: date, load_time: datetime
-) -> None:
+) -> int:
     """Write a fact table, numbered from 1, and quarantine the events that it refuses.
 
-    ``load_time`` goes into ``created_ts`` where the table has that column.
+    Returns the number of facts. ``load_time`` goes into ``created_ts`` where there is one.
     """
     feed = FEEDS[SOURCE_OF[name]]
     delivered = staging[feed.name]
@@ -130,13 +146,14 @@ def write_fact(
     events = facts.with_record_ids(screened, delivered.select(feed.key))
     rows = facts.accepted(events).withColumn("created_ts", F.lit(load_time))
     quarantine = join_path(folder, QUARANTINE.name, feed.name)
-    run_together(
+    count, _ = run_together(
         staging.spark,
         [
             partial(write_folder, rows, join_path(folder, name), FACTS[name].ddl),
             partial(write_folder, facts.rejected(events, feed), quarantine, QUARANTINE.ddl),
         ],
     )
+    return count
 
 
 def read_quarantine(spark: SparkSession, folder: str, feeds: Iterable[str] = FEEDS) -> DataFrame:
@@ -145,6 +162,13 @@ def read_quarantine(spark: SparkSession, folder: str, feeds: Iterable[str] = FEE
     return read_folders(spark, folders, QUARANTINE.ddl)
 
 
+def _explain_empty(staging: Staging, counts: Mapping[str, int]) -> None:
+    """Stop if a table came out empty because its input lacks a column."""
+    for name, count in counts.items():
+        if not count:
+            staging.check_columns(SOURCE_OF[name])
+
+
 def _report_oversized_values(written: Star, folder: str) -> None:
     findings = {
         name: constraints.domain_violations(written[name], table, table.key)

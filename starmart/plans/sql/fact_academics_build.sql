@@ -1,17 +1,7 @@
-WITH graded AS (
-    SELECT
-        e.*, repaired_hours,
-        base_grade + CASE WHEN number < 200 THEN 5 WHEN number >= 400 THEN -5 ELSE 0 END
-            + if(age > 25, 3, 0) AS points,
-        CASE WHEN points < 0 THEN 0 WHEN points > 100 THEN 100 ELSE points END AS grade,
-        grade + attendance_delta AS presence
-    FROM screened_enrolments e JOIN students USING (student_id) JOIN courses USING (course_id)
-    WHERE reason IS NULL
-)
 SELECT
     enrolment_id, row_number() OVER (ORDER BY enrolment_id) AS record_id,
     date_key, student_id, course_id, employee_id, round(grade, 1)::DECIMAL(5, 2) AS grade,
     round(CASE WHEN presence < 60 THEN 60 WHEN presence > 100 THEN 100 ELSE presence END, 1)
         ::DECIMAL(5, 2) AS attendance_percent,
     (repaired_hours * if(discounted, 200, 250))::DECIMAL(10, 2) AS fee_paid
-FROM graded
+FROM graded_enrolments

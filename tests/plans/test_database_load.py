@@ -2,12 +2,12 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from starmart.operators.constraints import ConstraintError
-from starmart.plans.database_load import load_database
+from starmart.plans.database_load import load_database, load_published, refresh_database
 from starmart.schemas import DIMENSIONS, FACTS, WAREHOUSE, load_waves
 from starmart.sources.databases import CatalogDatabase, JdbcDatabase
 from starmart.sources.staging import Staging
 from starmart.warehouse.star import repaired_star
-from tests.helpers import rows
+from tests.helpers import breaking, by_key, rows
 
 
 def test_tables_are_loaded_after_their_parents():
@@ -40,6 +40,27 @@ def test_unknown_departments_stop_the_load_before_anything_is_dropped(spark, sta
     assert rows(target.read("dim_employee")) == rows(star["dim_employee"])
 
 
+def test_a_dimension_that_fails_leaves_the_database_untouched(spark, stage, database):
+    star = repaired_star(stage())
+    load_database(spark, star, database)
+    failing = star.redefined(dim_vendor=lambda _: breaking(star["dim_vendor"], "vendor_name"))
+    with pytest.raises(Exception, match="stopped at"):
+        load_database(spark, failing, database)
+    assert all(database.count(name) for name in DIMENSIONS)
+
+
+def test_control_totals_are_read_from_the_target_and_must_match(
+    spark, stage, database, tmp_path, monkeypatch
+):
+    loaded = refresh_database(stage(), str(tmp_path), database)
+    totals = {"dim_department": 1500, "fact_academics": 70, "fact_hr_metrics": 3, "fact_finance": 100}
+    assert by_key(loaded, "table_name", "control_total") == dict.fromkeys(WAREHOUSE) | totals
+
+    monkeypatch.setattr(JdbcDatabase, "append", lambda *_: None)
+    with pytest.raises(ConstraintError, match="differs"):
+        load_published(spark, str(tmp_path), database)
+
+
 def test_names_cannot_carry_sql_and_a_connection_does_not_print_its_secrets(spark):
     # The address and the password are made up for this test.
     database = JdbcDatabase(spark, "jdbc:example://made-up", {"password": "made-up"})

@@ -32,3 +32,13 @@ def test_a_stopped_run_resumes_at_its_unfinished_stage(spark, sample_dir, tmp_pa
     outputs = by_key(summary, "output", "row_count")
     assert len(outputs) == 3 + 10 + 10 + 7
     assert all(outputs.values())
+
+
+def test_an_empty_source_gives_no_old_rows_and_a_missing_one_is_named(stage, database, tmp_path):
+    staging = stage()
+    database.append("raw_students", staging["raw_students"].limit(0))
+    summary = EndToEndRun(staging, str(tmp_path), database=database, target=database).run()
+    extracted = by_key(summary.where("stage = 'extract_tables'"), "output", "row_count")
+    stand_in = "raw_employees (staged, as the source lacks raw_employees)"
+    assert extracted == {"raw_students": 0, stand_in: 2}
+    assert [database.count(name) for name in ("dim_student", "dim_employee")] == [0, 2]

@@ -1,5 +1,6 @@
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyarrow import csv
@@ -7,8 +8,9 @@ from pyarrow import csv
 from starmart.crosscheck import check_sql
 from starmart.operators.constraints import ConstraintError
 from starmart.plans import refresh
-from starmart.schemas import DIMENSIONS, SOURCE_OF, WAREHOUSE
+from starmart.schemas import DIMENSIONS, SOURCE_OF, WAREHOUSE, MissingColumnError
 from starmart.scratch import shared_folder
+from starmart.settings import Settings
 from starmart.sources.staging import Staging
 from starmart.sources.stored import Versions
 from starmart.warehouse import dimensions
@@ -47,6 +49,25 @@ def test_plain_csv_exports_give_the_same_facts(spark, sample_dir, tmp_path):
         assert_matches_sql(facts, check_sql(f"{name}_build"), sample_dir)
 
 
+def test_any_case_of_headers_and_listed_date_forms_load_but_a_missing_key_does_not(
+    spark, stage, tmp_path
+):
+    def refresh_with(students: Path) -> None:
+        staging = stage().with_locations({"raw_students": str(students)})
+        forms = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss")
+        refresh.refresh_warehouse(staging, warehouse, Settings(date_forms=forms))
+
+    warehouse, export = str(tmp_path / "warehouse"), tmp_path / "students.csv"
+    export.write_text("STUDENT_ID,BIRTH_DATE\n1,2005-05-05 00:00:00\n")
+    refresh_with(export)
+    export.write_text("ID,BIRTH_DATE\n1,2005-05-05 00:00:00\n")
+    pq.write_table(pa.table({"id": [1]}), tmp_path / "students.parquet")
+    for keyless in (export, tmp_path / "students.parquet"):
+        with pytest.raises(MissingColumnError, match="student_id"):
+            refresh_with(keyless)
+    assert rows(published_star(spark, warehouse)["fact_academics"], "student_id") == [(1,)]
+
+
 def test_a_value_that_is_too_long_is_stored_whole_and_reported(spark, stage, tmp_path):
     staging = stage(raw_vendors=[{"vendor_id": 1, "phone": "0" * 21}])
     refresh.refresh_warehouse(staging, str(tmp_path))
