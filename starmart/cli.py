@@ -15,19 +15,21 @@ from starmart.operators.constraints import require_none
 from starmart.operators.tables import row_counts
 from starmart.plans import extract
 from starmart.plans.analyses import ANALYSES
-from starmart.plans.database_load import load_database
+from starmart.plans.database_load import load_database, refresh_database
 from starmart.plans.end_to_end import EndToEndRun
+from starmart.plans.growing import GrowingWarehouse
 from starmart.plans.refresh import refresh_warehouse
 from starmart.plans.report_bundle import REPORT_GROUPS, store_reports
-from starmart.schemas import DIMENSIONS, MASTER_DATA, WAREHOUSE
+from starmart.plans.restatements import compare_versions
+from starmart.schemas import DIMENSIONS, MASTER_DATA, SOURCE_OF, WAREHOUSE
 from starmart.session import build_session, small_table
 from starmart.settings import DEFAULTS, Settings
 from starmart.sources import documents
 from starmart.sources.databases import JdbcDatabase
 from starmart.sources.staging import Staging
-from starmart.sources.stored import publish_table
+from starmart.sources.stored import Versions, publish_table
 from starmart.streaming import jobs
-from starmart.warehouse.star import Star, cleansed_star, database_star, published_star
+from starmart.warehouse.star import Star, cleansed_star, database_star, published_star, stored_star
 
 Command = Callable[[SparkSession, Namespace], DataFrame]
 
@@ -45,6 +47,13 @@ _ARGUMENTS = {
     "--output": {"help": "the folder to write to"},
     "--database": {"help": "a local JSON file with a JDBC url and its options"},
     "--documents": {"help": "an export of the department collection, one JSON document per line"},
+    "--connector": {"help": "a local JSON file with a document store's Spark format and options"},
+    "--target": {"help": "a database to load the ten tables into, as a JSON file like --database"},
+    "--date-forms": {"nargs": "+", "default": [], "help": "accepted dates, such as dd/MM/yyyy"},
+    "--single-line-csv": {"action": "store_true", "help": "no value has a line break: split files"},
+    "--ignore-case": {"action": "store_true", "help": "merge spellings in the headcount reports"},
+    "--number": {"type": int, "help": "the number of this load"},
+    "--old": {"help": "a version's folder; by default the last but one"},
     "--as-of": {"type": date.fromisoformat, "help": "the day that counts as today"},
     "--seed": {"type": int, "default": DEFAULTS.seed, "help": "fixes every random draw"},
     "--employee-table": {"default": extract.DATABASE_TABLES["raw_employees"]},
@@ -89,13 +98,43 @@ def _extract_tables(spark: SparkSession, options: Namespace) -> DataFrame:
 def _extract_documents(spark: SparkSession, options: Namespace) -> DataFrame:
     """Copy the department documents to staging CSV."""
     path = extract.csv_path(options.output, _DEPARTMENTS.name)
-    outcome = extract.extract_documents(_documents(spark, options.documents), path, options.strict)
+    outcome = extract.extract_documents(_documents(spark, options), path, options.strict)
     return small_table(spark, [outcome], "written boolean, with_undeclared_fields bigint")
 
 
+def _extract_collection(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Copy any document collection to CSV, with a column for every field that occurs."""
+    if options.connector:
+        lines = documents.as_json_lines(_collection(spark, options.connector))
+    else:
+        lines = documents.read_json_lines(spark, options.documents)
+    return small_table(spark, zip(extract.extract_collection(lines, options.output)), "field string")
+
+
 def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Rebuild, check and publish the warehouse."""
-    return refresh_warehouse(Staging(spark, options.data), options.warehouse, _settings(options))
+    """Rebuild, check and publish the warehouse, and load it into a database if one is given."""
+    staging, settings = _staging(spark, options), _settings(options)
+    if options.target:
+        target = _database(spark, options.target)
+        return refresh_database(staging, options.warehouse, target, settings)
+    return refresh_warehouse(staging, options.warehouse, settings)
+
+
+def _append(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Add one load of any inputs to a growing warehouse, and retry the events that wait."""
+    staging = _staging(spark, options)
+    load = {name: staging[name] for name in SOURCE_OF.values() if name in staging}
+    warehouse = GrowingWarehouse(spark, options.output, _settings(options))
+    warehouse.apply(load, options.number)
+    return warehouse.sizes()
+
+
+def _compare(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List the facts that the latest refresh added, dropped or restated."""
+    new = published_star(spark, options.warehouse)
+    old = stored_star(spark, options.old or Versions(spark, options.warehouse).published()[-2:][0])
+    changes = compare_versions(old, new)
+    return publish_table(changes, options.output) if options.output else changes
 
 
 def _load(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -115,7 +154,7 @@ def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
 def _reports(spark: SparkSession, options: Namespace) -> DataFrame:
     """Store dashboard reports on the warehouse."""
     star = _star(spark, options.warehouse)
-    return store_reports(spark, star, options.groups, options.output)
+    return store_reports(spark, star, options.groups, options.output, options.ignore_case)
 
 
 def _analyse(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -127,18 +166,19 @@ def _analyse(spark: SparkSession, options: Namespace) -> DataFrame:
 def _run(spark: SparkSession, options: Namespace) -> DataFrame:
     """Extract, refresh, report and analyse. Run it again with the same output to resume."""
     return EndToEndRun(
-        Staging(spark, options.data),
+        _staging(spark, options),
         options.output,
         _settings(options),
         database=_database(spark, options.database) if options.database else None,
-        documents=_documents(spark, options.documents) if options.documents else None,
+        documents=_documents(spark, options) if options.documents or options.connector else None,
         tables=_source_tables(options),
+        target=_database(spark, options.target) if options.target else None,
     ).run()
 
 
 def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
     """Keep a table current as files arrive. Without an interval, catch up and stop."""
-    staging, folder = Staging(spark, options.data), options.output
+    staging, folder = _staging(spark, options), options.output
     star = cleansed_star(staging, _settings(options))
     if options.warehouse:
         # Stored dimensions save cleansing the master data again for every batch.
@@ -162,7 +202,11 @@ def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _settings(options: Namespace) -> Settings:
-    return Settings(options.as_of, options.seed)
+    return Settings(options.as_of, options.seed, tuple(options.date_forms))
+
+
+def _staging(spark: SparkSession, options: Namespace) -> Staging:
+    return Staging(spark, options.data, csv_line_breaks=not options.single_line_csv)
 
 
 def _database(spark: SparkSession, path: str) -> JdbcDatabase:
@@ -180,34 +224,51 @@ def _source_tables(options: Namespace) -> dict[str, str]:
     return {"raw_employees": options.employee_table, "raw_students": options.student_table}
 
 
-def _documents(spark: SparkSession, path: str) -> DataFrame:
-    return documents.read_json_export(spark, path, documents.declared_fields(_DEPARTMENTS))
+def _collection(spark: SparkSession, path: str) -> DataFrame:
+    connector = json.loads(Path(path).read_text(encoding="utf-8"))
+    return documents.load_collection(spark, connector["format"], connector.get("options", {}))
+
+
+def _documents(spark: SparkSession, options: Namespace) -> DataFrame:
+    fields = documents.declared_fields(_DEPARTMENTS)
+    if options.connector:
+        return documents.from_collection(_collection(spark, options.connector), fields)
+    return documents.read_json_export(spark, options.documents, fields)
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="starmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: Command, needs: str = "", takes: str = "") -> None:
+    def add(name: str, command: Command, needs: str = "", takes: str = "", one_of: str = "") -> None:
         own = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         own.set_defaults(command=command)
         for argument in needs.split():
             own.add_argument(argument, **_ARGUMENTS[argument]).required = True
         for argument in [*takes.split(), "--show"]:
             own.add_argument(argument, **_ARGUMENTS[argument])
+        if one_of:
+            choice = own.add_mutually_exclusive_group(required=True)
+            for argument in one_of.split():
+                choice.add_argument(argument, **_ARGUMENTS[argument])
 
     tables = "--employee-table --student-table"
-    sources = f"--database --documents {tables}"
-    batches = "--every --files-per-batch"
+    collection = "--documents --connector"
+    cleansing = "--seed --date-forms --single-line-csv"
+    run = f"{cleansing} --database {tables} {collection} --target"
+    stream = f"{cleansing} --warehouse --every --files-per-batch"
     add("list", _list)
     add("query", _query, "name --data", takes="--output")
     add("extract-tables", _extract_tables, "--database --output", takes=tables)
-    add("extract-documents", _extract_documents, "--documents --output", takes="--strict")
-    add("refresh", _refresh, "--data --warehouse --as-of", takes="--seed")
+    add("extract-documents", _extract_documents, "--output", takes="--strict", one_of=collection)
+    add("extract-collection", _extract_collection, "--output", one_of=collection)
+    add("refresh", _refresh, "--data --warehouse --as-of", takes=f"{cleansing} --target")
+    add("append", _append, "--data --output --as-of --number", takes=cleansing)
+    add("compare", _compare, "--warehouse", takes="--old --output")
     add("load", _load, "--warehouse --database", takes="--dimensions-only")
     add("sql", _sql, "statement --warehouse", takes="--output")
-    add("reports", _reports, "--warehouse --output", takes="--groups")
+    add("reports", _reports, "--warehouse --output", takes="--groups --ignore-case")
     add("analyse", _analyse, "analysis --warehouse --output", takes="--seed")
-    add("run", _run, "--data --output --as-of", takes=f"--seed {sources}")
-    add("stream", _stream, "job --data --output --as-of", takes=f"--seed --warehouse {batches}")
+    add("run", _run, "--data --output --as-of", takes=run)
+    add("stream", _stream, "job --data --output --as-of", takes=stream)
     return parser

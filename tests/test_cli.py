@@ -5,6 +5,7 @@ import pytest
 from starmart import cli
 from starmart.catalog import QUERIES
 from starmart.session import small_table
+from starmart.sources.csv_files import read_csv_text
 from starmart.sources.stored import read_published
 from starmart.warehouse.star import published_star
 from tests.helpers import by_key, rows
@@ -53,6 +54,24 @@ def test_a_refreshed_warehouse_serves_every_command_that_reads_it(
     assert rows(database.read("fact_finance")) == rows(star["fact_finance"]) != []
 
 
+def test_a_collection_comes_from_any_spark_connector(spark, run, tmp_path):
+    (tmp_path / "store.json").write_text('{"_id": "a", "department_id": 7, "floors": [1, 2]}')
+    connector = tmp_path / "connector.json"
+    connector.write_text(json.dumps({"format": "json", "options": {"path": f"{tmp_path}/store.json"}}))
+    assert "true" in run(f"extract-documents --connector {connector} --output {tmp_path}")
+    run(f"extract-collection --connector {connector} --output {tmp_path}/all")
+    assert rows(read_csv_text(spark, f"{tmp_path}/all")) == [("7", "[1,2]")]
+
+
+def test_loads_can_be_appended_and_versions_compared(run, stage, tmp_path):
+    data, warehouse = f"--data {stage().folder} --single-line-csv", f"--warehouse {tmp_path}/whole"
+    grown = run(f"append {data} --output {tmp_path}/grown --as-of 2025-12-31 --number 1")
+    assert "quarantine/postings" in grown
+    for year in (2025, 2035):
+        run(f"refresh {data} {warehouse} --as-of {year}-12-31 --date-forms yyyy-MM-dd")
+    assert "restated" in run(f"compare {warehouse}")
+
+
 def test_reports_run_on_a_warehouse_that_another_tool_loaded(spark, run, database, connection):
     students = small_table(spark, [(1, "BA"), (2, "BA")], "STUDENT_ID int, PROGRAM string")
     database.append("dim_student", students)
