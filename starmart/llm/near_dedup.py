@@ -13,6 +13,7 @@ Pairs exist only inside a task. It passes on at most one link per document.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -144,13 +145,15 @@ def _similar_sets(texts: DataFrame, sets: DataFrame, search: Search) -> DataFram
 
     candidates = _regrouped(families, settled, search)
     leaves = _small_nodes(members.select("cell", "id"), candidates, search)
-    meetings = map_groups(
+    invitations = map_groups(
         deal_tiles(leaves, search.leaf_size).join(candidates.drop("core"), "id"),
         TILE,
         ["id"],
         partial(_compare_sketches, min_equal_tokens=search.min_equal_tokens),
-        "id bigint, meeting bigint",
+        "meeting bigint, guests array<bigint>",
     )
+    everyone = F.array_distinct(F.flatten(F.collect_list("guests")))
+    meetings = invitations.groupBy("meeting").agg(F.explode(everyone).alias("id"))
     return settled.toDF("id", "lower").unionByName(_confirm(texts, meetings, search))
 
 
@@ -164,14 +167,15 @@ def _with_pivots(paths: DataFrame) -> DataFrame:
 def _families(members: DataFrame, search: Search) -> DataFrame:
     """Two ``anchors`` per id: the lowest pivot that it meets often, and the one it meets most.
 
-    They only choose who is compared early and beside whom. No link depends on them.
+    Its ``neighbourhood`` is the lowest pivot that it meets at all. These only choose who is
+    compared early and beside whom. No link depends on them.
     """
     votes = members.groupBy("id", "pivot").count()
     often = F.col("count") >= search.trees / 3
     lowest = F.min(F.when(often, F.col("pivot")))
     likeliest = F.min(F.when(often, F.struct(-F.col("count"), "pivot")))["pivot"]
     anchors = F.array(*(F.coalesce(anchor, "id") for anchor in (lowest, likeliest)))
-    return votes.groupBy("id").agg(anchors.alias("anchors"))
+    return votes.groupBy("id").agg(anchors.alias("anchors"), F.min("pivot").alias("neighbourhood"))
 
 
 def _in_blocks(members: DataFrame, search: Search) -> DataFrame:
@@ -179,14 +183,14 @@ def _in_blocks(members: DataFrame, search: Search) -> DataFrame:
 
     Each ``turn`` splits a large family differently, so that its blocks overlap and connect.
     """
-    load = F.col("n_shingles") / _SHINGLES_PER_BLOCK + 1 / search.leaf_size
+    load = F.col("n_shingles") / _SHINGLES_PER_BLOCK + 1 / (2 * search.leaf_size)
     families = members.groupBy("family").agg(
         F.ceil(F.sum(load.cast("decimal(20, 9)"))).cast("bigint").alias("blocks"),
         (F.min("id") < F.max("id")).alias("is_shared"),
     )
     block = F.pmod(F.xxhash64("id", "turn"), "blocks")
-    home = F.when(F.col("is_shared"), F.xxhash64("family", block))
-    return join_lookup(members, families, "family").withColumn("home", home)
+    placed = join_lookup(members, families.where("is_shared"), "family", "left")
+    return placed.withColumn("home", F.when(F.col("is_shared"), F.xxhash64("family", block)))
 
 
 def _regrouped(families: DataFrame, settled: DataFrame, search: Search) -> DataFrame:
@@ -197,7 +201,7 @@ def _regrouped(families: DataFrame, settled: DataFrame, search: Search) -> DataF
     large = settled.groupBy("component_id").count().where(F.col("count") > search.leaf_size / 8)
     cores = join_lookup(settled, large, "component_id", "left")
     is_large = F.col("count").isNotNull()
-    family = F.when(is_large, F.xxhash64("component_id")).otherwise(F.col("anchors")[0])
+    family = F.when(is_large, F.xxhash64("component_id")).otherwise(F.col("neighbourhood"))
     members = materialize(
         families.join(cores, "id", "left").select(
             "id",
@@ -252,8 +256,8 @@ def _sketch_texts(batch: pa.RecordBatch, search: Search) -> Sequence:
     return batch["id"], list(map(len, sets)), list(map(xxh3_128_digest, sets)), sketches
 
 
-def _compare_sketches(tile: pa.RecordBatch, min_equal_tokens: float) -> Iterator[tuple[int, int]]:
-    """Invite both documents of each agreeing pair to the meeting of their two blocks."""
+def _compare_sketches(tile: pa.RecordBatch, min_equal_tokens: float) -> Iterator[tuple]:
+    """The guests of each meeting of two blocks: both documents of every agreeing pair."""
     left, right, is_open = open_pairs(tile)
     tokens = shingles.sketch_matrix(tile["sketch"].to_pylist())
     rows, columns = np.nonzero(is_open)
@@ -262,8 +266,11 @@ def _compare_sketches(tile: pa.RecordBatch, min_equal_tokens: float) -> Iterator
     left, right = left[agree], right[agree]
 
     ids, homes = tile["id"].to_numpy(), tile["home"].to_numpy()
-    meetings = (homes[left] + homes[right]).tolist()
-    return iter({*zip(ids[left].tolist(), meetings), *zip(ids[right].tolist(), meetings)})
+    guests = defaultdict(set)
+    meetings = homes[left] + homes[right]
+    for meeting, *pair in zip(meetings.tolist(), ids[left].tolist(), ids[right].tolist()):
+        guests[meeting].update(pair)
+    return ((meeting, sorted(own)) for meeting, own in guests.items())
 
 
 def _compare_sets(meeting: pa.RecordBatch, search: Search) -> Iterator[tuple[int, int]]:
