@@ -5,16 +5,18 @@ are rounded together: two documents move their fractional words to one or the ot
 keeping both expectations and their sum, until one is whole, and the other meets the next
 (Deville and Tillé, "Unequal probability sampling without replacement through a splitting method",
 1998). The meetings form a tree with small nodes, so a source of any size is spread over all
-tasks. Everything here is a Spark SQL expression.
+tasks. Long documents are rounded first, and what the last of them leaves over passes to the
+short ones, so the final miss is a short document's. Everything here is a Spark SQL expression.
 """
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.draws import fast_uniform
-from starmart.functions.values import first_match
+from starmart.functions.values import clamp, first_match
 from starmart.llm.identity import as_lookup, one_row_per_id
 from starmart.operators.joins import join_lookup
 from starmart.operators.numbering import number_rows
@@ -68,18 +70,20 @@ def plan_mix(
     Sizes are words. The sources share ``budget`` times the corpus by weight; no target exceeds
     ``max_copies`` times its source, and the excess goes to the others. Returns the id, ``size``,
     ``source_size``, ``target`` (the source's), ``taken`` (words, repeats counted), ``source`` and
-    ``copies``. A source misses its target by at most half of its longest document.
+    ``copies``. A source misses its target by at most half of its mean document, or half of its
+    longest one if the others cannot make up for that.
 
     Null is a source like any other. A null or empty text has size 0 and no copies. Rows without
     an id are left out, rows that share one count once, and no rows give no rows.
     """
     if fan_in < 2:
         raise ValueError("a node of the tree must combine at least two documents")
+    words = F.zeroifnull(F.regexp_count(text_col, F.lit(_WORD)))
     sizes = materialize(
         one_row_per_id(docs, id_col, text_col).select(
             F.col(id_col).cast("bigint").alias("id"),
             F.struct(F.col(source_col).alias("source")).alias("key"),
-            F.coalesce(F.regexp_count(text_col, F.lit(_WORD)), F.lit(0)).cast("bigint").alias("size"),
+            words.cast("bigint").alias("size"),
         )
     )
     totals = sizes.groupBy("key").agg(
@@ -95,14 +99,19 @@ def plan_mix(
     level = _words_per_weight(sources, budget * (corpus["words"] or 0), max_copies)
     target = F.least(F.col("weight") * level, F.col("source_size") * float(max_copies))
     quota = F.struct("source", "source_size", "documents", target.alias("target")).alias("quota")
-    rate = F.coalesce(F.try_divide("quota.target", "quota.source_size"), F.lit(0.0))
-    entrants = join_lookup(sizes, sources.select("key", quota), "key").select(
-        "quota", "id", "size", ((rate - F.floor(rate)) * F.col("size")).alias("mass")
+    quotas = sources.select("key", quota)
+
+    rate = F.zeroifnull(F.try_divide("quota.target", "quota.source_size"))
+    is_long = F.col("size") > F.col("quota.source_size") / F.col("quota.documents")
+    round_together = partial(
+        _round_together, most_documents=corpus["most_documents"] or 0, fan_in=fan_in, seed=seed
     )
+    long = round_together(join_lookup(sizes, quotas, "key").where(is_long), rate % 1)
+    remaining = materialize(_fractions_after(quotas, long, rate % 1))
+    short = round_together(join_lookup(sizes, remaining, "key").where(~is_long), F.col("fraction"))
 
-    rounded = _round_together(entrants, corpus["most_documents"] or 0, fan_in, seed)
     copies = F.when(F.col("size") > 0, F.floor(rate) + F.col("extra").cast("int")).otherwise(0)
-    return rounded.select(
+    return long.unionByName(short).select(
         F.col("id").alias(id_col),
         "size",
         "quota.source_size",
@@ -142,12 +151,26 @@ def _words_per_weight(sources: DataFrame, words: float, max_copies: int) -> floa
         level = raised
 
 
-def _round_together(entrants: DataFrame, most_documents: int, fan_in: int, seed: int) -> DataFrame:
-    """Decide for each entrant whether its ``mass``, a part of its size, becomes an extra copy.
+def _fractions_after(quotas: DataFrame, rounded: DataFrame, fraction: Column) -> DataFrame:
+    """Add the ``fraction`` that a source's other documents need to make up for the rounded ones."""
+    done = rounded.groupBy(F.struct("quota.source").alias("key")).agg(
+        F.sum("size").alias("words"), F.sum(F.when(F.col("extra"), F.col("size"))).alias("extra")
+    )
+    owed = fraction * F.col("quota.source_size") - F.zeroifnull("extra")
+    needed = F.zeroifnull(F.try_divide(owed, F.col("quota.source_size") - F.zeroifnull("words")))
+    joined = quotas.join(done, "key", "left")
+    return joined.select("key", "quota", clamp(needed, 0, 1).alias("fraction"))
+
+
+def _round_together(
+    documents: DataFrame, fraction: Column, most_documents: int, fan_in: int, seed: int
+) -> DataFrame:
+    """Decide for each document whether its fraction of a copy becomes an ``extra`` one.
 
     Each level of the tree settles all but one entrant per node. The last one of a source has
     nobody left to meet, and takes the nearer whole number.
     """
+    entrants = documents.select("quota", "id", "size", (fraction * F.col("size")).alias("mass"))
     outcomes, span = [], 1
     while span < most_documents:
         span *= fan_in

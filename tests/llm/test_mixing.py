@@ -1,5 +1,5 @@
 import random
-from collections import defaultdict
+from collections import Counter
 
 import pytest
 
@@ -34,10 +34,16 @@ def test_every_source_comes_within_half_a_document_whatever_the_partitioning(spa
         {"a": 0.4, "b": 0.5, "c": 0.1}
     )
     assert all(abs(taken - target) <= 39 / 2 for _, target, taken in totals)
-    assert all(abs(row.copies - row.target / row.source_size) < 1 for row in plan.collect() if row.size)
+    assert plan.where("size > 0 AND abs(copies - target / source_size) >= 1").isEmpty()
     assert rows(mixing.plan_mix(docs.repartition(5), weights, fan_in=12)) == rows(plan)
 
 
+def test_short_documents_make_up_for_a_very_long_one(spark):
+    docs = sourced(spark, {"a": [1_000] + [4] * 500})
+    plan = mixing.plan_mix(docs, mixing.cycling_weights(1), budget=0.5)
+    assert sum(row.taken for row in plan.collect()) == 1_500
+
+
 def test_short_and_long_documents_have_the_same_chance(spark):
     docs = sourced(spark, {"a": [1, 5, 25] * 2_000})
     plan = mixing.plan_mix(docs, mixing.tempered_weights(0.5), budget=0.3)
@@ -56,5 +62,5 @@ def test_odd_rows_are_sized_once_and_repeated_as_planned(
 
     mixed = mixing.apply_mix(odd_documents, plan)
     assert mixed.dtypes == odd_documents.dtypes
-    copies = defaultdict(int, by_key(mixed.select("doc_id").groupBy("doc_id").count(), "doc_id", "count"))
-    assert {doc_id: copies[doc_id] for doc_id in sizes} == by_key(plan, "doc_id", "copies")
+    copies = Counter(doc_id for (doc_id,) in rows(mixed, "doc_id"))
+    assert copies == Counter(by_key(plan, "doc_id", "copies"))
