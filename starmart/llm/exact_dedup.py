@@ -24,6 +24,9 @@ from starmart.session import configured
 # A safe prime of 61 bits, so the powers of 256 do not repeat within any text.
 MODULUS = 1_876_543_210_987_655_339
 
+# This byte goes in front of every text, since leading zeros would count for nothing.
+_START = b"\x01"
+
 # So many members share one copy of their leader's chunk, which bounds a comparison's buffer.
 _MEMBERS_PER_LANE = 128
 
@@ -123,7 +126,7 @@ def _fingerprints(scanned: DataFrame, modulus: int) -> DataFrame:
 
     in_order = F.array_sort(F.collect_list(F.struct("place", "hash", "shift")))
     combined = hashed.groupBy("id", "length").agg(
-        F.aggregate(in_order, F.lit(0).cast("bigint"), append).alias("fingerprint")
+        F.aggregate(in_order, F.lit(_START[0]).cast("bigint"), append).alias("fingerprint")
     )
     whole = scanned.where(F.col("fingerprint").isNotNull()).select(combined.columns)
     return whole.unionByName(materialize(combined))
@@ -184,7 +187,7 @@ def _chunks(content: bytes, size: int) -> list[bytes]:
 
 def _hash_or_cut(batch: pa.RecordBatch, chunk_bytes: int, modulus: int) -> Sequence:
     results = [
-        (_polynomial(content, modulus), None)
+        (_polynomial(_START + content, modulus), None)
         if len(content) < chunk_bytes
         else (None, _chunks(content, chunk_bytes))
         for content in utf8(batch["content"])
