@@ -1,6 +1,7 @@
 """A page as a tree of its visible block elements, less what its markup declares as furniture."""
 
 import re
+from collections.abc import Container
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -68,11 +69,14 @@ def parse_page(html: str | None) -> Element:
     builder = _TreeBuilder()
     builder.feed(html or "")
     builder.close()
-    return _freeze(builder.root, builder.prose_chars) or Element("body", ("body", ()), (), False)
+    root = builder.root
+    return _freeze(root, root.chars - root.link_chars) or Element("body", ("body", ()), (), False)
 
 
 @dataclass(slots=True)
 class _Node:
+    """An element while it is read. Its counts leave out the furniture below it."""
+
     tag: str
     kind: str = ""
     label: str = ""
@@ -86,9 +90,11 @@ class _Node:
 
 
 class _TreeBuilder(HTMLParser):
+    """Keeps block elements and hidden ones open. Inline markup only passes its text on."""
+
     def __init__(self) -> None:
         super().__init__()
-        self.root, self.prose_chars = _Node("", "body", "body", holds_title=True), 0
+        self.root = _Node("", "body", "body", holds_title=True)
         self._open, self._text = [self.root], []
         self._link_depth: int | None = None
 
@@ -127,9 +133,7 @@ class _TreeBuilder(HTMLParser):
             self._text.append(data)
             size = len(data.strip())
             node.chars += size
-            if self._link_depth is None:
-                self.prose_chars += size
-            else:
+            if self._link_depth is not None:
                 node.link_chars += size
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
@@ -164,7 +168,8 @@ class _TreeBuilder(HTMLParser):
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
 
-    def _close(self, tags, shields) -> bool:
+    def _close(self, tags: Container[str], shields: Container[str]) -> bool:
+        """Close the innermost open one of the tags, unless a shield comes first."""
         for depth in range(len(self._open) - 1, 0, -1):
             if self._open[depth].tag in tags:
                 self._close_from(depth)
