@@ -6,12 +6,15 @@ and empty tables as its operator does, and passes any further columns through.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.llm.exact_dedup import drop_exact_duplicates
 from starmart.llm.language_id import drop_unidentified, fit_language_model
 from starmart.llm.mixing import apply_mix, plan_mix
 from starmart.llm.near_dedup import Search, drop_near_duplicates
-from starmart.llm.queries import SOURCE_WEIGHTS, packing_manifest, read_table
+from starmart.llm.packing import pack_documents
+from starmart.llm.queries import SOURCE_WEIGHTS, TOKENIZER_FILE, read_table
+from starmart.llm.tokenizing import read_tokenizer
 from starmart.scratch import keeps_only_result, materialize
 
 
@@ -36,8 +39,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of every row in a sequence of at most 1,024."""
-    return packing_manifest(docs)
+    """Every piece of every row, with its token ids and its place in a sequence of 1,024."""
+    pieces = pack_documents(docs, read_tokenizer(TOKENIZER_FILE), window=1024)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
