@@ -73,7 +73,9 @@ def identify_languages(
     return guesses.select(F.col("id").alias(id_col), "guess.*")
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageModel, *, text_col: str = "text") -> DataFrame:
+def drop_unidentified(
+    docs: DataFrame, model: LanguageModel, *, text_col: str = "text"
+) -> DataFrame:
     """The rows that ``identify_languages`` does not reject, with all their columns."""
     return docs.where(~_guess(docs, model, text_col)["rejected"])
 

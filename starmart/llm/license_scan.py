@@ -10,7 +10,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import compress, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -170,7 +170,7 @@ def _scan_batch(batch: pa.RecordBatch, index: Broadcast, min_coverage: float) ->
                 shifts[number][hit - own.start - place] += 1
         found = _best_passages(hashes[own].tolist(), index.value.patterns, shifts, min_coverage)
 
-        starts, ends = (edges[own] - words.text_starts[text] for edges in (words.starts, words.ends))
+        starts, ends = np.stack([words.starts[own], words.ends[own]]) - words.text_starts[text]
         spans = [(int(starts[passage.first]), int(ends[passage.last - 1])) for _, passage in found]
         chars = code_point_offsets(texts[text], (edge for span in spans for edge in span))
         for (pattern, passage), (start, end) in zip(found, spans):
@@ -207,7 +207,7 @@ def _passages(
     """Align at each proposed shift, those with most hits first, and use no word twice."""
     size = len(pattern.words)
     band = min(max(size // 4, _MIN_BAND), _MAX_BAND)
-    required = [word for word, is_required in zip(pattern.words, pattern.is_required) if is_required]
+    required = list(compress(pattern.words, pattern.is_required))
     unused: list[int | None] = list(words)
     for shift, _ in shifts.most_common():
         while set(unused[max(shift - band, 0) : shift + size + band]).issuperset(required):

@@ -26,12 +26,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(join_path(data_dir, f"{name}.parquet"))
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """Where each piece lies in sequences of 1,024 ids, with a checksum in place of its ids."""
-    pieces = pack_documents(docs, read_tokenizer(TOKENIZER_FILE), window=1024, payload=F.crc32)
-    return pieces.withColumnRenamed("ids", "ids_crc32")
-
-
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken of each document when the sources weigh 1, 2 and 3 in turn."""
     return plan_mix(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS, max_copies=3)
@@ -90,5 +84,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pieces of all documents, packed into sequences of 1,024 token ids."""
-    return packing_manifest(read_table(spark, data_dir, "documents"))
+    """Where each piece of a document lies in sequences of 1,024 ids, with a checksum of its own."""
+    docs = read_table(spark, data_dir, "documents")
+    pieces = pack_documents(docs, read_tokenizer(TOKENIZER_FILE), window=1024, payload=F.crc32)
+    return pieces.withColumnRenamed("ids", "ids_crc32")

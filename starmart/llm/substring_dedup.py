@@ -32,7 +32,8 @@ _GEAR = scramble(np.arange(256, dtype=np.uint64)).astype(np.uint16)
 _WARM_UP_WORDS = 9
 
 _CHUNK = "id bigint, start int, size int, digest bigint, digest_end int, is_repeat boolean"
-_CLEANED = "id bigint, text string, removed_chars bigint, removed array<struct<start: int, end: int>>"
+_CLEANED = """id bigint, text string, removed_chars bigint,
+    removed array<struct<start: int, end: int>>"""
 
 
 def remove_repeated_passages(

@@ -159,7 +159,8 @@ def _split_cells(vectors: DataFrame, members: DataFrame, index: Index) -> DataFr
 
 
 def _best_places(staying: DataFrame, moved: DataFrame, probes: int) -> DataFrame:
-    best = F.slice(F.sort_array(F.collect_list(F.struct("score", "cell", "limit")), False), 1, probes)
+    offers = F.collect_list(F.struct("score", "cell", "limit"))
+    best = F.slice(F.sort_array(offers, asc=False), 1, probes)
     return (
         staying.unionByName(moved)
         .groupBy("id")

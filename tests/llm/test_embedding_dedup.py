@@ -26,7 +26,7 @@ def at_cosine(points: np.ndarray, cosine: float, random: np.random.Generator) ->
 def deduplicate(spark, points: np.ndarray, index: Index) -> tuple[np.ndarray, np.ndarray]:
     """The operator's rows, and the matrix of true links."""
     points = points.astype(np.float32)
-    table = small_table(spark, [(n, point, 0) for n, point in enumerate(points.tolist())], EMBEDDINGS)
+    table = small_table(spark, [(*row, 0) for row in enumerate(points.tolist())], EMBEDDINGS)
     exact = unit(points.astype(np.float64))
     is_linked = (exact @ exact.T >= index.threshold) & ~np.eye(len(points), dtype=bool)
     return np.array(rows(embedding_duplicates(table, index))), is_linked
@@ -53,7 +53,8 @@ def test_links_just_above_the_threshold_are_recalled_and_none_is_invented(spark)
 def test_a_group_of_a_third_of_the_vectors_is_counted_exactly(spark):
     random = np.random.default_rng(3)
     centre = unit(random.normal(size=(1, 32)))
-    shells = [at_cosine(centre.repeat(n, 0), c, random) for n, c in ((200, 1), (300, 0.99), (90, 0.95))]
+    sizes = {1: 200, 0.99: 300, 0.95: 90}
+    shells = [at_cosine(centre.repeat(size, 0), cosine, random) for cosine, size in sizes.items()]
     points = random.permutation(np.vstack([*shells, random.normal(size=(1_000, 32))]))
     found, is_linked = deduplicate(spark, points * 1e-3, Index(cell_size=64))
     assert (found[:, 1] == is_linked.sum(axis=1)).all()

@@ -39,4 +39,5 @@ def test_odd_rows_leave_one_row_per_group_with_all_its_columns(odd_documents, od
     assert rows(exact_duplicates(odd_documents)) == expected
     kept = drop_exact_duplicates(odd_documents)
     assert kept.dtypes == odd_documents.dtypes
-    assert rows(kept, "doc_id", "text") == [(own, odd_texts[own]) for own, *_, stays in expected if stays]
+    staying = [(doc_id, odd_texts[doc_id]) for doc_id, *_, stays in expected if stays]
+    assert rows(kept, "doc_id", "text") == staying

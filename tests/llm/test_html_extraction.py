@@ -27,7 +27,8 @@ LAYOUTS = {
     "nameless boxes": """<div><div>Welcome to the site</div><div>{menu}</div></div>
         <div><h1>{title}</h1>{body}<div>Tell a friend</div></div><div><p>{small_print}</p></div>""",
     "title apart": """<div class="x1 has-sidebar"><div class="a"><h1>{title}</h1></div>
-        <div class="b">{body}<p>Sign up for our letters.</p></div><div class="c">{other}</div></div>""",
+        <div class="b">{body}<p>Sign up for our letters.</p></div>
+        <div class="c">{other}</div></div>""",
     "table in a form": """<form><table><tr><td>{menu}<td><h1>{title}</h1>{body}
         <tr><td>Made with care</table></form>""",
 }
@@ -92,7 +93,7 @@ def test_a_single_page_is_read_by_its_markup(markup, text):
         st.lists(
             st.sampled_from(
                 """<p> </p> <div> </div> <article> </article> <main> <h1> </h2> <li> <td> <nav> <br>
-                <script> </script> <button> <!-- --> <![ <? &#99999999999; &am < word other""".split()
+                <script> </script> <button> <!-- --> <![ <? &#99999999999; &am < word""".split()
             )
         ).map("".join),
         min_size=1,
@@ -120,9 +121,11 @@ def test_a_large_host_is_read_in_cohorts_beside_odd_rows(spark):
     hosts = ("http://Site.example", "https://www.site.example:8080")
     pages = [(n, f"{hosts[n % 2]}/{n}", page) for n, (page, _) in enumerate(made)]
     long = prose(draw, 100_000)
-    odd = [(-1, None, "<p>x"), (-2, "", None), (-3, "?", ""), (None, "a", long), *[(-4, "b", "y")] * 99]
+    odd = [(-1, None, "<p>x"), (-2, "", None), (-3, "?", ""), (None, "a", long)]
+    odd += [(-4, "b", "y")] * 99
     table = small_table(spark, pages + odd, "page_id bigint, url string, html string")
     found = extract_articles(with_clashing_columns(table), cohort_pages=20).cache()
-    assert by_key(found.where("page_id >= 0"), "page_id", "text") == dict(enumerate(dict(made).values()))
+    on_host = by_key(found.where("page_id >= 0"), "page_id", "text")
+    assert on_host == {number: article for number, (_, article) in enumerate(made)}
     expected = [(None, long), *[(-4, "y")] * 99, (-3, ""), (-2, ""), (-1, "x")]
     assert rows(found.where("(page_id >= 0) IS NOT TRUE"), "page_id", "text") == expected

@@ -22,7 +22,8 @@ def model(spark):
 
 def test_held_out_documents_are_right_and_their_labels_unused(spark, larger_sample_dir, tmp_path):
     docs = queries.read_table(spark, larger_sample_dir, "documents")
-    truth, found = by_key(docs, "doc_id", "lang"), rows(queries.document_languages(spark, larger_sample_dir))
+    truth = by_key(docs, "doc_id", "lang")
+    found = rows(queries.document_languages(spark, larger_sample_dir))
     assert all(held == (zlib.crc32(str(own).encode()) % 5 == 0) for own, held, *_ in found)
     assert fmean(guess == truth[own] for own, held, guess, *_ in found if held) >= 0.98
     assert all(0 < score <= 1 for *_, score, _ in found)
@@ -48,7 +49,8 @@ def test_scores_of_single_words_are_calibrated(spark, larger_sample_dir):
 
 def test_the_whole_text_counts_and_unknown_scripts_are_rejected(model):
     draw = random.Random(2)
-    texts = [f"{prose(draw, 3_000)} {prose(draw, 90_000, 'south')}", "漢字だけの文章です", "12 + 3", ""]
+    late_majority = f"{prose(draw, 3_000)} {prose(draw, 90_000, 'south')}"
+    texts = [late_majority, "漢字だけの文章です", "12 + 3", ""]
     guesses, scores, rejected = model.predict([text.encode() for text in texts])
     assert (guesses[0], guesses[2:], scores[2:].tolist()) == ("south", ["und"] * 2, [0, 0])
     assert guesses[1] in SYLLABLES

@@ -16,7 +16,8 @@ def wording(template: Template) -> str:
 
 
 def scan(spark, texts: list[str]) -> list[list]:
-    return [matches for _, matches in sorted(scan_licenses(documents(spark, texts))["doc_id", "matches"].collect())]
+    found = by_key(scan_licenses(documents(spark, texts)), "doc_id", "matches")
+    return [found[number] for number in range(len(texts))]
 
 
 def test_every_window_holds_a_fingerprint():

@@ -21,7 +21,7 @@ def shingle_set(text: str | None, length: int) -> set[tuple]:
 def brute_force(texts: dict[int, str | None], length: int) -> list[tuple]:
     sets = {doc_id: shingle_set(text, length) for doc_id, text in texts.items()}
     pairs = combinations([doc_id for doc_id in sets if sets[doc_id]], 2)
-    links = [(a, b) for a, b in pairs if 9 * len(sets[a] & sets[b]) >= 4 * (len(sets[a]) + len(sets[b]))]
+    links = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
     roots = components(sets, links)
     return sorted((own, len(sets[own]), root, own == root) for own, root in roots.items())
 
