@@ -15,7 +15,7 @@ from starmart.operators.constraints import require_none
 from starmart.operators.tables import row_counts
 from starmart.plans import extract
 from starmart.plans.analyses import ANALYSES
-from starmart.plans.database_load import load_database, refresh_database
+from starmart.plans.database_load import load_database, load_published, refresh_database
 from starmart.plans.end_to_end import EndToEndRun
 from starmart.plans.growing import GrowingWarehouse
 from starmart.plans.refresh import refresh_warehouse
@@ -108,7 +108,8 @@ def _extract_collection(spark: SparkSession, options: Namespace) -> DataFrame:
         lines = documents.as_json_lines(_collection(spark, options.connector))
     else:
         lines = documents.read_json_lines(spark, options.documents)
-    return small_table(spark, zip(extract.extract_collection(lines, options.output)), "field string")
+    fields = extract.extract_collection(lines, options.output)
+    return small_table(spark, zip(fields), "field string")
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -139,9 +140,11 @@ def _compare(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load the published warehouse into a SQL database, replacing its tables."""
-    star = _star(spark, options.warehouse)
+    target = _database(spark, options.database)
+    if not options.dimensions_only and not options.warehouse.endswith(".json"):
+        return load_published(spark, options.warehouse, target)
     tables = DIMENSIONS if options.dimensions_only else WAREHOUSE
-    return load_database(spark, star, _database(spark, options.database), tables)
+    return load_database(spark, _star(spark, options.warehouse), target, tables)
 
 
 def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -240,7 +243,9 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="starmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: Command, needs: str = "", takes: str = "", one_of: str = "") -> None:
+    def add(
+        name: str, command: Command, needs: str = "", takes: str = "", one_of: str = ""
+    ) -> None:
         own = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         own.set_defaults(command=command)
         for argument in needs.split():

@@ -127,7 +127,7 @@ class IsolationForest:
 
 
 def _high_percentile(points: DataFrame, name: str) -> float:
-    """At most a thousandth below the exact one, from a bounded table that row order cannot change."""
+    """At most a thousandth below the exact one, and the same in any row order."""
     value = F.col(name).cast("double")
     classes = points.groupBy(F.signum(value), F.floor(F.ln(F.abs(value)) * _CLASSES_PER_LOG))
     lowest = classes.agg(F.min(value).alias("value"), F.sum("count").alias("count"))

@@ -62,7 +62,8 @@ def unseen(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     if span["low"] is None:
         return batch
     nearby = stored.select(key).where(_in_touched_ranges(keys, span["low"], span["high"]))
-    known, found = store_measured(materialize, nearby.join(keys, key, "left_semi"), keys=F.count("*"))
+    hits = nearby.join(keys, key, "left_semi")
+    known, found = store_measured(materialize, hits, keys=F.count("*"))
     return join_lookup(batch, known, key, "left_anti") if found["keys"] else batch
 
 
@@ -70,7 +71,8 @@ def _in_touched_ranges(keys: DataFrame, low: int, high: int) -> Column:
     """A condition that Parquet can test: the span of the keys, less the widest gaps in it."""
     key = F.col(keys.columns[0])
     stretch = F.floor((key.cast("double") - float(low)) * (_KEY_STRETCHES / (high - low + 1)))
-    occupied = sorted(row[1:] for row in keys.groupBy(stretch).agg(F.min(key), F.max(key)).collect())
+    extents = keys.groupBy(stretch).agg(F.min(key), F.max(key))
+    occupied = sorted(row[1:] for row in extents.collect())
     gaps = [(before[1], after[0]) for before, after in pairwise(occupied)]
     widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_KEY_RANGES - 1]
     edges = sorted([low, high, *(edge for gap in widest for edge in gap)])

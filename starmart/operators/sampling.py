@@ -72,7 +72,8 @@ class Candidates:
     def _resolve(self, picks: DataFrame) -> DataFrame:
         """Replace the number in ``_candidate`` by the candidate that has it."""
         if self._few is None:
-            chosen = join_lookup(picks, self._numbered, "_candidate", "inner" if self.size else "left")
+            how = "inner" if self.size else "left"
+            chosen = join_lookup(picks, self._numbered, "_candidate", how)
         else:
             place = (F.col("_candidate") - 1).cast("int")
             chosen = picks.withColumn(self.column, F.get(integer_array(self._few), place))

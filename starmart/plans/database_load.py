@@ -61,7 +61,8 @@ def load_published(spark: SparkSession, warehouse: str, target: Target) -> DataF
     built = published_star(spark, warehouse)
     _replace_tables(spark, built, target, WAREHOUSE)
     read_back = {name: target.read(name) for name in WAREHOUSE}
-    wanted, found = run_together(spark, [control_totals(side).collect for side in (built, read_back)])
+    readings = [control_totals(side).collect for side in (built, read_back)]
+    wanted, found = run_together(spark, readings)
     if differences := set(found) - set(wanted):
         raise constraints.ConstraintError(f"the target differs from the warehouse: {differences}")
     figures = {name: totals for name, *totals in found}

@@ -1,4 +1,4 @@
-"""A warehouse that is kept current load by load, even where master data arrives after its events."""
+"""A warehouse that is kept current load by load, also where master data arrives late."""
 
 from collections.abc import Mapping
 from datetime import UTC, datetime

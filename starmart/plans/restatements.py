@@ -38,8 +38,10 @@ def as_of_restatements(
 
 
 def _changes(old: Star, new: Star, name: str) -> DataFrame:
+    event_id, measure = FEEDS[SOURCE_OF[name]].key, CONTROL_MEASURES[name]
+
     def side(version: Star, label: str) -> DataFrame:
-        facts = version[name].select(FEEDS[SOURCE_OF[name]].key, CONTROL_MEASURES[name], F.lit(True))
+        facts = version[name].select(event_id, measure, F.lit(True))
         return facts.toDF("event_id", f"{label}_value", f"in_{label}")
 
     change = first_match(

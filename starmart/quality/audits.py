@@ -141,7 +141,8 @@ def date_readings(staging: Staging, forms: Sequence[str]) -> DataFrame:
             .select("src_seq", first_match(cases, "missing").alias("status"), "form", "date")
         )
 
-    return stack_labelled({name: readings(name, F.col(text)) for name, text in _DATE_COLUMNS.items()})
+    found = {table: readings(table, F.col(column)) for table, column in _DATE_COLUMNS.items()}
+    return stack_labelled(found)
 
 
 def text_profile(tables: Mapping[str, DataFrame]) -> DataFrame:

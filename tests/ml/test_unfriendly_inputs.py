@@ -11,7 +11,7 @@ from tests.helpers import by_key, rows
 from tests.ml.test_early_warning import MIDNIGHT, area_under_roc
 
 GRADES_AND_ATTENDANCE = {
-    "few fail": lambda n, draw: (draw.uniform(0, 49.9) if n % 25 == 0 else draw.uniform(50, 100), 100),
+    "few fail": lambda n, draw: (draw.uniform(50, 100) if n % 25 else draw.uniform(0, 49.9), 100),
     "six grades": lambda n, _: (45 + n % 6 * 10, 100),
     "attendance mirrors the grade": lambda n, draw: (n / 50, n / 50 + draw.gauss(0, 1)),
 }
@@ -67,11 +67,11 @@ def test_an_extreme_amount_that_no_tree_drew_is_flagged(spark, stage, case):
         for number, amount in enumerate(amounts)
     ]
     arriving = [
-        {"record_id": -amount, "date_key": 20250314, "transaction_type": "Expense", "amount": amount}
+        payments[0] | {"record_id": -amount, "date_key": 20250314, "amount": amount}
         for amount in (10**7, max(amounts[1:]))
     ]
     folder = stage(finance_records=payments + arriving).folder
-    assert by_key(queries.finance_anomaly_detection(spark, folder), "record_id", "amount")[1] == 10**7
+    assert (1,) in rows(queries.finance_anomaly_detection(spark, folder), "record_id")
     assert by_key(queries.finance_anomaly_scores(spark, folder), "record_id", "anomaly")[1] == -1
     summary = queries.finance_anomaly_summary(spark, folder).first()
     assert summary.max_anomaly_amount == 10**7 and summary.anomaly_percent <= 5.5

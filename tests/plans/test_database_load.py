@@ -53,7 +53,7 @@ def test_control_totals_are_read_from_the_target_and_must_match(
     spark, stage, database, tmp_path, monkeypatch
 ):
     loaded = refresh_database(stage(), str(tmp_path), database)
-    totals = {"dim_department": 1500, "fact_academics": 70, "fact_hr_metrics": 3, "fact_finance": 100}
+    totals = dict(dim_department=1500, fact_academics=70, fact_hr_metrics=3, fact_finance=100)
     assert by_key(loaded, "table_name", "control_total") == dict.fromkeys(WAREHOUSE) | totals
 
     monkeypatch.setattr(JdbcDatabase, "append", lambda *_: None)

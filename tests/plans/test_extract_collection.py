@@ -18,8 +18,10 @@ def filled_cells(spark, path) -> list[dict]:
 
 
 def test_every_field_of_any_document_gets_a_column(spark, tmp_path):
-    odd = {"n": "2", "a": ' say "hi",\r\n ', "A": "[x]", "a.b": "\\", "": "é", 'two\n"`lines ': " "}
-    first = '{"_id": 9, "n": 1, "a": 1, "a": {"b": [true, null]}, "c": null, "d": 0.1234567890123456789}'
+    odd = {"n": "2", "a": ' say "hi",\r\n ', "A": "[x]", "a.b": "\\"}
+    odd |= {"": "é", 'two\n"`lines ': " "}
+    first = '{"_id": 9, "n": 1, "a": 1, "a": {"b": [true, null]}, "c": null, '
+    first += '"d": 0.1234567890123456789}'
     assert extract(spark, tmp_path / "out", first, json.dumps(odd)) == sorted({*odd, "c", "d"})
     nested = {"n": "1", "a": '{"b":[true,null]}', "d": "0.1234567890123456789"}
     assert filled_cells(spark, tmp_path / "out") == [nested, odd]

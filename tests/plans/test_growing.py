@@ -22,7 +22,8 @@ def test_an_event_waits_for_its_vendor_and_is_stored_once_despite_stops_and_repe
     warehouse = GrowingWarehouse(spark, str(tmp_path))
     warehouse.apply(first, 1)
     waiting = "posting_id", "base_amount", "arrived_load", "reason"
-    assert rows(warehouse.quarantine("postings"), *waiting) == [(n, 100, 1, "vendor") for n in (1, 3)]
+    refused = [(1, 100, 1, "vendor"), (3, 100, 1, "vendor")]
+    assert rows(warehouse.quarantine("postings"), *waiting) == refused
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(SnapshotTable, "replace", stop)
         warehouse.apply(second, 2)
@@ -31,5 +32,5 @@ def test_an_event_waits_for_its_vendor_and_is_stored_once_despite_stops_and_repe
 
     stored = "event_id", "arrived_load", "stored_load", "record_id"
     assert rows(warehouse.stored_events(), *stored) == [(1, 1, 2, 2), (2, 1, 1, 1), (4, 2, 2, 3)]
-    assert rows(warehouse.quarantine("postings"), *waiting) == [(3, 100, 1, "vendor")]
+    assert rows(warehouse.quarantine("postings"), *waiting) == refused[1:]
     assert rows(warehouse.star()["dim_vendor"], "vendor_name") == [(None,), ("Acme Llc",)]

@@ -56,8 +56,8 @@ def test_a_refreshed_warehouse_serves_every_command_that_reads_it(
 
 def test_a_collection_comes_from_any_spark_connector(spark, run, tmp_path):
     (tmp_path / "store.json").write_text('{"_id": "a", "department_id": 7, "floors": [1, 2]}')
-    connector = tmp_path / "connector.json"
-    connector.write_text(json.dumps({"format": "json", "options": {"path": f"{tmp_path}/store.json"}}))
+    connector, options = tmp_path / "connector.json", {"path": f"{tmp_path}/store.json"}
+    connector.write_text(json.dumps({"format": "json", "options": options}))
     assert "true" in run(f"extract-documents --connector {connector} --output {tmp_path}")
     run(f"extract-collection --connector {connector} --output {tmp_path}/all")
     assert rows(read_csv_text(spark, f"{tmp_path}/all")) == [("7", "[1,2]")]

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starmart.catalog import QUERIES
 from starmart.crosscheck import check_sql, checked_queries
@@ -20,12 +21,26 @@ SPLITTING_HOT_GROUPS = [
 ]
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan of every table that is written during the test, intermediate ones included."""
+    plans, begin = [], DataFrameWriter.__init__
+
+    def record(writer: DataFrameWriter, table) -> None:
+        plans.append(plan(table))
+        begin(writer, table)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return plans
+
+
 @pytest.mark.parametrize("inputs", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_matches_its_sql(spark, request, name, inputs):
     data_dir = request.getfixturevalue(inputs)
+    written = request.getfixturevalue("written_plans") if inputs == "sample_dir" else []
     result = QUERIES[name](spark, data_dir)
-    steps = plan(result)
+    steps = "".join([*written, plan(result)])
     for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
         assert slow_step not in steps
     assert_matches_sql(result, check_sql(name), data_dir)
