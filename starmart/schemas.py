@@ -313,6 +313,8 @@ SOURCE_OF = {
 # The columns without which every row of an input would be dropped or refused.
 REQUIRED_COLUMNS = {
     **{name: (table.key,) for name, table in INPUTS.items()},
-    **{SOURCE_OF[name]: (fact.columns[0], *fact.parents) for name, fact in FACTS.items()},
     "raw_students": ("student_id", "birth_date"),
+    "enrolments": ("enrolment_id", "date_key", "student_id", "course_id", "employee_id"),
+    "staff_reviews": ("review_id", "date_key", "employee_id"),
+    "postings": ("posting_id", "date_key", "account_id", "department_id", "vendor_id"),
 }
