@@ -18,7 +18,7 @@ from starmart.warehouse.star import Star
 
 FEATURES = ("attendance_percent", "prior_avg_grade")
 
-_POINTS_PER_TASK = 50_000
+_POINTS_PER_TASK = 5_000
 
 
 @keeps_only_result
