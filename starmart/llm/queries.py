@@ -50,7 +50,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document less the long passages that stand earlier in the corpus."""
+    """Each document less the long passages that an earlier document has too."""
     return remove_repeated_passages(read_table(spark, data_dir, "documents"))
 
 

@@ -31,9 +31,13 @@ _GEAR = scramble(np.arange(256, dtype=np.uint64)).astype(np.uint16)
 # So many words of one letter, with their spaces, outlast that memory.
 _WARM_UP_WORDS = 9
 
-_CHUNK = "id bigint, start int, size int, digest bigint, digest_end int, is_repeat boolean"
+# What a batch knows of a chunk: that it stands there only once, first of several documents, after
+# another document's, or after one of its own document.
+_ALONE, _FIRST, _LATER, _INNER = range(4)
+
+_CHUNK = "id bigint, start int, size int, digest bigint, digest_end int, role tinyint"
 _CLEANED = """id bigint, text string, removed_chars bigint,
-    removed array<struct<start: int, end: int>>"""
+    removed array<struct<start: int, end: int>>, has_duplicate boolean"""
 
 
 def remove_repeated_passages(
@@ -41,15 +45,19 @@ def remove_repeated_passages(
     *,
     sure_words: int = 50,
     min_words: int = 23,
+    within_documents: bool = False,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Per document: its id, the ``text`` that is left, ``removed_chars`` and ``removed``.
+    """Per document: its id, what is left of its ``text``, and what was found in it.
+
+    A passage stays in the document with the smallest id, and goes from all others. With
+    ``within_documents``, what a document repeats of itself goes too. Every passage of
+    ``sure_words`` words is found, and nothing shorter than ``min_words`` is touched. Where a
+    passage begins or ends inside a line, a few of its outer words may stay.
 
-    A passage stays where it first stands, by id and then position, and goes everywhere else.
-    Every passage of ``sure_words`` words is found, and nothing shorter than ``min_words`` is
-    touched. Where a passage begins or ends inside a line, a few of its outer words may stay.
-    ``removed`` lists the cuts as ``start`` and ``end`` in code points of the original text.
+    ``removed`` lists the cuts as ``start`` and ``end`` in code points of the original text, and
+    ``removed_chars`` adds them up. ``has_duplicate`` also marks the document in which one stays.
 
     Null stays null. Rows without an id are left out, rows that share one count once, and no rows
     give no rows.
@@ -64,14 +72,22 @@ def remove_repeated_passages(
         texts, "text", partial(_digest_chunks, window=window, min_words=min_words), _CHUNK
     )
     same_digest = Window.partitionBy("digest", "digest_end").orderBy("id", "start")
+    is_later = (F.col("role") == _LATER) | F.lag("id").over(same_digest).isNotNull()
+    is_first = (F.col("role") == _FIRST) | F.lead("id").over(same_digest).isNotNull()
+    span, is_inner = F.array("start", "size"), F.col("role") == _INNER
     repeats = materialize(
-        chunks.withColumn("place", F.row_number().over(same_digest))
-        .where(F.col("is_repeat") | (F.col("place") > 1))
+        chunks.withColumns({"is_later": is_later, "is_shared": is_later | is_first})
+        .where(F.col("is_shared") | is_inner)
         .groupBy("id")
-        .agg(F.array_sort(F.collect_list(F.array("start", "size"))).alias("repeats"))
+        .agg(
+            F.collect_list(F.when(F.col("is_later"), span)).alias("later"),
+            F.collect_list(F.when(is_inner, span)).alias("inner"),
+            F.bool_or("is_shared").alias("is_shared"),
+        )
     )
     marked = texts.join(as_lookup(repeats), "id", "left")
-    return map_slices(marked, "text", _cut_repeats, _CLEANED).withColumnRenamed("id", id_col)
+    cut = partial(_cut_repeats, within_documents=within_documents)
+    return map_slices(marked, "text", cut, _CLEANED).withColumnRenamed("id", id_col)
 
 
 def gear_hashes(data: bytes) -> np.ndarray:
@@ -126,21 +142,34 @@ def _digest_chunks(batch: pa.RecordBatch, window: int, min_words: int) -> Sequen
 
     ids, offsets = batch["id"].to_numpy()[text], starts - words.text_starts[text]
     order = np.lexsort((offsets, ids, digests[:, 0]))
-    is_repeat = np.zeros(len(order), bool)
-    is_repeat[order[1:]] = (digests[order[1:]] == digests[order[:-1]]).all(axis=1)
-    digest = np.where(is_repeat, ids, digests[:, 0])
+    ids, offsets, sizes, digests = (part[order] for part in (ids, offsets, ends - starts, digests))
+
+    is_repeat, is_new_document = np.zeros((2, len(order)), bool)
+    is_repeat[1:], is_new_document[1:] = (digests[1:] == digests[:-1]).all(1), ids[1:] != ids[:-1]
+    roles = np.where(is_repeat, np.where(is_new_document, _LATER, _INNER), _ALONE)
+    roles[np.flatnonzero(~is_repeat)[np.cumsum(~is_repeat)[roles == _LATER] - 1]] = _FIRST
+    own_key = scramble(ids.view(np.uint64)).view(np.int64) ^ sizes
+    digest = np.where(is_repeat, own_key, digests[:, 0])
     digest_end = np.where(is_repeat, offsets, digests[:, 1]).astype(np.int32)
-    return ids, offsets, ends - starts, digest, digest_end, is_repeat
-
-
-def _cut_repeats(batch: pa.RecordBatch) -> Sequence:
-    texts = batch["text"].cast(pa.large_binary()).to_pylist()
-    results = map(_without, texts, batch["repeats"].to_pylist())
+    return ids, offsets, sizes, digest, digest_end, roles
+
+
+def _cut_repeats(batch: pa.RecordBatch, within_documents: bool) -> Sequence:
+    texts, results = batch["text"].cast(pa.large_binary()).to_pylist(), []
+    for text, later, inner in zip(texts, batch["later"].to_pylist(), batch["inner"].to_pylist()):
+        foreign = {text[start : start + size] for start, size in later} if inner else ()
+        again = [
+            [start, size]
+            for start, size in inner or ()
+            if within_documents or text[start : start + size] in foreign
+        ]
+        results.append(_without(text, sorted((later or []) + again)))
     rests, removed_chars, removed = zip(*results)
-    return batch["id"], pa.array(rests, pa.binary()).view(pa.string()), removed_chars, removed
+    rests = pa.array(rests, pa.binary()).view(pa.string())
+    return batch["id"], rests, removed_chars, removed, batch["is_shared"].fill_null(False)
 
 
-def _without(text: bytes | None, repeats: list[list[int]] | None) -> tuple:
+def _without(text: bytes | None, repeats: list[list[int]]) -> tuple:
     if not repeats:
         return text, 0, []
     edges = [edge for span in _merged(text, repeats) for edge in span]

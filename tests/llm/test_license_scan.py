@@ -1,3 +1,5 @@
+"""The documents here are made up, and some notices in them are deliberately altered."""
+
 import random
 import re
 

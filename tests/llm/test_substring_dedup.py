@@ -34,8 +34,8 @@ def test_every_long_passage_goes_from_all_but_its_first_place(spark):
     texts = [text.replace("\n", f" {number}\n") for number, text in enumerate(texts)]
     docs = documents(spark, texts)
     found = rows(remove_repeated_passages(docs))
-    assert found[:300] == [(number, text, 0, []) for number, text in enumerate(texts[:300])]
-    for number, rest, removed_chars, ((start, end),) in found[300:]:
+    assert found[:300] == [(number, text, 0, [], True) for number, text in enumerate(texts[:300])]
+    for number, rest, removed_chars, ((start, end),), _ in found[300:]:
         text = texts[number]
         assert (rest, removed_chars) == (text[:start] + text[end:], end - start)
         assert text[start:end] in texts[number % 300] + texts[number - 300]
@@ -43,12 +43,15 @@ def test_every_long_passage_goes_from_all_but_its_first_place(spark):
     assert rows(remove_repeated_passages(docs.coalesce(1))) == found
 
 
-def test_whole_lines_and_repeats_inside_a_text_go_exactly(spark):
+def test_whole_lines_go_exactly_and_a_documents_own_repeats_only_on_request(spark):
     draw = random.Random(3)
-    line, first, second = prose(draw, 70), prose(draw, 12), prose(draw, 12)
-    texts = [f"{line}\n{first}\n{line}", f"{second}\n{line}\nend"]
-    found = by_key(remove_repeated_passages(documents(spark, texts)), "doc_id", "text")
-    assert found == {0: f"{line}\n{first}\n", 1: f"{second}\n\nend"}
+    line, first, second, own = (prose(draw, words) for words in (70, 12, 12, 60))
+    texts = [f"{line}\n{first}\n{line}", f"{line}\n{second}\n{line}\nend", f"{own}\n{own}"]
+    docs, rest = documents(spark, texts), f"\n{second}\n\nend"
+    found = rows(remove_repeated_passages(docs), "doc_id", "text", "has_duplicate")
+    assert found == [(0, texts[0], True), (1, rest, True), (2, texts[2], False)]
+    found = by_key(remove_repeated_passages(docs, within_documents=True), "doc_id", "text")
+    assert found == {0: f"{line}\n{first}\n", 1: rest, 2: f"{own}\n"}
 
 
 def test_odd_rows_lose_only_their_copies(odd_documents, odd_texts):
