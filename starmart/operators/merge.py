@@ -53,16 +53,16 @@ def split_by_rank(rows: DataFrame, order: str, batches: int) -> list[DataFrame]:
 def unseen(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The rows of the batch whose key, a whole number, is not stored yet.
 
-    An anti join would shuffle the stored keys. So they are first narrowed to the batch's own,
-    which Spark broadcasts while it finds them few, and only the ranges that it touches are read.
+    Where keys rise over time, a batch of new keys alone needs no join. Otherwise an anti join
+    would shuffle the stored keys. So they are first narrowed to the batch's own, which Spark
+    broadcasts while it finds them few, and only the ranges that the batch touches are read.
     """
-    keys, span = store_measured(
-        materialize, batch.select(key).distinct(), low=F.min(key), high=F.max(key)
-    )
-    if span["low"] is None:
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    nearby = stored.select(key).where(F.col(key).between(F.lit(low), F.lit(high)))
+    if nearby.isEmpty():
         return batch
-    nearby = stored.select(key).where(_in_touched_ranges(keys, span["low"], span["high"]))
-    hits = nearby.join(keys, key, "left_semi")
+    keys = materialize(batch.select(key).distinct())
+    hits = nearby.where(_in_touched_ranges(keys, low, high)).join(keys, key, "left_semi")
     known, found = store_measured(materialize, hits, keys=F.count("*"))
     return join_lookup(batch, known, key, "left_anti") if found["keys"] else batch
 
