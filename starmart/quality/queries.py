@@ -14,7 +14,7 @@ COMMON_DATE_FORMS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "yyyy/MM/dd", "MM/dd/y
 
 
 def input_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of the twelve inputs have arrived, and how many rows each has."""
+    """Which of the thirteen inputs have arrived, and how many rows each has."""
     return audits.inventory(Staging(spark, data_dir))
 
 

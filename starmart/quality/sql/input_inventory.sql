@@ -10,3 +10,4 @@ UNION ALL SELECT 'staff_reviews', true, count(*) FROM staff_reviews
 UNION ALL SELECT 'postings', true, count(*) FROM postings
 UNION ALL SELECT 'academic_records', true, count(*) FROM academic_records
 UNION ALL SELECT 'finance_records', true, count(*) FROM finance_records
+UNION ALL SELECT 'staff_records', true, count(*) FROM staff_records

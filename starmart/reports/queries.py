@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.reports import academics, dashboard, estimates, finance, staff, support
+from starmart.reports import academics, dashboard, estimates, finance, pay, staff, support
 from starmart.settings import DEFAULTS
 from starmart.sources.staging import Staging
 from starmart.warehouse import facts
@@ -171,6 +171,17 @@ def manager_team_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return staff.team_sizes(history_star(Staging(spark, data_dir)))
 
 
+def bonus_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored appraisals whose bonus does not follow from their salary and rating."""
+    return pay.bonus_departures(Staging(spark, data_dir)["staff_records"])
+
+
+def salary_progression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employee's last booked salary per year, and its change since their previous one."""
+    staging = Staging(spark, data_dir)
+    return pay.salary_progression(cleansed_star(staging), staging["staff_records"])
+
+
 def approx_students_per_instructor(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the distinct students of each instructor."""
     return estimates.students_per_instructor(history_star(Staging(spark, data_dir)))

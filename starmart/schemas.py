@@ -190,6 +190,13 @@ HISTORY = _by_name(
             "vendor_id": "raw_vendors",
         },
     ),
+    Table(
+        "staff_records",
+        "record_id",
+        """record_id bigint, date_key bigint, employee_id bigint, department_id bigint,
+        salary_amount decimal(10,2), bonus_amount decimal(10,2), overtime_hours decimal(5,2),
+        leave_days_taken int, performance_rating decimal(3,2)""",
+    ),
 )
 
 INPUTS = MASTER_DATA | FEEDS | HISTORY

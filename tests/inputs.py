@@ -51,7 +51,7 @@ def add_file(folder: Path | str, name: str, rows: Iterable[dict]) -> None:
 
 
 def write_inputs(folder: Path, **tables: Iterable[dict]) -> str:
-    """Write all twelve inputs; those that are not given are empty."""
+    """Write all thirteen inputs; those that are not given are empty."""
     for name in INPUTS:
         add_file(folder, name, tables.pop(name, []))
     assert not tables, f"unknown inputs: {list(tables)}"
@@ -173,6 +173,9 @@ def awkward_inputs(seed: int = 7) -> dict[str, list[dict]]:
         "discounted": [True, False],
         "base_rating": [-1, 0.75, 3.25, 4.55, 99.99],
         "overtime_hours": [-0.05, 0.05, 7.25, 999.99],
+        "salary_amount": [0, -100, 100, 100, 33.33, 99_999_999.99],
+        "bonus_amount": [0, 15, -15, 15.26, 15.27, 1_500, 99_999_999.99],
+        "performance_rating": [-1, 0, 3, 3, 9.99],
         "attendance_delta": [-50, -0.05, 0.05, 9999.99],
         **dict.fromkeys(["amount", "base_amount", "budget"], amounts),
         **dict.fromkeys(["grade", "base_grade", "attendance_percent", "fee_paid"], grades),
@@ -205,5 +208,6 @@ def awkward_inputs(seed: int = 7) -> dict[str, list[dict]]:
         **{name: rows_of(name, 16) for name in ("department_docs", "raw_accounts", "raw_vendors")},
         **{name: feed(name) for name in ("enrolments", "staff_reviews", "postings")},
         **{name: rows_of(name, 600) for name in ("academic_records", "finance_records")},
+        "staff_records": rows_of("staff_records", 600),
         "raw_calendar": calendar,
     }

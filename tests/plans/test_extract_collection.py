@@ -1,3 +1,5 @@
+"""The documents here are made up, and some are deliberately broken."""
+
 import json
 
 import pytest

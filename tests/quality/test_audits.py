@@ -15,7 +15,7 @@ def test_a_missing_input_is_told_apart_from_an_empty_one(spark, tmp_path):
     add_file(tmp_path, "postings", [posting(1)])
     add_file(tmp_path, "raw_vendors", [])
     found = {name: rest for name, *rest in rows(queries.input_inventory(spark, str(tmp_path)))}
-    assert len(found) == 12
+    assert len(found) == 13
     assert found["postings"] == [True, 1]
     assert found["raw_vendors"] == [True, 0]
     assert found["raw_students"] == [False, None]

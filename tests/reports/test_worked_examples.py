@@ -1,6 +1,6 @@
 """Small cases whose answers were worked out by hand."""
 
-from starmart.reports import academics, dashboard, finance, staff, support
+from starmart.reports import academics, dashboard, finance, pay, staff, support
 from starmart.warehouse.star import history_star
 from tests.helpers import rows
 from tests.inputs import records, review
@@ -91,3 +91,22 @@ def test_spellings_merge_before_the_largest_groups_are_chosen(stage):
     star = history_star(stage(raw_employees=records("employee_id job_title", *enumerate(titles))))
     assert rows(dashboard.top_job_titles(star, top=1)) == [("Dean", 3)]
     assert rows(dashboard.top_job_titles(star, top=1, ignore_case=True)) == [("clerk", 3)]
+
+
+def test_a_bonus_may_differ_from_the_rule_only_by_the_rounding_of_its_rating(stage):
+    bonuses = [6_000, 6_100, 6_101, 0, -6_000, 600_000, None]
+    paid = records("bonus_amount", *zip(bonuses), salary_amount=40_000, performance_rating=3)
+    found = pay.bonus_departures(stage(staff_records=paid)["staff_records"])
+    assert rows(found, "record_id", "expected_bonus", "finding") == [
+        (3, 6_000, "other"),
+        (4, 6_000, "unpaid"),
+        (5, 6_000, "reversed"),
+        (6, 6_000, "hundredfold"),
+    ]
+
+
+def test_a_years_last_salary_is_compared_with_the_one_before(stage):
+    booked = [(20190701, 90), (20190701, 100), (20250314, 125), (20250314, 0), (5, 999)]
+    staging = stage(staff_records=records("date_key salary_amount", *booked, employee_id=7))
+    found = pay.salary_progression(history_star(staging), staging["staff_records"])
+    assert rows(found) == [(7, 2019, 100, None, None), (7, 2025, 125, 2019, 25)]
