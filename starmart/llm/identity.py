@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.dedupe import first_per_key
-from starmart.session import fits_broadcast
 
 # Lets Spark put a Bloom filter of a few wanted ids in front of the shuffle of a table of any
 # size. Spark still checks the size of the wanted side, and bounds the filter. It only considers
@@ -30,8 +29,11 @@ def one_row_per_id(rows: DataFrame, id_col: str, content_col: str) -> DataFrame:
 
 
 def as_lookup(decisions: DataFrame) -> DataFrame:
-    """Have a join hash these narrow rows, so that the texts on its other side are not sorted."""
-    return decisions if fits_broadcast(decisions) else decisions.hint("shuffle_hash")
+    """Have a join hash these narrow rows, so that the texts on its other side are not sorted.
+
+    They grow with the corpus, so they are never broadcast, and the plan is the same at any size.
+    """
+    return decisions.hint("shuffle_hash")
 
 
 def only_kept(docs: DataFrame, decisions: DataFrame, id_col: str, content_col: str) -> DataFrame:
