@@ -39,6 +39,8 @@ def map_slices(
         for batch in batches:
             for first, last in slice_bounds(batch[text_col]):
                 yield _as_batch(compute(batch[first:last]), layout)
+            # Workers outlive their tasks, and would otherwise hold on to their largest need.
+            pa.default_memory_pool().release_unused()
 
     ship_package(rows.sparkSession)
     return rows.mapInArrow(run, schema)

@@ -3,17 +3,18 @@
 import os
 from collections.abc import Sequence
 from functools import lru_cache
-from itertools import chain, pairwise, repeat
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from starmart.llm.words import distinct_pieces
+from starmart.llm.words import as_list, distinct_pieces
 
-_REMEMBERED_BYTES = 8 << 20
+_REMEMBERED_BYTES = 10 << 20
 _WORDS_PER_TEXT = 100
 _WORDS_PER_CALL = 20_000
 
@@ -54,18 +55,19 @@ class Encoder:
         text_ends = ids.offsets.to_numpy()[np.searchsorted(cuts, text_starts[1:-1])]
         return np.split(ids.values.to_numpy(), text_ends)
 
-    def _look_up(self, words: list[bytes]) -> np.ndarray:
-        """The place of each word in ``_ids``, after encoding those that are new."""
-        if self._bytes > _REMEMBERED_BYTES:
+    def _look_up(self, words: pa.Array) -> np.ndarray:
+        """The place of each word in ``_words`` and ``_ids``, after encoding those that are new."""
+        if self._words.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        places = np.fromiter(map(self._places.get, words, repeat(-1)), np.int64, len(words))
-        unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._ids) + np.arange(len(unknown))
-        new = [words[position] for position in unknown.tolist()]
-        self._places.update(zip(new, places[unknown].tolist()))
-        self._bytes += sum(map(len, new))
+        wanted_as = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
+        places, known = np.full(len(words), -1), np.flatnonzero(wanted_as >= 0)
+        places[wanted_as[known]] = known
+
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
         calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-        self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, calls)])
+        ids = pa.concat_arrays([self._ids, *map(self._encode_words, map(as_list, calls))])
+        self._words, self._ids = pa.concat_arrays([self._words, new]), ids
         return places
 
     def _encode_words(self, words: list[bytes]) -> pa.Array:
@@ -84,8 +86,8 @@ class Encoder:
         return [encoding.ids for encoding in encoded]
 
     def _forget(self) -> None:
-        self._places: dict[bytes, int] = {}
-        self._ids, self._bytes = pa.array([], pa.large_list(pa.uint32())), 0
+        self._words = pa.array([], pa.large_binary())
+        self._ids = pa.array([], pa.large_list(pa.uint32()))
 
 
 @lru_cache(maxsize=1)

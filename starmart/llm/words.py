@@ -37,7 +37,9 @@ class Words:
     def vocabulary(self) -> tuple[list[bytes], np.ndarray]:
         """The different words, with A to Z in lower case, and which of them each word is."""
         offsets = np.concatenate([[0], np.cumsum(self.ends - self.starts)])
-        return distinct_pieces(self.data.translate(None, self.separators).lower(), offsets)
+        letters = self.data.translate(None, self.separators).lower()
+        different, choices = distinct_pieces(letters, offsets)
+        return as_list(different), choices
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, blind to the case of A to Z."""
@@ -45,12 +47,16 @@ class Words:
         return np.fromiter(map(xxh3_64_intdigest, different), np.uint64, len(different))[choices]
 
 
-def distinct_pieces(data: bytes, offsets: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+def distinct_pieces(data: bytes, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The different pieces between neighbouring offsets, and which of them each piece is."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
     pieces = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).dictionary_encode()
-    # This makes the same list as to_pylist, ten times as fast.
-    return pieces.dictionary.to_numpy(zero_copy_only=False).tolist(), pieces.indices.to_numpy()
+    return pieces.dictionary, pieces.indices.to_numpy()
+
+
+def as_list(pieces: pa.Array) -> list[bytes]:
+    """The same as ``to_pylist``, which is ten times as slow for short values."""
+    return pieces.to_numpy(zero_copy_only=False).tolist()
 
 
 def gram_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
