@@ -13,7 +13,9 @@ from typing import NamedTuple
 from starmart.llm.dom import PROSE, Element, Shape
 
 _CONSTANT_SHARE = 0.8
-_DOMINANT_SHARE = 2 / 3
+
+# The part of its parent's varying text that makes a box the article, without and with the title.
+_DOMINANT_SHARE, _TITLED_SHARE = 2 / 3, 1 / 4
 
 # Two pages prove that a part of the layout is constant. Articles may well share a paragraph.
 _LAYOUT_WITNESSES, _PROSE_WITNESSES = 2, 5
@@ -21,13 +23,18 @@ _LAYOUT_WITNESSES, _PROSE_WITNESSES = 2, 5
 
 @dataclass(eq=False)
 class Slot:
-    """A node of the wrapper, with what the pages hold in and below it."""
+    """A node of the wrapper, with what the pages hold in and below it.
+
+    ``listed_chars`` is the varying text inside boxes that repeat within a page, as comments do.
+    """
 
     label: str
     children: list["Slot"] = field(default_factory=list)
     pages: int = 0
+    boxes: int = 0
     texts: Counter = field(default_factory=Counter)
     varying_chars: int = 0
+    listed_chars: int = 0
     constant_chars: int = 0
     has_varying_title: bool = False
 
@@ -56,6 +63,7 @@ class Wrapper:
             for element, match in _walk(page, self._matches[page.shape]):
                 blocks = (child for child in element.children if isinstance(child, str))
                 texts.setdefault(match.slot, set()).update(blocks)
+                match.slot.boxes += element.tag not in PROSE or element.tag == "li"
             for slot, blocks in texts.items():
                 slot.pages += 1
                 slot.texts.update(blocks)
@@ -130,37 +138,51 @@ def _weigh(slot: Slot) -> None:
         _weigh(child)
         slot.varying_chars += child.varying_chars
         slot.constant_chars += child.constant_chars
+        slot.listed_chars += child.listed_chars
         slot.has_varying_title |= child.has_varying_title
+    if slot.boxes > slot.pages:
+        slot.listed_chars = slot.varying_chars
 
 
 def _content(element: Element, match: Match) -> Iterator[tuple[Element, Match]]:
-    """Follow the landmarks, or else the bulk of the varying text, down to the article.
+    """Follow the landmarks, or else the title and the bulk of the varying text, to the article.
 
     A title that is passed on the way belongs to it.
     """
-    parts = _parts(element, match)
-    landmarks = [part for part in parts if part[0].holds_landmark]
-    if element.tag == "article" or not parts:
+    inner = _article_box(element, match)
+    if inner is None:
         yield element, match
         return
-    best, best_match = max(landmarks or parts, key=lambda part: part[1].slot.varying_chars)
-    is_spread = (
-        element.tag == "main"
-        or best.tag in PROSE
-        or best_match.slot.varying_chars <= _DOMINANT_SHARE * match.slot.varying_chars
-        or any(child.tag == "h1" and below.slot.has_varying_title for child, below in parts)
-        or sum(_is_like(child, best) and below.slot.varying_chars > 0 for child, below in parts) > 1
-    )
-    if is_spread and not landmarks:
-        yield element, match
-        return
-    for child, below in parts:
-        if below is best_match:
+    for child, below in _parts(element, match):
+        if below is inner:
             yield from _content(child, below)
-        elif below.slot.has_varying_title and not best_match.slot.has_varying_title:
+        elif below.slot.has_varying_title and not inner.slot.has_varying_title:
             yield from (part for part in _walk(child, below) if part[0].tag == "h1")
 
 
+def _article_box(element: Element, match: Match) -> Match | None:
+    """The one child that holds the article; None if that is spread over the element itself."""
+    parts = sorted(_parts(element, match), key=lambda part: -part[1].slot.varying_chars)
+    if element.tag == "article" or not parts:
+        return None
+    if landmarks := [below for child, below in parts if child.holds_landmark]:
+        return landmarks[0]
+
+    def holds(part: tuple[Element, Match], share: float) -> bool:
+        box, own = part
+        alike = sum(_is_like(child, box) and below.slot.varying_chars > 0 for child, below in parts)
+        is_large = own.slot.varying_chars > share * match.slot.varying_chars
+        return is_large and box.tag not in PROSE and alike == 1
+
+    _, largest = parts[0]
+    titled = next((part for part in parts if part[1].slot.has_varying_title), None)
+    if titled and holds(titled, _TITLED_SHARE):
+        if titled[1] is largest or 2 * largest.slot.listed_chars > largest.slot.varying_chars:
+            return titled[1]
+    is_whole = element.tag == "main" or (titled is not None and titled[0].tag == "h1")
+    return largest if not is_whole and holds(parts[0], _DOMINANT_SHARE) else None
+
+
 def _is_like(element: Element, other: Element) -> bool:
     """Whether two siblings look like parts of one text. Bare boxes must match in shape for that."""
     is_bare_box = element.shape[0] in ("div", "td")

@@ -29,6 +29,8 @@ LAYOUTS = {
     "title apart": """<div class="x1 has-sidebar"><div class="a"><h1>{title}</h1></div>
         <div class="b">{body}<p>Sign up for our letters.</p></div>
         <div class="c">{other}</div></div>""",
+    "nameless comments": "<div><h1>{title}</h1>{body}</div><div><h3>Your views</h3>"
+    + "<div><b>A reader</b><p>{other} {other} {other}</p></div>" * 5,
     "table in a form": """<form><table><tr><td>{menu}<td><h1>{title}</h1>{body}
         <tr><td>Made with care</table></form>""",
 }
