@@ -7,12 +7,22 @@ from pyspark.sql import DataFrameWriter
 
 from starmart.catalog import QUERIES
 from starmart.crosscheck import check_sql, checked_queries
+from starmart.scratch import shared_folder
 from tests.compare import assert_matches_sql
 from tests.helpers import plan
 
 WITH_SQL = list(checked_queries())
 WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 
+STORING_INTERMEDIATES = [
+    "duplicate_student_conflicts",
+    "early_warning_calibration",
+    "instructor_grading_gap",
+    "pass_prediction",
+    "student_segmentation",
+    "top_instructors",
+]
+
 SPLITTING_HOT_GROUPS = [
     "course_class_ranks",
     "employee_change_history",
@@ -58,6 +68,15 @@ def test_query_keeps_its_layout_on_awkward_and_empty_inputs(spark, awkward_dir,
     assert len(awkward.collect()) >= max(len(empty.collect()), 1)
 
 
+@pytest.mark.parametrize("name", STORING_INTERMEDIATES)
+def test_query_leaves_no_table_but_its_result(spark, awkward_dir, name):
+    shared = Path(shared_folder(spark))
+    earlier = set(shared.glob("table-*"))
+    result = QUERIES[name](spark, awkward_dir)
+    left = {folder.name for folder in set(shared.glob("table-*")) - earlier}
+    assert left == {Path(path).parent.name for path in result.inputFiles()}
+
+
 def test_every_query_is_documented_with_its_purpose():
     listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
     for name, query in QUERIES.items():
