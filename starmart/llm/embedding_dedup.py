@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.batches import map_groups
 from starmart.llm.components import connected_components, spanning_links
-from starmart.llm.identity import FILTER_BEFORE_SHUFFLE, as_lookup, one_row_per_id
+from starmart.llm.identity import FILTER_BEFORE_SHUFFLE, as_selection, one_row_per_id
 from starmart.llm.tiles import TILE, deal_tiles, open_pairs
 from starmart.llm.vector_cells import Index, assign_cells, unit_vectors
 from starmart.operators.joins import join_lookup
@@ -85,7 +85,7 @@ def _links_in_cells(
         F.collect_set("cell").alias("cells"),
         F.collect_list(F.struct(*TILE, "block")).alias("tiles"),
     )
-    seated = vectors.join(as_lookup(tickets), "id")
+    seated = vectors.join(as_selection(tickets), "id")
     return map_groups(
         seated.select("id", "vector", "core", "cells", F.inline("tiles")),
         TILE,

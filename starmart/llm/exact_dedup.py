@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import map_slices, utf8
-from starmart.llm.identity import FILTER_BEFORE_SHUFFLE, as_lookup, one_row_per_id, only_kept
+from starmart.llm.identity import FILTER_BEFORE_SHUFFLE, as_selection, one_row_per_id, only_kept
 from starmart.llm.words import WHITE_SPACE
 from starmart.operators.joins import join_lookup
 from starmart.operators.tables import union_all
@@ -156,7 +156,7 @@ def _unlike_leader(
     own_lanes = F.when(leads, F.sequence(F.lit(0), lanes - 1)).otherwise(
         F.array(F.pmod(F.xxhash64("id"), lanes))
     )
-    suspects = texts.join(as_lookup(members.where(F.col("group_size") > 1)), "id")
+    suspects = texts.join(as_selection(members.where(F.col("group_size") > 1)), "id")
     chunks = map_slices(
         suspects.select("id", "keep_id", "group_size", content),
         "content",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.dedupe import first_per_key
+from starmart.session import fits_broadcast
 
 # Lets Spark put a Bloom filter of a few wanted ids in front of the shuffle of a table of any
 # size. Spark still checks the size of the wanted side, and bounds the filter. It only considers
@@ -36,6 +37,14 @@ def as_lookup(decisions: DataFrame) -> DataFrame:
     return decisions.hint("shuffle_hash")
 
 
+def as_selection(wanted: DataFrame) -> DataFrame:
+    """Have a join fetch only the rows with these ids, without shuffling the others.
+
+    Within its size limit Spark broadcasts the ids. Beyond it, ``FILTER_BEFORE_SHUFFLE`` applies.
+    """
+    return wanted if fits_broadcast(wanted) else as_lookup(wanted)
+
+
 def only_kept(docs: DataFrame, decisions: DataFrame, id_col: str, content_col: str) -> DataFrame:
     """The documents, with all their columns, except those whose decision is not ``kept``."""
     docs = one_row_per_id(docs, id_col, content_col)

@@ -28,7 +28,7 @@ from xxhash import xxh3_128_digest
 from starmart.llm import chosen_path, shingles
 from starmart.llm.batches import map_groups, map_slices, utf8
 from starmart.llm.components import LINK, connected_components, spanning_links
-from starmart.llm.identity import FILTER_BEFORE_SHUFFLE, as_lookup, one_row_per_id, only_kept
+from starmart.llm.identity import FILTER_BEFORE_SHUFFLE, as_selection, one_row_per_id, only_kept
 from starmart.llm.tiles import TILE, cell_layouts, deal_tiles, open_pairs
 from starmart.operators.joins import join_lookup
 from starmart.operators.tables import union_all
@@ -238,7 +238,7 @@ def _small_nodes(paths: DataFrame, candidates: DataFrame, search: Search) -> Dat
 def _confirm(texts: DataFrame, meetings: DataFrame, search: Search) -> DataFrame:
     """Links, on full sets, among the ids that attend the same ``meeting``."""
     guests = materialize(meetings.groupBy("id").agg(F.collect_set("meeting").alias("meetings")))
-    attending = texts.join(as_lookup(guests.where(F.size("meetings") > 0)), "id")
+    attending = texts.join(as_selection(guests.where(F.size("meetings") > 0)), "id")
     return materialize(
         map_groups(
             attending.select("id", "text", F.explode("meetings").alias("meeting")),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.draws import fast_uniform
 from starmart.llm.batches import map_groups
-from starmart.llm.identity import as_lookup
+from starmart.llm.identity import as_selection
 from starmart.llm.tiles import cell_layouts
 from starmart.operators.joins import join_lookup
 from starmart.scratch import materialize, store_measured
@@ -124,7 +124,7 @@ def _split_cells(vectors: DataFrame, members: DataFrame, index: Index) -> DataFr
     is_sampled = F.col("draw") * F.col("size") < F.col("children") * index.samples_per_child
     centroids = materialize(
         map_groups(
-            points.join(as_lookup(members.where(is_sampled)), "id"),
+            points.join(as_selection(members.where(is_sampled)), "id"),
             ["cell"],
             ["draw", "id"],
             partial(_fit_cell, index=index),
@@ -141,7 +141,7 @@ def _split_cells(vectors: DataFrame, members: DataFrame, index: Index) -> DataFr
         "vector",
         F.lit(True).alias("is_centroid"),
     )
-    travellers = points.join(as_lookup(members), "id").select(
+    travellers = points.join(as_selection(members), "id").select(
         "cell",
         "size",
         F.floor(F.col("draw") * lanes).alias("lane"),
