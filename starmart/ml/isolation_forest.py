@@ -1,12 +1,13 @@
 """An isolation forest, which MLlib lacks.
 
 Spark draws each tree's sample and grows the trees as groups. The forest, at most 511 nodes per
-tree, then travels with the tasks, which score every row in Arrow batches.
+tree, then travels with the tasks, which score rows in Arrow batches. Whether a row is flagged
+comes down to a few comparisons, so a query that does not ask for the scores stays in the JVM.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pandas as pd
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions.draws import fast_uniform
 from starmart.ml import isolation_trees
-from starmart.ml.isolation_trees import Tree, grow
+from starmart.ml.isolation_trees import ScoreGrid, Tree, grow, score_grid, walk
 from starmart.scratch import discarding_intermediates, materialize, store_measured
+from starmart.session import run_together
 from starmart.sources.stored import publish_record, read_published
 
 # Tasks carry the tree code with them, so executors need no copy of this package.
@@ -33,6 +35,9 @@ EXTREME_FACTOR, EXTREME_PERCENTILE = 10, 0.99
 # Percentiles are taken over classes of values that differ by a thousandth at most.
 _CLASSES_PER_LOG = 1000
 
+# A flagged region that needs more cells than this is too ragged to be stated as an expression.
+_MAX_REGION_CELLS = 256
+
 # The rows offered to a tree on average; fewer than its sample would be a 1 in 10^14 event.
 _OFFERED_ROWS = 400
 _TREE = "features array<int>, cuts array<double>, path_lengths array<double>"
@@ -77,12 +82,15 @@ class IsolationForest:
         )
         if measured["size"] < 2:
             return cls(columns)
-        highs = {name: _high_percentile(points, name) for name in watched}
-        forest = cls(
-            columns,
-            _grow_trees(rows, key, columns, measured["size"], seed),
-            ceilings={name: EXTREME_FACTOR * high for name, high in highs.items() if high > 0},
+        trees, *highs = run_together(
+            rows.sparkSession,
+            [
+                partial(_grow_trees, rows, key, columns, measured["size"], seed),
+                *(partial(_high_percentile, points, name) for name in watched),
+            ],
         )
+        ceilings = {name: EXTREME_FACTOR * high for name, high in zip(watched, highs) if high > 0}
+        forest = cls(columns, trees, ceilings=ceilings)
         scored = points.select(forest.score().alias("score"), "count")
         scores = scored.groupBy("score").agg(F.sum("count").alias("count"))
         forest.cut = scores.agg(F.percentile("score", 1 - contamination, F.col("count"))).first()[0]
@@ -99,7 +107,7 @@ class IsolationForest:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``score`` and ``flagged`` to a table or a stream."""
-        flagged = F.coalesce(F.col("score") > self.cut, F.lit(False))
+        flagged = F.coalesce(self._is_above_cut(), F.lit(False))
         return rows.withColumn("score", self.score()).withColumn("flagged", flagged)
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -115,9 +123,26 @@ class IsolationForest:
         trees = [Tree(*map(np.array, tree)) for tree in record.trees]
         return cls(record.columns, trees, record.cut, record.asDict().get("ceilings", {}))
 
+    def _is_above_cut(self) -> Column:
+        """``score > cut``, stated on the columns themselves where the flagged region is simple."""
+        by_score = F.col("score") > self.cut
+        if self._grid is None:
+            return by_score
+        cells, edges = self._grid.region_above(self.cut)
+        if cells.size > _MAX_REGION_CELLS:
+            return by_score
+        is_above = _lies_in(cells, edges, [F.col(name).cast("double") for name in self.columns])
+        for name, ceiling in self.ceilings.items():
+            is_above = F.when(F.col(name) > ceiling, self.cut < 1).otherwise(is_above)
+        return is_above
+
+    @cached_property
+    def _grid(self) -> ScoreGrid | None:
+        return score_grid(self.trees, len(self.columns)) if self.trees else None
+
     @cached_property
     def _score_batches(self):
-        score_points = isolation_trees.scorer(self.trees, len(self.columns))
+        score_points = partial(walk, self.trees) if self._grid is None else self._grid.look_up
 
         @F.pandas_udf("double")
         def isolation_score(*values: pd.Series) -> pd.Series:
@@ -126,6 +151,18 @@ class IsolationForest:
         return isolation_score
 
 
+def _lies_in(cells: np.ndarray, edges: Sequence[np.ndarray], values: Sequence[Column]) -> Column:
+    """Whether the values fall into a marked cell, as a binary search among the edges."""
+    if cells.all() or not cells.any():
+        return F.lit(bool(cells.any()))
+    middle, (own, *others) = len(cells) // 2, edges
+    if not middle:
+        return _lies_in(cells[0], others, values[1:])
+    below = _lies_in(cells[:middle], [own[:middle], *others], values)
+    above = _lies_in(cells[middle:], [own[middle:], *others], values)
+    return F.when(values[0] > float(own[middle - 1]), above).otherwise(below)
+
+
 def _high_percentile(points: DataFrame, name: str) -> float:
     """At most a thousandth below the exact one, and the same in any row order."""
     value = F.col(name).cast("double")

@@ -5,7 +5,7 @@ level. A node that cannot be split has an infinite cut and passes its points to
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +21,27 @@ class Tree(NamedTuple):
     path_lengths: np.ndarray
 
 
+class ScoreGrid(NamedTuple):
+    """The cells between the cuts of all trees. Each includes its upper edge, and has one score."""
+
+    edges: list[np.ndarray]
+    scores: np.ndarray
+
+    def look_up(self, points: np.ndarray) -> np.ndarray:
+        """A point costs a binary search here, instead of a walk down every tree."""
+        return self.scores[tuple(map(np.searchsorted, self.edges, points.T))]
+
+    def region_above(self, cut: float) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Which cells score above ``cut``, on the coarsest grid that tells, and its edges."""
+        cells, edges = self.scores > cut, []
+        for axis, own in enumerate(self.edges):
+            layers = np.moveaxis(cells, axis, 0).reshape(len(own), -1)
+            matters = np.append(np.diff(layers, axis=0).any(axis=1), True)
+            cells = cells.compress(matters, axis)
+            edges.append(own[matters])
+        return cells, edges
+
+
 def expected_path_length(sizes: np.ndarray | int) -> np.ndarray:
     """The mean number of random splits that isolate one of this many points."""
     many = np.maximum(sizes, 3)
@@ -67,18 +88,12 @@ def walk(trees: Sequence[Tree], points: np.ndarray) -> np.ndarray:
     return 2 ** (-total / len(trees))
 
 
-def scorer(trees: Sequence[Tree], width: int) -> Callable[[np.ndarray], np.ndarray]:
-    """A function that gives the same scores as ``walk``, faster where it can.
-
-    The cuts of all trees form a grid, and the score is constant inside each cell. If the grid
-    is small, as with one measure and a flag, each cell is scored once here, and a point then
-    costs a binary search instead of a walk down every tree.
-    """
+def score_grid(trees: Sequence[Tree], width: int) -> ScoreGrid | None:
+    """The scores of ``walk`` per cell, if the cells are few, as with one measure and a flag."""
     features = np.concatenate([tree.features for tree in trees])
     cuts = np.concatenate([tree.cuts for tree in trees])
     edges = [np.union1d(cuts[features == feature], np.inf) for feature in range(width)]
     if math.prod(map(len, edges)) > _MAX_TABLE_CELLS:
-        return lambda points: walk(trees, points)
+        return None
     corners = np.stack(np.meshgrid(*edges, indexing="ij"), axis=-1)
-    table = walk(trees, corners.reshape(-1, width)).reshape(corners.shape[:-1])
-    return lambda points: table[tuple(map(np.searchsorted, edges, points.T))]
+    return ScoreGrid(edges, walk(trees, corners.reshape(-1, width)).reshape(corners.shape[:-1]))

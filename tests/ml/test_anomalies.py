@@ -1,4 +1,5 @@
 import random
+from itertools import product
 from statistics import fmean
 
 import numpy as np
@@ -55,7 +56,27 @@ def test_the_lookup_table_gives_the_scores_of_the_trees():
     trees = [isolation_trees.grow(points, np.array([False, True]), draw) for _ in range(20)]
     on_cuts = [(cut, 1) for cut in trees[0].cuts if np.isfinite(cut)]
     cases = np.vstack([points, points * (9, 1), on_cuts])
-    assert (isolation_trees.scorer(trees, 2)(cases) == isolation_trees.walk(trees, cases)).all()
+    looked_up = isolation_trees.score_grid(trees, 2).look_up(cases)
+    assert (looked_up == isolation_trees.walk(trees, cases)).all()
+
+
+@pytest.mark.parametrize("contamination", [0.0, 0.05, 0.6])
+def test_flags_follow_the_scores_on_both_sides_of_every_cut(spark, contamination):
+    table = spark.range(3_000).selectExpr("id", "exp(4 * sin(id)) AS x", "id % 3 = 0 AS kind")
+    forest = IsolationForest.fit(table, "id", ["x", "kind"], 42, contamination, watched=["x"])
+    cuts = np.concatenate([tree.cuts[np.isfinite(tree.cuts)] for tree in forest.trees])
+    values = np.concatenate([cuts, np.nextafter(cuts, np.inf), [-1e9, 1e9]]).tolist()
+    cases = small_table(spark, product(values, (False, True)), "x double, kind boolean")
+    scored = forest.transform(cases).toPandas()
+    assert (scored["flagged"] == (scored["score"] > forest.cut)).all()
+
+
+def test_listing_the_anomalies_sends_no_row_to_python(stage):
+    draw = random.Random(3)
+    records = payments([draw.lognormvariate(7, 1) for _ in range(1_000)])
+    scored = anomalies.score_transactions(history_star(stage(finance_records=records)), seed=42)
+    for report in (anomalies.review_list(scored), anomalies.summary(scored)):
+        assert "EvalPython" not in report._jdf.queryExecution().executedPlan().toString()
 
 
 def test_planted_outliers_are_among_the_flagged_five_percent(stage):
