@@ -1,29 +1,31 @@
 """Removing repeated passages, by content-defined chunking with a gear rolling hash.
 
-A text is cut at every line end, and after each word at whose end the gear hash is the smallest
-within some window of words. Cuts depend on nearby bytes only, so an insertion moves none but its
-own, and a passage is cut alike wherever it stands. Taking minima, not hashes below a limit, also
-bounds the distance between cuts, so a long enough passage is certain to be found.
-
-A chunk of a few words repeats by chance. Each chunk's digest therefore runs on through the
-following chunks until it covers enough words. Only digests and offsets are shuffled to find the
-repeats.
+A text is cut after each word at whose end the gear hash is the smallest within some reach. Cuts
+depend on nearby bytes only, so an insertion moves none but its own, and a passage is cut alike
+wherever it stands. A chunk runs from one cut to another, far enough not to repeat by chance.
+Taking minima, not hashes below a limit, bounds its length, so every passage holds a whole chunk.
+
+Chunks are deduplicated by their digests. Each carries a short check value for every passage that
+chose it, and the chunks of one digest compare those, so a repeat is removed from its first word
+to its last. Only digests, checks and offsets are shuffled to find the repeats.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest
 
 from starmart.llm.batches import map_slices, utf8
 from starmart.llm.identity import as_lookup, one_row_per_id
-from starmart.llm.words import WHITE_SPACE, Words, code_point_offsets, scramble
-from starmart.scratch import materialize
+from starmart.llm.words import Words, code_point_offsets, gram_hashes, scramble
+from starmart.operators import skew
+from starmart.operators.joins import join_lookup
+from starmart.scratch import keeps_only_result, materialize
 
 # A random value per byte. With 16 bits, the hash forgets a byte after 16 more.
 _GEAR = scramble(np.arange(256, dtype=np.uint64)).astype(np.uint16)
@@ -31,62 +33,54 @@ _GEAR = scramble(np.arange(256, dtype=np.uint64)).astype(np.uint16)
 # So many words of one letter, with their spaces, outlast that memory.
 _WARM_UP_WORDS = 9
 
-# What a batch knows of a chunk: that it stands there only once, first of several documents, after
-# another document's, or after one of its own document.
-_ALONE, _FIRST, _LATER, _INNER = range(4)
+# No more passages than the reach choose one chunk, so they fit the bits of an integer.
+_MAX_REACH = 30
 
-_CHUNK = "id bigint, start int, size int, digest bigint, digest_end int, role tinyint"
+# The ``passages`` of a chunk begin at consecutive words, from the one numbered ``start``.
+_CHUNK = "id bigint, start int, passages int, digest bigint, checks array<int>, last_id bigint"
 _CLEANED = """id bigint, text string, removed_chars bigint,
     removed array<struct<start: int, end: int>>, has_duplicate boolean"""
+_PASSAGE = ["digest", "check"]
 
 
 def remove_repeated_passages(
     docs: DataFrame,
     *,
-    sure_words: int = 50,
-    min_words: int = 23,
+    passage_words: int = 50,
+    chunk_words: int = 12,
     within_documents: bool = False,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """Per document: its id, what is left of its ``text``, and what was found in it.
 
-    A passage stays in the document with the smallest id, and goes from all others. With
-    ``within_documents``, what a document repeats of itself goes too. Every passage of
-    ``sure_words`` words is found, and nothing shorter than ``min_words`` is touched. Where a
-    passage begins or ends inside a line, a few of its outer words may stay.
+    A word goes if it lies in a run of ``passage_words`` words that a document with a smaller id
+    has too, and no other does. Case counts, and the white space between words does not. With
+    ``within_documents``, a run also goes where it follows its first place in the same document.
+    The result is the same for any ``chunk_words``, the least length of a chunk.
 
     ``removed`` lists the cuts as ``start`` and ``end`` in code points of the original text, and
     ``removed_chars`` adds them up. ``has_duplicate`` also marks the document in which one stays.
 
-    Null stays null. Rows without an id are left out, rows that share one count once, and no rows
-    give no rows.
+    Null stays null, and empty or short texts stay whole. Rows without an id are left out, rows
+    that share one count once, and no rows give no rows.
     """
-    window = (sure_words - min_words - _WARM_UP_WORDS) // 2 + 1
-    if window < 1 or min_words < 1:
-        raise ValueError(f"sure_words must exceed a positive min_words by {_WARM_UP_WORDS}")
+    reach = min((passage_words - chunk_words - _WARM_UP_WORDS) // 2 + 1, _MAX_REACH)
+    if reach < 1 or chunk_words < 1:
+        raise ValueError(f"passage_words must exceed a positive chunk_words by {_WARM_UP_WORDS}")
     texts = one_row_per_id(docs, id_col, text_col).select(
         F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")
     )
-    chunks = map_slices(
-        texts, "text", partial(_digest_chunks, window=window, min_words=min_words), _CHUNK
-    )
-    same_digest = Window.partitionBy("digest", "digest_end").orderBy("id", "start")
-    is_later = (F.col("role") == _LATER) | F.lag("id").over(same_digest).isNotNull()
-    is_first = (F.col("role") == _FIRST) | F.lead("id").over(same_digest).isNotNull()
-    span, is_inner = F.array("start", "size"), F.col("role") == _INNER
-    repeats = materialize(
-        chunks.withColumns({"is_later": is_later, "is_shared": is_later | is_first})
-        .where(F.col("is_shared") | is_inner)
-        .groupBy("id")
-        .agg(
-            F.collect_list(F.when(F.col("is_later"), span)).alias("later"),
-            F.collect_list(F.when(is_inner, span)).alias("inner"),
-            F.bool_or("is_shared").alias("is_shared"),
-        )
+    digest = partial(
+        _digest_chunks, passage_words=passage_words, chunk_words=chunk_words, reach=reach
     )
+    goes = F.col("first.id") < F.col("id")
+    if within_documents:
+        goes |= F.col("first.word") + passage_words <= F.col("word")
+    repeats = _find_repeats(map_slices(texts, "text", digest, _CHUNK), goes)
+
     marked = texts.join(as_lookup(repeats), "id", "left")
-    cut = partial(_cut_repeats, within_documents=within_documents)
+    cut = partial(_cut_repeats, passage_words=passage_words)
     return map_slices(marked, "text", cut, _CLEANED).withColumnRenamed("id", id_col)
 
 
@@ -98,93 +92,143 @@ def gear_hashes(data: bytes) -> np.ndarray:
     return hashes
 
 
-def chunk_cuts(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """All cuts and those at line ends, each as the number of words before it."""
-    line_feeds = np.flatnonzero(np.frombuffer(words.data, np.uint8) == ord("\n"))
-    is_cut = np.zeros(len(words.starts) + 1, bool)
-    is_cut[np.searchsorted(words.starts, line_feeds)] = True
-    line_cuts = np.flatnonzero(is_cut)
-    if len(words.starts) >= window:
-        windows = sliding_window_view(gear_hashes(words.data)[words.ends - 1], window)
-        firsts = np.arange(len(windows))
-        text = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))[firsts]
-        # A window counts once it lies inside one text, and the hash has forgotten the text before.
-        is_warm = words.ends[firsts] - words.text_starts[text] >= _GEAR.itemsize * 8
-        counts = is_warm & (firsts + window <= words.bounds[text + 1])
-        is_cut[(firsts + windows.argmin(axis=1) + 1)[counts]] = True
-    return np.flatnonzero(is_cut), line_cuts
-
-
-def _stretches(words: Words, window: int, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shortest long enough run of chunks from each cut, and back from each line end."""
-    cuts, line_cuts = chunk_cuts(words, window)
-    ahead = cuts[np.minimum(np.searchsorted(cuts, cuts + min_words), len(cuts) - 1)]
-    is_whole = _is_stretch(words, cuts, ahead, min_words)
-    firsts, lasts = cuts[is_whole], ahead[is_whole]
-
-    unreached = line_cuts[~np.isin(line_cuts, lasts, kind="table")]
-    back = cuts[np.maximum(np.searchsorted(cuts, unreached - min_words, side="right") - 1, 0)]
-    is_whole = _is_stretch(words, back, unreached, min_words)
-    return np.append(firsts, back[is_whole]), np.append(lasts, unreached[is_whole])
-
-
-def _is_stretch(words: Words, firsts: np.ndarray, lasts: np.ndarray, min_words: int) -> np.ndarray:
-    return (lasts - firsts >= min_words) & (words.text_of(firsts) == words.text_of(lasts - 1))
-
-
-def _digest_chunks(batch: pa.RecordBatch, window: int, min_words: int) -> Sequence:
-    """Repeats inside the batch are settled here and scattered, so that no digest is a hot key."""
-    words = Words(utf8(batch["text"]))
-    firsts, lasts = _stretches(words, window, min_words)
-    starts, ends, text = words.starts[firsts], words.ends[lasts - 1], words.text_of(firsts)
+def chunk_cuts(words: Words, reach: int) -> np.ndarray:
+    """The cut within ``reach`` words from each word on, as the number of words before it."""
+    nearby = sliding_window_view(gear_hashes(words.data)[words.ends - 1], reach)
+    return np.arange(len(nearby)) + nearby.argmin(axis=1) + 1
+
+
+@keeps_only_result
+def _find_repeats(chunks: DataFrame, goes: Column) -> DataFrame:
+    """Per ``id`` with a repeat: ``is_shared``, and the passages that go as bits of ``repeats``."""
+    chunks = materialize(chunks)
+    is_settled = F.col("last_id").isNull()
+    every_passage = (F.expr("shiftleft(1, passages)") - 1).alias("bits")
+    settled = chunks.where(is_settled).select(
+        "id", "start", every_passage, F.lit(True).alias("is_shared")
+    )
+    unsettled = chunks.where(~is_settled)
+    compared = skew.by_group_size(
+        unsettled,
+        skew.hot_groups(unsettled, ["digest"]),
+        ordinary=lambda some: _verdicts(_compare_side_by_side(some), goes),
+        hot=lambda some: _verdicts(_compare_spread_out(some), goes),
+    )
+    repeats = F.collect_list(F.when(F.col("bits") > 0, F.array("start", "bits")))
+    return (
+        compared.unionByName(settled)
+        .groupBy("id")
+        .agg(repeats.alias("repeats"), F.bool_or("is_shared").alias("is_shared"))
+    )
+
+
+def _compare_side_by_side(chunks: DataFrame) -> DataFrame:
+    """One shuffle brings a digest's chunks together. Those that are alone go no further."""
+    has_peers = (F.count("*").over(Window.partitionBy("digest")) > 1) | (
+        F.col("last_id") > F.col("id")
+    )
+    passages = _passages(chunks.withColumn("has_peers", has_peers).where("has_peers"))
+    equals = Window.partitionBy(_PASSAGE)
+    return passages.withColumns({name: end.over(equals) for name, end in _ends().items()})
+
+
+def _compare_spread_out(chunks: DataFrame) -> DataFrame:
+    """The same for digests too common for one task, by partial aggregates and a salted join."""
+    passages = _passages(chunks)
+    ends = (end.alias(name) for name, end in _ends().items())
+    return join_lookup(passages, materialize(passages.groupBy(_PASSAGE).agg(*ends)), _PASSAGE)
+
+
+def _passages(chunks: DataFrame) -> DataFrame:
+    checks = F.posexplode("checks").alias("bit", "check")
+    passages = chunks.select("id", "start", "digest", "last_id", checks)
+    return passages.withColumn("word", F.col("start") + F.col("bit"))
+
+
+def _ends() -> dict[str, Column]:
+    """Of equal passages, the ``first`` place and the ``last`` document."""
+    return {"first": F.min(F.struct("id", "word")), "last": F.max("last_id")}
+
+
+def _verdicts(passages: DataFrame, goes: Column) -> DataFrame:
+    """Back to one row per chunk. The digest stays a key so that this needs no other shuffle."""
+    is_shared = F.col("first.id") < F.col("last")
+    bits = F.bit_or(F.when(goes, F.expr("shiftleft(1, bit)")))
+    return (
+        passages.where(goes | is_shared)
+        .groupBy("digest", "id", "start")
+        .agg(bits.alias("bits"), F.bool_or(is_shared).alias("is_shared"))
+        .drop("digest")
+    )
+
+
+def _digest_chunks(
+    batch: pa.RecordBatch, passage_words: int, chunk_words: int, reach: int
+) -> Sequence:
+    """A passage chooses the first chunk whose cuts depend on nothing outside it.
+
+    A chunk whose passages an earlier document of the batch has too is settled here. It has no
+    checks and no ``last_id``, and the earlier one's ``last_id`` stands in for it.
+    """
+    words = Words([b" ".join(text.split()) for text in utf8(batch["text"])])
+    text = np.repeat(np.arange(len(batch)), np.diff(words.bounds))
+    passages = np.flatnonzero(np.arange(len(text)) + passage_words <= words.bounds[text + 1])
+    if not len(passages):
+        return []
+    hashes = gram_hashes(words.hashes(fold_case=False), passage_words)[passages]
+
+    cuts = chunk_cuts(words, reach)
+    chosen = cuts[passages + _WARM_UP_WORDS - 1]
+    firsts, offsets, counts = np.unique(chosen, return_index=True, return_counts=True)
+    starts, ends = words.starts[firsts], words.ends[cuts[firsts + chunk_words - 1] - 1]
     contents = map(words.data.__getitem__, map(slice, starts.tolist(), ends.tolist()))
-    digests = np.frombuffer(b"".join(map(xxh3_128_digest, contents)), np.int64).reshape(-1, 2)
-
-    ids, offsets = batch["id"].to_numpy()[text], starts - words.text_starts[text]
-    order = np.lexsort((offsets, ids, digests[:, 0]))
-    ids, offsets, sizes, digests = (part[order] for part in (ids, offsets, ends - starts, digests))
-
-    is_repeat, is_new_document = np.zeros((2, len(order)), bool)
-    is_repeat[1:], is_new_document[1:] = (digests[1:] == digests[:-1]).all(1), ids[1:] != ids[:-1]
-    roles = np.where(is_repeat, np.where(is_new_document, _LATER, _INNER), _ALONE)
-    roles[np.flatnonzero(~is_repeat)[np.cumsum(~is_repeat)[roles == _LATER] - 1]] = _FIRST
-    own_key = scramble(ids.view(np.uint64)).view(np.int64) ^ sizes
-    digest = np.where(is_repeat, own_key, digests[:, 0])
-    digest_end = np.where(is_repeat, offsets, digests[:, 1]).astype(np.int32)
-    return ids, offsets, sizes, digest, digest_end, roles
-
-
-def _cut_repeats(batch: pa.RecordBatch, within_documents: bool) -> Sequence:
-    texts, results = batch["text"].cast(pa.large_binary()).to_pylist(), []
-    for text, later, inner in zip(texts, batch["later"].to_pylist(), batch["inner"].to_pylist()):
-        foreign = {text[start : start + size] for start, size in later} if inner else ()
-        again = [
-            [start, size]
-            for start, size in inner or ()
-            if within_documents or text[start : start + size] in foreign
-        ]
-        results.append(_without(text, sorted((later or []) + again)))
+    digests = np.fromiter(map(xxh3_64_intdigest, contents), np.uint64, len(firsts))
+
+    ids = batch["id"].to_numpy()[text[firsts]]
+    lowest, highest = _extremes(ids, np.add.reduceat(hashes, offsets))
+    is_open = ids == lowest
+    checks = pa.ListArray.from_arrays(
+        np.append(0, np.cumsum(counts * is_open)).astype(np.int32),
+        hashes[np.repeat(is_open, counts)].astype(np.int32),
+    )
+    start = passages[offsets] - words.bounds[text[firsts]]
+    return ids, start, counts, digests.view(np.int64), checks, pa.array(highest, mask=~is_open)
+
+
+def _extremes(ids: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each position, the lowest and the highest id with the same key."""
+    _, kinds = np.unique(keys, return_inverse=True)
+    lowest, highest = np.full(len(ids), ids.max()), np.full(len(ids), ids.min())
+    np.minimum.at(lowest, kinds, ids)
+    np.maximum.at(highest, kinds, ids)
+    return lowest[kinds], highest[kinds]
+
+
+def _cut_repeats(batch: pa.RecordBatch, passage_words: int) -> Sequence:
+    texts = batch["text"].cast(pa.large_binary()).to_pylist()
+    results = [
+        _without(text, _edges(text, repeats, passage_words)) if repeats else (text, 0, [])
+        for text, repeats in zip(texts, batch["repeats"].to_pylist())
+    ]
     rests, removed_chars, removed = zip(*results)
     rests = pa.array(rests, pa.binary()).view(pa.string())
     return batch["id"], rests, removed_chars, removed, batch["is_shared"].fill_null(False)
 
 
-def _without(text: bytes | None, repeats: list[list[int]]) -> tuple:
-    if not repeats:
-        return text, 0, []
-    edges = [edge for span in _merged(text, repeats) for edge in span]
+def _edges(text: bytes, repeats: list[list[int]], passage_words: int) -> list[int]:
+    """The byte offsets at which cuts begin and end in turn. Passages that touch are one cut."""
+    starts, bits = np.array(repeats).T
+    chunk, bit = np.nonzero(bits[:, None] >> np.arange(_MAX_REACH) & 1)
+    passages = np.sort(starts[chunk] + bit)
+    is_gap = np.diff(passages) > passage_words
+    firsts, lasts = passages[np.append(True, is_gap)], passages[np.append(is_gap, True)]
+    words = Words([text])
+    spans = np.column_stack([words.starts[firsts], words.ends[lasts + passage_words - 1]])
+    return (spans - words.text_starts[0]).ravel().tolist()
+
+
+def _without(text: bytes, edges: list[int]) -> tuple:
     rest = b"".join(text[a:b] for a, b in zip([0, *edges[1::2]], [*edges[0::2], len(text)]))
     chars = code_point_offsets(text, edges)
     spans = [(chars[start], chars[end]) for start, end in zip(edges[0::2], edges[1::2])]
     return rest, sum(end - start for start, end in spans), spans
-
-
-def _merged(text: bytes, repeats: list[list[int]]) -> Iterator[tuple[int, int]]:
-    """Join sorted repeats that overlap or have only white space between them."""
-    start, end = repeats[0][0], repeats[0][0]
-    for offset, size in repeats:
-        if text[end:offset].strip(WHITE_SPACE):
-            yield start, end
-            start = offset
-        end = max(end, offset + size)
-    yield start, end

@@ -34,16 +34,16 @@ class Words:
         """The number of the text in which each of these words stands."""
         return np.searchsorted(self.bounds, positions, side="right") - 1
 
-    def vocabulary(self) -> tuple[list[bytes], np.ndarray]:
-        """The different words, with A to Z in lower case, and which of them each word is."""
+    def vocabulary(self, fold_case: bool = True) -> tuple[list[bytes], np.ndarray]:
+        """The different words, and which of them each word is. Folding lowers A to Z."""
         offsets = np.concatenate([[0], np.cumsum(self.ends - self.starts)])
-        letters = self.data.translate(None, self.separators).lower()
-        different, choices = distinct_pieces(letters, offsets)
+        letters = self.data.translate(None, self.separators)
+        different, choices = distinct_pieces(letters.lower() if fold_case else letters, offsets)
         return as_list(different), choices
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, blind to the case of A to Z."""
-        different, choices = self.vocabulary()
+    def hashes(self, fold_case: bool = True) -> np.ndarray:
+        """A 64-bit hash of each word, by default blind to the case of A to Z."""
+        different, choices = self.vocabulary(fold_case)
         return np.fromiter(map(xxh3_64_intdigest, different), np.uint64, len(different))[choices]
 
 

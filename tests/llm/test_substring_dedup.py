@@ -1,11 +1,57 @@
 import random
+import re
+from collections import defaultdict
+from itertools import groupby
 
 import numpy as np
+import pytest
 
 from starmart.llm.substring_dedup import chunk_cuts, gear_hashes, remove_repeated_passages
 from starmart.llm.words import Words
+from starmart.session import configured
 from tests.helpers import by_key, rows
-from tests.llm.corpus import documents, prose, words_of
+from tests.llm.corpus import documents, edited, prose, words_of
+
+
+def brute_force(texts: list[str], length: int, within_documents: bool = False) -> list[tuple]:
+    """The result by its definition, from a list of the places of every run of words."""
+    places = defaultdict(list)
+    for number, words in enumerate(map(words_of, texts)):
+        for at in range(len(words) - length + 1):
+            places[tuple(words[at : at + length])].append((number, at))
+    going, sharing = defaultdict(set), set()
+    for equals in places.values():
+        (owner, first), (last_owner, _) = equals[0], equals[-1]
+        for number, at in equals:
+            if number > owner or (within_documents and at >= first + length):
+                going[number].update(range(at, at + length))
+            if last_owner > owner:
+                sharing.add(number)
+
+    results = []
+    for number, text in enumerate(texts):
+        words = enumerate(re.finditer(r"\S+", text, re.ASCII))
+        runs = [list(run) for goes, run in groupby(words, lambda w: w[0] in going[number]) if goes]
+        spans, rest = [(run[0][1].start(), run[-1][1].end()) for run in runs], text
+        for start, end in reversed(spans):
+            rest = rest[:start] + rest[end:]
+        results.append((number, rest, len(text) - len(rest), spans, number in sharing))
+    return results
+
+
+def patchwork(draw: random.Random, count: int) -> list[str]:
+    """Texts of overlapping excerpts, of every length around a passage's and wrapped anew."""
+    sources = [prose(draw, 400, language).split() for language in ("north", "south", "east")]
+    sources += [draw.choices("abc", k=400), ["la"] * 400, prose(draw, 7).split() * 60]
+    texts = []
+    for _ in range(count):
+        words = []
+        for source in draw.choices(sources, k=draw.randint(0, 4)):
+            start = draw.randrange(300)
+            words += source[start : start + draw.randint(15, 110)]
+            words += prose(draw, draw.choice([0, 0, 1, 20])).split()
+        texts.append("".join(word + draw.choice([*"      \n\t", " \r\n"]) for word in words))
+    return [*texts, *texts[:5], texts[7].upper()]
 
 
 def test_the_gear_hash_rolls():
@@ -19,7 +65,8 @@ def test_the_gear_hash_rolls():
 
 def test_an_insertion_moves_only_the_cuts_near_it():
     text = prose(random.Random(1), 600).encode()
-    cuts, shifted = (chunk_cuts(Words([own]), 10)[0] for own in (text, b"three new words " + text))
+    versions = (text, b"three new words " + text)
+    cuts, shifted = (np.unique(chunk_cuts(Words([own]), 10)) for own in versions)
     assert np.diff(cuts[1:]).max() <= 10
     assert cuts[cuts > 15].tolist() == (shifted[shifted > 18] - 3).tolist()
 
@@ -28,7 +75,7 @@ def test_every_long_passage_goes_from_all_but_its_first_place(spark):
     draw = random.Random(2)
     passages = [prose(draw, 50, "south") for _ in range(150)]
     passages += [" ".join(draw.choices("abcdefghijklmnop", k=50)) for _ in range(150)]
-    short = prose(draw, 22)
+    short = prose(draw, 49)
     frames = [(prose(draw, draw.randint(1, 30)), f"{prose(draw, 9)}\n{short}") for _ in range(900)]
     texts = [f"{start} {own} {end}" for own, (start, end) in zip(passages * 3, frames)]
     texts = [text.replace("\n", f" {number}\n") for number, text in enumerate(texts)]
@@ -39,10 +86,37 @@ def test_every_long_passage_goes_from_all_but_its_first_place(spark):
         text = texts[number]
         assert (rest, removed_chars) == (text[:start] + text[end:], end - start)
         assert text[start:end] in texts[number % 300] + texts[number - 300]
-        assert len(words_of(text[start:end])) >= 23
+        assert passages[number % 300] in text[start:end]
     assert rows(remove_repeated_passages(docs.coalesce(1))) == found
 
 
+@pytest.mark.parametrize(
+    ("passage_words", "chunk_words", "within_documents"),
+    [(50, 12, False), (50, 41, True), (20, 1, True), (90, 5, False)],
+)
+def test_cuts_equal_the_definition(spark, passage_words, chunk_words, within_documents):
+    texts = patchwork(random.Random(passage_words), 150)
+    found = remove_repeated_passages(
+        documents(spark, texts),
+        passage_words=passage_words,
+        chunk_words=chunk_words,
+        within_documents=within_documents,
+    )
+    assert rows(found) == brute_force(texts, passage_words, within_documents)
+
+
+def test_a_notice_in_every_document_is_spread_over_the_tasks(
+    spark, small_groups_are_hot, shuffled_rows_per_task
+):
+    draw = random.Random(4)
+    notice, endings = prose(draw, 49), [f"end{number}" for number in range(1_500)]
+    texts = [f"{notice} {draw.choice(endings)}" for _ in range(3_000)]
+    texts += [edited(draw, text, 1) for text in texts[:50]]
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        assert rows(remove_repeated_passages(documents(spark, texts))) == brute_force(texts, 50)
+    assert max(shuffled_rows_per_task()) < len(texts) / 3
+
+
 def test_whole_lines_go_exactly_and_a_documents_own_repeats_only_on_request(spark):
     draw = random.Random(3)
     line, first, second, own = (prose(draw, words) for words in (70, 12, 12, 60))
@@ -56,5 +130,4 @@ def test_whole_lines_go_exactly_and_a_documents_own_repeats_only_on_request(spar
 
 def test_odd_rows_lose_only_their_copies(odd_documents, odd_texts):
     found = by_key(remove_repeated_passages(odd_documents), "doc_id", "text")
-    assert len(words_of(found[10])) <= 11 and found[10].endswith(" tor")
-    assert found == odd_texts | {7: "", 10: found[10], 11: "\n"}
+    assert found == odd_texts | {7: "", 8: "", 10: " tor", 11: "\n"}
