@@ -21,17 +21,20 @@ _BUCKETS_PER_PARTITION = 16
 Step = Callable[[DataFrame], DataFrame]
 
 
-def parts_needed(rows: DataFrame, group: Sequence[str]) -> Column | None:
+def parts_needed(rows: DataFrame, group: Sequence[str], fan_out: int = 1) -> Column | None:
     """Into how many parts each group must be cut for none to exceed half a task's fair share.
 
     None if no group must be cut. Hash buckets are counted instead of groups, so this is one scan
     of the group columns that shuffles and collects only a few counts per task, however many
-    groups exist. Small groups in a large group's bucket are cut along with it.
+    groups exist. Small groups in a large group's bucket are cut along with it. A row counts
+    ``fan_out`` times, for a task that makes up to so many rows of each.
     """
-    return parts_needed_by_each(rows, [group])[0]
+    return parts_needed_by_each(rows, [group], fan_out)[0]
 
 
-def parts_needed_by_each(rows: DataFrame, groups: Sequence[Sequence[str]]) -> list[Column | None]:
+def parts_needed_by_each(
+    rows: DataFrame, groups: Sequence[Sequence[str]], fan_out: int = 1
+) -> list[Column | None]:
     """``parts_needed`` for several ways of grouping the rows, from one scan."""
     if not groups:
         return []
@@ -40,7 +43,7 @@ def parts_needed_by_each(rows: DataFrame, groups: Sequence[Sequence[str]]) -> li
     entries = rows.select(F.posexplode(F.array(*buckets)).alias("grouping", "bucket"))
     sizes: list[dict[int, int]] = [{} for _ in groups]
     for grouping, bucket, size in entries.groupBy("grouping", "bucket").count().collect():
-        sizes[grouping][bucket] = size
+        sizes[grouping][bucket] = size * fan_out
     return [_parts(rows.sparkSession, *measured) for measured in zip(buckets, sizes)]
 
 
@@ -57,9 +60,9 @@ def _parts(spark: SparkSession, bucket: Column, sizes: dict[int, int]) -> Column
     return F.get(integer_array(hot.get(n, 1) for n in range(buckets)), bucket) if hot else None
 
 
-def hot_groups(rows: DataFrame, group: Sequence[str]) -> Column | None:
+def hot_groups(rows: DataFrame, group: Sequence[str], fan_out: int = 1) -> Column | None:
     """A condition that holds for every group that must be cut; None if there is none."""
-    parts = parts_needed(rows, group)
+    parts = parts_needed(rows, group, fan_out)
     return None if parts is None else parts > 1
 
 
