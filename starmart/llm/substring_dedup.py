@@ -77,7 +77,7 @@ def remove_repeated_passages(
     goes = F.col("first.id") < F.col("id")
     if within_documents:
         goes |= F.col("first.word") + passage_words <= F.col("word")
-    repeats = _find_repeats(map_slices(texts, "text", digest, _CHUNK), goes)
+    repeats = _find_repeats(map_slices(texts, "text", digest, _CHUNK), goes, reach)
 
     marked = texts.join(as_lookup(repeats), "id", "left")
     cut = partial(_cut_repeats, passage_words=passage_words)
@@ -99,7 +99,7 @@ def chunk_cuts(words: Words, reach: int) -> np.ndarray:
 
 
 @keeps_only_result
-def _find_repeats(chunks: DataFrame, goes: Column) -> DataFrame:
+def _find_repeats(chunks: DataFrame, goes: Column, reach: int) -> DataFrame:
     """Per ``id`` with a repeat: ``is_shared``, and the passages that go as bits of ``repeats``."""
     chunks = materialize(chunks)
     is_settled = F.col("last_id").isNull()
@@ -110,7 +110,7 @@ def _find_repeats(chunks: DataFrame, goes: Column) -> DataFrame:
     unsettled = chunks.where(~is_settled)
     compared = skew.by_group_size(
         unsettled,
-        skew.hot_groups(unsettled, ["digest"]),
+        skew.hot_groups(unsettled, ["digest"], fan_out=reach),
         ordinary=lambda some: _verdicts(_compare_side_by_side(some), goes),
         hot=lambda some: _verdicts(_compare_spread_out(some), goes),
     )
