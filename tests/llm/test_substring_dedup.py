@@ -6,6 +6,7 @@ from itertools import groupby
 import numpy as np
 import pytest
 
+from starmart.llm.queries import documents_without_repeats, read_table
 from starmart.llm.substring_dedup import chunk_cuts, gear_hashes, remove_repeated_passages
 from starmart.llm.words import Words
 from starmart.session import configured
@@ -105,6 +106,12 @@ def test_cuts_equal_the_definition(spark, passage_words, chunk_words, within_doc
     assert rows(found) == brute_force(texts, passage_words, within_documents)
 
 
+def test_the_sample_documents_lose_what_the_definition_says(spark, larger_sample_dir):
+    ids, texts = zip(*rows(read_table(spark, larger_sample_dir, "documents"), "doc_id", "text"))
+    expected = [(ids[number], *found) for number, *found in brute_force(list(texts), 50)]
+    assert rows(documents_without_repeats(spark, larger_sample_dir)) == expected
+
+
 def test_a_notice_in_every_document_is_spread_over_the_tasks(
     spark, small_groups_are_hot, shuffled_rows_per_task
 ):
