@@ -18,6 +18,10 @@ MIN_HOT_ROWS = "spark.starmart.minHotRows"
 _DEFAULT_MIN_HOT_ROWS = "100000"
 _BUCKETS_PER_PARTITION = 16
 
+# The session setting for the number of rows that a task should get if it holds them in memory.
+ROWS_PER_TASK = "spark.starmart.rowsPerTask"
+_DEFAULT_ROWS_PER_TASK = "250000"
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -38,13 +42,21 @@ def parts_needed_by_each(
     """``parts_needed`` for several ways of grouping the rows, from one scan."""
     if not groups:
         return []
+    measured = _count_buckets(rows, groups, fan_out)
+    return [_parts(rows.sparkSession, bucket, sizes) for bucket, sizes in measured]
+
+
+def _count_buckets(
+    rows: DataFrame, groups: Sequence[Sequence[str]], fan_out: int = 1
+) -> list[tuple[Column, dict[int, int]]]:
+    """For each way of grouping: a row's bucket, and the size of every bucket that has rows."""
     count = shuffle_partitions(rows.sparkSession) * _BUCKETS_PER_PARTITION
     buckets = [F.pmod(F.xxhash64(*group), F.lit(count)).cast("int") for group in groups]
     entries = rows.select(F.posexplode(F.array(*buckets)).alias("grouping", "bucket"))
     sizes: list[dict[int, int]] = [{} for _ in groups]
     for grouping, bucket, size in entries.groupBy("grouping", "bucket").count().collect():
         sizes[grouping][bucket] = size * fan_out
-    return [_parts(rows.sparkSession, *measured) for measured in zip(buckets, sizes)]
+    return list(zip(buckets, sizes))
 
 
 def _parts(spark: SparkSession, bucket: Column, sizes: dict[int, int]) -> Column | None:
@@ -71,3 +83,37 @@ def by_group_size(rows: DataFrame, is_hot: Column | None, ordinary: Step, hot: S
     if is_hot is None:
         return ordinary(rows)
     return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+
+
+def in_sized_tasks(
+    rows: DataFrame,
+    group: Sequence[str],
+    ordinary: Step,
+    hot: Step,
+    origin: DataFrame | None = None,
+) -> DataFrame:
+    """``by_group_size`` for a step that holds its rows in memory, as a fine-grained aggregate does.
+
+    ``ordinary`` gets its groups whole, already shuffled to as many tasks as ``ROWS_PER_TASK`` asks
+    for. More rows thus make more tasks, not larger ones. One scan counts the rows and finds the
+    hot groups. If ``rows`` are costly to compute, it reads ``origin``, the table they come from.
+    """
+    spark = rows.sparkSession
+    [(bucket, sizes)] = _count_buckets(rows if origin is None else origin, [group])
+    parts = _parts(spark, bucket, sizes)
+    task_rows = int(spark.conf.get(ROWS_PER_TASK, _DEFAULT_ROWS_PER_TASK))
+    tasks = math.ceil(sum(sizes.values()) / task_rows)
+    return by_group_size(
+        rows,
+        None if parts is None else parts > 1,
+        lambda groups: ordinary(_shuffle(groups, group, tasks)),
+        hot,
+    )
+
+
+def _shuffle(rows: DataFrame, group: Sequence[str], tasks: int) -> DataFrame:
+    """Unless it is given a number, Spark may merge a shuffle's partitions down to one per core."""
+    spark = rows.sparkSession
+    if tasks <= min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
+        return rows.repartition(*group)
+    return rows.repartition(tasks, *group)

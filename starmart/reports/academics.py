@@ -41,12 +41,13 @@ def transcripts(star: Star) -> DataFrame:
     """
     credits = star["dim_course"].select("course_id", F.col("credit_hours").alias("credits"))
     records = star["fact_academics"].where(present("student_id"))
-    return skew.by_group_size(
+    return skew.in_sized_tasks(
         join_lookup(records, credits, "course_id", "left"),
-        skew.hot_groups(records, ["student_id"]),
+        ["student_id"],
         # One shuffle, by student, serves both levels of aggregation.
-        ordinary=lambda rows: _transcripts(rows.repartition("student_id")),
+        ordinary=_transcripts,
         hot=_transcripts,
+        origin=records,
     )
 
 
@@ -136,14 +137,13 @@ def grading_gaps(star: Star) -> DataFrame:
 def class_ranks(star: Star) -> DataFrame:
     """Every student's rank in each course by their best grade. Ties share a rank."""
     graded = star["fact_academics"].where(present("course_id", "student_id", "grade"))
-    is_large = skew.hot_groups(graded, ["course_id"])
-    return skew.by_group_size(graded, is_large, _rank_small_classes, _rank_large_classes)
+    return skew.in_sized_tasks(graded, ["course_id"], _rank_small_classes, _rank_large_classes)
 
 
 def _rank_small_classes(graded: DataFrame) -> DataFrame:
     """One shuffle, by course, serves both the aggregate and the window."""
     from_top, whole_course = _course_windows()
-    return _best_grades(graded.repartition("course_id")).withColumns(
+    return _best_grades(graded).withColumns(
         {
             "class_rank": F.rank().over(from_top).cast("bigint"),
             "class_size": F.count("*").over(whole_course),
