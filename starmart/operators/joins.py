Stop rescanning a load while its facts are stored

Symptom: late_master_data_replay scanned each later load's feed seven times, cleansed its master rows three times, and read the numbered events three times.
Evidence: At sf0.01 the run read 982,150 rows in 331 scans and 476 stages, and shuffled 4.1 MB. Most scans only fetched a span, a count or a size that another pass already had.
Fix: Each pass now hands on what it learns: the row count, the touched key ranges and the range sizes. New ids are compared with the stored ones once, apart from waiting ids, master ids come from the staged rows, and accepted and refused events are stored apart.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1549 -> 1513 s, shuffle 2.86 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 3.00 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5530 -> 5244 s, shuffle 32.96 -> 31.53 GB, spill 0.00 -> 0.00 GB, read 24.78 -> 17.18 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1517 -> 1363 s, shuffle 2.79 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 2.93 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -27,10 +27,15 @@ def join_lookup(
     return _join(rows, [(lookup, keys)], how, rows if origin is None else origin)
 
 
-def join_dimensions(facts: DataFrame, dimensions: Sequence[DataFrame]) -> DataFrame:
-    """A left ``join_lookup`` to each of the dimensions, on its first column."""
+def join_dimensions(
+    facts: DataFrame, dimensions: Sequence[DataFrame], profile: skew.Profile | None = None
+) -> DataFrame:
+    """A left ``join_lookup`` to each of the dimensions, on its first column.
+
+    A ``profile`` of the facts keeps the counts of their keys for later steps.
+    """
     lookups = [(dimension, dimension.columns[:1]) for dimension in dimensions]
-    return _join(facts, lookups, "left", facts)
+    return _join(facts, lookups, "left", facts, profile)
 
 
 def with_presence(rows: DataFrame, column: str, keys: DataFrame, name: str) -> DataFrame:
@@ -40,7 +45,11 @@ def with_presence(rows: DataFrame, column: str, keys: DataFrame, name: str) -> D
 
 
 def _join(
-    rows: DataFrame, lookups: Sequence[tuple[DataFrame, list[str]]], how: str, origin: DataFrame
+    rows: DataFrame,
+    lookups: Sequence[tuple[DataFrame, list[str]]],
+    how: str,
+    origin: DataFrame,
+    profile: skew.Profile | None = None,
 ) -> DataFrame:
     """All salts are drawn before the first join, while the rows still lie where they were read.
 
@@ -51,7 +60,8 @@ def _join(
         for place, (lookup, keys) in enumerate(lookups)
         if not rows.isStreaming and not fits_broadcast(lookup)
     }
-    needed = dict(zip(shuffled, skew.parts_needed_by_each(origin, list(shuffled.values()))))
+    groups = list(shuffled.values())
+    needed = dict(zip(shuffled, skew.parts_needed_by_each(origin, groups, profile=profile)))
     joins, salts = [], []
     for place, (lookup, keys) in enumerate(lookups):
         if (parts := needed.get(place)) is not None:

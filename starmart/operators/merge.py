@@ -17,8 +17,8 @@ from starmart.operators.joins import join_lookup
 from starmart.operators.numbering import number_rows
 from starmart.scratch import materialize, store_measured
 
-# The span of a batch's keys is cut into so many stretches, and the stored files are read for at
-# most so many runs of occupied ones.
+# The span of a batch's keys is cut into about so many stretches, and the stored files are read for
+# at most so many runs of occupied ones.
 _KEY_STRETCHES = 4096
 _MAX_KEY_RANGES = 32
 
@@ -50,30 +50,36 @@ def split_by_rank(rows: DataFrame, order: str, batches: int) -> list[DataFrame]:
     return [rows.where(own & ~following) for own, following in pairwise(edges)]
 
 
-def unseen(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+def unseen(
+    batch: DataFrame, stored: DataFrame, key: str, origin: DataFrame | None = None
+) -> DataFrame:
     """The rows of the batch whose key, a whole number, is not stored yet.
 
     Where keys rise over time, a batch of new keys alone needs no join. Otherwise an anti join
     would shuffle the stored keys. So they are first narrowed to the batch's own, which Spark
-    broadcasts while it finds them few, and only the ranges that the batch touches are read.
+    broadcasts while it finds them few, and only the ranges that the batch touches are read. If
+    the batch is costly to compute, its keys are taken from ``origin``, the table it comes from.
     """
-    low, high = batch.agg(F.min(key), F.max(key)).first()
+    offered = (batch if origin is None else origin).select(key)
+    low, high = offered.agg(F.min(key), F.max(key)).first()
     nearby = stored.select(key).where(F.col(key).between(F.lit(low), F.lit(high)))
     if nearby.isEmpty():
         return batch
-    keys = materialize(batch.select(key).distinct())
-    hits = nearby.where(_in_touched_ranges(keys, low, high)).join(keys, key, "left_semi")
+    bits = ((high - low) // _KEY_STRETCHES).bit_length()
+    stretches = F.collect_set(F.shiftright(key, bits))
+    keys, touched = store_measured(materialize, offered.distinct(), stretches=stretches)
+    in_ranges = _in_touched_ranges(F.col(key), touched["stretches"], 2**bits, low, high)
+    hits = nearby.where(in_ranges).join(keys, key, "left_semi")
     known, found = store_measured(materialize, hits, keys=F.count("*"))
     return join_lookup(batch, known, key, "left_anti") if found["keys"] else batch
 
 
-def _in_touched_ranges(keys: DataFrame, low: int, high: int) -> Column:
+def _in_touched_ranges(
+    key: Column, stretches: Sequence[int], width: int, low: int, high: int
+) -> Column:
     """A condition that Parquet can test: the span of the keys, less the widest gaps in it."""
-    key = F.col(keys.columns[0])
-    stretch = F.floor((key.cast("double") - float(low)) * (_KEY_STRETCHES / (high - low + 1)))
-    extents = keys.groupBy(stretch).agg(F.min(key), F.max(key))
-    occupied = sorted(row[1:] for row in extents.collect())
-    gaps = [(before[1], after[0]) for before, after in pairwise(occupied)]
+    occupied = [(number * width, (number + 1) * width - 1) for number in sorted(stretches)]
+    gaps = [(end, begin) for (_, end), (begin, _) in pairwise(occupied) if begin > end + 1]
     widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_KEY_RANGES - 1]
     edges = sorted([low, high, *(edge for gap in widest for edge in gap)])
     return reduce(or_, map(key.between, edges[0::2], edges[1::2]))

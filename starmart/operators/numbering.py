@@ -12,10 +12,10 @@ from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Row, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.values import integer_array
+from starmart.functions.values import fails, integer_array
 from starmart.scratch import checkpoint, materialize
 from starmart.session import shuffle_partitions, small_table
 
@@ -38,6 +38,18 @@ class Numbered(NamedTuple):
     size: int
 
 
+class NumberedEvents(NamedTuple):
+    """The events that got a number, the others, and how many numbers were given out."""
+
+    counted: DataFrame
+    others: DataFrame
+    size: int
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.counted.unionByName(self.others)
+
+
 def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1
 ) -> Numbered:
@@ -72,36 +84,64 @@ def number_in_file_order(scan: DataFrame, columns: Sequence[Column], name: str)
 
 
 def number_events(
-    events: DataFrame, ids: DataFrame, counted: Column, name: str, start: int = 1
-) -> Numbered:
+    events: DataFrame,
+    ids: DataFrame,
+    counted: Column,
+    name: str,
+    start: int = 1,
+    id_count: int | None = None,
+) -> NumberedEvents:
     """Keep one copy of each event, and number the ``counted`` ones in the order of their ids.
 
-    The other events get null. ``ids`` is the events' id column, a non-null whole number, from a
-    table that is cheap to scan. It serves only to choose the ranges, so whatever made ``events``
-    runs once, and one shuffle both drops the copies and sorts the rest.
+    The other events get null, and are stored apart. ``ids`` is the events' id column, a non-null
+    whole number, from a table that is cheap to scan, and ``id_count`` its length if that is known.
+    It serves only to choose the ranges, so whatever made ``events`` runs once, and one shuffle
+    both drops the copies and sorts the rest.
     """
     (key,) = ids.columns
-    bounds, has_hot_id = _sample_bounds(ids)
+    bounds, has_hot_id = _sample_bounds(ids, id_count)
     if has_hot_id:
         events = events.dropDuplicates([key])
 
     ranges = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol=key, outputCol="_range")
-    in_range = Window.partitionBy("_range").orderBy(F.desc("_counted"), key)
-    is_copy = F.lag(key).over(in_range).eqNullSafe(F.col(key))
-    placed = materialize(
-        ranges.transform(events.withColumn("_counted", counted))
-        .withColumns({name: F.dense_rank().over(in_range) - 1, "_copy": is_copy})
-        .where(~F.col("_copy"))
-        .drop("_copy")
+    in_ranges = ranges.transform(events.withColumn("_counted", ~fails(counted)))
+    placed, ends = _store_places(in_ranges, key, name)
+    sizes = {end.range: end.size for end in ends}
+    first, size = _first_numbers(placed, F.col("_range"), start, sizes)
+    numbered = placed.where("_counted").withColumn(name, first + F.col(name))
+
+    # A range's other events follow its counted ones, so the first may be a copy of the last.
+    is_copy = (F.col(name) == 0) & F.array_contains(integer_array(e.id for e in ends), F.col(key))
+    others = placed.where(~F.col("_counted") & ~is_copy).withColumn(name, F.lit(None).cast("long"))
+    return NumberedEvents(*(part.drop("_range", "_counted") for part in (numbered, others)), size)
+
+
+def _store_places(events: DataFrame, key: str, name: str) -> tuple[DataFrame, list[Row]]:
+    """Store the events with their places, noting each range's last counted id and its size.
+
+    The window sorts the rows as the partitioned write needs them, so they are sorted only once.
+    """
+    in_range = Window.partitionBy("_counted", "_range").orderBy(key)
+    placed = events.withColumns(
+        {
+            name: F.dense_rank().over(in_range) - 1,
+            "_copy": F.lag(key).over(in_range).eqNullSafe(F.col(key)),
+            "_last": F.lead(key).over(in_range).isNull() & F.col(key).isNotNull(),
+        }
+    )
+    end = F.struct(
+        F.col("_range").cast("int").alias("range"),
+        F.col(key).alias("id"),
+        (F.col(name) + 1).alias("size"),
     )
-    first, size = _first_numbers(placed.where("_counted"), F.col("_range"), start)
-    number = F.when(F.col("_counted"), first + F.col(name))
-    return Numbered(placed.withColumn(name, number).drop("_range", "_counted"), size)
+    noted, ends = Observation(), F.collect_list(F.when(F.col("_last") & F.col("_counted"), end))
+    kept = placed.observe(noted, ends.alias("ends")).where(~F.col("_copy")).drop("_copy", "_last")
+    return materialize(kept, partition_by=["_counted"]), noted.get["ends"]
 
 
-def _sample_bounds(ids: DataFrame) -> tuple[list[float], bool]:
+def _sample_bounds(ids: DataFrame, id_count: int | None = None) -> tuple[list[float], bool]:
     """Bounds of about equal ranges, and whether the copies of one id would overfill a range."""
-    size = max(ids.count(), 1)
+    size = max(ids.count() if id_count is None else id_count, 1)
     wanted = shuffle_partitions(ids.sparkSession) * _RANGES_PER_PARTITION
     ranges = min(math.ceil(size / _MIN_ROWS_PER_RANGE), wanted, _MAX_RANGES)
     sample = ids.sample(min(ranges * _SAMPLES_PER_RANGE / size, 1.0), seed=0)
@@ -110,10 +150,13 @@ def _sample_bounds(ids: DataFrame) -> tuple[list[float], bool]:
     return sorted(bounds) or [0.0], max(copies.values(), default=0) > _SAMPLES_PER_RANGE
 
 
-def _first_numbers(placed: DataFrame, range_number: Column, start: int) -> tuple[Column, int]:
-    """The number at which each row's range starts, and the count of all rows."""
+def _first_numbers(
+    placed: DataFrame, range_number: Column, start: int, sizes: dict[int, int] | None = None
+) -> tuple[Column, int]:
+    """The number at which each row's range starts, and the total of the ranges' ``sizes``."""
     position = range_number.cast("int")
-    sizes = dict(placed.groupBy(position).count().collect())
+    if sizes is None:
+        sizes = dict(placed.groupBy(position).count().collect())
     earlier_sizes = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
     firsts = integer_array(accumulate(earlier_sizes, initial=start))
     return F.get(firsts, position), sum(sizes.values())

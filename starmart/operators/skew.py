@@ -25,6 +25,25 @@ _DEFAULT_ROWS_PER_TASK = "250000"
 Step = Callable[[DataFrame], DataFrame]
 
 
+class Profile:
+    """What has been counted of a table, so that the steps of one job share a single scan."""
+
+    def __init__(self, rows: DataFrame):
+        self._rows = rows
+        self._buckets: dict[tuple[str, ...], tuple[Column, dict[int, int]]] = {}
+
+    def buckets(self, groups: Sequence[Sequence[str]]) -> list[tuple[Column, dict[int, int]]]:
+        """For each way of grouping: a row's bucket, and the sizes of the buckets."""
+        wanted = [tuple(group) for group in groups]
+        if missing := [group for group in wanted if group not in self._buckets]:
+            self._buckets.update(zip(missing, _count_buckets(self._rows, missing)))
+        return [self._buckets[group] for group in wanted]
+
+    def size(self) -> int | None:
+        """The number of rows; None until some buckets have been counted."""
+        return next((sum(sizes.values()) for _, sizes in self._buckets.values()), None)
+
+
 def parts_needed(rows: DataFrame, group: Sequence[str], fan_out: int = 1) -> Column | None:
     """Into how many parts each group must be cut for none to exceed half a task's fair share.
 
@@ -37,12 +56,18 @@ def parts_needed(rows: DataFrame, group: Sequence[str], fan_out: int = 1) -> Col
 
 
 def parts_needed_by_each(
-    rows: DataFrame, groups: Sequence[Sequence[str]], fan_out: int = 1
+    rows: DataFrame,
+    groups: Sequence[Sequence[str]],
+    fan_out: int = 1,
+    profile: Profile | None = None,
 ) -> list[Column | None]:
-    """``parts_needed`` for several ways of grouping the rows, from one scan."""
+    """``parts_needed`` for several ways of grouping the rows, from one scan.
+
+    If the rows have a ``profile``, the counts are taken from there as they are.
+    """
     if not groups:
         return []
-    measured = _count_buckets(rows, groups, fan_out)
+    measured = profile.buckets(groups) if profile else _count_buckets(rows, groups, fan_out)
     return [_parts(rows.sparkSession, bucket, sizes) for bucket, sizes in measured]
 
 

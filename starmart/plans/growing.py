@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import merge
+from starmart.operators.skew import Profile
 from starmart.operators.tables import row_counts, stack_labelled
 from starmart.plans.database_load import CONTROL_MEASURES
 from starmart.schemas import DIMENSIONS, FACTS, FEEDS, QUARANTINE, SOURCE_OF, load_waves
@@ -88,22 +89,28 @@ class GrowingWarehouse:
         else:
             arriving = repaired_star(load, self._settings)
             rows = arriving.redefined(dim_department=lambda _: stored["dim_department"])[name]
-        table.append(table.unseen(rows, DIMENSIONS[name].key))
+        key = DIMENSIONS[name].key
+        staged_ids = load[SOURCE_OF[name]].select(F.col(key).try_cast("bigint").alias(key))
+        table.append(table.unseen(rows, key, origin=staged_ids))
 
     def _admit(self, name: str, load: Load, number: int) -> None:
         """The facts are published first. A stop after that leaves events waiting, but not lost."""
         feed, table = FEEDS[SOURCE_OF[name]], self._tables[name]
-        offered = self.quarantine(feed.name).drop("reason")
+        waiting = self.quarantine(feed.name).drop("reason")
+        # Waiting ids lie among the stored ones. Checked on their own, new ids mostly need no join.
+        unstored = table.unseen(waiting, feed.key)
         if feed.name in load:
             fresh = load[feed.name].select(*feed.columns, F.lit(number).alias("arrived_load"))
-            if self._quarantines[feed.name].published():
-                fresh = merge.unseen(fresh, offered, feed.key)
-            offered = offered.unionByName(fresh)
+            if table.published() or self._quarantines[feed.name].published():
+                known = table.read().select(feed.key).union(waiting.select(feed.key))
+                fresh = merge.unseen(fresh, known, feed.key)
+            unstored = unstored.unionByName(fresh)
 
-        unstored = table.unseen(offered, feed.key)
-        screened = screen_feed(feed.name, unstored, self.star(), self._settings.as_of)
+        profile = Profile(unstored)
+        screened = screen_feed(feed.name, unstored, self.star(), self._settings.as_of, profile)
         last_number = table.last_append().agg(F.max("record_id")).first()[0] or 0
-        events = facts.with_record_ids(screened, offered.select(feed.key), last_number + 1)
+        ids = unstored.select(feed.key)
+        events = facts.with_record_ids(screened, ids, last_number + 1, profile.size())
         stamps = {"stored_load": F.lit(number), "created_ts": F.lit(datetime.now(UTC))}
         table.append(facts.accepted(events).withColumns(stamps))
         self._quarantines[feed.name].replace(events.where(F.col("reason").isNotNull()))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import constraints
+from starmart.operators.skew import Profile
 from starmart.operators.tables import row_counts, stack_labelled, union_all
 from starmart.reports.dashboard import monthly_revenue_expense
 from starmart.schemas import (
@@ -142,8 +143,9 @@ def write_fact(
     """
     feed = FEEDS[SOURCE_OF[name]]
     delivered = staging[feed.name]
-    screened = screen_feed(feed.name, delivered, star, as_of)
-    events = facts.with_record_ids(screened, delivered.select(feed.key))
+    profile = Profile(delivered)
+    screened = screen_feed(feed.name, delivered, star, as_of, profile)
+    events = facts.with_record_ids(screened, delivered.select(feed.key), id_count=profile.size())
     rows = facts.accepted(events).withColumn("created_ts", F.lit(load_time))
     quarantine = join_path(folder, QUARANTINE.name, feed.name)
     count, _ = run_together(

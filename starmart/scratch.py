@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import wraps
@@ -49,15 +49,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once as Parquet, which is fast to scan and tells Spark its true size."""
-    return _write_table(rows, _cleanup.get())
+def materialize(rows: DataFrame, partition_by: Sequence[str] | None = None) -> DataFrame:
+    """Compute ``rows`` once as Parquet, which is fast to scan and tells Spark its true size.
+
+    A filter on the columns in ``partition_by`` skips the files of their other values.
+    """
+    return _write_table(rows, _cleanup.get(), partition_by)
 
 
-def _write_table(rows: DataFrame, cleanup: ExitStack | None) -> DataFrame:
+def _write_table(
+    rows: DataFrame, cleanup: ExitStack | None, partition_by: Sequence[str] | None = None
+) -> DataFrame:
     spark = rows.sparkSession
     path = work_folder(spark, "table")
-    rows.write.mode("errorifexists").options(**_SHORT_LIVED).parquet(path)
+    rows.write.mode("errorifexists").options(**_SHORT_LIVED).parquet(path, partitionBy=partition_by)
     if cleanup is not None:
         file_system, just_written = files.resolve(spark, path)
         cleanup.callback(file_system.delete, just_written, True)

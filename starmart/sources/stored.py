@@ -147,9 +147,9 @@ class AppendTable(Versions):
         """The rows added most recently. There are some unless the whole table is empty."""
         return read_folders(self.spark, self._updates()[-1:], self.ddl)
 
-    def unseen(self, batch: DataFrame, key: str) -> DataFrame:
-        """The rows of the batch whose key the table does not have."""
-        return merge.unseen(batch, self.read(), key) if self.published() else batch
+    def unseen(self, batch: DataFrame, key: str, origin: DataFrame | None = None) -> DataFrame:
+        """The rows of the batch whose key the table does not have, as in ``merge.unseen``."""
+        return merge.unseen(batch, self.read(), key, origin) if self.published() else batch
 
     def append(self, rows: DataFrame, note: Note | None = None) -> None:
         """Add the rows, matched by column name, all at once."""

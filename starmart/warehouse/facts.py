@@ -4,7 +4,7 @@
 the ``reason`` for refusing it, which is null if it is accepted. One pass over the feed thus
 serves both the fact table and the quarantine. A rule on instructors or days lapses if no
 row of the dimension meets it. Redelivered events are dropped afterwards, by the shuffle that
-numbers the facts.
+numbers the facts. A ``profile`` of the feed keeps what its joins have counted for later steps.
 """
 
 from datetime import date
@@ -16,6 +16,7 @@ from starmart import rules
 from starmart.functions.values import clamp, fails, first_match, look_up
 from starmart.operators.joins import join_dimensions, join_lookup
 from starmart.operators.numbering import number_events
+from starmart.operators.skew import Profile
 from starmart.operators.tables import unless_none_pass
 from starmart.schemas import Table
 from starmart.warehouse import eligibility
@@ -27,11 +28,13 @@ def screen_enrolments(
     students: DataFrame,
     courses: DataFrame,
     employees: DataFrame,
+    profile: Profile | None = None,
 ) -> DataFrame:
     """Adjust grades for course level and age, derive attendance, and price the course."""
     may_teach = unless_none_pass(employees, eligibility.teaches()).alias("passes_not_teaching")
     events = _look_up(
         enrolments,
+        profile,
         date=dates.select("date_key"),
         course=courses.select("course_id", "course_level", "credit_hours"),
         employee=employees.select("employee_id", may_teach),
@@ -92,13 +95,18 @@ def with_rating_totals(
 
 
 def screen_reviews(
-    reviews: DataFrame, dates: DataFrame, employees: DataFrame, as_of: date
+    reviews: DataFrame,
+    dates: DataFrame,
+    employees: DataFrame,
+    as_of: date,
+    profile: Profile | None = None,
 ) -> DataFrame:
     """Adjust ratings for service and rank. The bonus follows from the unrounded rating."""
     in_period = unless_none_pass(dates, eligibility.is_review_day(as_of)).alias("passes_period")
     points = rating_points().alias("points")
     events = _look_up(
         reviews,
+        profile,
         date=dates.select("date_key", in_period),
         employee=employees.select("employee_id", "department_id", "salary", points),
     )
@@ -127,11 +135,13 @@ def screen_postings(
     accounts: DataFrame,
     departments: DataFrame,
     vendors: DataFrame,
+    profile: Profile | None = None,
 ) -> DataFrame:
     """Type, surcharge and describe postings. Any account but an expense one gives revenue."""
     in_period = unless_none_pass(dates, eligibility.is_posting_day()).alias("passes_period")
     events = _look_up(
         postings,
+        profile,
         date=dates.select("date_key", in_period),
         account=accounts.select("account_id", "account_type", "category"),
         department=departments.select("department_id", "department_name"),
@@ -172,19 +182,27 @@ def rejected(screened: DataFrame, feed: Table) -> DataFrame:
     )
 
 
-def with_record_ids(screened: DataFrame, event_ids: DataFrame, start: int = 1) -> DataFrame:
+def with_record_ids(
+    screened: DataFrame, event_ids: DataFrame, start: int = 1, id_count: int | None = None
+) -> DataFrame:
     """One copy of each event, with the accepted ones numbered without gaps in id order.
 
-    ``event_ids`` is the id column of the feed itself. The result is stored, so taking
-    both ``accepted`` and ``rejected`` from it does not repeat the joins.
+    ``event_ids`` is the id column of the feed itself, and ``id_count`` its length if that is
+    known. The result is stored, so taking both ``accepted`` and ``rejected`` from it does not
+    repeat the joins, and each reads only its own rows.
     """
-    return number_events(screened, event_ids, F.col("reason").isNull(), "record_id", start).rows
+    is_accepted = F.col("reason").isNull()
+    passed, refused, _ = number_events(
+        screened, event_ids, is_accepted, "record_id", start, id_count
+    )
+    # No value changes here. It tells Spark in which part a reason is null, and in which never.
+    return passed.withColumn("reason", F.lit(None)).unionByName(refused.fillna({"reason": ""}))
 
 
-def _look_up(feed: DataFrame, **dimensions: DataFrame) -> DataFrame:
+def _look_up(feed: DataFrame, profile: Profile | None, **dimensions: DataFrame) -> DataFrame:
     """Join each dimension on its first column, noting as ``passes_<name>`` that it was found."""
     marked = [rows.withColumn(f"passes_{name}", F.lit(True)) for name, rows in dimensions.items()]
-    return join_dimensions(feed, marked)
+    return join_dimensions(feed, marked, profile)
 
 
 def _with_bounded(events: DataFrame, name: str, value: Column, bounds: tuple) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.constraints import Tables
+from starmart.operators.skew import Profile
 from starmart.schemas import WAREHOUSE, require_columns
 from starmart.settings import DEFAULTS, Settings
 from starmart.sources.databases import Source
@@ -123,18 +124,18 @@ def _warehouse_from(read: Callable[[str], DataFrame]) -> Star:
     return Star({name: lambda _, name=name: read(name) for name in WAREHOUSE})
 
 
-def screen_feed(feed: str, events: DataFrame, star: Star, as_of: date) -> DataFrame:
+def screen_feed(
+    feed: str, events: DataFrame, star: Star, as_of: date, profile: Profile | None = None
+) -> DataFrame:
     """Screen the events of the named feed against the star's dimensions."""
     dates = star["dim_date"]
     match feed:
         case "enrolments":
-            return facts.screen_enrolments(
-                events, dates, star["dim_student"], star["dim_course"], star["dim_employee"]
-            )
+            parents = star["dim_student"], star["dim_course"], star["dim_employee"]
+            return facts.screen_enrolments(events, dates, *parents, profile)
         case "staff_reviews":
-            return facts.screen_reviews(events, dates, star["dim_employee"], as_of)
+            return facts.screen_reviews(events, dates, star["dim_employee"], as_of, profile)
         case "postings":
-            return facts.screen_postings(
-                events, dates, star["dim_account"], star["dim_department"], star["dim_vendor"]
-            )
+            parents = star["dim_account"], star["dim_department"], star["dim_vendor"]
+            return facts.screen_postings(events, dates, *parents, profile)
     raise ValueError(f"unknown feed: {feed}")

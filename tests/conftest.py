@@ -92,8 +92,8 @@ def small_groups_are_hot(spark: SparkSession) -> Iterator[None]:
 
 
 @pytest.fixture
-def shuffled_rows_per_task(spark: SparkSession) -> Iterator[Callable[[], list[int]]]:
-    """Gives the rows that each task has fetched from shuffles since the test began."""
+def task_metrics(spark: SparkSession) -> Iterator[Callable[[], list[dict]]]:
+    """Gives the metrics of each task since the test began, or since they were last asked for."""
     [path] = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
     listeners = spark.sparkContext._jsc.sc().listenerBus()
 
@@ -101,11 +101,10 @@ def shuffled_rows_per_task(spark: SparkSession) -> Iterator[Callable[[], list[in
         spark.range(1).count()
         listeners.waitUntilEmpty()
 
-    def read() -> list[int]:
+    def read() -> list[dict]:
         flush()
         ends = [json.loads(line) for line in log if b'"SparkListenerTaskEnd"' in line[:40]]
-        metrics = [end["Task Metrics"] for end in ends if "Task Metrics" in end]
-        return [task["Shuffle Read Metrics"]["Total Records Read"] for task in metrics]
+        return [end["Task Metrics"] for end in ends if "Task Metrics" in end]
 
     flush()
     with path.open("rb") as log:
@@ -113,6 +112,18 @@ def shuffled_rows_per_task(spark: SparkSession) -> Iterator[Callable[[], list[in
         yield read
 
 
+@pytest.fixture
+def shuffled_rows_per_task(task_metrics: Callable[[], list[dict]]) -> Callable[[], list[int]]:
+    """Gives the rows that each task has fetched from shuffles since the test began."""
+    return lambda: [task["Shuffle Read Metrics"]["Total Records Read"] for task in task_metrics()]
+
+
+@pytest.fixture
+def rows_read(task_metrics: Callable[[], list[dict]]) -> Callable[[], int]:
+    """Gives the rows that were scanned since the test began, or since it was last called."""
+    return lambda: sum(task["Input Metrics"]["Records Read"] for task in task_metrics())
+
+
 @pytest.fixture
 def database(spark: SparkSession) -> JdbcDatabase:
     """An empty in-memory database inside Spark's own JVM. It needs no server and no port."""

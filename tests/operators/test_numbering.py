@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.numbering import number_events, number_rows
 from starmart.session import configured, small_table
-from tests.helpers import by_key
+from tests.helpers import by_key, rows
 
 DRAW = random.Random(3)
 ID_PATTERNS = {
@@ -41,3 +41,18 @@ def test_counted_events_are_numbered_once_in_id_order(spark, pattern):
     assert by_key(numbered.rows, "id", "number") == dict.fromkeys(ids) | numbers
     assert numbered.size == len(wanted)
     assert numbered.rows.columns == ["id", "wanted", "number"]
+
+
+@pytest.mark.parametrize(
+    ("delivered", "kept"),
+    [
+        ([(1, False), (1, True)], [(1, 1)]),
+        ([(1, False), (1, True), (2, True)], [(1, None), (1, 1), (2, 2)]),
+        ([(1, False), (1, False), (2, None)], [(1, None), (2, None)]),
+        ([(None, True), (None, False), (1, True)], [(1, 1)]),
+    ],
+)
+def test_copies_that_disagree_and_missing_ids_take_no_extra_numbers(spark, delivered, kept):
+    events = small_table(spark, delivered, "id bigint, wanted boolean")
+    numbered = number_events(events, events.select("id").dropna(), F.col("wanted"), "number")
+    assert rows(numbered.rows, "id", "number") == kept

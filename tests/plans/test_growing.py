@@ -2,6 +2,7 @@ import pytest
 
 from starmart.plans.growing import GrowingWarehouse
 from starmart.schemas import MASTER_DATA
+from starmart.session import configured
 from starmart.sources.stored import SnapshotTable
 from tests.helpers import rows
 from tests.inputs import posting
@@ -34,3 +35,21 @@ def test_an_event_waits_for_its_vendor_and_is_stored_once_despite_stops_and_repe
     assert rows(warehouse.stored_events(), *stored) == [(1, 1, 2, 2), (2, 1, 1, 1), (4, 2, 2, 3)]
     assert rows(warehouse.quarantine("postings"), *waiting) == refused[1:]
     assert rows(warehouse.star()["dim_vendor"], "vendor_name") == [(None,), ("Acme Llc",)]
+
+
+def test_a_waiting_event_causes_no_further_scans_of_the_next_load(
+    spark, stage, tmp_path, rows_read
+):
+    early, size = stage(postings=[posting(1, vendor_id=2), posting(2)]), 5_000
+    vendors = [{"vendor_id": number} for number in (None, 2, 2, 1)]
+    late = stage(postings=[posting(3 + n) for n in range(size)], raw_vendors=vendors)
+    warehouse = GrowingWarehouse(spark, str(tmp_path))
+    warehouse.apply({name: early[name] for name in (*MASTER_DATA, "postings")}, 1)
+
+    rows_read()
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        warehouse.apply({name: late[name] for name in ("raw_vendors", "postings")}, 2)
+    # For the span of the ids, the hot keys, the ranges, the joins, and the append.
+    assert rows_read() // size == 5
+    assert rows(warehouse.stored_events(), "record_id") == [(n,) for n in range(1, size + 3)]
+    assert rows(warehouse.star()["dim_vendor"], "vendor_id") == [(1,), (2,)]
