@@ -3,8 +3,10 @@
 Parquet enforces no constraints, so jobs run these before they publish a table.
 """
 
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping
 from functools import cache, reduce
+from itertools import chain
 from operator import or_
 from typing import Protocol
 
@@ -63,7 +65,8 @@ def require_primary_keys(data: Tables, tables: Mapping[str, Table]) -> None:
 
 def require_foreign_keys(data: Tables, tables: Mapping[str, Table]) -> None:
     """Raise ``ConstraintError`` if a foreign key has a value that its parent lacks."""
-    require_none(foreign_key_violations(data, tables), "foreign keys do not resolve")
+    violations = foreign_key_violations(data, tables, expect_none=True)
+    require_none(violations, "foreign keys do not resolve")
 
 
 def _keys(data: Tables, tables: Mapping[str, Table]) -> DataFrame:
@@ -72,17 +75,21 @@ def _keys(data: Tables, tables: Mapping[str, Table]) -> DataFrame:
     )
 
 
-def foreign_key_violations(data: Tables, tables: Mapping[str, Table]) -> DataFrame:
+def foreign_key_violations(
+    data: Tables, tables: Mapping[str, Table], expect_none: bool = False
+) -> DataFrame:
     """One row per table, column and value that the column's parent lacks. Null passes.
 
     Each column is reduced to its distinct values before any shuffle, so a value that fills the
-    table is no burden.
+    table is no burden. With ``expect_none``, one scan per table first finds the columns that
+    resolve completely, and only the others are read again to list their values.
     """
     read = cache(data.__getitem__)
+    sound = _sound_foreign_keys(read, tables) if expect_none else set()
 
     def unresolved(table: str, column: str, parent: str) -> DataFrame:
         defined = read(parent).select(F.col(tables[parent].key).alias("missing_value")).distinct()
-        return (
+        missing = (
             read(table)
             .where(present(column))
             .groupBy(F.col(column).alias("missing_value"))
@@ -90,12 +97,51 @@ def foreign_key_violations(data: Tables, tables: Mapping[str, Table]) -> DataFra
             .join(defined, "missing_value", "left_anti")
             .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "*")
         )
+        return missing.limit(0) if (table, column) in sound else missing
 
-    return union_all(
-        unresolved(name, column, parent)
-        for name, table in tables.items()
-        for column, parent in table.parents.items()
+    return union_all(unresolved(*link) for link in _links(tables))
+
+
+def _links(tables: Mapping[str, Table]) -> list[tuple[str, str, str]]:
+    """Every foreign key as its table, its column and its parent."""
+    return [(name, *link) for name, table in tables.items() for link in table.parents.items()]
+
+
+def _sound_foreign_keys(
+    read: Callable[[str], DataFrame], tables: Mapping[str, Table]
+) -> set[tuple[str, str]]:
+    """The ``bigint`` columns, with their tables, whose parent has every id that refers to it.
+
+    Per parent and block of ids, the references must add no id to those that the parent defines.
+    That takes one aggregation and no join.
+    """
+    links = [
+        (name, column, parent)
+        for name, column, parent in _links(tables)
+        if (column, "bigint") in read(name).dtypes
+        and (tables[parent].key, "bigint") in read(parent).dtypes
+    ]
+    if not links:
+        return set()
+    parents = sorted({parent for *_, parent in links})
+
+    # For each table: a parent's number, an id, and that id again if this table defines it.
+    entries = defaultdict(list)
+    for name, column, parent in links:
+        entries[name].append((F.lit(parents.index(parent)), column, F.lit(None).cast("bigint")))
+    for number, parent in enumerate(parents):
+        entries[parent].append((F.lit(number), tables[parent].key, tables[parent].key))
+    ids = union_all(
+        read(name).select(F.stack(F.lit(len(own)), *chain(*own)).alias("parent", "id", "defined"))
+        for name, own in entries.items()
+    )
+    unsound_blocks = (
+        ids.groupBy("parent", id_block("id"))
+        .agg((distinct_in_block("id") > distinct_in_block("defined")).alias("unsound"))
+        .where("unsound")
     )
+    lacking = {parents[row.parent] for row in unsound_blocks.select("parent").distinct().collect()}
+    return {(name, column) for name, column, parent in links if parent not in lacking}
 
 
 def domain_violations(rows: DataFrame, target: Table, row_id: str) -> DataFrame:

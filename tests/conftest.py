@@ -121,7 +121,8 @@ def shuffled_rows_per_task(task_metrics: Callable[[], list[dict]]) -> Callable[[
 @pytest.fixture
 def rows_read(task_metrics: Callable[[], list[dict]]) -> Callable[[], int]:
     """Gives the rows that were scanned since the test began, or since it was last called."""
-    return lambda: sum(task["Input Metrics"]["Records Read"] for task in task_metrics())
+    # The job that flushes the event log scans one row itself.
+    return lambda: sum(task["Input Metrics"]["Records Read"] for task in task_metrics()) - 1
 
 
 @pytest.fixture

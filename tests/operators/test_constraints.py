@@ -4,10 +4,23 @@ import pytest
 
 from starmart.operators import constraints
 from starmart.schemas import Table
+from starmart.scratch import materialize
 from starmart.session import small_table
+from tests.helpers import rows
 
 SOUND_KEYS = [*range(-130, 130), 2**63 - 1, -(2**63)]
 
+LINKED = {
+    "trips": Table(
+        "trips",
+        "start",
+        "start bigint, end bigint, bus bigint",
+        parents={"start": "stops", "end": "stops", "bus": "buses"},
+    ),
+    "stops": Table("stops", "id", "id bigint"),
+    "buses": Table("buses", "id", "id bigint"),
+}
+
 
 @pytest.mark.parametrize("extra", [[], [63], [-1], [-(2**63)], [None]])
 def test_one_null_or_repeated_key_is_enough_to_refuse_a_table(spark, extra):
@@ -18,3 +31,32 @@ def test_one_null_or_repeated_key_is_enough_to_refuse_a_table(spark, extra):
     }
     with pytest.raises(constraints.ConstraintError, match="other") if extra else nullcontext():
         constraints.require_primary_keys(data, tables)
+
+
+def test_sound_foreign_keys_take_one_scan_of_each_table(spark, rows_read):
+    keys = materialize(small_table(spark, zip(SOUND_KEYS), "id bigint"))
+    trips = materialize(keys.select("id", "id", "id").toDF("start", "end", "bus"))
+    rows_read()
+    constraints.require_foreign_keys({"trips": trips, "stops": keys, "buses": keys}, LINKED)
+    assert rows_read() == len(LINKED) * len(SOUND_KEYS)
+
+
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+@pytest.mark.parametrize(
+    ("trips", "missing"),
+    [
+        ([], []),
+        ([(1, -1, 2), (1, None, 2), (None, None, None)], []),
+        ([(1, 2, 2), (1, 2, None)], [("end", "2", 2)]),
+        ([(65, 1, -(2**63))], [("bus", str(-(2**63)), 1), ("start", "65", 1)]),
+    ],
+)
+def test_null_and_repeated_keys_neither_hide_nor_make_a_violation(spark, kind, trips, missing):
+    def table(name: str, values: list[tuple]):
+        stored = small_table(spark, values, LINKED[name].ddl)
+        return stored.select(*(stored[column].cast(kind) for column in stored.columns))
+
+    given = {"trips": trips, "stops": [(1,), (1,), (-1,), (None,)], "buses": [(2,)]}
+    data = {name: table(name, values) for name, values in given.items()}
+    found = constraints.foreign_key_violations(data, LINKED, expect_none=True)
+    assert [(column, str(value), count) for _, column, value, count in rows(found)] == missing
