Build the facts for several as-of dates in one pass

Symptom: refresh_restatement_audit profiled, scanned and joined both feeds once per version, although most lookups do not depend on the date.
Evidence: On the large input it read 28.6 million rows in 50 scans and 91 stages, shuffled 596 MB and took 75 CPU seconds. Every step but the final comparison ran twice.
Fix: The versions are stacked in one query, so Spark reuses the feed's scan and join shuffles. Each version keeps its own tasks, record ids, folder and quarantine.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 814 -> 946 s, shuffle 3.63 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 1.93 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 268 -> 428 MB; at 6 GB of input CPU 3871 -> 3464 s, shuffle 36.56 -> 25.49 GB, spill 0.00 -> 0.00 GB, read 21.25 -> 11.18 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 537 -> 646 MB; with hot keys, at 1 GB of input CPU 854 -> 934 s, shuffle 3.59 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 1.90 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 268 -> 428 MB.

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, Row, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.values import fails, integer_array
+from starmart.operators.tables import VERSION, split_versions, union_all
 from starmart.scratch import checkpoint, materialize
 from starmart.session import shuffle_partitions, small_table
 
@@ -30,6 +31,9 @@ _MIN_ROWS_PER_RANGE = 2_000
 _MAX_RANGES = 50_000
 _SAMPLES_PER_RANGE = 20
 
+# About the megabyte below which Spark would merge a shuffle's partitions, were it free to.
+_MIN_ROWS_PER_TASK = 16_000
+
 
 class Numbered(NamedTuple):
     """Rows with their numbers, and how many numbers were given out."""
@@ -90,22 +94,41 @@ def number_events(
     name: str,
     start: int = 1,
     id_count: int | None = None,
+    versions: int = 1,
 ) -> NumberedEvents:
     """Keep one copy of each event, and number the ``counted`` ones in the order of their ids.
 
     The other events get null, and are stored apart. ``ids`` is the events' id column, a non-null
     whole number, from a table that is cheap to scan, and ``id_count`` its length if that is known.
     It serves only to choose the ranges, so whatever made ``events`` runs once, and one shuffle
-    both drops the copies and sorts the rest.
+    both drops the copies and sorts the rest. Of several ``versions``, as ``stack_versions`` gives
+    them, each is numbered on its own and gets as many tasks as it would alone.
     """
     (key,) = ids.columns
+    id_count = max(ids.count() if id_count is None else id_count, 1)
     bounds, has_hot_id = _sample_bounds(ids, id_count)
     if has_hot_id:
-        events = events.dropDuplicates([key])
+        events = union_all(own.dropDuplicates([key]) for own in split_versions(events, versions))
 
     ranges = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol=key, outputCol="_range")
     in_ranges = ranges.transform(events.withColumn("_counted", ~fails(counted)))
-    placed, ends = _store_places(in_ranges, key, name)
+    in_ranges = in_ranges.withColumn("_range", F.col("_range").cast("int"))
+    if versions > 1:
+        tasks = min(shuffle_partitions(ids.sparkSession), math.ceil(id_count / _MIN_ROWS_PER_TASK))
+        in_ranges = in_ranges.repartition(tasks * versions, VERSION, "_counted", "_range")
+    stored, ends = _store_places(in_ranges, key, name, versions)
+    parts = [
+        _with_numbers(placed, [end for end in ends if end.version == version], key, name, start)
+        for version, placed in enumerate(split_versions(stored, versions))
+    ]
+    numbered, others, sizes = zip(*parts)
+    return NumberedEvents(union_all(numbered), union_all(others), sum(sizes))
+
+
+def _with_numbers(
+    placed: DataFrame, ends: Sequence[Row], key: str, name: str, start: int
+) -> NumberedEvents:
+    """Turn the places of one version's events into numbers."""
     sizes = {end.range: end.size for end in ends}
     first, size = _first_numbers(placed, F.col("_range"), start, sizes)
     numbered = placed.where("_counted").withColumn(name, first + F.col(name))
@@ -116,12 +139,15 @@ def number_events(
     return NumberedEvents(*(part.drop("_range", "_counted") for part in (numbered, others)), size)
 
 
-def _store_places(events: DataFrame, key: str, name: str) -> tuple[DataFrame, list[Row]]:
+def _store_places(
+    events: DataFrame, key: str, name: str, versions: int
+) -> tuple[DataFrame, list[Row]]:
     """Store the events with their places, noting each range's last counted id and its size.
 
     The window sorts the rows as the partitioned write needs them, so they are sorted only once.
     """
-    in_range = Window.partitionBy("_counted", "_range").orderBy(key)
+    apart = [VERSION, "_counted"] if versions > 1 else ["_counted"]
+    in_range = Window.partitionBy(*apart, "_range").orderBy(key)
     placed = events.withColumns(
         {
             name: F.dense_rank().over(in_range) - 1,
@@ -130,18 +156,18 @@ def _store_places(events: DataFrame, key: str, name: str) -> tuple[DataFrame, li
         }
     )
     end = F.struct(
-        F.col("_range").cast("int").alias("range"),
+        (F.col(VERSION) if versions > 1 else F.lit(0)).alias("version"),
+        F.col("_range").alias("range"),
         F.col(key).alias("id"),
         (F.col(name) + 1).alias("size"),
     )
     noted, ends = Observation(), F.collect_list(F.when(F.col("_last") & F.col("_counted"), end))
     kept = placed.observe(noted, ends.alias("ends")).where(~F.col("_copy")).drop("_copy", "_last")
-    return materialize(kept, partition_by=["_counted"]), noted.get["ends"]
+    return materialize(kept, partition_by=apart), noted.get["ends"]
 
 
-def _sample_bounds(ids: DataFrame, id_count: int | None = None) -> tuple[list[float], bool]:
+def _sample_bounds(ids: DataFrame, size: int) -> tuple[list[float], bool]:
     """Bounds of about equal ranges, and whether the copies of one id would overfill a range."""
-    size = max(ids.count() if id_count is None else id_count, 1)
     wanted = shuffle_partitions(ids.sparkSession) * _RANGES_PER_PARTITION
     ranges = min(math.ceil(size / _MIN_ROWS_PER_RANGE), wanted, _MAX_RANGES)
     sample = ids.sample(min(ranges * _SAMPLES_PER_RANGE / size, 1.0), seed=0)

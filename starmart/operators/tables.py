@@ -1,11 +1,14 @@
 """Small building blocks for whole tables."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The column that tells stacked versions of a table apart, counting from 0.
+VERSION = "_version"
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack one or more tables by column name."""
@@ -17,6 +20,16 @@ def stack_labelled(tables: Mapping[str, DataFrame], label: str = "table_name") -
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
 
 
+def stack_versions(versions: Sequence[DataFrame]) -> DataFrame:
+    """Versions of a table as one query, so that Spark runs the shuffles they share only once."""
+    return stack_labelled(dict(enumerate(versions)), VERSION) if versions[1:] else versions[0]
+
+
+def split_versions(stacked: DataFrame, count: int) -> list[DataFrame]:
+    """The rows of each of the ``count`` versions that ``stack_versions`` was given."""
+    return [stacked.where(F.col(VERSION) == n) for n in range(count)] if count > 1 else [stacked]
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name`` and ``row_count`` of every table, empty ones included, in one query."""
     count = F.count("*").alias("row_count")

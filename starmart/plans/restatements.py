@@ -1,7 +1,6 @@
 """What changed between two stored versions of the warehouse."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,7 +13,8 @@ from starmart.plans.refresh import build_facts
 from starmart.schemas import FACTS, FEEDS, SOURCE_OF
 from starmart.settings import DEFAULTS, Settings
 from starmart.sources.staging import Staging
-from starmart.warehouse.star import Star
+from starmart.sources.stored import Versions
+from starmart.warehouse.star import Star, stored_star
 
 # Ages, tenures and the review window make these facts depend on the as-of date.
 DATED_FACTS = ("fact_academics", "fact_hr_metrics")
@@ -32,8 +32,8 @@ def as_of_restatements(
     staging: Staging, path: str, earlier: date, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store the dated facts as of an earlier day and of the settings' own, and compare them."""
-    old = build_facts(staging, DATED_FACTS, path, replace(settings, as_of=earlier))
-    new = build_facts(staging, DATED_FACTS, path, settings)
+    new = build_facts(staging, DATED_FACTS, path, settings, earlier=[earlier])
+    old = stored_star(staging.spark, Versions(staging.spark, path).published()[-2])
     return compare_versions(old, new, DATED_FACTS)
 
 

@@ -51,10 +51,11 @@ class Versions:
             raise FileNotFoundError(f"nothing has been published at {self.path}")
         return published[-1]
 
-    def next_folder(self, suffix: str = "") -> str:
-        """A folder that comes after all others, unfinished ones included."""
+    def next_folder(self, suffix: str = "", skip: int = 0) -> str:
+        """A folder that comes after all others, unfinished ones included, and ``skip`` more."""
         numbers = (int(name.split("-")[1]) for name in self._versions_in(self.path))
-        return files.join_path(self.path, f"{_PREFIX}{max(numbers, default=0) + 1:010d}{suffix}")
+        number = max(numbers, default=0) + skip + 1
+        return files.join_path(self.path, f"{_PREFIX}{number:010d}{suffix}")
 
     def publish(self, folder: str) -> None:
         """Make a finished folder visible to readers."""

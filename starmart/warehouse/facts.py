@@ -107,8 +107,9 @@ def screen_reviews(
     events = _look_up(
         reviews,
         profile,
-        date=dates.select("date_key", in_period),
+        # First, so that the shuffle of the reviews is the same for every as-of date.
         employee=employees.select("employee_id", "department_id", "salary", points),
+        date=dates.select("date_key", in_period),
     )
 
     rating = F.col("base_rating") + F.col("points")
@@ -183,17 +184,21 @@ def rejected(screened: DataFrame, feed: Table) -> DataFrame:
 
 
 def with_record_ids(
-    screened: DataFrame, event_ids: DataFrame, start: int = 1, id_count: int | None = None
+    screened: DataFrame,
+    event_ids: DataFrame,
+    start: int = 1,
+    id_count: int | None = None,
+    versions: int = 1,
 ) -> DataFrame:
     """One copy of each event, with the accepted ones numbered without gaps in id order.
 
     ``event_ids`` is the id column of the feed itself, and ``id_count`` its length if that is
     known. The result is stored, so taking both ``accepted`` and ``rejected`` from it does not
-    repeat the joins, and each reads only its own rows.
+    repeat the joins, and each reads only its own rows. Stacked ``versions`` are numbered apart.
     """
     is_accepted = F.col("reason").isNull()
     passed, refused, _ = number_events(
-        screened, event_ids, is_accepted, "record_id", start, id_count
+        screened, event_ids, is_accepted, "record_id", start, id_count, versions
     )
     # No value changes here. It tells Spark in which part a reason is null, and in which never.
     return passed.withColumn("reason", F.lit(None)).unionByName(refused.fillna({"reason": ""}))

@@ -1,12 +1,21 @@
 from datetime import date
 from decimal import Decimal
 
+import pytest
+
+from starmart.plans.refresh import build_facts, read_quarantine
 from starmart.plans.restatements import DATED_FACTS, as_of_restatements, compare_versions
+from starmart.session import configured
+from starmart.settings import DEFAULTS, Settings
+from starmart.sources.staging import Staging
 from starmart.sources.stored import Versions
 from starmart.warehouse.star import stored_star
 from tests.helpers import rows
 from tests.inputs import enrolment, records, review
 
+EARLIER = date(2024, 12, 31)
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 def test_a_year_changes_ages_tenures_and_the_review_window(spark, stage, tmp_path):
     births = "2009-06-01", "1999-06-01", "1964-06-01", "2003-06-01"
@@ -27,3 +36,39 @@ def test_a_year_changes_ages_tenures_and_the_review_window(spark, stage, tmp_pat
     ]
     old, _ = (stored_star(spark, folder) for folder in Versions(spark, str(tmp_path)).published())
     assert rows(compare_versions(old, old, DATED_FACTS)) == []
+
+
+def test_two_versions_share_every_scan_of_the_feed(spark, stage, tmp_path, rows_read):
+    size = 5_000
+    staging = stage(enrolments=[enrolment(number) for number in range(size)])
+    with configured(spark, NO_BROADCASTS):
+        as_of_restatements(staging, str(tmp_path), EARLIER)
+    # For the hot keys, the ranges and the joins, and to write each version.
+    assert rows_read() // size == 5
+
+
+def test_two_versions_share_the_shuffles_of_the_joins(spark, stage, tmp_path, task_metrics):
+    size = 5_000
+    staging = stage(enrolments=[enrolment(number) for number in range(size)])
+    with configured(spark, NO_BROADCASTS):
+        as_of_restatements(staging, str(tmp_path), EARLIER)
+    written = [task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in task_metrics()]
+    # For each of the four dimensions, and to number each version.
+    assert sum(written) // size == 6
+
+
+@pytest.mark.usefixtures("small_groups_are_hot")
+def test_versions_built_together_equal_those_built_alone(spark, awkward_dir, tmp_path):
+    def contents(folder: str) -> list[list[tuple]]:
+        tables = [stored_star(spark, folder)[name].drop("created_ts") for name in DATED_FACTS]
+        refused = read_quarantine(spark, folder, ["enrolments", "staff_reviews"])
+        return [rows(table) for table in (*tables, refused)]
+
+    staging, path = Staging(spark, awkward_dir), str(tmp_path)
+    for day in (EARLIER, DEFAULTS.as_of):
+        build_facts(staging, DATED_FACTS, path, Settings(as_of=day))
+    with configured(spark, NO_BROADCASTS):
+        build_facts(staging, DATED_FACTS, path, earlier=[EARLIER])
+    old, new, *together = map(contents, Versions(spark, path).published())
+    assert old != new
+    assert together == [old, new]
